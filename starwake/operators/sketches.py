@@ -49,19 +49,22 @@ def approx_contributor_counts(sketches: DataFrame) -> DataFrame:
 def approx_frequent_contributors(contributors: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The accounts with at least ``min_share`` of the named rows, in one pass that shuffles only sketches.
 
-    A frequent-items sketch with 20 / ``min_share`` counters errs by less than a quarter of that share. Cutting
+    The frequent-items sketches are sized to err, all together, by less than a quarter of that share. Cutting
     at three quarters of it therefore misses nobody, and lets in nobody with less than half of it.
     """
-    counters, most_reported = round(20 / min_share), round(2 / min_share)
-    return (
+    frequent = F.expr(f"approx_top_k(username, {round(8 / min_share)}, {round(40 / min_share)})")
+    groups = materialize(
         contributors.where(known("username"))
         .select("username", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(username, {counters})").alias("sketch"))
-        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
-        .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")))
-        .where(F.col("count") >= F.col("rows") * min_share * 0.75)
-        .select(F.col("item").alias("username"), F.col("count").alias("approx_rows"), is_bot("item").alias("is_bot"))
+        .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
+    )
+    return (
+        groups.select(F.inline("frequent").alias("username", "rows"))
+        .groupBy("username")
+        .agg(F.sum("rows").alias("approx_rows"))
+        .where(F.col("approx_rows") >= groups.agg(F.sum("rows")).scalar() * min_share * 0.75)
+        .withColumn("is_bot", is_bot())
     )
 
 

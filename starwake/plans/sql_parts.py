@@ -81,7 +81,8 @@ cells AS (
     SELECT *, CASE
         WHEN given_type IS NULL THEN if(required, 'missing', NULL)
         WHEN given_type = 'NULL' THEN if(nullable, NULL, 'null')
-        WHEN kind = 'integer' AND (given_type = 'VARCHAR' OR text !~ '-?\d+') THEN 'wrong_type'
+        WHEN kind = 'integer' AND (given_type = 'VARCHAR' OR NOT regexp_full_match(text, '-?\d+'))
+            THEN 'wrong_type'
         WHEN kind <> 'integer' AND given_type <> if(kind = 'flag', 'BOOLEAN', 'VARCHAR') THEN 'wrong_type'
         WHEN kind = 'text' AND length(text) > size THEN 'too_long'
         WHEN kind = 'integer' AND if(size = 32, try_cast(text AS INT), try_cast(text AS BIGINT)) IS NULL
