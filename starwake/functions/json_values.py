@@ -1,15 +1,15 @@
 """Strict, typed reading of JSON text that never raises on bad input.
 
-Text is parsed to a variant, which keeps an absent key apart from an explicit null and a number apart from a
-string that looks like one. A ``Field`` then says which rule a value breaks and what gets stored for it.
+Text is parsed to a variant, which keeps an absent key apart from an explicit null, and a number apart from a
+string that looks like one. A ``Field`` then says what gets stored for a value and which rule it breaks.
+
+These functions take and return Spark SQL text. They are used inside array lambdas, a few hundred terms at a
+time, and building that many ``Column`` objects takes longer than running a small load.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# The type that a variant reports for the JSON value each kind of column accepts.
+# The type that a variant reports for the JSON values that each type of column accepts.
 _ACCEPTED_KIND = {
     "string": "STRING",
     "timestamp_ntz": "STRING",
@@ -17,11 +17,11 @@ _ACCEPTED_KIND = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
 }
-_JSON_NULL = "VOID"
-_INTEGER_BEYOND_64_BITS = r"^DECIMAL\((19|[23]\d),0\)$"
+# A variant holds an integer beyond 64 bits as a decimal.
+_ANY_INTEGER = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
-# ISO 8601 calendar dates with an optional time and zone: the extended format, whose first group is the clock
-# time, and the basic format without separators.
+# ISO 8601 calendar dates with an optional time and zone: the extended format, whose first group is the
+# clock time, and the basic format without separators.
 _ISO_EXTENDED = (
     r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?))"
     r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
@@ -29,53 +29,56 @@ _ISO_EXTENDED = (
 _ISO_BASIC = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 
 
-def parse_as(text: Column, shape: str) -> Column:
+def parse_as(text: str, shape: str) -> str:
     """``text`` as the Spark type ``shape``; null unless all of it is one valid JSON value of that shape.
 
     Spark stops reading after the first value and would accept anything behind it. Wrapping the text in an
     array that ends with the text's own hash shows whether the parser got through to the end.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    return _let(
-        wrapped,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == checksum, F.try_variant_get(parsed, "$[0]", shape)
-        ),
-    )
+    wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    is_whole = f"try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text})"
+    return let("parsed", wrapped, f"IF({is_whole}, try_variant_get(parsed, '$[0]', '{shape}'), NULL)")
 
 
-def _let(value: Column, use) -> Column:
-    """Evaluate a costly ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate a costly ``value`` once, however often ``body`` mentions it by ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def token(value: Column) -> Column:
-    """A variant as its ``kind`` and decoded ``text``. Both are null for an absent key."""
-    return F.struct(F.schema_of_variant(value).alias("kind"), value.try_cast("string").alias("text"))
+def string_value(value: str) -> str:
+    """A variant's text if it is a JSON string, else null."""
+    return f"IF(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
 
 
-def string_value(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def is_blank(value: str) -> str:
+    """Whether a variant is absent, null or the empty string."""
+    return f"coalesce(try_cast({value} AS string), '') = ''"
 
 
-def json_type(value: Column) -> Column:
-    """A variant's JSON type: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    named = F.replace(kind, F.lit(_JSON_NULL.lower()), F.lit("null"))
-    return F.regexp_replace(named, "^(bigint|double|decimal.*)$", "number")
+def json_type(kind: str) -> str:
+    """A variant's type under its JSON name: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
+    return f"""CASE
+        WHEN {kind} = 'VOID' THEN 'null'
+        WHEN {kind} IN ('STRING', 'BOOLEAN') THEN lower({kind})
+        WHEN startswith({kind}, 'ARRAY') THEN 'array'
+        WHEN startswith({kind}, 'OBJECT') THEN 'object'
+        ELSE 'number'
+    END"""
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: str) -> str:
     """The clock time that an ISO 8601 string states, with any zone ignored; null if it is not valid."""
-    extended = F.regexp_replace(F.translate(text, ",", "."), _ISO_BASIC, "$1-$2-$3T$4:$5:$6")
-    return F.regexp_extract(extended, _ISO_EXTENDED, 1).try_cast("timestamp_ntz")
+    extended = f"regexp_replace(replace({text}, ',', '.'), r'{_ISO_BASIC}', '$1-$2-$3T$4:$5:$6')"
+    return f"try_cast(regexp_extract({extended}, r'{_ISO_EXTENDED}', 1) AS timestamp_ntz)"
 
 
 @dataclass(frozen=True)
 class Field:
-    """A top-level JSON key, the column that stores it, and that column's rules. Methods take a ``token``."""
+    """A top-level JSON key, the column that stores it, and that column's rules.
+
+    ``convert`` does the costly work on the variant. The other methods take that variant and the result, and
+    go back to the variant only if there is no result.
+    """
 
     key: str
     column: str
@@ -85,40 +88,40 @@ class Field:
     nullable: bool = True
     if_absent: bool | int | None = None
 
-    def value(self, given: Column) -> Column:
+    def convert(self, variant: str) -> str:
+        """The value in the column's type; null if it has another JSON type or can't be represented."""
+        if self.sql_type == "timestamp_ntz":
+            return parse_timestamp(string_value(variant))
+        is_accepted = f"schema_of_variant({variant}) = '{_ACCEPTED_KIND[self.sql_type]}'"
+        return f"IF({is_accepted}, try_cast({variant} AS {self.sql_type}), NULL)"
+
+    def stored(self, variant: str, converted: str) -> str:
         """What the column gets: the value if it fits, the default if the key is absent, otherwise null."""
-        fitting = F.when(given.kind == _ACCEPTED_KIND[self.sql_type], self._convert(given.text))
-        return fitting if self.if_absent is None else fitting.when(given.kind.isNull(), self.if_absent)
+        if self.max_length is not None:
+            return f"IF(length({converted}) <= {self.max_length}, {converted}, NULL)"
+        if self.if_absent is not None:
+            return f"IF({variant} IS NULL, {self.if_absent}, {converted})"
+        return converted
 
-    def violation(self, given: Column) -> Column:
+    def violation(self, variant: str, converted: str) -> str:
         """The first rule that the value breaks; null if it breaks none."""
-        rule = (
-            F.when(given.kind.isNull(), "missing" if self.required else None)
-            .when(given.kind == _JSON_NULL, None if self.nullable else "null")
-            .when(
-                given.kind == _ACCEPTED_KIND[self.sql_type],
-                F.when(self._convert(given.text).isNull(), self._misfit_rule),
-            )
-        )
-        if self._misfit_rule == "out_of_range":
-            rule = rule.when(given.kind.rlike(_INTEGER_BEYOND_64_BITS), self._misfit_rule)
-        return rule.otherwise("wrong_type")
-
-    @property
-    def _misfit_rule(self) -> str:
-        rules = {"string": "too_long", "timestamp_ntz": "bad_timestamp", "boolean": "wrong_type"}
-        return rules.get(self.sql_type, "out_of_range")
-
-    def _convert(self, text: Column) -> Column:
-        if self.sql_type == "timestamp_ntz":
-            return parse_timestamp(text)
+        kind = f"schema_of_variant({variant})"
+        cases = {}
         if self.max_length is not None:
-            return F.when(F.length(text) <= self.max_length, text)
-        return text.try_cast(self.sql_type)
+            cases[f"length({converted}) > {self.max_length}"] = "'too_long'"
+        cases[f"{converted} IS NOT NULL"] = "NULL"
+        cases[f"{variant} IS NULL"] = "'missing'" if self.required else "NULL"
+        cases[f"is_variant_null({variant})"] = "NULL" if self.nullable else "'null'"
+        if self.sql_type in ("int", "bigint"):
+            cases[f"{kind} RLIKE r'{_ANY_INTEGER}'"] = "'out_of_range'"
+        if self.sql_type == "timestamp_ntz":
+            cases[f"{kind} = 'STRING'"] = "'bad_timestamp'"
+        branches = " ".join(f"WHEN {condition} THEN {rule}" for condition, rule in cases.items())
+        return f"CASE {branches} ELSE 'wrong_type' END"
 
 
 class LengthField(Field):
     """A string of which only the number of code points is stored: 0 if it is absent or null."""
 
-    def value(self, given: Column) -> Column:
-        return F.when(given.text.isNull(), 0).otherwise(F.length(super().value(given)))
+    def stored(self, variant: str, converted: str) -> str:
+        return f"IF({variant} IS NULL OR is_variant_null({variant}), 0, length({converted}))"

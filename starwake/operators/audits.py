@@ -1,6 +1,6 @@
 """What the raw responses show that the stored tables lose: renames, dead names and changes of format."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.functions.json_values import json_type
@@ -14,10 +14,9 @@ def sightings(responses: DataFrame, *columns: str) -> DataFrame:
     """Repo responses with an id and a full name, in which those and the given columns' values all fit."""
     wanted = {"repo_id", "full_name", *columns}
     fields = tuple(field for field in payloads.REPOSITORY_FIELDS if field.column in wanted)
-    all_fit = F.coalesce(*(F.col("repo.violations")[field.key] for field in fields)).isNull()
     return (
         payloads.read_visits(responses, [payloads.Endpoint("repo", fields)])
-        .where(known("repo") & all_fit)
+        .where(known("repo") & (F.size("repo.violations") == 0))
         .select(*payloads.VISIT_KEY, *payloads.columns_of("repo", fields))
     )
 
@@ -95,15 +94,20 @@ def watchlist_coverage(watchlist: DataFrame, responses: DataFrame, repositories:
 
 def payload_schema_drift(responses: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the usable responses: how common it is, and when it was seen."""
-    objects = F.coalesce(*(endpoint.elements("map<string, variant>") for endpoint in payloads.ENDPOINTS))
-    shapes = (
+    objects = ", ".join(endpoint.elements("map<string, variant>") for endpoint in payloads.ENDPOINTS)
+    kinds = f"""transform(array_compact(coalesce({objects})), object ->
+        map_entries(transform_values(object, (key, value) -> schema_of_variant(value)))
+    )"""
+    # A null entry after each object's own counts the object itself.
+    entries = F.array_append("entries", F.lit(None).cast("struct<key: string, value: string>"))
+    counts = materialize(
         payloads.of_endpoints(responses, payloads.ENDPOINTS)
-        .select(*RESPONSE_KEY, F.flatten(F.transform(F.array_compact(objects), _keys_and_types)).alias("entries"))
+        .select(*RESPONSE_KEY, F.expr(kinds).alias("objects"))
         .groupBy(*RESPONSE_KEY)
-        .agg(F.first("entries").alias("entries"))
-    )
-    counts = materialize(
-        shapes.select("endpoint", "collected_at", F.inline("entries"))
+        .agg(F.first("objects").alias("objects"))
+        .select("endpoint", "collected_at", F.explode("objects").alias("entries"))
+        .select("endpoint", "collected_at", F.inline(entries).alias("json_key", "kind"))
+        .withColumn("json_type", F.expr(json_type("kind")))
         .groupBy("endpoint", "json_key", "json_type")
         .agg(
             F.count("*").alias("objects"),
@@ -117,12 +121,3 @@ def payload_schema_drift(responses: DataFrame) -> DataFrame:
         .where(known("json_key"))
         .select("endpoint", "json_key", "json_type", "objects", share, "first_seen", "last_seen")
     )
-
-
-def _keys_and_types(json_object: Column) -> Column:
-    """An object's keys with their types, and one null entry that counts the object itself."""
-    entries = F.transform(
-        F.map_entries(json_object),
-        lambda entry: F.struct(entry.key.alias("json_key"), json_type(entry.value).alias("json_type")),
-    )
-    return F.array_append(entries, F.lit(None).cast("struct<json_key: string, json_type: string>"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.json_values import Field
+from starwake.functions.nulls import known
 from starwake.operators import payloads
 from starwake.operators.payloads import COUNTER_FIELDS, REPOSITORY_FIELDS, VISIT_KEY, columns_of
 
@@ -24,21 +24,22 @@ def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def with_stages_passed(visits: DataFrame) -> DataFrame:
     """Add ``stages_passed``, from 0 to 4. An endpoint that wasn't parsed counts as missing."""
-    checks = [_is_clean(F.col("repo"), REPOSITORY_FIELDS), _is_clean(F.col("repo"), COUNTER_FIELDS)]
-    for endpoint in (payloads.RELEASES, payloads.CONTRIBUTORS):
-        checks.append(_all_clean(endpoint) if endpoint.name in visits.columns else F.lit(False))
-    passed = F.lit(len(checks))
-    for earlier_stages, check in reversed(list(enumerate(checks))):
-        passed = F.when(check, passed).otherwise(earlier_stages)
-    return visits.withColumn("stages_passed", passed)
 
-
-def _is_clean(item: Column, fields: Sequence[Field]) -> Column:
-    return item.is_object & F.coalesce(*(item.violations[field.key] for field in fields)).isNull()
-
-
-def _all_clean(endpoint: payloads.Endpoint) -> Column:
-    return F.forall(endpoint.name, lambda item: _is_clean(item, endpoint.fields))
+    def page_fails(endpoint: payloads.Endpoint) -> Column:
+        if endpoint.name not in visits.columns:
+            return F.lit(True)
+        has_bad_item = F.exists(endpoint.name, lambda item: ~item.is_object | (F.size(item.violations) > 0))
+        return ~known(endpoint.name) | has_bad_item
+
+    bad_keys = F.col("repo.violations.json_key")
+    return visits.withColumn(
+        "stages_passed",
+        F.when(~known("repo") | F.arrays_overlap(bad_keys, F.lit([f.key for f in REPOSITORY_FIELDS])), 0)
+        .when(F.size(bad_keys) > 0, 1)
+        .when(page_fails(payloads.RELEASES), 2)
+        .when(page_fails(payloads.CONTRIBUTORS), 3)
+        .otherwise(4),
+    )
 
 
 def checked_visits(

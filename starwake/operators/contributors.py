@@ -59,10 +59,37 @@ def daily_totals(contributors: DataFrame) -> DataFrame:
 
 
 def daily_increases(contributors: DataFrame) -> DataFrame:
-    """``daily_totals`` with the ``increase`` over the user's previous total: 0 at first and after a fall."""
-    previous = F.lag("contributions").over(Window.partitionBy(*MEMBER_KEY).orderBy("snapshot_date"))
-    increase = F.greatest(F.col("contributions").cast("long") - previous, F.lit(0))
-    return daily_totals(contributors).withColumn("increase", increase)
+    """``daily_totals`` with the ``increase`` over the user's previous total: 0 at first and after a fall.
+
+    A week's totals travel in one row, which leaves a seventh of the rows to shuffle and sort for the window.
+    """
+    totals = [f"total_{weekday}" for weekday in range(7)]
+    earlier_weeks = Window.partitionBy(*MEMBER_KEY).orderBy("week_start")
+    weeks = (
+        _complete(contributors)
+        .groupBy(*MEMBER_KEY, week_start("snapshot_date").alias("week_start"))
+        .agg(
+            *(
+                F.max(F.when(F.weekday("snapshot_date") == weekday, F.col("contributions"))).alias(total)
+                for weekday, total in enumerate(totals)
+            )
+        )
+        .withColumn("opening", F.lag(F.coalesce(*reversed(totals)).cast("long")).over(earlier_weeks))
+    )
+    days = [
+        F.struct(
+            F.date_add("week_start", weekday).alias("snapshot_date"),
+            F.col(total).alias("contributions"),
+            F.coalesce(*reversed(totals[:weekday]), "opening").alias("previous"),
+        )
+        for weekday, total in enumerate(totals)
+    ]
+    return (
+        weeks.select(*MEMBER_KEY, F.inline(F.array(*days)))
+        .where(known("contributions"))
+        .withColumn("increase", F.greatest(F.col("contributions") - F.col("previous"), F.lit(0)))
+        .drop("previous")
+    )
 
 
 def latest_totals(contributors: DataFrame) -> DataFrame:

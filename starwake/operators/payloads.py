@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.json_values import Field, LengthField, parse_as, token
+from starwake.functions.json_values import Field, LengthField, is_blank, let, parse_as
 from starwake.functions.nulls import known
+from starwake.sources.schemas import RESPONSE_KEY
 
 VISIT_KEY = ["collected_at", "requested_name"]
+FIRST_ERROR_STATUS = 400
 
 REPOSITORY_FIELDS = (
     Field("id", "repo_id", "bigint", required=True, nullable=False),
@@ -55,47 +57,41 @@ class Endpoint:
     page_size: int | None = None
     draft_key: str | None = None
 
-    def elements(self, shape: str) -> Column:
-        """The whole body as an array of ``shape``, with null for non-objects; null if it is not usable."""
+    def elements(self, shape: str | None = None) -> str:
+        """SQL for the whole body as an array of ``shape``, by default a struct with one variant per field.
+
+        An element that is not an object is null, and so is the array if the response is not usable.
+        """
+        shape = shape or "struct<" + ", ".join(f"{field.key}: variant" for field in self.fields) + ">"
         if self.page_size is None:
-            single = F.array_compact(F.array(parse_as(F.col("body"), shape)))
-            parsed = F.transform(F.array(single), lambda found: F.when(F.size(found) > 0, found))[0]
+            parsed = let("single", parse_as("body", shape), "IF(single IS NULL, NULL, array(single))")
         else:
-            parsed = parse_as(F.col("body"), f"array<{shape}>")
-        return F.when((F.col("endpoint") == self.name) & is_answered(), parsed)
-
-    def objects(self) -> Column:
-        """``elements`` as structs with one variant per field."""
-        return self.elements("struct<" + ", ".join(f"{field.key}: variant" for field in self.fields) + ">")
-
-    def is_draft(self, element: Column) -> Column:
-        if self.draft_key is None:
-            return F.lit(False)
-        return element.isNotNull() & (F.coalesce(element[self.draft_key].try_cast("string"), F.lit("")) == "")
+            parsed = parse_as("body", f"array<{shape}>")
+        return f"IF(endpoint = '{self.name}' AND status < {FIRST_ERROR_STATUS}, {parsed}, NULL)"
 
     def items(self) -> Column:
         """The first page without drafts: each element's position, column values and violations."""
-        objects = self.objects()
-        page = objects if self.page_size is None else F.slice(objects, 1, self.page_size)
-        tokens = F.transform(page, self._tokens)
-        return F.transform(F.filter(tokens, lambda element: ~element.is_draft), self._item)
-
-    def _tokens(self, element: Column, index: Column) -> Column:
-        return F.struct(
-            (index if self.page_size is None else index + 1).alias("position"),
-            element.isNotNull().alias("is_object"),
-            self.is_draft(element).alias("is_draft"),
-            *(token(element[field.key]).alias(field.key) for field in self.fields),
-        )
-
-    def _item(self, tokens: Column) -> Column:
-        violations = (field.violation(tokens[field.key]).alias(field.key) for field in self.fields)
-        return F.struct(
-            tokens.position.alias("position"),
-            tokens.is_object.alias("is_object"),
-            *(field.value(tokens[field.key]).alias(field.column) for field in self.fields),
-            F.struct(*violations).alias("violations"),
-        )
+        converted, stored, violations = [], [], []
+        for field in self.fields:
+            given = (f"read.element.{field.key}", f"read.{field.key}")
+            converted.append(f"{field.convert(f'element.{field.key}')} AS {field.key}")
+            stored.append(f"{field.stored(*given)} AS {field.column}")
+            violations.append(f"struct('{field.key}' AS json_key, {field.violation(*given)} AS rule)")
+
+        page = f"slice({self.elements()}, 1, {self.page_size or 1})"
+        position = "index + 1" if self.page_size else "0"
+        reads = f"""transform({page}, (element, index) -> struct(
+            {position} AS position, element AS element, {", ".join(converted)}
+        ))"""
+        if self.draft_key:
+            is_draft = f"read.{self.draft_key} IS NULL AND {is_blank(f'read.element.{self.draft_key}')}"
+            reads = f"filter({reads}, read -> read.element IS NULL OR NOT ({is_draft}))"
+        return F.expr(f"""transform({reads}, read -> struct(
+            read.position AS position,
+            read.element IS NOT NULL AS is_object,
+            {", ".join(stored)},
+            filter(array({", ".join(violations)}), violation -> violation.rule IS NOT NULL) AS violations
+        ))""")
 
 
 REPO = Endpoint("repo", REPOSITORY_FIELDS + COUNTER_FIELDS)
@@ -108,7 +104,7 @@ REPO_ID = Endpoint("repo", REPOSITORY_FIELDS[:1])
 
 def is_answered() -> Column:
     """Whether the host answered without an error status; false after a timeout."""
-    return F.coalesce(F.col("status") < 400, F.lit(False))
+    return F.coalesce(F.col("status") < FIRST_ERROR_STATUS, F.lit(False))
 
 
 def of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
@@ -192,22 +188,14 @@ def read_contributor_payloads(responses: DataFrame, endpoint: Endpoint = CONTRIB
 
 def column_violations(responses: DataFrame) -> DataFrame:
     """Every value in a usable response that its stored column would reject, with the rule that it breaks."""
-    per_endpoint = [_violations(endpoint) for endpoint in ENDPOINTS]
-    return read_visits(responses).select(*VISIT_KEY, F.inline(F.flatten(F.array_compact(F.array(*per_endpoint)))))
-
-
-def _violations(endpoint: Endpoint) -> Column:
-    def of_item(item: Column) -> Column:
-        checks = [
-            F.struct(
-                F.lit(endpoint.name).alias("endpoint"),
-                item.position.alias("position"),
-                F.lit(field.key).alias("json_key"),
-                item.violations[field.key].alias("rule"),
-            )
-            for field in endpoint.fields
-        ]
-        return F.filter(F.array(*checks), lambda check: item.is_object & check.rule.isNotNull())
-
-    items = F.col(endpoint.name) if endpoint.page_size else F.array(endpoint.name)
-    return F.flatten(F.transform(items, of_item))
+
+    def offending(endpoint: Endpoint) -> Column:
+        items = F.filter(endpoint.items(), lambda item: item.is_object & (F.size(item.violations) > 0))
+        return F.transform(items, lambda item: F.struct(item.position, item.violations))
+
+    return (
+        of_endpoints(responses, ENDPOINTS)
+        .select(*RESPONSE_KEY, F.inline(F.coalesce(*map(offending, ENDPOINTS))))
+        .select(*RESPONSE_KEY, "position", F.inline("violations"))
+        .distinct()
+    )
