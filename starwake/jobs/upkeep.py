@@ -12,6 +12,7 @@ from starwake.sources import schemas
 from starwake.sources.parquet_table import ParquetTable, in_partitions_of, replacing
 from starwake.sources.schemas import RESPONSE_KEY, STAR_TRENDS
 from starwake.sources.scratch import materialize
+from starwake.sources.tables import Tables
 
 COMPACTED_RELEASES = schemas.RELEASES.extended(copies="bigint", edited="boolean")
 
@@ -35,18 +36,20 @@ def archive_summary(archived: DataFrame) -> DataFrame:
     )
 
 
-def compact_releases(log: DataFrame, location: str) -> DataFrame:
-    """Write the log without its copies as the ``releases`` table of ``location``, and return that table.
+def compact_releases(tables: Tables, destination: str) -> DataFrame:
+    """Write the release log without its copies as the ``releases`` table of ``destination``, and return it.
 
-    The result is staged in full first, so ``location`` may be the one that the log was read from.
+    The result is staged in full first, so ``destination`` may be the location that the log is read from.
     """
-    compacted = ParquetTable(log.sparkSession, location, COMPACTED_RELEASES)
-    compacted.replace(releases.compact(log))
+    compacted = ParquetTable(tables.spark, destination, COMPACTED_RELEASES)
+    compacted.recover()
+    compacted.replace(releases.compact(tables.read(schemas.RELEASES)))
     return compacted.read()
 
 
 def build_trends(trends: ParquetTable, snapshots: DataFrame) -> None:
     """Write the trend table from scratch."""
+    trends.recover()
     trends.overwrite(with_star_trend(snapshots).select(*STAR_TRENDS.columns))
 
 

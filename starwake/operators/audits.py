@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starwake.functions.json_values import json_type
 from starwake.functions.nulls import known
 from starwake.operators import payloads, skew
-from starwake.sources.schemas import RESPONSE_KEY
 from starwake.sources.scratch import materialize
 
 
@@ -94,19 +93,18 @@ def watchlist_coverage(watchlist: DataFrame, responses: DataFrame, repositories:
 
 def payload_schema_drift(responses: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the usable responses: how common it is, and when it was seen."""
-    objects = ", ".join(endpoint.elements("map<string, variant>") for endpoint in payloads.ENDPOINTS)
-    kinds = f"""transform(array_compact(coalesce({objects})), object ->
-        map_entries(transform_values(object, (key, value) -> schema_of_variant(value)))
-    )"""
+    bodies = [
+        F.struct(F.lit(each.name).alias("endpoint"), F.expr(each.elements("map<string, variant>")).alias("objects"))
+        for each in payloads.ENDPOINTS
+    ]
     # A null entry after each object's own counts the object itself.
-    entries = F.array_append("entries", F.lit(None).cast("struct<key: string, value: string>"))
+    entries = F.array_append(F.map_entries("object"), F.lit(None).cast("struct<key: string, value: variant>"))
     counts = materialize(
-        payloads.of_endpoints(responses, payloads.ENDPOINTS)
-        .select(*RESPONSE_KEY, F.expr(kinds).alias("objects"))
-        .groupBy(*RESPONSE_KEY)
-        .agg(F.first("objects").alias("objects"))
-        .select("endpoint", "collected_at", F.explode("objects").alias("entries"))
-        .select("endpoint", "collected_at", F.inline(entries).alias("json_key", "kind"))
+        payloads.raw_visits(responses)
+        .select("collected_at", F.inline(F.array(*bodies)))
+        .select("collected_at", "endpoint", F.explode("objects").alias("object"))
+        .select("collected_at", "endpoint", F.inline(entries).alias("json_key", "value"))
+        .withColumn("kind", F.schema_of_variant("value"))
         .withColumn("json_type", F.expr(json_type("kind")))
         .groupBy("endpoint", "json_key", "json_type")
         .agg(

@@ -117,6 +117,15 @@ def outcomes(visits: DataFrame, watchlist: DataFrame, runs: Column) -> DataFrame
     )
 
 
+def run_summary(outcomes: DataFrame) -> DataFrame:
+    """For each run: the watched names, how many were fully collected, and how many stopped at each stage."""
+    return outcomes.groupBy("collected_at").agg(
+        F.count("*").alias("names"),
+        F.count_if("ok").alias("collected"),
+        *(F.count_if(F.col("failed_stage") == stage).alias(f"failed_at_{stage}") for stage in STAGES),
+    )
+
+
 def retry_list(visits: DataFrame, watchlist: DataFrame, runs: Column) -> DataFrame:
     """The watched names that the latest run didn't finish, and how many runs in a row each has failed."""
     histories = visits.groupBy("requested_name").agg(

@@ -66,11 +66,14 @@ def median_note_length(observed: DataFrame, keys: Sequence[str] = ()) -> DataFra
 
 
 def with_cohort(observed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the group's ``median_length`` and the row's ``cohort``. Notes of exactly that length go to B."""
+    """Add the group's ``median_length`` and the row's ``cohort``. Notes of exactly that length go to B.
+
+    Observations that are split into groups by ``keys`` must have their release's ``id``.
+    """
     observed = materialize(observed)
     medians = median_note_length(observed, keys)
     if keys:
-        split = skew.salted_join(observed, medians, keys, "repo_id")
+        split = skew.salted_join(observed, medians, keys, "id")
     else:
         split = observed.withColumn("median_length", medians.scalar())
     return split.withColumn("cohort", F.when(F.col("body_length") < F.col("median_length"), "A").otherwise("B"))

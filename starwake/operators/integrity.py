@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
-from starwake.operators.merges import CONTRIBUTOR_KEY, SNAPSHOT_KEY
+from starwake.operators.merges import CONTRIBUTOR_KEY, COUNTERS, SNAPSHOT_KEY
 from starwake.operators.releases import RELEASE_KEY
 from starwake.operators.snapshots import by_snapshot, latest_date
 
@@ -123,3 +123,23 @@ def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
         F.col("resumed_on").isNull().alias("still_open"),
         F.size(outages_inside).alias("outage_days"),
     )
+
+
+def counter_glitches(snapshots: DataFrame, min_level: int = 10) -> DataFrame:
+    """Counters that read 0 in one snapshot although they are at least ``min_level`` in both of its neighbours."""
+    window = by_snapshot()
+    readings = [
+        F.struct(
+            F.lit(counter).alias("counter"),
+            F.lag(counter).over(window).alias("value_before"),
+            F.col(counter).alias("value"),
+            F.lead(counter).over(window).alias("value_after"),
+        )
+        for counter in COUNTERS
+    ]
+    return (
+        snapshots.withColumn("readings", F.array(*readings))
+        .select(*SNAPSHOT_KEY, F.inline("readings"))
+        .where((F.col("value") == 0) & (F.col("value_before") >= min_level) & (F.col("value_after") >= min_level))
+        .drop("value")
+    )

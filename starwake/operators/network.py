@@ -22,6 +22,8 @@ from starwake.sources.scratch import materialize
 
 # The links of a repository or person are dealt into one lane for each this many.
 LINKS_PER_LANE = 5_000
+# Fewer links than this are quicker to read again than to partition and cache.
+MIN_CACHED_LINKS = 200_000
 _ITERATIONS_PER_TABLE = 4
 
 
@@ -60,12 +62,13 @@ class _Routes:
 
 @contextmanager
 def _routes(links: DataFrame) -> Iterator[_Routes]:
-    """Cache the routes over materialized links that have their degrees, for the length of the block."""
+    """The routes over materialized links that have their degrees, cached for the length of the block."""
+    worth_caching = links.count() >= MIN_CACHED_LINKS
 
     def starting_at(key: str, degree: str, other_key: str, other_degree: str) -> DataFrame:
         lane = F.pmod(F.xxhash64(other_key), F.ceil(F.col(degree) / LINKS_PER_LANE))
         routed = links.withColumns({"lane": lane, "lanes": F.ceil(F.col(other_degree) / LINKS_PER_LANE)})
-        return routed.repartition(key, "lane").sortWithinPartitions(key, "lane").persist()
+        return routed.repartition(key, "lane").sortWithinPartitions(key, "lane").persist() if worth_caching else routed
 
     routes = _Routes(
         starting_at("repo_id", "team_size", "username", "reach"),

@@ -1,8 +1,9 @@
 """From raw responses to typed, checked values.
 
-A *visit* is one run's three calls for one name. Bodies are parsed where they are read, which shrinks them to
-a few short values. One aggregation then drops redelivered copies and brings a visit's responses together, so
-releases and contributors get their repository's id without a join. The page sizes bound a visit's row.
+A *visit* is one run's three calls for one name. A single aggregation brings a visit's responses together, so
+that releases and contributors get their repository's id without a join. It also drops redelivered copies on
+the map side. Bodies are parsed only after it, because parsing costs far more than moving them: that way each
+is parsed once, and the work is even however the files were compressed.
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,8 @@ from pyspark.sql import functions as F
 
 from starwake.functions.json_values import Field, LengthField, is_blank, let, parse_as
 from starwake.functions.nulls import known
-from starwake.sources.schemas import RESPONSE_KEY
 
 VISIT_KEY = ["collected_at", "requested_name"]
-FIRST_ERROR_STATUS = 400
 
 REPOSITORY_FIELDS = (
     Field("id", "repo_id", "bigint", required=True, nullable=False),
@@ -58,16 +57,15 @@ class Endpoint:
     draft_key: str | None = None
 
     def elements(self, shape: str | None = None) -> str:
-        """SQL for the whole body as an array of ``shape``, by default a struct with one variant per field.
+        """SQL for a raw visit's whole body as an array of ``shape``, by default one variant per field.
 
         An element that is not an object is null, and so is the array if the response is not usable.
         """
+        body = f"{self.name}_body"
         shape = shape or "struct<" + ", ".join(f"{field.key}: variant" for field in self.fields) + ">"
         if self.page_size is None:
-            parsed = let("single", parse_as("body", shape), "IF(single IS NULL, NULL, array(single))")
-        else:
-            parsed = parse_as("body", f"array<{shape}>")
-        return f"IF(endpoint = '{self.name}' AND status < {FIRST_ERROR_STATUS}, {parsed}, NULL)"
+            return let("single", parse_as(body, shape), "IF(single IS NULL, NULL, array(single))")
+        return parse_as(body, f"array<{shape}>")
 
     def items(self) -> Column:
         """The first page without drafts: each element's position, column values and violations."""
@@ -104,24 +102,7 @@ REPO_ID = Endpoint("repo", REPOSITORY_FIELDS[:1])
 
 def is_answered() -> Column:
     """Whether the host answered without an error status; false after a timeout."""
-    return F.coalesce(F.col("status") < FIRST_ERROR_STATUS, F.lit(False))
-
-
-def of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """The responses of the given endpoints, ready for their bodies to be parsed."""
-    # JSON allows a key twice in an object, and the last value wins. Spark has only a session switch for it.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return responses.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
-
-
-def parse_responses(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
-    """Each response as a partial visit, in which the other endpoints' columns are null."""
-    columns = []
-    for endpoint in endpoints:
-        date = F.when(F.col("endpoint") == endpoint.name, F.col("snapshot_date"))
-        items = endpoint.items() if endpoint.page_size else F.get(endpoint.items(), 0)
-        columns += [date.alias(f"{endpoint.name}_date"), items.alias(endpoint.name)]
-    return of_endpoints(responses, endpoints).select(*VISIT_KEY, *columns)
+    return F.coalesce(F.col("status") < 400, F.lit(False))
 
 
 def combine_visits(partial_visits: DataFrame) -> DataFrame:
@@ -132,13 +113,39 @@ def combine_visits(partial_visits: DataFrame) -> DataFrame:
     )
 
 
+def bodies(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
+    """Each response as a partial visit, with two columns per endpoint that only its own responses fill.
+
+    ``<endpoint>_date`` is the response's date. ``<endpoint>_body`` is its text, null unless the host answered.
+    """
+    # JSON allows a key twice in an object, and the last value wins. Spark has only a session switch for it.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    names, columns = [endpoint.name for endpoint in endpoints], []
+    for name in names:
+        is_own = F.col("endpoint") == name
+        columns.append(F.when(is_own, F.col("snapshot_date")).alias(f"{name}_date"))
+        columns.append(F.when(is_own & is_answered(), F.col("body")).alias(f"{name}_body"))
+    return responses.where(F.col("endpoint").isin(names)).select(*VISIT_KEY, *columns)
+
+
+def raw_visits(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
+    """The ``bodies`` of each run and name in one row."""
+    return combine_visits(bodies(responses, endpoints))
+
+
 def read_visits(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
-    """One row per run and name, with two columns for each endpoint.
+    """``raw_visits`` with each body parsed into the column ``<endpoint>``: its item, or its array of items.
 
-    ``<endpoint>_date`` is the response's date, null if it is missing. ``<endpoint>`` holds its item, or its
-    array of items, and is null if the response is missing or not usable.
+    That column is null if the response is missing or not usable. The page sizes bound a visit's row.
     """
-    return combine_visits(parse_responses(responses, endpoints))
+    dates = [f"{endpoint.name}_date" for endpoint in endpoints]
+    parsed = [(each.items() if each.page_size else each.items()[0]).alias(each.name) for each in endpoints]
+    return raw_visits(responses, endpoints).select(*VISIT_KEY, *dates, evaluated_once(*parsed))
+
+
+def evaluated_once(*columns: Column) -> Column:
+    """The columns as the output of a generator, which stops Catalyst from copying them into later filters."""
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def columns_of(item: str, fields: Sequence[Field]) -> list[str]:
@@ -189,13 +196,13 @@ def read_contributor_payloads(responses: DataFrame, endpoint: Endpoint = CONTRIB
 def column_violations(responses: DataFrame) -> DataFrame:
     """Every value in a usable response that its stored column would reject, with the rule that it breaks."""
 
-    def offending(endpoint: Endpoint) -> Column:
-        items = F.filter(endpoint.items(), lambda item: item.is_object & (F.size(item.violations) > 0))
-        return F.transform(items, lambda item: F.struct(item.position, item.violations))
+    def checks(endpoint: Endpoint) -> Column:
+        objects = F.filter(endpoint.items(), lambda item: item.is_object)
+        name = F.lit(endpoint.name).alias("endpoint")
+        return F.transform(objects, lambda item: F.struct(name, item.position, item.violations))
 
     return (
-        of_endpoints(responses, ENDPOINTS)
-        .select(*RESPONSE_KEY, F.inline(F.coalesce(*map(offending, ENDPOINTS))))
-        .select(*RESPONSE_KEY, "position", F.inline("violations"))
-        .distinct()
+        raw_visits(responses)
+        .select(*VISIT_KEY, F.inline(F.flatten(F.array_compact(F.array(*map(checks, ENDPOINTS))))))
+        .select(*VISIT_KEY, "endpoint", "position", F.inline("violations"))
     )

@@ -72,6 +72,25 @@ def ab_test_by_horizon(
     )
 
 
+def ab_test_placebo(releases: DataFrame, snapshots: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Welch's test of the same releases' gains 'before' and 'after' publication, and of the 'change' between them.
+
+    Notes can't affect the week before they appear. If the cohorts differ there too, they differed all along,
+    and only the test of the change, a difference in differences, speaks for the notes.
+    """
+    observed = distinct_observations(releases, snapshots, design)
+    before = F.col("stars_before").cast("long") - F.col("stars_earlier")
+    periods = (
+        with_stars(observed, snapshots, "stars_earlier", -design.horizon_days)
+        .where(known("stars_earlier"))
+        .withColumns({"before": before, "after": F.col("stars_gained"), "change": F.col("stars_gained") - before})
+        .unpivot(["id", "body_length", "copies"], ["before", "after", "change"], "period", "stars_gained")
+    )
+    tested = t_test(periods, ["period"], equal_variance=False)
+    guarded = null_unless(tested, design.has_enough_data(), ["t_statistic", "p_value"])
+    return guarded.select("period", *_COHORT_COLUMNS, "t_statistic", *verdict("p_value", design))
+
+
 def ab_test_by_language(
     releases: DataFrame, snapshots: DataFrame, repositories: DataFrame, design: Design = DEFAULT_DESIGN
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """How each repository's counters move over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from starwake.sources.scratch import materialize
 
 MOMENTUM_ROWS = 7
 DEFAULT_SELECTION_SIZE = 3
+STAR_MILESTONES = (100, 500, 1_000, 5_000, 10_000, 50_000, 100_000)
 # A name with more ids than this has too long a history for one task.
 MAX_IDS_PER_WINDOW = 32
 
@@ -217,6 +220,28 @@ def star_spikes(
     )
 
 
+def star_milestones(snapshots: DataFrame, milestones: Sequence[int] = STAR_MILESTONES) -> DataFrame:
+    """The first date on which each repository reached each milestone that it was below when tracking began.
+
+    A first reading of 0 may be a glitch, so tracking begins with the first positive one.
+    """
+    reached = [
+        F.struct(
+            F.lit(milestone).alias("milestone"),
+            F.min(F.when(F.col("stars") >= milestone, F.col("snapshot_date"))).alias("reached_on"),
+        )
+        for milestone in milestones
+    ]
+    return (
+        snapshots.where(F.col("stars") > 0)
+        .groupBy("repo_id")
+        .agg(F.min("snapshot_date").alias("tracked_since"), F.array(*reached).alias("reached"))
+        .select("repo_id", "tracked_since", F.inline("reached"))
+        .where(F.col("reached_on") > F.col("tracked_since"))
+        .select("repo_id", "milestone", "reached_on", F.datediff("reached_on", "tracked_since").alias("days_tracked"))
+    )
+
+
 def issue_backlog_trend(snapshots: DataFrame) -> DataFrame:
     """Each repository's open issues: the latest level, the peak, the daily slope and the size per star."""
     day = F.unix_date("snapshot_date")

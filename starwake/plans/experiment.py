@@ -153,6 +153,36 @@ FROM sizes LEFT JOIN tested USING (horizon_days)
 """
 
 
+def ab_test_placebo(spark: SparkSession, location: str) -> DataFrame:
+    """The experiment on the week before each release too, to show whether its groups differed all along."""
+    tables = Tables(spark, location)
+    return robustness.ab_test_placebo(tables.releases, tables.snapshots)
+
+
+AB_TEST_PLACEBO_SQL = f"""
+WITH {sql.DISTINCT_OBSERVATIONS},
+both_weeks AS (
+    SELECT body_length, stars_before::BIGINT - stars AS earlier_gain, stars_gained AS later_gain
+    FROM observed JOIN repo_snapshots USING (repo_id) WHERE snapshot_date = release_date - 7 AND stars IS NOT NULL
+),
+periods AS (
+    SELECT body_length, unnest(['before', 'after', 'change']) AS period,
+           unnest([earlier_gain, later_gain, later_gain - earlier_gain]) AS stars_gained
+    FROM both_weeks
+),
+tested AS (
+    SELECT *, {sql.t_tail("t_statistic", "welch_freedom")} AS p
+    FROM (
+        SELECT period, {sql.T_STATISTICS}, if(observations >= 10, welch_t, NULL) AS t_statistic
+        FROM {sql.cohorts("periods")} GROUP BY period
+    )
+)
+SELECT period, group_a_n, group_b_n, group_a_mean, group_b_mean, t_statistic,
+       {sql.rounded("p", 4)} AS p_value, coalesce(p < 0.05, false) AS significant
+FROM tested
+"""
+
+
 def ab_test_by_language(spark: SparkSession, location: str) -> DataFrame:
     """The experiment within each language, corrected for the number of tests."""
     tables = Tables(spark, location)

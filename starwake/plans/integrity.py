@@ -82,3 +82,17 @@ SELECT repo_id, min(snapshot_date) AS gap_start, max(snapshot_date) AS gap_end,
        max(snapshot_date) = {sql.LATEST_DATE} AS still_open, (count(*) FILTER (is_outage))::INT AS outage_days
 FROM missed GROUP BY repo_id, gap
 """
+
+
+def counter_glitches(spark: SparkSession, location: str) -> DataFrame:
+    """Counters that fell to 0 for a single snapshot, which fakes a loss and then a burst of growth."""
+    return integrity.counter_glitches(Tables(spark, location).snapshots)
+
+
+COUNTER_GLITCHES_SQL = """
+SELECT repo_id, snapshot_date, counter, lag(reading) OVER history AS value_before,
+       lead(reading) OVER history AS value_after
+FROM repo_snapshots UNPIVOT INCLUDE NULLS (reading FOR counter IN (stars, forks, open_issues, watchers))
+WINDOW history AS (PARTITION BY repo_id, counter ORDER BY snapshot_date)
+QUALIFY reading = 0 AND value_before >= 10 AND value_after >= 10
+"""

@@ -144,7 +144,7 @@ FROM (SELECT DISTINCT * FROM api_responses) GROUP BY ALL
 
 def compact_releases(spark: SparkSession, location: str) -> DataFrame:
     """The release log rewritten without the copies that every run appended."""
-    return upkeep.compact_releases(Tables(spark, location).releases, scratch.new_folder(spark, "compacted"))
+    return upkeep.compact_releases(Tables(spark, location), scratch.new_folder(spark, "compacted"))
 
 
 COMPACT_RELEASES_SQL = """

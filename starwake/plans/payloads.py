@@ -120,6 +120,24 @@ FROM contributor_writes
 """
 
 
+def collection_run_summary(spark: SparkSession, location: str) -> DataFrame:
+    """For each run, how many watched names it collected in full and how many it lost at each stage."""
+    tables = Tables(spark, location)
+    visits = _checked_visits(tables, *payloads.ENDPOINTS)
+    return collection.run_summary(collection.outcomes(visits, tables.watchlist, collection.run_times(tables.responses)))
+
+
+COLLECTION_RUN_SUMMARY_SQL = f"""
+WITH {sql.WRITES}
+SELECT collected_at, count(*) AS names, count(*) FILTER (failed_stage IS NULL) AS collected,
+       count(*) FILTER (failed_stage = 'repo') AS failed_at_repo,
+       count(*) FILTER (failed_stage = 'snapshot') AS failed_at_snapshot,
+       count(*) FILTER (failed_stage = 'releases') AS failed_at_releases,
+       count(*) FILTER (failed_stage = 'contributors') AS failed_at_contributors
+FROM outcomes GROUP BY collected_at
+"""
+
+
 def collection_retry_list(spark: SparkSession, location: str) -> DataFrame:
     """The watched names to collect again after a failed or stopped run, and where each one stopped."""
     tables = Tables(spark, location)

@@ -167,6 +167,23 @@ FROM compared WHERE abs(star_change - baseline) >= greatest(20, 5 * abs(baseline
 """
 
 
+def star_milestones(spark: SparkSession, location: str) -> DataFrame:
+    """When each repository first reached 100, 500, 1,000 and further stars while it was being tracked."""
+    return trends.star_milestones(Tables(spark, location).snapshots)
+
+
+STAR_MILESTONES_SQL = """
+SELECT repo_id, milestone, snapshot_date AS reached_on, (snapshot_date - tracked_since)::INT AS days_tracked
+FROM (
+    SELECT *, min(snapshot_date) OVER earlier AS tracked_since, max(stars) OVER earlier AS record,
+           unnest([100, 500, 1000, 5000, 10000, 50000, 100000]) AS milestone
+    FROM repo_snapshots WHERE stars > 0
+    WINDOW earlier AS (PARTITION BY repo_id ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+WHERE record < milestone AND stars >= milestone
+"""
+
+
 def issue_backlog_trend(spark: SparkSession, location: str) -> DataFrame:
     """Whether each repository's open issues are piling up, and how large the backlog is for its audience."""
     return trends.issue_backlog_trend(Tables(spark, location).snapshots)

@@ -1,18 +1,20 @@
-"""Landed files: responses and table exports as Parquet, JSON Lines or CSV, read in batch or as a stream."""
+"""Files that come from outside: landed responses and rows, the watchlist, and exports of a database."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starwake.sources import files, schemas
 from starwake.sources.schemas import TableSpec
 
-# A line that isn't a row of the declared schema fails the read, rather than vanish. CSV follows RFC 4180, as
-# database exports do: a header, doubled quotes, line breaks inside quotes, and an unquoted empty field for null.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "escape": '"', "multiLine": "true"},
-}
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
+# Database exports follow RFC 4180: a header, doubled quotes, and line breaks inside quotes. A null value that no
+# text can equal keeps a quoted empty string apart from the unquoted empty field that stands for null.
+_EXPORTED_CSV = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}
 # Spark's own default for text formats keeps only milliseconds.
 _TIMESTAMP_WITH_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -49,5 +51,27 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return read_landed(spark, path, schemas.WATCHLIST)
 
 
-def _configured(reader, spec: TableSpec, file_format: str):
-    return reader.format(file_format).schema(spec.ddl).options(**FORMAT_OPTIONS[file_format])
+def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The stored tables for which ``folder`` holds a ``<name>.parquet``, ``.json`` or ``.csv``, by name.
+
+    Columns are matched by name, and those that a table doesn't declare, such as row numbers, are left out.
+    """
+    present, exports = files.list_names(spark, files.require_location(folder, "the exports")), {}
+    for spec in schemas.STORED_TABLES:
+        name = next((name for name in present if re.fullmatch(rf"{spec.name}\.(parquet|json|csv)", name)), None)
+        if name is None:
+            continue
+        path, file_format = files.join(folder, name), name.rpartition(".")[2]
+        if file_format == "csv":
+            rows = spark.read.options(**_EXPORTED_CSV).csv(path, mode="FAILFAST")
+        else:
+            rows = read_landed(spark, path, spec, file_format)
+        exports[spec.name] = rows.select(*(F.col(column).cast(kind) for column, kind in spec.columns.items()))
+    if not exports:
+        raise FileNotFoundError(f"{folder} holds no export of a stored table.")
+    return exports
+
+
+def _configured(reader: Reader, spec: TableSpec, file_format: str) -> Reader:
+    """A line that isn't a row of the declared schema fails the read, rather than vanish."""
+    return reader.format(file_format).schema(spec.ddl).option("mode", "FAILFAST")

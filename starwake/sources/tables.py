@@ -17,15 +17,6 @@ def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.ddl).parquet(table_path(location, spec)).select(*spec.columns)
 
 
-def across_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores; leave any larger one alone.
-
-    Response bodies compress about thirtyfold, so one split can hold far more parsing than its size suggests.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
 class Tables:
     """The tables below one location. Each is opened when it is first used, so others may be absent."""
 
@@ -58,7 +49,7 @@ class Tables:
 
     @cached_property
     def responses(self) -> DataFrame:
-        return across_all_cores(self.read(schemas.API_RESPONSES))
+        return self.read(schemas.API_RESPONSES)
 
     @cached_property
     def watchlist(self) -> DataFrame:

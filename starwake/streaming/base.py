@@ -19,6 +19,8 @@ from starwake.sources.schemas import TableSpec
 class StreamJob(ABC):
     """A streaming job that keeps its progress, its state and its result in one ``folder``."""
 
+    # The tables whose rows the job's streams carry, in the order that ``start`` takes them.
+    inputs: tuple[TableSpec, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,18 +43,22 @@ class StreamJob(ABC):
         """The streaming part of the job, including anything that Spark keeps state for."""
         return streams[0]
 
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What ``apply`` needs of a batch. It is computed once, however often ``apply`` reads it."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch of prepared rows. Doing so twice must leave what doing it once does."""
+        """Write one condensed batch. Doing so twice must leave what doing it once does."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as written so far."""
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful batch may be computed only once, and its own session has adaptive execution turned off.
+        # The rows move to the job's session, because a stateful stream turns adaptive execution off in its own.
         with scratch.scope():
-            self.apply(scratch.materialize(batch, self.spark), batch_id)
+            self.apply(scratch.materialize(self.condense(batch, batch_id), self.spark), batch_id)
 
 
 class BatchLog:
@@ -81,15 +87,14 @@ class CarriedRows:
     run again, and old state never piles up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+    def __init__(self, folder: str):
         self._folder = files.join(folder, "_carried")
 
     def added_to(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``rows`` and, with the same columns, those that the batch before saved."""
         if batch_id == 0:
             return rows
-        return rows.unionByName(self._spark.read.schema(rows.schema).parquet(self._slot(batch_id - 1)))
+        return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(self._slot(batch_id - 1)))
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(self._slot(batch_id))

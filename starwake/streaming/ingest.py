@@ -12,7 +12,7 @@ from starwake.operators import collection, integrity, payloads
 from starwake.operators.contributors import MEMBER_KEY, members
 from starwake.session import run_together
 from starwake.sources.parquet_table import ParquetTable
-from starwake.sources.schemas import TableSpec
+from starwake.sources.schemas import API_RESPONSES, TableSpec
 from starwake.sources.scratch import materialize
 from starwake.sources.tables import Tables
 from starwake.sources.warehouse import Warehouse
@@ -27,18 +27,18 @@ class VisitStream(StreamJob):
     Only visits that still lack a response are carried along, and without their bodies.
     """
 
+    inputs = (API_RESPONSES,)
     endpoints: Sequence[payloads.Endpoint] = payloads.ENDPOINTS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._incomplete = CarriedRows(spark, folder)
+        self._incomplete = CarriedRows(folder)
 
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        return payloads.parse_responses(responses, self.endpoints)
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        landed = payloads.read_visits(batch, self.endpoints).withColumn("just_landed", F.lit(True))
+        return payloads.combine_visits(self._incomplete.added_to(landed, batch_id))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parts = self._incomplete.added_to(batch.withColumn("just_landed", F.lit(True)), batch_id)
-        visits = materialize(payloads.combine_visits(parts))
+    def apply(self, visits: DataFrame, batch_id: int) -> None:
         incomplete = visits.where(~known(*(f"{endpoint.name}_date" for endpoint in self.endpoints)))
         run_together(
             self.spark,

@@ -5,24 +5,21 @@ from pyspark.sql import functions as F
 
 from starwake.functions.dates import as_clock_time, as_instant
 from starwake.operators.payloads import is_answered
-from starwake.sources.parquet_table import ParquetTable, replacing
-from starwake.sources.schemas import RESPONSE_KEY, TableSpec
+from starwake.sources.parquet_table import ParquetTable
+from starwake.sources.schemas import API_RESPONSES, RESPONSE_KEY, TableSpec
 from starwake.streaming.base import StreamJob
 
 # The statuses with which the host refuses a call that is over its rate limit.
 RATE_LIMIT_STATUSES = (403, 429)
 
+HEALTH_COUNTS = ("responses", "succeeded", "rate_limited", "other_errors", "timed_out", "late")
 HEALTH_WINDOWS = TableSpec(
     "health_windows",
     {
         "window_start": "timestamp_ntz",
         "endpoint": "string",
-        "responses": "bigint",
-        "succeeded": "bigint",
-        "rate_limited": "bigint",
-        "other_errors": "bigint",
-        "timed_out": "bigint",
-        "late": "bigint",
+        **dict.fromkeys(HEALTH_COUNTS, "bigint"),
+        "last_batch_id": "bigint",
         "window_date": "date",
     },
     partition_by="window_date",
@@ -48,6 +45,7 @@ class CollectionHealth(StreamJob):
     and a row from before it is taken for a redelivered copy.
     """
 
+    inputs = (API_RESPONSES,)
     output_mode = "update"
 
     def __init__(
@@ -59,34 +57,48 @@ class CollectionHealth(StreamJob):
         self._windows = ParquetTable(spark, folder, HEALTH_WINDOWS).create()
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        status = F.col("status")
+        """Each response, in the first batch that brings it.
+
+        ``dropDuplicates`` would send all copies of a response to one task. An aggregation merges them first.
+        """
         is_late = F.col("landed_at") > F.col("collected_at") + F.expr("INTERVAL 1 HOUR")
-        is_rate_limited = status.isin(*RATE_LIMIT_STATUSES)
-        landed = as_instant(F.col("landed_at")).alias("landed")
         return (
-            responses.select(*RESPONSE_KEY, status, is_late.alias("is_late"), landed)
+            responses.withColumns({"landed": as_instant(F.col("landed_at")), "batch_time": F.current_timestamp()})
+            .select(*RESPONSE_KEY, "status", is_late.alias("is_late"), "landed", "batch_time")
             .withWatermark("landed", self.max_disorder)
-            .dropDuplicates([*RESPONSE_KEY, "landed"])
-            .groupBy(F.window("landed", self.window), "endpoint")
+            .groupBy(F.window("landed", self.window), *RESPONSE_KEY, "status", "is_late")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
+
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        is_rate_limited = F.col("status").isin(*RATE_LIMIT_STATUSES)
+        return (
+            batch.where("is_new")
+            .groupBy(as_clock_time(F.col("window.start")).alias("window_start"), "endpoint")
             .agg(
                 F.count("*").alias("responses"),
                 F.count_if(is_answered()).alias("succeeded"),
                 F.count_if(is_rate_limited).alias("rate_limited"),
                 F.count_if(~is_answered() & ~is_rate_limited).alias("other_errors"),
-                F.count_if(status.isNull()).alias("timed_out"),
+                F.count_if(F.col("status").isNull()).alias("timed_out"),
                 F.count_if("is_late").alias("late"),
             )
+            .withColumns({"last_batch_id": F.lit(batch_id), "window_date": F.to_date("window_start")})
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        start = as_clock_time(F.col("window.start"))
-        changed = batch.withColumns({"window_start": start, "window_date": F.to_date(start)}).drop("window")
-        self._windows.merge(changed, replacing(["window_start", "endpoint"]))
+        def add_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
+            key = ["window_date", "window_start", "endpoint"]
+            unapplied = counts.join(stored.where(F.col("last_batch_id") == batch_id), key, "left_anti")
+            totals = (F.sum(count).alias(count) for count in HEALTH_COUNTS)
+            windows = stored.unionByName(unapplied).groupBy(key)
+            return windows.agg(*totals, F.max("last_batch_id").alias("last_batch_id"))
+
+        if not batch.isEmpty():
+            self._windows.merge(batch, add_once)
 
     def result(self) -> DataFrame:
-        return self._windows.read().drop("window_date")
+        return self._windows.read().select("window_start", "endpoint", *HEALTH_COUNTS)
 
 
 class FailureStreaks(StreamJob):
@@ -95,6 +107,7 @@ class FailureStreaks(StreamJob):
     The state holds one status per name and run. That lets a late response extend or split an old streak.
     """
 
+    inputs = (API_RESPONSES,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, min_failures: int = 3):

@@ -46,9 +46,11 @@ class ReleaseChanges(StreamJob):
     are compared in blocks because one release may have very many.
     """
 
+    inputs = (schemas.RELEASES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._last_known = CarriedRows(spark, folder)
+        self._last_known = CarriedRows(folder)
         self._events = BatchLog(spark, folder, RELEASE_EVENTS)
 
     def prepare(self, releases: DataFrame) -> DataFrame:
@@ -102,6 +104,8 @@ class ReleaseImpact(StreamJob):
     are kept as narrow append-only tables instead, of which a batch joins only the dates that it affects.
     """
 
+    inputs = (schemas.RELEASES, schemas.REPO_SNAPSHOTS)
+
     def __init__(self, spark: SparkSession, folder: str, horizon_days: int = HORIZON_DAYS):
         super().__init__(spark, folder)
         self.horizon_days = horizon_days

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.dates import epoch_micros
-from starwake.operators.payloads import VISIT_KEY
 from starwake.sources import files, landing, schemas
 from starwake.sources.schemas import TableSpec
-from starwake.sources.scratch import materialize
 from starwake.streaming.base import StreamJob
 
 DELIVERIES = 3
@@ -37,13 +35,6 @@ class Feed:
     def of_responses(cls, responses: DataFrame) -> "Feed":
         return cls(schemas.API_RESPONSES, responses, epoch_micros(F.col("landed_at")))
 
-    @classmethod
-    def of_whole_visits(cls, responses: DataFrame) -> "Feed":
-        """The responses of one run and name arrive together, when the last of them landed."""
-        completions = responses.groupBy(*VISIT_KEY).agg(F.max("landed_at").alias("completed_at"))
-        rows = responses.join(materialize(completions), VISIT_KEY)
-        return cls(schemas.API_RESPONSES, rows, epoch_micros(F.col("completed_at")))
-
     def deliveries(self, count: int) -> list[DataFrame]:
         """All rows in ``count`` consecutive parts of similar size. Rows that arrive together stay together."""
         shares = [part / count for part in range(1, count + 1)]

@@ -8,7 +8,7 @@ from starwake.operators.snapshots import by_snapshot, last_known
 from starwake.operators.trends import MOMENTUM_ROWS, with_star_trend
 from starwake.session import run_together
 from starwake.sources.parquet_table import ParquetTable
-from starwake.sources.schemas import STAR_TRENDS, TableSpec
+from starwake.sources.schemas import REPO_SNAPSHOTS, STAR_TRENDS, TableSpec
 from starwake.streaming.base import BatchLog, CarriedRows, StreamJob
 
 LANGUAGE_LEADERS = TableSpec(
@@ -31,6 +31,7 @@ class LiveLeaderboard(StreamJob):
     all, and each batch ranks them anew.
     """
 
+    inputs = (REPO_SNAPSHOTS,)
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, repositories: DataFrame):
@@ -55,9 +56,11 @@ class StarMomentum(StreamJob):
     it would change rows that were appended for good; ``refresh_trends`` is the job for those.
     """
 
+    inputs = (REPO_SNAPSHOTS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._recent = CarriedRows(spark, folder)
+        self._recent = CarriedRows(folder)
         self._trends = BatchLog(spark, folder, STAR_TRENDS)
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ class StarMomentum(StreamJob):
         rows = self._recent.added_to(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
         arrived_in = F.col("arrived_in")
         in_order = F.coalesce(F.lead(arrived_in).over(by_snapshot()) >= arrived_in, F.lit(True))
-        complaint = F.format_string("The snapshot of %s on %s is late", "repo_id", F.col("snapshot_date").cast("string"))
+        complaint = F.concat_ws(" ", F.lit("Snapshot out of date order:"), "repo_id", "snapshot_date")
         trends = (
             with_star_trend(rows)
             .withColumn("stars", F.when(in_order, F.col("stars")).otherwise(F.raise_error(complaint)))
