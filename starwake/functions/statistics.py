@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Apache Commons Math ships with every Spark distribution.
 _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+# Beyond this many degrees of freedom the t distribution no longer changes, but the beta function loses digits.
+_EFFECTIVELY_NORMAL = 1e8
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,7 @@ def welch_t(a: Sample, b: Sample) -> tuple[Column, Column]:
 
 def t_p_value(t: Column, freedom: Column) -> Column:
     """Two-sided tail probability of Student's t distribution, through the incomplete beta function."""
+    freedom = F.least(freedom, F.lit(_EFFECTIVELY_NORMAL))
     x = F.try_divide(freedom, freedom + t * t)
     return _special("Beta", "regularizedBeta", x, freedom / 2, F.lit(0.5))
 

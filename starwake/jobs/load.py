@@ -67,7 +67,7 @@ def load_visits(warehouse: Warehouse, visits: DataFrame, steps: Sequence[Step] =
     for name, table in warehouse.tables.items():
         if setup.has_unfinished_import(table):
             raise RuntimeError(f"The import of {name} stopped midway; run it again before loading.")
-        table.create().recover()
+        table.open()
     with scratch.scope():
         run_together(warehouse.spark, (partial(step, warehouse, visits) for step in steps))
 

@@ -46,7 +46,7 @@ def publish(result: DataFrame, output: str, name: str) -> DataFrame:
     The files of a sorted result hold its rows in order when taken by name.
     """
     path = files.join(files.require_location(output, "the output"), f"{name}.parquet")
-    result.write.mode("overwrite").parquet(path)
+    result.write.mode("overwrite").parquet(files.claim(result.sparkSession, path))
     return result.sparkSession.read.schema(result.schema).parquet(path)
 
 

@@ -15,13 +15,13 @@ from starwake.sources.warehouse import Warehouse
 
 
 def create_tables(warehouse: Warehouse, database: str | None = None) -> None:
-    """Create the tables that are absent. Stored rows are never touched, so this can run before every load.
+    """Create the tables that are absent. Stored rows are kept, so this can run before every load.
 
     With a ``database``, also declare the tables and the growth view in the session's catalog, and register
     any date folders that loads have added since the last call.
     """
     for table in warehouse.tables.values():
-        table.create()
+        table.open()
     if database is not None:
         _declare(warehouse, database)
 
@@ -58,7 +58,7 @@ def import_history(warehouse: Warehouse, history: Mapping[str, DataFrame]) -> li
     again. Returns the names of the tables that were filled.
     """
     tables = warehouse.tables
-    pending = [name for name in history if has_unfinished_import(tables[name]) or tables[name].is_empty()]
+    pending = [name for name in history if has_unfinished_import(tables[name]) or tables[name].open().is_empty()]
     run_together(warehouse.spark, (partial(_import, tables[name], history[name]) for name in pending))
     return pending
 

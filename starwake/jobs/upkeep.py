@@ -19,7 +19,7 @@ COMPACTED_RELEASES = schemas.RELEASES.extended(copies="bigint", edited="boolean"
 
 def archive_responses(landed: DataFrame, archive: ParquetTable) -> None:
     """Add to the archive each landed response that it doesn't hold yet, once. Landed files are left in place."""
-    archived = archive.create().read().where(in_partitions_of(landed, "snapshot_date"))
+    archived = archive.open().read().where(in_partitions_of(landed, "snapshot_date"))
     unarchived = landed.dropDuplicates(RESPONSE_KEY).join(archived, RESPONSE_KEY, "left_anti")
     archive.append(unarchived.select(*archive.spec.columns))
 
@@ -41,15 +41,13 @@ def compact_releases(tables: Tables, destination: str) -> DataFrame:
 
     The result is staged in full first, so ``destination`` may be the location that the log is read from.
     """
-    compacted = ParquetTable(tables.spark, destination, COMPACTED_RELEASES)
-    compacted.recover()
+    compacted = ParquetTable(tables.spark, destination, COMPACTED_RELEASES).open()
     compacted.replace(releases.compact(tables.read(schemas.RELEASES)))
     return compacted.read()
 
 
 def build_trends(trends: ParquetTable, snapshots: DataFrame) -> None:
     """Write the trend table from scratch."""
-    trends.recover()
     trends.overwrite(with_star_trend(snapshots).select(*STAR_TRENDS.columns))
 
 
@@ -58,7 +56,7 @@ def refresh_trends(trends: ParquetTable, changed_snapshots: DataFrame) -> DataFr
 
     Returns the trend rows that were inserted or updated. Only their date folders are rewritten.
     """
-    trends.recover()
+    trends.open()
     written = materialize(changed_snapshots.select(*SNAPSHOT_KEY, F.struct("stars").alias("written")))
     since = written.agg(F.min("snapshot_date")).first()[0] or date.max
     values = F.struct("stars", "daily_star_growth", "star_momentum")

@@ -104,8 +104,6 @@ def breakout_prediction(snapshots: DataFrame, horizon_days: int = 14, cutoff: da
     outcomes = snapshots.where(F.col("snapshot_date") == backtest.outcome_date).select(
         "repo_id", F.col("stars").alias("later_stars")
     )
-    return (
-        current.drop("later_stars")
-        .join(outcomes, "repo_id", "left")
-        .select("repo_id", fit_probability(past, features, broke_out).alias("probability"), broke_out.alias("broke_out"))
-    )
+    probability = fit_probability(past, features, broke_out)
+    tested = current.drop("later_stars").join(outcomes, "repo_id", "left")
+    return tested.select("repo_id", probability.alias("probability"), broke_out.alias("broke_out"))

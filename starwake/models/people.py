@@ -50,11 +50,9 @@ def contributor_lapse_prediction(
     outcomes = daily_totals(rows.where(F.col("snapshot_date") == backtest.outcome_date)).select(
         *MEMBER_KEY, F.col("contributions").alias("later_total")
     )
-    return (
-        current.drop("later_total")
-        .join(outcomes, MEMBER_KEY, "left")
-        .select(*MEMBER_KEY, fit_probability(past, features, lapsed).alias("probability"), lapsed.alias("lapsed"))
-    )
+    probability = fit_probability(past, features, lapsed)
+    tested = current.drop("later_total").join(outcomes, MEMBER_KEY, "left")
+    return tested.select(*MEMBER_KEY, probability.alias("probability"), lapsed.alias("lapsed"))
 
 
 def repository_recommendations(

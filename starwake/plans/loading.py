@@ -19,13 +19,17 @@ from starwake.sources.warehouse import Warehouse
 
 def create_tables(spark: SparkSession, location: str) -> DataFrame:
     """Set up the four tables and the growth view, import the history, set up again, and profile the result."""
+    history = Tables(spark, location).stored()
     warehouse = Warehouse(spark, scratch.new_folder(spark, "warehouse"))
     database = f"starwake_trial_{uuid4().hex}"
-    setup.create_tables(warehouse, database)
-    setup.import_history(warehouse, Tables(spark, location).stored())
-    setup.create_tables(warehouse, database)
-    names = [*warehouse.tables, GROWTH_VIEW]
-    return integrity.column_profile({name: spark.table(f"{database}.{name}") for name in names})
+    try:
+        setup.create_tables(warehouse, database)
+        setup.import_history(warehouse, history)
+        setup.create_tables(warehouse, database)
+        declared = {name: spark.table(f"{database}.{name}") for name in [*history, GROWTH_VIEW]}
+        return scratch.materialize(integrity.column_profile(declared))
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 _VIEW_COLUMNS = ("full_name", "snapshot_date", "stars", "forks", "prev_stars", "stars_growth")

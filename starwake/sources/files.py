@@ -48,6 +48,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Reserve a path for a table that the library writes, and return it.
+
+    Spark's writer replaces whatever it finds. So a path is refused if it holds anything and has never been
+    claimed, which keeps a mistyped location from costing someone else's data.
+    """
+    parent, _, name = path.rpartition("/")
+    claims = join(parent, "_claims")
+    if name not in list_names(spark, claims):
+        if list_names(spark, path):
+            raise FileExistsError(f"{path} holds data that starwake didn't write; choose another location.")
+        touch(spark, join(claims, name))
+    return path
+
+
 class OwnFolder:
     """A folder that this process created. It is the only kind of path that the library removes."""
 

@@ -49,9 +49,15 @@ class ParquetTable:
         self.path = table_path(location, spec)
         self._staging = files.join(location, "_staging", spec.name)
 
-    def create(self) -> "ParquetTable":
-        """Make the table's folder if it is absent, so that the table reads as empty."""
-        files.make_folder(self.spark, self.path)
+    def open(self) -> "ParquetTable":
+        """Get ready to write: make the folder if it is absent, and finish any interrupted update."""
+        files.make_folder(self.spark, files.claim(self.spark, self.path))
+        for name in files.list_names(self.spark, self._staging):
+            stage = files.join(self._staging, name)
+            entries = files.list_names(self.spark, stage)
+            if _STAGED in entries and _PUBLISHED not in entries:
+                self._publish(stage)
+                files.touch(self.spark, files.join(stage, _PUBLISHED))
         return self
 
     def read(self) -> DataFrame:
@@ -62,23 +68,28 @@ class ParquetTable:
         return not visible or self.read().isEmpty()
 
     def append(self, rows: DataFrame) -> None:
+        self.open()
         self._writer(self._in_few_files(rows)).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table in one step, with rows that can be computed again without it."""
+        self.open()
         writer = self._writer(self._in_few_files(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
-        self.recover()
-        stored = self.read()
+        stored = self.open().read()
         if self.spec.partition_by:
             stored = stored.where(in_partitions_of(changes, self.spec.partition_by))
         self.replace(combine(stored, changes))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, or all of an unpartitioned table, through a stage."""
+        """Replace the partitions that occur in ``rows``, or all of an unpartitioned table, through a stage.
+
+        The rows may come from the table itself, provided that it was opened before they were read.
+        """
+        self.open()
         stage = files.OwnFolder(self.spark, self._staging, "update")
         self._writer(self._in_few_files(rows.select(*self.spec.columns))).mode("append").parquet(stage.path)
         files.touch(self.spark, files.join(stage.path, _STAGED))
@@ -86,15 +97,6 @@ class ParquetTable:
         stage.remove(_STAGED)
         stage.remove()
 
-    def recover(self) -> None:
-        """Finish an update that an earlier writer staged in full but didn't get to publish."""
-        for name in files.list_names(self.spark, self._staging):
-            stage = files.join(self._staging, name)
-            entries = files.list_names(self.spark, stage)
-            if _STAGED in entries and _PUBLISHED not in entries:
-                self._publish(stage)
-                files.touch(self.spark, files.join(stage, _PUBLISHED))
-
     def _publish(self, stage: str) -> None:
         staged = self.spark.read.schema(self.spec.ddl).parquet(stage)
         self._writer(staged).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)

@@ -5,6 +5,8 @@ exactly-once results by making that second run write what the first one did, in
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +32,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without an ``interval``, stop once all landed input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", files.join(self.folder, "_progress"))
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
-            .start()
         )
+        with _state_partitions(self.spark):
+            return writer.start()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, including anything that Spark keeps state for."""
@@ -61,13 +64,30 @@ class StreamJob(ABC):
             self.apply(scratch.materialize(self.condense(batch, batch_id), self.spark), batch_id)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Unless the session sets its shuffle partitions, give a stream that starts here one per core.
+
+    A stream keeps that number of state stores for life and commits each in every batch. Spark's default is 200.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 class BatchLog:
     """An append-only table with one folder per batch. A repeated batch replaces its own folder."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self._columns = list(spec.columns)
         by_batch = replace(spec.extended(batch_id="bigint"), partition_by="batch_id")
-        self._table = ParquetTable(spark, folder, by_batch).create()
+        self._table = ParquetTable(spark, folder, by_batch).open()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         own_folder = files.join(self._table.path, f"batch_id={batch_id}")
@@ -97,7 +117,7 @@ class CarriedRows:
         return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(self._slot(batch_id - 1)))
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._slot(batch_id))
+        rows.write.mode("overwrite").parquet(files.claim(rows.sparkSession, self._slot(batch_id)))
 
     def _slot(self, batch_id: int) -> str:
         return files.join(self._folder, "odd" if batch_id % 2 else "even")

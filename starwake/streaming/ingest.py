@@ -81,7 +81,7 @@ class NewContributors(VisitStream):
     def __init__(self, spark: SparkSession, folder: str, contributors: DataFrame):
         super().__init__(spark, folder)
         self._known_members = materialize(members(contributors))
-        self._newcomers = ParquetTable(spark, folder, NEWCOMERS).create()
+        self._newcomers = ParquetTable(spark, folder, NEWCOMERS).open()
 
     def on_visits(self, visits: DataFrame) -> None:
         sightings = payloads.item_rows(visits, payloads.CONTRIBUTORS).where(known(*MEMBER_KEY))

@@ -54,7 +54,7 @@ class CollectionHealth(StreamJob):
         super().__init__(spark, folder)
         self.window = window
         self.max_disorder = max_disorder
-        self._windows = ParquetTable(spark, folder, HEALTH_WINDOWS).create()
+        self._windows = ParquetTable(spark, folder, HEALTH_WINDOWS).open()
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         """Each response, in the first batch that brings it.
@@ -113,7 +113,7 @@ class FailureStreaks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_failures: int = 3):
         super().__init__(spark, folder)
         self.min_failures = min_failures
-        self._incidents = ParquetTable(spark, folder, INCIDENTS).create()
+        self._incidents = ParquetTable(spark, folder, INCIDENTS).open()
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return (

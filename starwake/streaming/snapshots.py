@@ -37,7 +37,7 @@ class LiveLeaderboard(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, repositories: DataFrame):
         super().__init__(spark, folder)
         self.repositories = repositories
-        self._leaders = ParquetTable(spark, folder, LANGUAGE_LEADERS).create()
+        self._leaders = ParquetTable(spark, folder, LANGUAGE_LEADERS).open()
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         return last_known(snapshots, "stars", "forks")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.session import build_session
+from starwake.sources import scratch
 from starwake.sources.schemas import TableSpec
 from tests.made_up_tables import ARROW_TYPES, awkward_rows, write_tables
 
@@ -27,6 +28,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def scratch_scope() -> Iterator[None]:
+    with scratch.scope():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

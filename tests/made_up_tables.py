@@ -141,7 +141,8 @@ def _json_object(**values: object) -> dict:
 
 def _repo_body(rng: random.Random, repo_id: int) -> dict:
     def counter() -> object:
-        return _mostly(rng, rng.choice([7, 7, 2**31 - 1]), None, ABSENT, 2**31, -(2**31) - 1, "7", 7.0, True, share=0.03)
+        odd = (None, ABSENT, 2**31, -(2**31) - 1, "7", 7.0, True)
+        return _mostly(rng, rng.choice([7, 7, 2**31 - 1]), *odd, share=0.03)
 
     return _json_object(
         owner={"id": 1, "name": "nested"},
