@@ -57,8 +57,8 @@ def import_history(warehouse: Warehouse, history: Mapping[str, DataFrame]) -> li
     A table that holds rows is left alone, unless they stem from an import that stopped midway, which is done
     again. Returns the names of the tables that were filled.
     """
-    tables = warehouse.tables
-    pending = [name for name in history if has_unfinished_import(tables[name]) or tables[name].open().is_empty()]
+    tables = {name: warehouse.tables[name].open() for name in history}
+    pending = [name for name in history if has_unfinished_import(tables[name]) or tables[name].read().isEmpty()]
     run_together(warehouse.spark, (partial(_import, tables[name], history[name]) for name in pending))
     return pending
 

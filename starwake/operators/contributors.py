@@ -7,9 +7,10 @@ the calendar bounds them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starwake.functions import bits
 from starwake.functions.dates import week_start
 from starwake.functions.nulls import known
 from starwake.functions.text import is_bot
@@ -107,11 +108,6 @@ def latest_totals(contributors: DataFrame) -> DataFrame:
     )
 
 
-def observed_dates(contributors: DataFrame) -> DataFrame:
-    """The dates on which each repository has any row, anonymous ones included."""
-    return contributors.select("repo_id", "snapshot_date").where(known("repo_id", "snapshot_date")).distinct()
-
-
 def contributor_growth(contributors: DataFrame) -> DataFrame:
     """Accounts seen for the first time on each observed date of a repository, and their running total."""
     arrivals = (
@@ -119,8 +115,9 @@ def contributor_growth(contributors: DataFrame) -> DataFrame:
         .groupBy(*MEMBER_KEY)
         .agg(F.min("snapshot_date").alias("snapshot_date"))
     )
+    observed = contributors.select("repo_id", "snapshot_date").where(known("repo_id", "snapshot_date")).distinct()
     return (
-        arrivals.unionByName(observed_dates(contributors), allowMissingColumns=True)
+        arrivals.unionByName(observed, allowMissingColumns=True)
         .groupBy("repo_id", "snapshot_date")
         .agg(F.count("username").alias("new_contributors"))
         .withColumn("total_contributors", F.sum("new_contributors").over(by_snapshot()))
@@ -232,32 +229,55 @@ def contributor_reach(contributors: DataFrame, repositories: DataFrame, snapshot
 
 
 def contributor_spells(contributors: DataFrame) -> DataFrame:
-    """Each unbroken run of a repository's observed dates that list an account, and when it ended."""
-    calendar = observed_dates(contributors).withColumns(
-        {"day_index": F.row_number().over(by_snapshot()), "next_date": F.lead("snapshot_date").over(by_snapshot())}
+    """Each unbroken run of a repository's observed dates that list an account, and when it ended.
+
+    A month's dates are the bits of one number, so the join and the windows see one row per account and month.
+    """
+    listings = materialize(
+        contributors.where(known("repo_id", "snapshot_date"))
+        .groupBy(*MEMBER_KEY, F.trunc("snapshot_date", "month").alias("month"))
+        .agg(F.bit_or(bits.single(F.dayofmonth("snapshot_date") - 1)).alias("listed"))
     )
-    listings = (
-        contributors.where(known("username"))
-        .join(calendar, ["repo_id", "snapshot_date"])
-        .groupBy(*MEMBER_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("day_index", "snapshot_date", "next_date"))).alias("days"))
-        .select(*MEMBER_KEY, F.posexplode("days").alias("listed_before", "day"))
+    offset, listed, observed = F.col("offset"), F.col("listed"), F.col("observed")
+    next_month_starts = F.lead(F.date_add("month", bits.lowest(observed))).over(_by_month("repo_id"))
+    calendar = (
+        listings.groupBy("repo_id", "month")
+        .agg(F.bit_or(listed).alias("observed"))
+        .withColumns({"observed_earlier": _days_before(observed, "repo_id"), "resumes_on": next_month_starts})
     )
+    days = (
+        skew.salted_join(listings.where(known("username")), calendar, ["repo_id", "month"], "username")
+        .withColumn("listed_earlier", _days_before(listed, *MEMBER_KEY))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.bit_get(listed, offset) == 1)
+        .withColumn("listed_before", F.col("listed_earlier") + bits.count_below(listed, offset))
+        .withColumn("observed_before", F.col("observed_earlier") + bits.count_below(observed, offset))
+    )
+    date = F.date_add("month", offset)
+    next_date = F.coalesce(F.date_add("month", bits.lowest(bits.above(observed, offset))), "resumes_on")
     # The number of observed dates that an account has missed so far stays the same throughout a spell.
-    dates_missed = F.col("day.day_index") - F.col("listed_before")
     return (
-        listings.groupBy(*MEMBER_KEY, dates_missed.alias("spell"))
+        days.groupBy(*MEMBER_KEY, (F.col("observed_before") - F.col("listed_before")).alias("dates_missed"))
         .agg(
-            F.min("day.snapshot_date").alias("first_date"),
-            F.max("day.snapshot_date").alias("last_date"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
             F.count("*").alias("dates_listed"),
-            F.max_by("day.next_date", "day.day_index").alias("dropped_on"),
+            F.max_by(next_date, date).alias("dropped_on"),
             (F.min("listed_before") > 0).alias("is_return"),
         )
-        .drop("spell")
+        .drop("dates_missed")
     )
 
 
+def _by_month(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("month")
+
+
+def _days_before(days: Column, *keys: str) -> Column:
+    """The number of days in the sets of all earlier months."""
+    return F.sum(F.bit_count(days)).over(_by_month(*keys)) - F.bit_count(days)
+
+
 def rolling_active_contributors(
     contributors: DataFrame, repositories: DataFrame, windows: Sequence[int] = ACTIVITY_WINDOWS
 ) -> DataFrame:

@@ -1,11 +1,21 @@
-"""Reports with a fixed set of rows, which appear even when there is no data for them."""
+"""Combining rows with a short, fixed list of values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def for_each(rows: DataFrame, name: str, values: Iterable[object]) -> DataFrame:
+    """One copy of every row per value, which is added as the column ``name``.
+
+    Unlike ``explode``, this multiplies the optimizer's estimate of the size, so that its check before a
+    broadcast counts the copies.
+    """
+    literals = [F.lit(value).alias(f"_{index}") for index, value in enumerate(values)]
+    return rows.unpivot(rows.columns, literals, "_copy", name).drop("_copy")
+
+
 def on_grid(results: DataFrame, grid: Sequence[Mapping[str, object]]) -> DataFrame:
     """One row per entry of ``grid``, with the matching row of ``results`` or nulls."""
     entries = [F.struct(*(F.lit(value).alias(name) for name, value in entry.items())) for entry in grid]

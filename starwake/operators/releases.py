@@ -4,14 +4,13 @@ Every collection run stores the newest releases again, so the log holds many cop
 the copies with a map-side aggregation before they join or sort anything.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.dates import MICROS_PER_DAY, epoch_micros
 from starwake.functions.nulls import known
 from starwake.operators import ordering
+from starwake.operators.grids import for_each
 
 # Rows with the same non-null repo_id and the same tag are copies of one release. Null tags are equal.
 RELEASE_KEY = ["repo_id", "release_tag"]
@@ -42,16 +41,20 @@ def compact(releases: DataFrame) -> DataFrame:
     A row without a repository can't be matched with any other, so it stays as a release of its own.
     """
     own_release = F.when(F.col("repo_id").isNull(), F.col("id")).alias("own_release")
+    contents = ["release_name", "published_at", "body_length", "is_prerelease"]
+    # Text as a grouping key keeps the pass over the whole log a hash aggregation; text as a result would not.
+    versions = releases.groupBy(*RELEASE_KEY, own_release, *contents).agg(
+        *_of_first_copy("collected_at"), F.count("*").alias("copies")
+    )
     varies = [F.min(column) != F.max(column) for column in ("body_length", "is_prerelease")]
-    values = ["release_name", "published_at", "body_length", "is_prerelease", "collected_at"]
     return (
-        releases.groupBy(*RELEASE_KEY, own_release)
+        versions.groupBy(*RELEASE_KEY, "own_release")
         .agg(
-            *_of_first_copy(*values),
-            F.count("*").alias("copies"),
+            *_of_first_copy(*contents, "collected_at"),
+            F.sum("copies").alias("copies"),
             F.coalesce(varies[0] | varies[1], F.lit(False)).alias("edited"),
         )
-        .select("id", *RELEASE_KEY, *values, "copies", "edited")
+        .select("id", *RELEASE_KEY, *contents, "collected_at", "copies", "edited")
     )
 
 
@@ -94,11 +97,6 @@ def stars_gained() -> Column:
     return F.col("stars_after").cast("long") - F.col("stars_before")
 
 
-def for_each_offset(releases: DataFrame, name: str, offsets: Iterable[int]) -> DataFrame:
-    """One copy of every row per offset in days."""
-    return releases.withColumn(name, F.explode(F.lit(list(offsets))))
-
-
 def release_impact_asof(
     releases: DataFrame, snapshots: DataFrame, horizon_days: int = HORIZON_DAYS, tolerance_days: int = 3
 ) -> DataFrame:
@@ -107,9 +105,7 @@ def release_impact_asof(
     The tolerance is short, so the as-of match is an equi-join on each candidate day.
     """
     offsets = [*range(-tolerance_days, 1), *range(horizon_days, horizon_days + tolerance_days + 1)]
-    candidates = for_each_offset(
-        eligible_releases(first_copies(releases)).where(known("release_date")), "offset", offsets
-    )
+    candidates = for_each(eligible_releases(first_copies(releases)).where(known("release_date")), "offset", offsets)
     offset = F.col("offset")
     before = F.when(known("stars") & (offset <= 0), offset)
     after = F.when(known("stars") & (offset > 0), offset)

@@ -24,16 +24,9 @@ from starwake.operators.experiment import (
     verdict,
     with_cohort,
 )
-from starwake.operators.grids import on_grid
+from starwake.operators.grids import for_each, on_grid
 from starwake.operators.ordering import Fold
-from starwake.operators.releases import (
-    days_near_releases,
-    eligible_releases,
-    first_copies,
-    for_each_offset,
-    stars_gained,
-    with_stars,
-)
+from starwake.operators.releases import days_near_releases, eligible_releases, first_copies, stars_gained, with_stars
 from starwake.operators.snapshots import days_between, with_repository
 from starwake.sources.scratch import materialize
 
@@ -52,7 +45,7 @@ def _events(releases: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def _gains_at(events: DataFrame, snapshots: DataFrame, name: str, offsets: Sequence[int]) -> DataFrame:
     """One row per event and offset at which its ``stars_gained`` is known."""
-    readings = with_stars(for_each_offset(events, name, offsets), snapshots, "stars_after", F.col(name))
+    readings = with_stars(for_each(events, name, offsets), snapshots, "stars_after", F.col(name))
     return readings.withColumn("stars_gained", stars_gained()).where(known("stars_gained"))
 
 

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions import bits
+from starwake.operators.grids import for_each
+
 # Every lookup row is copied once per lane, so lookups get few lanes.
 LOOKUP_LANES = 8
 # A group's statistics are copied only to the lanes that its rows occupy, kept as the bits of one long.
@@ -21,7 +24,7 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key. ``how`` is inner, left, left_semi or left_anti."""
-    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_LANES - 1))))
+    copies = for_each(lookup, "_lane", range(LOOKUP_LANES))
     return _join_lanes(rows.withColumn("_lane", _lane(spread_by, LOOKUP_LANES)), copies, keys, how)
 
 
@@ -36,8 +39,7 @@ def with_group_stats(rows: DataFrame, keys: Sequence[str], spread_by: str, **sta
 
 def occupied_lanes(spread_by: str) -> Column:
     """The aggregate that ``join_back`` needs among a group's statistics."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _lane(spread_by, GROUP_LANES))
-    return F.bit_or(bit).alias("_lanes")
+    return F.bit_or(bits.single(_lane(spread_by, GROUP_LANES))).alias("_lanes")
 
 
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

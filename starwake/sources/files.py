@@ -75,6 +75,10 @@ class OwnFolder:
         """Remove the folder, or just the entry ``name`` inside it."""
         self._file_system.delete(self._target.suffix(f"/{name}"), True)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._target)
+
 
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))

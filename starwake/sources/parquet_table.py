@@ -63,10 +63,6 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return read_table(self.spark, self.location, self.spec)
 
-    def is_empty(self) -> bool:
-        visible = [name for name in files.list_names(self.spark, self.path) if not name.startswith(("_", "."))]
-        return not visible or self.read().isEmpty()
-
     def append(self, rows: DataFrame) -> None:
         self.open()
         self._writer(self._in_few_files(rows)).mode("append").parquet(self.path)

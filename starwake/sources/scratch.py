@@ -29,10 +29,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder. It lasts until the enclosing ``scope`` ends, if there is one."""
+    """Create an empty shared folder. It lasts until the enclosing ``scope`` ends, or else the application."""
     folder = files.OwnFolder(spark, files.join(shared_root(spark), "starwake"), purpose)
     made = _made_in_scope.get()
-    if made is not None:
+    if made is None:
+        folder.remove_on_exit()
+    else:
         made.append(folder)
     return folder.path
 

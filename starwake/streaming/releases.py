@@ -5,14 +5,8 @@ from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
 from starwake.operators import ordering
-from starwake.operators.releases import (
-    HORIZON_DAYS,
-    RELEASE_KEY,
-    eligible_releases,
-    first_copies,
-    for_each_offset,
-    with_gain,
-)
+from starwake.operators.grids import for_each
+from starwake.operators.releases import HORIZON_DAYS, RELEASE_KEY, eligible_releases, first_copies, with_gain
 from starwake.session import run_together
 from starwake.sources import files, schemas
 from starwake.sources.parquet_table import dates_in, in_partitions_of
@@ -138,7 +132,7 @@ class ReleaseImpact(StreamJob):
         is_new = F.col("id") >= copies.agg(F.min("id")).scalar()
         is_due = F.col("release_date").isin(dates) | F.date_add("release_date", self.horizon_days).isin(dates)
         affected = eligible_releases(self._releases.read()).where(is_new | is_due)
-        needed = for_each_offset(affected, "days", [0, self.horizon_days]).select(
+        needed = for_each(affected, "days", [0, self.horizon_days]).select(
             F.date_add("release_date", "days").alias("snapshot_date")
         )
         readings = self._snapshots.read().where(in_partitions_of(needed, "snapshot_date"))
