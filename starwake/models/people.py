@@ -13,7 +13,7 @@ from starwake.functions.text import is_bot
 from starwake.models.fitting import Backtest, at_age, cutoff_date, fit_probability, within
 from starwake.operators import ordering, skew
 from starwake.operators.contributors import MEMBER_KEY, daily_increases, daily_totals, people
-from starwake.operators.network import with_degrees
+from starwake.operators.graph import with_degrees
 from starwake.operators.similarity import nearest_teams
 from starwake.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def repository_recommendations(
     """
     rows = contributors.where(known(*MEMBER_KEY, "snapshot_date") & ~is_bot())
     cutoff = cutoff or cutoff_date(rows, HELD_OUT_DAYS)
-    links = with_degrees(people(rows.where(F.col("snapshot_date") <= cutoff)))
+    links = with_degrees(materialize(people(rows.where(F.col("snapshot_date") <= cutoff))))
     served = links.where(F.col("reach") >= 2)
 
     similar = nearest_teams(links, neighbours).select("repo_id", "related_repo_id", "jaccard")

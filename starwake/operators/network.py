@@ -1,96 +1,15 @@
-"""The network of repositories and the people they share.
-
-Values travel along the links between repositories and people, never between pairs of repositories, so a person
-in a million repositories costs a million rows and not their square. Every iteration starts from written
-tables, so losing an executor loses at most the work of that iteration.
-"""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import count
+"""The network of repositories that share people: what is connected, how closely, and to how many stars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.text import owner
-from starwake.operators import skew
+from starwake.operators import graph, skew
 from starwake.operators.contributors import people
 from starwake.operators.snapshots import last_known
-from starwake.sources import files, scratch
 from starwake.sources.scratch import materialize
 
-# The links of a repository or person are dealt into one lane for each this many.
-LINKS_PER_LANE = 5_000
-# Fewer links than this are quicker to read again than to partition and cache.
-MIN_CACHED_LINKS = 200_000
-_ITERATIONS_PER_TABLE = 4
-
-
-def with_degrees(links: DataFrame) -> DataFrame:
-    """Materialize ``links`` with the repository's ``team_size`` and the person's ``reach`` in repositories."""
-    sized = skew.with_group_stats(materialize(links), ["repo_id"], "username", team_size=F.count("*"))
-    return materialize(skew.with_group_stats(materialize(sized), ["username"], "repo_id", reach=F.count("*")))
-
-
-@dataclass(frozen=True)
-class _Routes:
-    """The links, partitioned once for each direction, so that an iteration shuffles only per-node values.
-
-    A node's row says in ``lanes`` how many lanes its links fill, and is copied to each of them. After a step,
-    ``lanes`` is that of the node at the link's other end.
-    """
-
-    by_repository: DataFrame
-    by_person: DataFrame
-
-    def to_people(self, repositories: DataFrame) -> DataFrame:
-        return self._step(repositories, self.by_repository, "repo_id")
-
-    def to_repositories(self, persons: DataFrame) -> DataFrame:
-        return self._step(persons, self.by_person, "username")
-
-    def repositories(self, *columns: str) -> DataFrame:
-        """Every linked repository with its ``lanes`` and the given per-repository columns of the links."""
-        return self.by_person.select("repo_id", "lanes", *columns).distinct()
-
-    @staticmethod
-    def _step(nodes: DataFrame, links: DataFrame, key: str) -> DataFrame:
-        copies = nodes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("lanes")
-        return copies.join(links, [key, "lane"])
-
-
-@contextmanager
-def _routes(links: DataFrame) -> Iterator[_Routes]:
-    """The routes over materialized links that have their degrees, cached for the length of the block."""
-    worth_caching = links.count() >= MIN_CACHED_LINKS
-
-    def starting_at(key: str, degree: str, other_key: str, other_degree: str) -> DataFrame:
-        lane = F.pmod(F.xxhash64(other_key), F.ceil(F.col(degree) / LINKS_PER_LANE))
-        routed = links.withColumns({"lane": lane, "lanes": F.ceil(F.col(other_degree) / LINKS_PER_LANE)})
-        return routed.repartition(key, "lane").sortWithinPartitions(key, "lane").persist() if worth_caching else routed
-
-    routes = _Routes(
-        starting_at("repo_id", "team_size", "username", "reach"),
-        starting_at("username", "reach", "repo_id", "team_size"),
-    )
-    try:
-        yield routes
-    finally:
-        routes.by_repository.unpersist()
-        routes.by_person.unpersist()
-
-
-def _known_links(repositories: DataFrame, contributors: DataFrame) -> DataFrame:
-    ids = repositories.select("repo_id")
-    return skew.salted_join(people(contributors), ids, ["repo_id"], "username", "left_semi")
-
-
-def _bridges(repositories: DataFrame, contributors: DataFrame) -> DataFrame:
-    """The links of people who are in several known repositories, with degrees counted among these links."""
-    links = materialize(_known_links(repositories, contributors))
-    shared = skew.with_group_stats(links, ["username"], "repo_id", reach=F.count("*")).where(F.col("reach") > 1)
-    return materialize(skew.with_group_stats(materialize(shared), ["repo_id"], "username", team_size=F.count("*")))
+_ITERATIONS_PER_TABLE = 2
 
 
 def repository_ecosystems(repositories: DataFrame, contributors: DataFrame) -> DataFrame:
@@ -98,10 +17,10 @@ def repository_ecosystems(repositories: DataFrame, contributors: DataFrame) -> D
 
     Linking every repository of a person to that person's lowest one connects the same sets as all pairs would.
     """
-    links = materialize(_known_links(repositories, contributors))
+    links = graph.known_links(repositories, contributors)
     anchored = skew.with_group_stats(links, ["username"], "repo_id", low=F.min("repo_id"))
     edges = anchored.select(F.col("repo_id").alias("high"), "low").where(F.col("high") > F.col("low")).distinct()
-    roots = connected_components(edges).toDF("repo_id", "ecosystem_id")
+    roots = graph.connected_components(edges).toDF("repo_id", "ecosystem_id")
     anchors = links.groupBy("username").agg(F.min("repo_id").alias("repo_id")).groupBy("repo_id").count()
     placed = materialize(
         repositories.join(roots, "repo_id", "left")
@@ -117,35 +36,6 @@ def repository_ecosystems(repositories: DataFrame, contributors: DataFrame) -> D
     ).drop("count")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges ``(high, low)`` until every node but the lowest of its component points at that one.
-
-    These are the alternating star operations of Kiveris et al. (2014), which need a number of iterations that
-    is polylogarithmic in the nodes, however long the chains are.
-    """
-    node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
-    edges = materialize(edges)
-    while not _is_star_forest(edges):
-        # Each node points its higher neighbours at the lowest node it knows.
-        around = skew.with_group_stats(_both_ways(edges), ["node"], "neighbour", lowest=F.min(neighbour))
-        lowered = around.where(neighbour > node).select(neighbour.alias("high"), F.least(node, lowest).alias("low"))
-        # Each node points itself and its other lower neighbours at the lowest of them.
-        below = skew.with_group_stats(materialize(lowered.distinct()), ["high"], "low", lowest=F.min("low"))
-        pointer = F.when(F.col("low") == lowest, F.col("high")).otherwise(F.col("low"))
-        edges = materialize(below.select(pointer.alias("high"), lowest.alias("low")).distinct())
-    return edges
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
-
-
 def ecosystem_distance(repositories: DataFrame, contributors: DataFrame) -> DataFrame:
     """How many shared-person links lie between each repository and the largest owner's nearest one."""
     owned = repositories.select("repo_id", owner().alias("owner"))
@@ -155,37 +45,20 @@ def ecosystem_distance(repositories: DataFrame, contributors: DataFrame) -> Data
             "repo_id", F.col("repo_id").alias("nearest_source_id")
         )
     )
-    with _routes(_bridges(repositories, contributors)) as routes:
-        reached = _breadth_first(routes, sources)
+    bridges = graph.with_degrees(graph.known_links(repositories, contributors), min_reach=2)
+    with graph.routes_over(bridges) as routes:
+        reached = graph.breadth_first(routes, sources)
     distances = reached.unionByName(sources.withColumn("hops", F.lit(0)))
     return repositories.join(distances, "repo_id", "left").select("repo_id", "hops", "nearest_source_id")
 
 
-def _breadth_first(routes: _Routes, sources: DataFrame) -> DataFrame:
-    """Every other repository that the sources reach. Each level is written once, to a folder of its own."""
-    spark = sources.sparkSession
-    folder = scratch.new_folder(spark, "levels")
-    nearest = F.min("nearest_source_id").alias("nearest_source_id")
-    level = previous = materialize(routes.repositories().join(sources, "repo_id"))
-    for hops in count(1):
-        persons = routes.to_people(level).groupBy("username", "lanes").agg(nearest)
-        neighbours = routes.to_repositories(persons).groupBy("repo_id", "lanes").agg(nearest)
-        # Links run both ways, so a neighbour that was reached before lies on one of the last two levels.
-        unreached = neighbours.join(level.unionByName(previous), "repo_id", "left_anti")
-        path = files.join(folder, f"hops={hops}")
-        unreached.write.parquet(path)
-        previous, level = level, spark.read.schema(unreached.schema).parquet(path)
-        if level.isEmpty():
-            return spark.read.schema("repo_id bigint, nearest_source_id bigint, hops int").parquet(folder)
-
-
 def repository_influence(
     contributors: DataFrame, snapshots: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """PageRank from repositories to their people and back, restarting in proportion to stars."""
-    links = _weighted_links(with_degrees(people(contributors)), snapshots)
+    links = _weighted_links(graph.with_degrees(materialize(people(contributors))), snapshots)
     returned = F.sum(F.col("received") / F.col("reach"))
-    with _routes(links) as routes:
+    with graph.routes_over(links) as routes:
         ranks = routes.repositories("team_size", "weight").withColumnRenamed("weight", "influence")
         for remaining in reversed(range(iterations)):
             persons = (
@@ -222,43 +95,3 @@ def _weighted_links(links: DataFrame, snapshots: DataFrame) -> DataFrame:
     weight = F.col("standing") / standing.agg(F.sum("standing")).scalar()
     weights = standing.select("repo_id", weight.alias("weight"))
     return materialize(skew.salted_join(merged, weights, ["repo_id"], "username"))
-
-
-def repository_communities(
-    repositories: DataFrame, contributors: DataFrame, growing_sweeps: int = 2, refining_sweeps: int = 2
-) -> DataFrame:
-    """Closely knit groups of repositories, each named by its lowest id, by label propagation.
-
-    People and repositories take turns to adopt the label that most of their neighbours have. At first ties go
-    to the larger community, so that communities form quickly. Later sweeps charge for a community's size as
-    bipartite modularity does (Barber and Clark, 2009), which frees members that it had swallowed by chance.
-    """
-    links = _bridges(repositories, contributors)
-    link_count = max(links.count(), 1)
-    with _routes(links) as routes:
-        labels = routes.repositories("team_size").withColumnRenamed("team_size", "degree")
-        labels = materialize(labels.withColumn("label", F.col("repo_id")))
-        for size_charge in [0.0] * growing_sweeps + [1 / link_count] * refining_sweeps:
-            persons = _adopt_labels(routes.to_people(_with_volume(labels)), "username", "reach", size_charge)
-            labels = _adopt_labels(routes.to_repositories(_with_volume(persons)), "repo_id", "team_size", size_charge)
-    placed = repositories.join(labels, "repo_id", "left").select(
-        "repo_id", F.coalesce("label", "repo_id").alias("label")
-    )
-    return skew.with_group_stats(
-        placed, ["label"], "repo_id", community_id=F.min("repo_id"), community_repos=F.count("*")
-    ).drop("label")
-
-
-def _with_volume(nodes: DataFrame) -> DataFrame:
-    """Add the number of links that end at this side's nodes with the same label."""
-    return skew.with_group_stats(nodes, ["label"], nodes.columns[0], volume=F.sum("degree")).drop("degree")
-
-
-def _adopt_labels(offers: DataFrame, key: str, degree: str, size_charge: float) -> DataFrame:
-    merit = F.col("count") - F.col("degree") * F.col("volume") * size_charge
-    return materialize(
-        offers.groupBy(key, "lanes", F.col(degree).alias("degree"), "label", "volume")
-        .count()
-        .groupBy(key, "lanes", "degree")
-        .agg(F.min_by("label", F.struct(-merit, -F.col("volume"), "label")).alias("label"))
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starwake.operators import ordering, skew
 from starwake.operators.contributors import people
-from starwake.operators.network import with_degrees
+from starwake.operators.graph import with_degrees
 from starwake.sources.scratch import materialize
 
 # Someone in more repositories than this is a hub.
@@ -54,7 +54,7 @@ def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 def related_repositories(contributors: DataFrame, limit: int = 5) -> DataFrame:
     """For each repository, the ``limit`` others with the highest Jaccard index."""
-    return nearest_teams(with_degrees(people(contributors)), limit)
+    return nearest_teams(with_degrees(materialize(people(contributors))), limit)
 
 
 def nearest_teams(links: DataFrame, limit: int) -> DataFrame:

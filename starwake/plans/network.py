@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwake.operators import network, similarity
+from starwake.operators import communities, network, similarity
 from starwake.plans import sql_parts as sql
 from starwake.sources.tables import Tables
 
@@ -82,4 +82,4 @@ def repository_influence(spark: SparkSession, location: str) -> DataFrame:
 def repository_communities(spark: SparkSession, location: str) -> DataFrame:
     """Closely knit communities of repositories, finer than connected ecosystems."""
     tables = Tables(spark, location)
-    return network.repository_communities(tables.repositories, tables.contributors)
+    return communities.repository_communities(tables.repositories, tables.contributors)

@@ -86,7 +86,7 @@ def repository_communities(rows: list[dict], location: str) -> None:
         for a, _, weight in ties:
             volumes[community[a]] += weight / total
         inside = sum(weight for a, b, weight in ties if community[a] == community[b]) / total
-        assert inside - sum(volume**2 for volume in volumes.values()) > 0.5, "modularity"
+        assert inside - sum(volume**2 for volume in volumes.values()) > 0.7, "modularity"
 
 
 def approx_contributor_counts(rows: list[dict], location: str) -> None:

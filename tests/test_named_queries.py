@@ -11,7 +11,7 @@ from functools import cache
 import pyarrow as pa
 import pytest
 
-from starwake.operators import network, ordering, similarity
+from starwake.operators import graph, ordering, similarity
 from starwake.plans import named_queries
 from starwake.sources import scratch
 from tests import brute_force
@@ -58,8 +58,8 @@ def results(request, spark, locations):
         with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
             if tables == "awkward":
                 patch.setattr(ordering, "BLOCK_SIZE", 4)
-                patch.setattr(network, "LINKS_PER_LANE", 3)
-                patch.setattr(network, "MIN_CACHED_LINKS", 0)
+                patch.setattr(graph, "LINKS_PER_LANE", 3)
+                patch.setattr(graph, "MIN_CACHED_LINKS", 0)
                 patch.setattr(similarity, "MAX_ORDINARY_REACH", 3)
                 patch.setattr(similarity, "WIDEST_HUBS", 2)
             names = [case["name"] for case in selected if case["tables"] == tables]

@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from starwake.operators import network, similarity
+from starwake.operators import communities, graph, network, similarity
 from starwake.operators.contributors import people
 from starwake.sources.schemas import CONTRIBUTORS, REPOSITORIES
 from tests.builders import contributor, repository, values
@@ -54,7 +54,7 @@ def test_similar_repositories_are_exact(table, seed, threshold):
 def test_people_in_every_repository_add_few_candidates_to_each(table):
     shared_core = {f"core{n}" for n in range(12)}
     teams = {n: {"everywhere", f"own{n}", *(shared_core if n % 2 else [f"hub{n % 20}"])} for n in range(2_000)}
-    hub_links = network.with_degrees(people(listed(table, teams))).where("reach > 1")
+    hub_links = graph.with_degrees(people(listed(table, teams))).where("reach > 1")
     assert similarity._hub_candidates(hub_links, 5).distinct().count() < 20 * len(teams)
 
 
@@ -71,5 +71,5 @@ def test_communities_split_two_circles_that_one_person_joins(table):
     teams[4].add("bridge")
     teams[5].add("bridge")
     repositories = table(REPOSITORIES, [repository(n, "o/x") for n in range(11)])
-    communities = network.repository_communities(repositories, listed(table, teams))
-    assert sorted(values(communities)) == [(n, n // 5 * 5, 5 if n < 10 else 1) for n in range(11)]
+    found = communities.repository_communities(repositories, listed(table, teams))
+    assert sorted(values(found)) == [(n, n // 5 * 5, 5 if n < 10 else 1) for n in range(11)]
