@@ -19,8 +19,8 @@ from starwake.sources.scratch import materialize
 
 # The links of a repository or person are dealt into one lane for each this many.
 LINKS_PER_LANE = 5_000
-# Fewer links than this are quicker to read again than to partition and cache.
-MIN_CACHED_LINKS = 200_000
+# Up to this many links are broadcast. More are partitioned and cached.
+MAX_BROADCAST_LINKS = 100_000
 
 
 def known_links(repositories: DataFrame, contributors: DataFrame) -> DataFrame:
@@ -61,10 +61,9 @@ class Routes:
         """Every linked repository with its ``lanes`` and the given per-repository columns of the links."""
         return self.by_person.select("repo_id", "lanes", *columns).distinct()
 
-    @staticmethod
-    def _step(nodes: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    def _step(self, nodes: DataFrame, links: DataFrame, key: str) -> DataFrame:
         copies = nodes.selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
-        return copies.join(links, [key, "lane"])
+        return copies.join(F.broadcast(links) if self.link_count <= MAX_BROADCAST_LINKS else links, [key, "lane"])
 
 
 @contextmanager
@@ -75,7 +74,7 @@ def routes_over(links: DataFrame) -> Iterator[Routes]:
     def starting_at(key: str, degree: str, other_key: str, other_degree: str) -> DataFrame:
         lane = F.pmod(F.xxhash64(other_key), F.ceil(F.col(degree) / LINKS_PER_LANE))
         routed = links.withColumns({"lane": lane, "lanes": F.ceil(F.col(other_degree) / LINKS_PER_LANE)})
-        if link_count < MIN_CACHED_LINKS:
+        if link_count <= MAX_BROADCAST_LINKS:
             return routed
         return routed.repartition(key, "lane").sortWithinPartitions(key, "lane").persist()
 

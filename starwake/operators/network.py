@@ -9,7 +9,8 @@ from starwake.operators.contributors import people
 from starwake.operators.snapshots import last_known
 from starwake.sources.scratch import materialize
 
-_ITERATIONS_PER_TABLE = 2
+# PageRank writes its values after this many iterations, which keeps its plans short.
+_ITERATIONS_PER_TABLE = 5
 
 
 def repository_ecosystems(repositories: DataFrame, contributors: DataFrame) -> DataFrame:

@@ -84,8 +84,10 @@ def _named_trends(snapshots: DataFrame, repositories: DataFrame, momentum_rows:
     crowded = repositories.groupBy("full_name").count().where(F.col("count") > MAX_IDS_PER_WINDOW)
     if crowded.isEmpty():
         return _trends_by_name(with_repository(snapshots, repositories), momentum_rows)
-    few_ids = with_repository(snapshots, repositories.join(crowded, "full_name", "left_anti"))
-    many_ids = with_repository(snapshots, repositories.join(crowded, "full_name", "left_semi"))
+    few_ids, many_ids = (
+        with_repository(snapshots, skew.salted_join(repositories, crowded, ["full_name"], "repo_id", how))
+        for how in ("left_anti", "left_semi")
+    )
     return _trends_by_name(few_ids, momentum_rows).unionByName(_trends_by_block(many_ids, momentum_rows))
 
 

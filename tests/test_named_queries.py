@@ -59,7 +59,7 @@ def results(request, spark, locations):
             if tables == "awkward":
                 patch.setattr(ordering, "BLOCK_SIZE", 4)
                 patch.setattr(graph, "LINKS_PER_LANE", 3)
-                patch.setattr(graph, "MIN_CACHED_LINKS", 0)
+                patch.setattr(graph, "MAX_BROADCAST_LINKS", 0)
                 patch.setattr(similarity, "MAX_ORDINARY_REACH", 3)
                 patch.setattr(similarity, "WIDEST_HUBS", 2)
             names = [case["name"] for case in selected if case["tables"] == tables]
