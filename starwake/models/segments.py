@@ -40,7 +40,8 @@ def adoption_segments(snapshots: DataFrame, segments: int = 5, restarts: int = 4
 
     points = _standardised(profiles)
     with cached_in_order(points.select("repo_id", "features"), count, "repo_id") as cached:
-        estimators = [KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3) for seed in range(restarts)]
+        # The block solver fails if there are fewer distinct points than segments.
+        estimators = [KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, solver="row") for seed in range(restarts)]
         models = run_together(snapshots.sparkSession, (partial(each.fit, cached) for each in estimators))
     best: KMeansModel = min(models, key=lambda model: round(model.summary.trainingCost / count, STABLE_PLACES))
 

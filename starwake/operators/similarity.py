@@ -19,12 +19,11 @@ MAX_ORDINARY_REACH = 64
 # This many of a repository's widest hubs are matched by their subsets, of which there are 2**n - 1.
 WIDEST_HUBS = 5
 
-
-def jaccard() -> Column:
-    return F.col("shared_people") / (F.col("team_size") + F.col("other_size") - F.col("shared_people"))
+_PAIR = ["repo_id", "team_size", "other_id", "other_size"]
 
 
-_PAIR = ["repo_id", "team_size", "other_id", "other_size"]
+def _jaccard() -> Column:
+    return F.col("shared_people") / (F.col("team_size") + F.col("other_size") - F.col("shared_people"))
 
 
 def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
@@ -40,14 +39,14 @@ def _fingerprint() -> Column:
 def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Count the people in ``links`` that each pair shares, by looking the smaller team up in the larger."""
     is_smaller = F.col("team_size") <= F.col("other_size")
-    sided = pairs.withColumns(
+    sided = materialize(pairs).withColumns(
         {
             "smaller": F.when(is_smaller, F.col("repo_id")).otherwise(F.col("other_id")),
             "larger": F.when(is_smaller, F.col("other_id")).otherwise(F.col("repo_id")),
         }
     )
     members = links.select("repo_id", "username")
-    probes = skew.salted_join(sided, members.toDF("smaller", "username"), ["smaller"], "larger")
+    probes = skew.fan_out_join(sided, members.toDF("smaller", "username"), ["smaller"], ("larger", "username"))
     found = probes.join(members.toDF("larger", "username"), ["larger", "username"], "left_semi")
     return found.groupBy(*_PAIR).agg(F.count("*").alias("shared_people"))
 
@@ -80,7 +79,7 @@ def nearest_teams(links: DataFrame, limit: int) -> DataFrame:
             .agg(F.sum("shared_people").alias("shared_people"))
         )
     order = [F.desc("jaccard"), F.desc("shared_people"), "other_id"]
-    return ordering.top_rows(overlaps.withColumn("jaccard", jaccard()), ["repo_id"], order, limit).select(
+    return ordering.top_rows(overlaps.withColumn("jaccard", _jaccard()), ["repo_id"], order, limit).select(
         "repo_id", "position", F.col("other_id").alias("related_repo_id"), "shared_people", "jaccard"
     )
 
@@ -134,15 +133,15 @@ def similar_repositories(contributors: DataFrame, threshold: float = 0.7, min_pe
     team_links = materialize(skew.salted_join(links, distinct_teams, ["repo_id"], "username"))
 
     candidates = _prefix_candidates(team_links, Fraction(str(threshold)))
-    similar = _count_shared(candidates, team_links).where(jaccard() >= threshold)
+    similar = _count_shared(candidates, team_links).where(_jaccard() >= threshold)
     repeated = teams.where(F.col("repo_id") != F.col("team_id")).select("team_id", "team_size").distinct()
     identical = repeated.select("*", "*", "team_size").toDF(*_PAIR, "shared_people")
-    team_pairs = similar.unionByName(identical).withColumn("jaccard", jaccard())
+    team_pairs = similar.unionByName(identical).withColumn("jaccard", _jaccard())
 
     members = teams.select("team_id", "repo_id")
-    one_side = team_pairs.join(members.toDF("repo_id", "first"), "repo_id")
+    one_side = materialize(skew.salted_join(members.toDF("repo_id", "first"), team_pairs, ["repo_id"], "first"))
     return (
-        skew.salted_join(one_side, members.toDF("other_id", "second"), ["other_id"], "first")
+        skew.fan_out_join(one_side, members.toDF("other_id", "second"), ["other_id"], ("first", "second"))
         .where((F.col("repo_id") != F.col("other_id")) | (F.col("first") < F.col("second")))
         .select(
             F.least("first", "second").alias("repo_id_a"),

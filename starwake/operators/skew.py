@@ -37,6 +37,15 @@ def with_group_stats(rows: DataFrame, keys: Sequence[str], spread_by: str, **sta
     return join_back(rows, rows.groupBy(*keys).agg(occupied_lanes(spread_by), *aggregates), keys, spread_by)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, each spread by a column of its own.
+
+    A right row is copied only to the lanes in which it finds partners. ``left`` is read twice.
+    """
+    lanes = left.groupBy(*keys).agg(occupied_lanes(spread_by[0]))
+    return join_back(left, salted_join(right, lanes, keys, spread_by[1]), keys, spread_by[0])
+
+
 def occupied_lanes(spread_by: str) -> Column:
     """The aggregate that ``join_back`` needs among a group's statistics."""
     return F.bit_or(bits.single(_lane(spread_by, GROUP_LANES))).alias("_lanes")

@@ -141,7 +141,7 @@ def selected_trends(selections: DataFrame, snapshots: DataFrame, repositories: D
     chosen = picks.select("full_name").distinct()
     narrowed = skew.salted_join(repositories, chosen, ["full_name"], "repo_id", "left_semi")
     series = _named_trends(snapshots, narrowed, MOMENTUM_ROWS)
-    return skew.salted_join(picks, series, ["full_name"], "selection_id").select(
+    return skew.fan_out_join(picks, series, ["full_name"], ("selection_id", "repo_id")).select(
         "selection_id", "repo_id", "full_name", "snapshot_date", "stars", "star_momentum"
     )
 

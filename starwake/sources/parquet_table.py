@@ -5,6 +5,7 @@ gone. So an update is first written in full beside the table, and only then copi
 replaces. The next writer repeats a copy that was interrupted. A table takes one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -19,6 +20,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 def dates_in(rows: DataFrame, column: str) -> list[date | None]:
@@ -64,8 +66,11 @@ class ParquetTable:
         return read_table(self.spark, self.location, self.spec)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. After a stop some of them may be stored, so callers pass only rows that are missing."""
         self.open()
-        self._writer(self._in_few_files(rows)).mode("append").parquet(self.path)
+        # Hadoop commits every finished task in its attempt's folder, including those that a killed job left there.
+        writer = self._writer(self._in_few_files(rows)).option(_ATTEMPT_ID, 1 + secrets.randbits(30))
+        writer.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table in one step, with rows that can be computed again without it."""

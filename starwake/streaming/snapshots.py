@@ -52,8 +52,8 @@ class LiveLeaderboard(StreamJob):
 class StarMomentum(StreamJob):
     """Appends growth and momentum for each snapshot, carrying along only each repository's last few.
 
-    Batches must come in date order. A snapshot from before one that is already written fails its batch, since
-    it would change rows that were appended for good; ``refresh_trends`` is the job for those.
+    Batches must come in date order. A late or corrected snapshot fails its batch, since it would change rows that
+    were appended for good; ``refresh_trends`` is the job for those.
     """
 
     inputs = (REPO_SNAPSHOTS,)
@@ -69,11 +69,12 @@ class StarMomentum(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = self._recent.added_to(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
         arrived_in = F.col("arrived_in")
-        in_order = F.coalesce(F.lead(arrived_in).over(by_snapshot()) >= arrived_in, F.lit(True))
+        is_late = F.lead(arrived_in).over(by_snapshot()) < arrived_in
+        is_repeated = F.lag("snapshot_date").over(by_snapshot()) == F.col("snapshot_date")
         complaint = F.concat_ws(" ", F.lit("Snapshot out of date order:"), "repo_id", "snapshot_date")
         trends = (
             with_star_trend(rows)
-            .withColumn("stars", F.when(in_order, F.col("stars")).otherwise(F.raise_error(complaint)))
+            .withColumn("stars", F.when(is_late | is_repeated, F.raise_error(complaint)).otherwise(F.col("stars")))
             .where(arrived_in == batch_id)
         )
         is_recent = F.lead("snapshot_date", MOMENTUM_ROWS).over(by_snapshot()).isNull()

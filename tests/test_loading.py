@@ -142,6 +142,12 @@ def test_a_stop_before_an_update_is_fully_staged_leaves_the_table_as_it_was(ware
     assert_loaded_once(warehouse)
 
 
+def test_files_of_an_append_that_was_killed_before_its_commit_stay_out(warehouse, run_load, history):
+    history["releases"].write.parquet(f"{warehouse.releases.path}/_temporary/0/task_202401010000_0001_m_000000")
+    run_load(steps=[load.append_releases_every_run])
+    assert sorted_rows(warehouse.releases.read().select("id")) == [(40,), (41,), (42,), (43,)]
+
+
 def test_appending_only_new_releases_keeps_the_first_sighting(warehouse, run_load):
     run_load(steps=[load.append_new_releases])
     run_load(steps=[load.append_new_releases])

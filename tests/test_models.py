@@ -59,6 +59,13 @@ def test_partitioning_changes_neither_segments_nor_the_bootstrap(sample):
     )
 
 
+@pytest.mark.parametrize(("stars", "expected"), [([5], [0]), ([900, 5, 5, 70], [2, 0, 0, 1])])
+def test_few_distinct_profiles_each_get_a_segment_in_order_of_size(table, stars, expected):
+    rows = [snapshot(n, number, count) | {"open_issues": 0} for n, count in enumerate(stars) for number in (1, 2)]
+    snapshots = table(REPO_SNAPSHOTS, rows)
+    assert sorted(values(segments.adoption_segments(snapshots), "repo_id", "segment")) == list(enumerate(expected))
+
+
 def test_the_forecast_continues_a_steady_pace_through_a_glitch(table):
     snapshots = table(REPO_SNAPSHOTS, [snapshot(1, n, 0 if n == 18 else 100 + 3 * n) for n in range(1, 31)])
     forecast = growth.star_forecast(snapshots, cutoff=day(30)).orderBy("forecast_date")
