@@ -84,11 +84,18 @@ def repository_recommendations(
 
 
 def _largest_teams(links: DataFrame, served: DataFrame, limit: int) -> DataFrame:
-    """For each served person, enough of the largest teams to leave ``limit`` once their own are taken out."""
+    """For each served person, candidates that include the ``limit`` largest teams that they are not in.
+
+    Those are among the first ``limit`` ranks, or as closely behind one of the person's own high-ranking teams.
+    """
     teams = links.select("repo_id", "team_size").distinct()
     ranked = ordering.with_position(teams, [F.desc("team_size"), "repo_id"], "size_rank")
     deepest = served.agg(F.max("reach") + limit).scalar()
-    needed = materialize(ranked.where(F.col("size_rank") <= deepest).drop("team_size"))
-    places = F.explode(F.sequence(F.lit(1), F.col("reach") + limit)).alias("size_rank")
-    wanted = served.select("username", "reach").distinct().select("username", places)
-    return skew.salted_join(wanted, needed, ["size_rank"], "username")
+    largest = materialize(ranked.where(F.col("size_rank") <= deepest).drop("team_size"))
+
+    rank = F.col("size_rank")
+    own = skew.salted_join(served, largest, ["repo_id"], "username", "left")
+    start = F.when(rank < F.col("reach") + limit, rank).otherwise(0)
+    starts = own.select("username", F.explode(F.array(F.lit(0), start)).alias("size_rank")).distinct()
+    wanted = starts.withColumn("size_rank", F.explode(F.sequence(rank + 1, rank + limit)))
+    return skew.salted_join(wanted, largest, ["size_rank"], "username")

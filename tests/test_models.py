@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from starwake.models import growth, people, segments, text
 from starwake.models.fitting import cutoff_date
 from starwake.operators.robustness import ab_test_bootstrap
-from starwake.sources.schemas import API_RESPONSES, REPO_SNAPSHOTS
+from starwake.sources.schemas import API_RESPONSES, CONTRIBUTORS, REPO_SNAPSHOTS
 from starwake.sources.tables import Tables
-from tests.builders import day, release_body, snapshot, values, visit
+from tests.builders import contributor, day, release_body, snapshot, values, visit
 from tests.comparison import sorted_rows
 
 
@@ -77,6 +77,15 @@ def test_without_training_examples_a_probability_is_still_given(table):
     assert values(growth.breakout_prediction(snapshots)) == [(1, 0.5, True)]
 
 
+def test_someone_in_nearly_every_large_team_still_gets_a_full_list(table):
+    teams = {n: [f"own{n}-{person}" for person in range(60 - n)] for n in range(60)}
+    others = [3, 20, 21, *range(48, 60)]
+    rows = [contributor(n, name) for n, team in teams.items() for name in team]
+    rows += [contributor(n, "busy") for n in teams if n not in others]
+    suggested = people.repository_recommendations(table(CONTRIBUTORS, rows), cutoff=day(1))
+    assert sorted(values(suggested)) == [("busy", place, n) for place, n in enumerate(others[:10], start=1)]
+
+
 def test_topics_separate_notes_on_different_subjects(table):
     # The notes are made up for the test, each from the words of one subject.
     subjects = {"fixes": "crash leak hang race typo", "docs": "guide manual readme page diagram"}
