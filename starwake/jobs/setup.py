@@ -30,9 +30,11 @@ def _declare(warehouse: Warehouse, database: str) -> None:
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"A database name may hold only letters, digits and underscores, not {database!r}.")
     spark, location = warehouse.spark, files.qualified(warehouse.spark, warehouse.location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{path}}", path=location)
+    # Dropping a database deletes its folder, so it gets an empty one beside the tables.
+    own_folder = files.join(location, "_databases", database.lower())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{path}}", path=own_folder)
     declared_at = files.from_uri(spark, spark.catalog.getDatabase(database).locationUri)
-    if declared_at != location:
+    if declared_at != own_folder:
         raise ValueError(f"The database {database} already stands for {declared_at}, not for {location}.")
 
     for spec in schemas.STORED_TABLES:

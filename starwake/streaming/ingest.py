@@ -54,7 +54,10 @@ class VisitStream(StreamJob):
 
 
 class IncrementalIngest(VisitStream):
-    """Loads responses into the stored tables, which end up exactly as after one batch load of them all."""
+    """Loads responses into the stored tables, which end up exactly as after one batch load of them all.
+
+    The watchlist is the one given at the start; restart the job after changing it.
+    """
 
     def __init__(
         self, warehouse: Warehouse, folder: str, watchlist: DataFrame, steps: Sequence[load.Step] = load.ALL_STEPS

@@ -183,6 +183,8 @@ def test_the_catalogs_view_follows_the_loads(spark, warehouse, run_load, tmp_pat
     assert values(spark.sql(growth)) == [(0,), (2,)]
     with pytest.raises(ValueError, match="already stands for"):
         setup.create_tables(Warehouse(spark, str(tmp_path / "elsewhere")), "adoption")
+    spark.sql("DROP DATABASE adoption CASCADE")
+    assert_loaded_once(warehouse)
 
 
 def test_the_log_can_be_compacted_in_place(spark, warehouse, run_load):
