@@ -14,6 +14,7 @@ from starwake.models.fitting import Backtest, at_age, cutoff_date, fit_probabili
 from starwake.operators import ordering, skew
 from starwake.operators.contributors import MEMBER_KEY, daily_increases, daily_totals, people
 from starwake.operators.graph import with_degrees
+from starwake.operators.grids import for_each
 from starwake.operators.similarity import nearest_teams
 from starwake.sources.scratch import materialize
 
@@ -97,5 +98,5 @@ def _largest_teams(links: DataFrame, served: DataFrame, limit: int) -> DataFrame
     own = skew.salted_join(served, largest, ["repo_id"], "username", "left")
     start = F.when(rank < F.col("reach") + limit, rank).otherwise(0)
     starts = own.select("username", F.explode(F.array(F.lit(0), start)).alias("size_rank")).distinct()
-    wanted = starts.withColumn("size_rank", F.explode(F.sequence(rank + 1, rank + limit)))
+    wanted = for_each(starts, "step", range(1, limit + 1)).selectExpr("username", "size_rank + step AS size_rank")
     return skew.salted_join(wanted, largest, ["size_rank"], "username")

@@ -98,10 +98,10 @@ def metric_correlations(snapshots: DataFrame, contributors: DataFrame) -> DataFr
             F.lit(b).alias("metric_b"),
             F.col(a).cast("long").alias("a"),
             F.col(b).cast("long").alias("b"),
-        )
+        ).alias(f"{a}_{b}")
         for a, b in pairs
     ]
-    points = current.select("repo_id", F.inline(F.array(*readings))).where(known("a", "b"))
+    points = current.unpivot("repo_id", readings, "pair", "point").select("repo_id", "point.*").where(known("a", "b"))
     for side in ("a", "b"):
         standing = ordering.with_standing(points, keys, side, "repo_id")
         points = standing.select(*points.columns, ordering.mid_rank().alias(f"rank_{side}"))

@@ -56,7 +56,9 @@ def merge_contributors(stored: DataFrame, writes: DataFrame) -> DataFrame:
     Imported rows that nothing replaces stay as they are, repeats included.
     """
     rows = stored.unionByName(writes, allowMissingColumns=True)
-    imported = rows.where(~known("source")).join(writes.select(CONTRIBUTOR_KEY), CONTRIBUTOR_KEY, "left_anti")
+    # Spark would size a broadcast of the writes by their visits, each of which explodes into up to fifty rows.
+    written_keys = writes.select(CONTRIBUTOR_KEY).hint("merge")
+    imported = rows.where(~known("source")).join(written_keys, CONTRIBUTOR_KEY, "left_anti")
     anonymous_source = F.when(~known("username"), F.col("source"))
     return imported.unionByName(last_writes(rows.where(known("source")), [*CONTRIBUTOR_KEY, anonymous_source]))
 

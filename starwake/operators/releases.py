@@ -65,8 +65,8 @@ def _of_first_copy(*columns: str) -> list[Column]:
 def days_near_releases(releases: DataFrame, first: int, last: int) -> DataFrame:
     """Distinct ``repo_id`` and ``snapshot_date`` pairs that lie ``first`` to ``last`` days after a release."""
     published = releases.where(known("repo_id", "published_at")).select("repo_id", release_date()).distinct()
-    days = F.sequence(F.date_add("release_date", first), F.date_add("release_date", last))
-    return published.select("repo_id", F.explode(days).alias("snapshot_date")).distinct()
+    days = for_each(published, "offset", range(first, last + 1))
+    return days.select("repo_id", F.date_add("release_date", "offset").alias("snapshot_date")).distinct()
 
 
 def with_stars(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starwake.operators import ordering, skew
 from starwake.operators.contributors import people
 from starwake.operators.graph import with_degrees
+from starwake.operators.grids import for_each
 from starwake.sources.scratch import materialize
 
 # Someone in more repositories than this is a hub.
@@ -98,10 +99,10 @@ def _hub_candidates(hub_links: DataFrame, limit: int) -> DataFrame:
 
     hub_sets = hub_links.groupBy("repo_id", "team_size").agg(_fingerprint().alias("hubs"))
     widest = materialize(ordering.top_rows(hub_links, ["repo_id"], [F.desc("reach"), "username"], WIDEST_HUBS))
+    hub_lists = widest.groupBy("repo_id", "team_size").agg(F.sort_array(F.collect_list("username")).alias("hubs"))
     subsets = (
-        widest.groupBy("repo_id", "team_size")
-        .agg(F.sort_array(F.collect_list("username")).alias("hubs"))
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("hubs")).cast("int") - 1)))
+        for_each(hub_lists, "mask", range(1, 2**WIDEST_HUBS))
+        .where(F.col("mask") < F.pow(2, F.size("hubs")))
         .select("repo_id", "team_size", F.filter("hubs", lambda _, i: F.bit_get("mask", i) == 1).alias("subset"))
     )
     by_subset = skew.salted_join(subsets, _as_other(contenders(subsets, "subset"), "subset"), ["subset"], "repo_id")
