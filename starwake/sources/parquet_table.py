@@ -103,8 +103,9 @@ class ParquetTable:
         self._writer(staged).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows. Adaptive execution splits a large partition across many tasks."""
-        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
+        """Gather and sort each partition's rows. Adaptive execution splits a large partition across many tasks."""
+        folders = self.spec.partition_by
+        return rows.hint("rebalance", folders).sortWithinPartitions(folders, *self.spec.sort_by) if folders else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self.spec.partition_by) if self.spec.partition_by else rows.write

@@ -6,11 +6,16 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns with their Spark SQL types, and the column that names its folders."""
+    """A table's name, its columns with their Spark SQL types, and how it is laid out.
+
+    ``partition_by`` names its folders. Within their files, ``sort_by`` puts alike rows together, so that they
+    compress well and filters can skip row groups.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -47,6 +52,7 @@ REPO_SNAPSHOTS = TableSpec(
         "watchers": "int",
     },
     partition_by="snapshot_date",
+    sort_by=("repo_id",),
 )
 
 RELEASES = TableSpec(
@@ -67,6 +73,7 @@ CONTRIBUTORS = TableSpec(
     "contributors",
     {"repo_id": "bigint", "username": "string", "contributions": "int", "snapshot_date": "date"},
     partition_by="snapshot_date",
+    sort_by=("repo_id",),
 )
 
 STORED_TABLES = (REPOSITORIES, REPO_SNAPSHOTS, RELEASES, CONTRIBUTORS)
@@ -83,6 +90,7 @@ API_RESPONSES = TableSpec(
         "landed_at": "timestamp_ntz",
     },
     partition_by="snapshot_date",
+    sort_by=("endpoint", "requested_name"),
 )
 
 # Rows of api_responses that agree in these columns are copies of one response.

@@ -74,7 +74,7 @@ def test_labels_round_the_median_half_to_even(trial):
     ]
 
 
-def test_copies_count_in_the_main_test_but_not_in_its_checks(trial):
+def test_copies_count_in_the_main_test_but_not_by_horizon(trial):
     copies = [release(100 + n, n, body_length=length) for n, length in enumerate(LENGTHS)]
     tables = trial(more_releases=copies)
     assert values(experiment.release_notes_ab_test(*tables), "group_a_n", "significant") == [(8, True)]

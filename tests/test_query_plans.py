@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.jobs import setup
-from starwake.operators import releases, skew, snapshots
+from starwake.operators import experiment, releases, skew, snapshots
 from starwake.plans import named_queries
 from starwake.sources.schemas import REPO_SNAPSHOTS
 from starwake.sources.tables import Tables
@@ -66,6 +66,14 @@ def test_the_latest_date_prunes_folders(session, data_folder):
     assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date#\d+ = ", plan_of(latest))
 
 
+def test_both_star_readings_of_a_release_share_one_shuffle_of_the_snapshots(session, data_folder):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    tables = Tables(session, str(data_folder / "sf0.001"))
+    for observe in (experiment.observations, experiment.distinct_observations):
+        assert "ReusedExchange" in plan_of(observe(tables.releases, tables.snapshots))
+
+
 def test_a_hot_group_is_spread_over_the_tasks(session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -2,15 +2,16 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from starwake.jobs.publish import publish
 from starwake.sources import files, landing, scratch
-from starwake.sources.parquet_table import ParquetTable
-from starwake.sources.schemas import API_RESPONSES, WATCHLIST
+from starwake.sources.parquet_table import ParquetTable, replacing
+from starwake.sources.schemas import API_RESPONSES, REPO_SNAPSHOTS, WATCHLIST
 from starwake.sources.tables import Tables
 from starwake.sources.warehouse import Warehouse
-from tests.builders import values
+from tests.builders import snapshot, values
 
 
 @pytest.mark.parametrize("location", [None, "", " "])
@@ -30,6 +31,14 @@ def test_data_that_others_wrote_is_never_replaced(spark, tmp_path):
     assert foreign.read_text() == "someone else's"
 
 
+def test_merged_files_stay_sorted_for_filters_to_skip(spark, table, tmp_path):
+    stored = ParquetTable(spark, str(tmp_path), REPO_SNAPSHOTS)
+    rows = table(REPO_SNAPSHOTS, [snapshot(n * 37 % 101, n % 2, 0) for n in range(101)])
+    stored.merge(rows, replacing(["repo_id", "snapshot_date"]))
+    ids = [pq.ParquetFile(file).read()["repo_id"].to_pylist() for file in Path(stored.path).glob("*/*.parquet")]
+    assert sum(map(len, ids)) == 101 and all(in_file == sorted(in_file) for in_file in ids)
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     outer = scratch.new_folder(spark, "outer")
     with scratch.scope():
