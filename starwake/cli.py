@@ -43,6 +43,7 @@ OPTIONS = {
     "landing": {"help": "folder with a subfolder of landed files for each table that the job reads"},
     "folder": {"help": "the stream's own folder, for its progress, state and result"},
     "interval": {"help": "keep running with a batch this often, such as '5 minutes' (default: stop when done)"},
+    "max-files": {"type": int, "help": "most files in one batch (default: all that have landed)"},
     "rows": {"type": int, "default": 20, "help": "rows to print"},
 }
 
@@ -74,7 +75,7 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Load responses as a stream, which takes each landed file once."""
     watchlist = landing.read_watchlist(spark, args.watchlist)
     job = ingest.IncrementalIngest(Warehouse(spark, args.tables), args.folder, watchlist, _steps(args))
-    responses = landing.stream_landed(spark, args.responses, schemas.API_RESPONSES, args.format)
+    responses = landing.stream_landed(spark, args.responses, schemas.API_RESPONSES, args.format, args.max_files)
     job.start(responses, interval=args.interval).awaitTermination()
 
 
@@ -166,7 +167,7 @@ def build_parser() -> ArgumentParser:
     command(run_setup, "tables", "history database")
     command(run_load, "tables responses watchlist", "format new-releases-only output rows")
     command(run_daily, "tables responses watchlist output", "format new-releases-only database")
-    command(run_ingest, "tables responses watchlist folder", "format new-releases-only interval")
+    command(run_ingest, "tables responses watchlist folder", "format new-releases-only interval max-files")
     command(run_stream, "tables landing folder", "format interval rows").add_argument("job", choices=STREAMS)
     command(run_dashboard, "tables output")
     command(run_archive, "responses output", "format")

@@ -14,6 +14,7 @@ from starwake.sources.scratch import materialize
 
 COUNTERS = ("stars", "forks", "open_issues")
 MEASURES = (*COUNTERS, "stars_per_day")
+POINTS_PER_PARTITION = 100_000
 
 
 def adoption_profiles(snapshots: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def adoption_segments(snapshots: DataFrame, segments: int = 5, restarts: int = 4
         return profiles.withColumn("segment", F.lit(0))
 
     points = _standardised(profiles)
-    with cached_in_order(points.select("repo_id", "features"), count, "repo_id") as cached:
+    with cached_in_order(points.select("repo_id", "features"), count // POINTS_PER_PARTITION, "repo_id") as cached:
         # The block solver fails if there are fewer distinct points than segments.
         estimators = [KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, solver="row") for seed in range(restarts)]
         models = run_together(snapshots.sparkSession, (partial(each.fit, cached) for each in estimators))

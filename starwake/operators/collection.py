@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starwake.functions.nulls import known
 from starwake.operators import payloads
 from starwake.operators.payloads import COUNTER_FIELDS, REPOSITORY_FIELDS, VISIT_KEY, columns_of
+from starwake.sources.scratch import materialize
 
 STAGES = ("repo", "snapshot", "releases", "contributors")
 
@@ -126,8 +127,17 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def retry_list(visits: DataFrame, watchlist: DataFrame, runs: Column) -> DataFrame:
-    """The watched names that the latest run didn't finish, and how many runs in a row each has failed."""
+def retry_list(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The watched names that the latest run didn't finish, and how many runs in a row each has failed.
+
+    Earlier runs are parsed only for those names.
+    """
+    latest_run = responses.where(F.col("collected_at") == responses.agg(F.max("collected_at")).scalar())
+    finished = with_stages_passed(payloads.read_visits(latest_run)).where(passed(STAGES[-1]))
+    unfinished = materialize(
+        watchlist.select("requested_name").distinct().join(finished, "requested_name", "left_anti")
+    )
+    visits = checked_visits(responses, unfinished)
     histories = visits.groupBy("requested_name").agg(
         F.max(F.when(passed(STAGES[-1]), F.col("collected_at"))).alias("last_ok_at"),
         F.max("collected_at").alias("last_visit"),
@@ -136,10 +146,8 @@ def retry_list(visits: DataFrame, watchlist: DataFrame, runs: Column) -> DataFra
     in_latest_run = F.col("last_visit") == F.array_max("runs")
     failed_runs = F.filter("runs", lambda run: F.coalesce(run > F.col("last_ok_at"), F.lit(True)))
     return (
-        watchlist.select("requested_name")
-        .distinct()
-        .join(histories, "requested_name", "left")
-        .withColumn("runs", runs)
+        unfinished.join(histories, "requested_name", "left")
+        .withColumn("runs", run_times(responses))
         .withColumn("stages_passed", F.when(in_latest_run, F.col("stages_passed")))
         .select(
             "requested_name", _failed_stage(), "last_ok_at", F.size(failed_runs).cast("long").alias("failed_runs")

@@ -224,7 +224,11 @@ def contributor_reach(contributors: DataFrame, repositories: DataFrame, snapshot
             F.min("first_seen").alias("first_seen"),
         )
     )
-    days = _complete(contributors).groupBy("username").agg(F.count_distinct("snapshot_date").alias("days_seen"))
+    days = (
+        _monthly_listings(_complete(contributors), "username")
+        .groupBy("username")
+        .agg(F.sum(F.bit_count("listed")).alias("days_seen"))
+    )
     return profiles.join(days, "username")
 
 
@@ -233,11 +237,7 @@ def contributor_spells(contributors: DataFrame) -> DataFrame:
 
     A month's dates are the bits of one number, so the join and the windows see one row per account and month.
     """
-    listings = materialize(
-        contributors.where(known("repo_id", "snapshot_date"))
-        .groupBy(*MEMBER_KEY, F.trunc("snapshot_date", "month").alias("month"))
-        .agg(F.bit_or(bits.single(F.dayofmonth("snapshot_date") - 1)).alias("listed"))
-    )
+    listings = materialize(_monthly_listings(contributors.where(known("repo_id", "snapshot_date")), *MEMBER_KEY))
     offset, listed, observed = F.col("offset"), F.col("listed"), F.col("observed")
     next_month_starts = F.lead(F.date_add("month", bits.lowest(observed))).over(_by_month("repo_id"))
     calendar = (
@@ -269,6 +269,12 @@ def contributor_spells(contributors: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_listings(contributors: DataFrame, *keys: str) -> DataFrame:
+    """One row per key and ``month``, with the set of days on which it is ``listed``, counted from 0."""
+    months = contributors.groupBy(*keys, F.trunc("snapshot_date", "month").alias("month"))
+    return months.agg(F.bit_or(bits.single(F.dayofmonth("snapshot_date") - 1)).alias("listed"))
+
+
 def _by_month(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("month")
 

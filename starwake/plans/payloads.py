@@ -141,8 +141,7 @@ FROM outcomes GROUP BY collected_at
 def collection_retry_list(spark: SparkSession, location: str) -> DataFrame:
     """The watched names to collect again after a failed or stopped run, and where each one stopped."""
     tables = Tables(spark, location)
-    visits = _checked_visits(tables, *payloads.ENDPOINTS)
-    return collection.retry_list(visits, tables.watchlist, collection.run_times(tables.responses))
+    return collection.retry_list(tables.responses, tables.watchlist)
 
 
 COLLECTION_RETRY_LIST_SQL = f"""

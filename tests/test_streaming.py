@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starwake.sources import landing
-from starwake.sources.schemas import CONTRIBUTORS, REPOSITORIES, WATCHLIST
+from starwake.sources.schemas import CONTRIBUTORS, REPO_SNAPSHOTS, REPOSITORIES, WATCHLIST
 from starwake.sources.warehouse import Warehouse
 from starwake.streaming import ingest, monitoring, releases, snapshots
 from starwake.streaming.base import StreamJob
@@ -112,3 +112,17 @@ def test_a_gain_is_emitted_once_whichever_part_arrives_last(spark, tmp_path, del
     assert deliver(job, [], [snapshot(1, 8, 15), snapshot(2, 8, None)]) == [first]
     last_delivery = [release(2, 1, body_length=99), release(3, 2)], [snapshot(3, 8, 0)]
     assert deliver(job, *last_delivery, stop_once=True) == [first, (3, 2, day(1), 10, None)]
+
+
+def test_a_running_job_picks_up_files_as_they_land(spark, table, tmp_path):
+    job, folder = snapshots.StarMomentum(spark, str(tmp_path / "job")), str(tmp_path / "landed")
+    landing.land(table(REPO_SNAPSHOTS, [snapshot(1, 1, 10)]).coalesce(1), folder, "json")
+    stream = landing.stream_landed(spark, folder, REPO_SNAPSHOTS, "json", max_files_per_batch=1)
+    query = job.start(stream, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        landing.land(table(REPO_SNAPSHOTS, [snapshot(1, 2, 14)]).coalesce(1), folder, "json")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted_rows(job.result()) == [(1, day(1), 10, None, None), (1, day(2), 14, 4, 4.0)]
