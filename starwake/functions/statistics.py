@@ -93,6 +93,11 @@ def is_significant(p_value: Column, alpha: float) -> Column:
     return F.coalesce(p_value < alpha, F.lit(False))
 
 
+def asinh(value: Column | str) -> Column:
+    """The inverse hyperbolic sine, taken of the magnitude because Spark's loses its digits on negative values."""
+    return F.signum(value) * F.asinh(F.signum(value) * (F.col(value) if isinstance(value, str) else value))
+
+
 def median_of_sorted(values: Column) -> Column:
     """The median of a short, sorted array, with the middle two averaged; null if it is empty."""
     middle = (F.size(values) - 1) / 2

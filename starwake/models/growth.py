@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
-from starwake.functions.statistics import median_of_sorted
+from starwake.functions.statistics import asinh, median_of_sorted
 from starwake.models.fitting import STABLE_PLACES, Backtest, at_age, cutoff_date, fit_probability, within
 from starwake.operators.snapshots import by_snapshot, change
 
@@ -97,9 +97,9 @@ def breakout_prediction(snapshots: DataFrame, horizon_days: int = 14, cutoff: da
     needed = F.greatest(F.col("stars") / BREAKOUT_MIN_SHARE_DIVISOR, F.lit(BREAKOUT_MIN_GAIN))
     broke_out = F.col("later_stars").cast("long") - F.col("stars") >= needed
     features = {
-        "size": F.asinh("stars"),
-        "rebound": F.asinh((F.col("level") - F.col("stars")) / needed),
-        **{pace: F.asinh(F.col(pace) * horizon_days / needed) for pace in ("mean_7", "median_14", "mean_28")},
+        "size": asinh("stars"),
+        "rebound": asinh((F.col("level") - F.col("stars")) / needed),
+        **{pace: asinh(F.col(pace) * horizon_days / needed) for pace in ("mean_7", "median_14", "mean_28")},
     }
     outcomes = snapshots.where(F.col("snapshot_date") == backtest.outcome_date).select(
         "repo_id", F.col("stars").alias("later_stars")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
+from starwake.functions.statistics import asinh
 from starwake.functions.text import is_bot
 from starwake.models.fitting import Backtest, at_age, cutoff_date, fit_probability, within
 from starwake.operators import ordering, skew
@@ -44,8 +45,8 @@ def contributor_lapse_prediction(
     lapsed = F.col("later_total") <= F.col("total")
     features = {
         "idle_days": F.log1p("idle_days"),
-        "recent_work": F.asinh(F.col("total") - F.col("earlier_total")),
-        "all_work": F.asinh("total"),
+        "recent_work": asinh(F.col("total") - F.col("earlier_total")),
+        "all_work": asinh("total"),
         **{f"active_in_{days}": F.log1p(f"active_in_{days}") for days in spans},
     }
     outcomes = daily_totals(rows.where(F.col("snapshot_date") == backtest.outcome_date)).select(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
+from starwake.functions.statistics import asinh
 from starwake.operators.experiment import DEFAULT_DESIGN, Design, distinct_observations
 from starwake.operators.releases import with_stars
 from starwake.sources.scratch import materialize
@@ -27,10 +28,10 @@ def release_gain_regression(
         with_stars(observed, snapshots, "stars_earlier", -design.horizon_days)
         .where(known("stars_earlier"))
         .select(
-            F.asinh("stars_gained").alias("gain"),
+            asinh("stars_gained").alias("gain"),
             F.log("body_length").alias("note_length"),
-            F.asinh("stars_before").alias("size"),
-            F.asinh(F.col("stars_before").cast("long") - F.col("stars_earlier")).alias("prior_gain"),
+            asinh("stars_before").alias("size"),
+            asinh(F.col("stars_before").cast("long") - F.col("stars_earlier")).alias("prior_gain"),
         )
     )
     terms = ("intercept", *PREDICTORS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
+from starwake.functions.statistics import asinh
 from starwake.models.fitting import STABLE_PLACES, cached_in_order
 from starwake.session import run_together
 from starwake.sources.scratch import materialize
@@ -53,7 +54,7 @@ def adoption_segments(snapshots: DataFrame, segments: int = 5, restarts: int = 4
 
 def _standardised(profiles: DataFrame) -> DataFrame:
     """Add ``features``: the asinh of each measure, at mean 0 and variance 1, or 0 if it is constant."""
-    values = [F.asinh(measure) for measure in MEASURES]
+    values = [asinh(measure) for measure in MEASURES]
     moments = profiles.agg(
         *(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values)
     ).first()

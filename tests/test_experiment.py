@@ -4,7 +4,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from starwake.functions.statistics import Sample, normal_p_value, round_half_even, t_p_value
+from starwake.functions.statistics import Sample, asinh, normal_p_value, round_half_even, t_p_value
 from starwake.models.regression import release_gain_regression
 from starwake.operators import experiment, robustness
 from starwake.sources.schemas import RELEASES, REPO_SNAPSHOTS
@@ -114,6 +114,12 @@ def test_tail_probabilities_match_closed_forms_and_tables(spark):
     assert others[0] == pytest.approx(0.05) and others[1] is None
 
 
+def test_asinh_is_precise_for_large_losses(spark):
+    numbers = [-(2**31), -40_000, -1, 0, 7]
+    row = spark.range(1).select(*(asinh(F.lit(number)) for number in numbers)).first()
+    assert list(row) == pytest.approx([math.asinh(number) for number in numbers], rel=1e-14)
+
+
 def test_rounding_scales_the_double_first(spark):
     assert values(spark.range(1).select(round_half_even(F.lit(1.015), 2).alias("rounded"))) == [(1.01,)]
 
