@@ -179,8 +179,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     if args.run is None:
-        for name, query in named_queries().items():
-            print(f"{query.area:13} {name:29} {query.summary}")
+        lines = [f"{query.area:13} {name:29} {query.summary}\n" for name, query in named_queries().items()]
+        sys.stdout.write("".join(lines))
         return 0
     with scratch.scope():
         return args.run(build_session(), args) or 0
