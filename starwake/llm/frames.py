@@ -36,12 +36,11 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo ``packed`` and add ``results``. Each takes the place of a caller's column that has its name."""
-    pending = dict(results)
-    columns = [
-        pending.pop(name.lower()).alias(name.lower()) if name.lower() in pending else F.col("row")[name].alias(name)
-        for name in rows.schema["row"].dataType.names
-    ]
-    return rows.select(*columns, *(column.alias(name) for name, column in pending.items()))
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    columns |= {name.lower(): F.col(f"_{index}").alias(name) for index, name in enumerate(results)}
+    # The results are computed first, or Spark could resolve a name in them to one of the caller's columns.
+    computed = rows.select("row", *(result.alias(f"_{index}") for index, result in enumerate(results.values())))
+    return computed.select(*columns.values())
 
 
 def lookup_join(
