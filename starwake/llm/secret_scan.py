@@ -53,7 +53,7 @@ class AllowList:
     values: frozenset[str] = frozenset()
     patterns: tuple[str, ...] = (
         # Words, and names or paths that are made of words and short numbers.
-        r"^(?:[-_/+]|(?:[A-Z]++|[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+)?+[0-9]{0,4}+(?:[-_/+]|$))++$",
+        r"^(?:[-_/+]|(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)?+[0-9]{0,4}+(?:[-_/+]|$))++$",
         # UUIDs, integrity hashes, placeholders, and stretches of an alphabet.
         r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
         r"^sha(?:1|256|384|512)-",
