@@ -65,8 +65,8 @@ CUES = {
 def propose(texts: DataFrame) -> DataFrame:
     """Every generator's matches in rows of a ``document`` key and its ``text``. They may overlap.
 
-    Returns ``document``, ``kind`` as an index into ``KINDS``, ``start``, ``end``, ``by_rule``, and ``FEATURES``. Only the
-    matches and their short contexts are shuffled, and a document whose row repeats gets each match once.
+    Returns ``document``, ``kind`` as an index into ``KINDS``, ``start``, ``end``, ``by_rule`` and the features. Only
+    the matches and their short contexts are shuffled, and a document whose row repeats gets each match once.
     """
     text, gaps, number = F.col("text"), F.col("gaps"), F.col("number")
 
@@ -159,6 +159,7 @@ def _features() -> dict[str, Column]:
         "has_octets": _has_octets(),
         "starts_with_date": value.rlike(r"^(?:(?:19|20)\d\d[./-][01]?\d[./-]|(?:[0-3]?\d[./-]){2}(?:19|20)\d\d)"),
         "is_years": value.rlike(r"^(?:(?:1[5-9]|20)[0-9]{2}[ /-]?+)++$"),
+        "is_decimal": value.rlike(r"^[0-9]++\.[0-9]++$"),
         "is_thousands": value.rlike(r"^[1-9][0-9]{0,2}+(?:[ .][0-9]{3})++$"),
         # Its context.
         "after_symbol": before.rlike(r"(?:[#$€£=]|\w[-./]|\bv) ?$"),

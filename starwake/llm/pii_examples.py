@@ -24,8 +24,8 @@ class Family:
     contexts: tuple[str, ...]
 
 
-_CALLS = ("Call me on {} tonight.", "Tel: {}", "phone {}, fax the same", "Her mobile is {}.", "Telefon {}", "appelez le {}")
-_PAYMENTS = ("Paid by card {} today.", "Visa: {}", "{} exp 04/29", "{} 11/27 123", "credit card number {}", "Kreditkarte {}")
+_CALLS = ("Call me on {} tonight.", "Tel: {}", "phone {}, fax", "Her mobile is {}.", "Telefon {}", "appelez le {}")
+_PAYMENTS = ("Paid by card {} today.", "Visa: {}", "{} exp 04/29", "{} 11/27 123", "credit card no. {}", "Karte {}")
 _LOCAL_NUMBERS = ("N##-####", "N##N######", "0N#########", "N## N## ####", "N##-N##-####")
 _PLAIN_CARDS = ("################", "#### #### #### ####", "####-####-####-####")
 
@@ -89,11 +89,11 @@ FAMILIES = (
     Family(
         None,
         (*_PLAIN_CARDS, *_LOCAL_NUMBERS),
-        ("Your order {} has shipped.", "Invoice {}", "tracking number {}", "SKU: {}", "serial no. {}", "ticket #{}", "id={}"),
+        ("Your order {} is out.", "Invoice {}", "tracking {}", "SKU: {}", "serial no. {}", "ticket #{}", "id={}"),
     ),
     Family(
         None,
-        ("???? at ??????.com", "?????? at ???.?????.org", "????? at #.##", "??????@#.#.##", "## @ #.##", "????? at ????.??????"),
+        ("???? at ?????.com", "????? at ???.????.org", "????? at #.##", "?????@#.#.##", "## @ #.##", "??? at ????.????"),
         (*_NEUTRAL, "You can {} today.", "Contact: {}"),
     ),
 )
