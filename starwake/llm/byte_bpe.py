@@ -9,11 +9,13 @@ an overlap, for example inside an enormous word. The ids never depend on how a t
 """
 
 import os
+import re
+import sys
 from base64 import b64decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import accumulate
+from functools import cache, lru_cache
+from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +44,8 @@ class Vocabulary:
 
     tokens: tuple[bytes, ...]
     pattern: str = SPLIT_PATTERN
+    # Letters and digits that the pattern must treat as symbols, as the inside of a character class.
+    unassigned: str = ""
 
     @classmethod
     def read(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> "Vocabulary":
@@ -51,7 +55,23 @@ class Vocabulary:
             raise ValueError(f"Pass the folder that holds {name}, or name it in TOKENIZER_DIR.")
         fields = Path(folder, name).read_bytes().split()
         by_rank = {int(rank): b64decode(token) for token, rank in zip(fields[::2], fields[1::2])}
-        return cls(tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)))
+        tokens = tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1))
+        return cls(tokens, unassigned=_unknown_to_tiktoken())
+
+    def splitter(self) -> Callable[..., list[str]]:
+        """A function from a text, and optionally a boundary in it, to the pre-tokens from there on."""
+        split = regex.compile(self.pattern).findall
+        if not self.unassigned:
+            return split
+        unassigned, is_plain = regex.compile(f"[{self.unassigned}]"), re.compile(f"[^{self.unassigned[0]}-\U0010ffff]*")
+
+        def split_as_symbols(text: str, start: int = 0) -> list[str]:
+            if is_plain.fullmatch(text) or not unassigned.search(text):
+                return split(text, start)
+            boundaries = accumulate(map(len, split(unassigned.sub("\ufffd", text), start)), initial=start)
+            return [text[first:end] for first, end in pairwise(boundaries)]
+
+        return split_as_symbols
 
     def piece_encoder(self) -> Callable[[list[str]], np.ndarray]:
         """A function from pre-tokens to ids. It merges each pre-token alone, and remembers the recent ones."""
@@ -66,6 +86,18 @@ class Vocabulary:
         return lambda pieces: np.frombuffer(b"".join(map(merge, pieces)), "<i4")
 
 
+@cache
+def _unknown_to_tiktoken() -> str:
+    """The ranges of letters and digits that ``regex`` knows and tiktoken, with its older Unicode tables, doesn't."""
+    letter_or_digit = r"[\p{L}\p{N}]"
+    known = "".join(regex.findall(letter_or_digit, "".join(map(chr, range(sys.maxunicode + 1)))))
+    single_bytes = {bytes([value]): value for value in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=letter_or_digit, mergeable_ranks=single_bytes, special_tokens={})
+    newer = sorted(set(known) - set(sieve.decode(sieve.encode_ordinary(known))))
+    runs = (list(run) for _, run in groupby(enumerate(newer), lambda entry: ord(entry[1]) - entry[0]))
+    return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+
+
 @dataclass(frozen=True)
 class Chunking:
     """Chunks start every ``stride`` characters and run ``overlap`` characters into the next one."""
@@ -143,12 +175,12 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
 def _seams(chunks: DataFrame, vocabulary: Vocabulary, chunking: Chunking) -> DataFrame:
     """The ``start`` and ``end`` of each chunk's own part, for the documents that have every seam."""
-    pattern, stride, overlap = vocabulary.pattern, chunking.stride, chunking.overlap
+    split, stride, overlap = vocabulary.splitter(), chunking.stride, chunking.overlap
 
     @F.arrow_udf("struct<head: array<int>, tail: array<int>>")
     def boundaries(texts: pa.Array) -> pa.Array:
         """The boundaries in a chunk's two overlaps, each counted from the start of its overlap."""
-        split, heads, tails = regex.compile(pattern).findall, [], []
+        heads, tails = [], []
         for chunk in texts.to_pylist():
             found = offsets_of([len(piece) for piece in split(chunk)])
             certain = found[found <= stride + overlap - LOOKAHEAD]
@@ -180,7 +212,7 @@ def _encode_between(vocabulary: Vocabulary) -> Callable[..., Column]:
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        split, encoder = regex.compile(vocabulary.pattern).findall, None
+        split, encoder = vocabulary.splitter(), None
         for texts, starts, ends in batches:
             encoder = encoder or vocabulary.piece_encoder()
             encoded = []
