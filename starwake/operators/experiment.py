@@ -181,7 +181,7 @@ def release_impact(releases: DataFrame, snapshots: DataFrame, design: Design = D
     """The experiment's input: every eligible row of the log that has both snapshots, with gain and cohort."""
     keys = ["repo_id", "release_date", "body_length"]
     cohorts = with_cohort(observations(releases, snapshots, design))
-    return skew.salted_join(eligible_releases(releases), cohorts, keys, "id").select(
+    return skew.split_join(eligible_releases(releases), cohorts, keys).select(
         "id", *keys, "stars_before", "stars_after", "stars_gained", "cohort"
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,18 @@ def for_each(rows: DataFrame, name: str, values: Iterable[object]) -> DataFrame:
     return rows.unpivot(rows.columns, literals, "_copy", name).drop("_copy")
 
 
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Mapping[str, object]], types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A few rows, at least one, as a table. Columns without an entry in ``types`` take the type of their values."""
+
+    def cell(name: str, value: object) -> Column:
+        return (F.lit(value).cast(types[name]) if name in (types or {}) else F.lit(value)).alias(name)
+
+    return spark.tvf.inline(F.array(*(F.struct(*(cell(*entry) for entry in row.items())) for row in rows)))
+
+
 def on_grid(results: DataFrame, grid: Sequence[Mapping[str, object]]) -> DataFrame:
     """One row per entry of ``grid``, with the matching row of ``results`` or nulls."""
-    entries = [F.struct(*(F.lit(value).alias(name) for name, value in entry.items())) for entry in grid]
-    labels = results.sparkSession.tvf.inline(F.array(*entries))
+    labels = literal_rows(results.sparkSession, grid)
     return labels.join(results, [name for name in labels.columns if name in results.columns], "left")

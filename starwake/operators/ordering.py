@@ -89,6 +89,12 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: str |
     return cumulate(histogram, keys, value)
 
 
+def sparse_distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """``distribution`` for values so far apart that each would be a block. Its blocks are the ``_range`` of a sort."""
+    histogram = rows.where(known(value)).groupBy(*keys, value).agg(F.sum(weight).alias("rows"))
+    return with_running(in_ranges(histogram, [*keys, value]), keys, value, F.col("_range"), rows=Fold.sum("rows"))
+
+
 def with_standing(rows: DataFrame, keys: Sequence[str], value: str, spread_by: str) -> DataFrame:
     """Add how many rows of the group have a lower ``value``, the same one, and any one.
 

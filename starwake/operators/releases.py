@@ -146,7 +146,7 @@ def release_cadence(releases: DataFrame) -> DataFrame:
         F.max("published_at").alias("last_published_at"),
         F.try_divide(F.sum("note_length"), F.sum("notes")).alias("mean_body_length"),
     )
-    gaps = ordering.distribution(_release_gaps(instants), ["repo_id"], "gap", weight="gaps")
+    gaps = ordering.sparse_distribution(_release_gaps(instants), ["repo_id"], "gap", weight="gaps")
     spacing = gaps.groupBy("repo_id").agg(
         (ordering.median("gap") / MICROS_PER_DAY).alias("median_gap_days"),
         (F.max("gap") / MICROS_PER_DAY).alias("longest_gap_days"),

@@ -28,6 +28,15 @@ def salted_join(
     return _join_lanes(rows.withColumn("_lane", _lane(spread_by, LOOKUP_LANES)), copies, keys, how)
 
 
+def split_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``salted_join`` for a lookup that is too large to copy into lanes.
+
+    Adaptive execution measures the shuffled rows and splits the partitions of hot keys. Only the lookup rows of those
+    partitions are read more than once.
+    """
+    return _join_lanes(rows.withColumn("_lane", F.lit(0)), lookup.withColumn("_lane", F.lit(0)), keys, how)
+
+
 def with_group_stats(rows: DataFrame, keys: Sequence[str], spread_by: str, **stats: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` but without a task per group.
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starwake.operators import ordering, skew
+from starwake.operators import ordering, releases, skew
 from tests.builders import values
 from tests.comparison import assert_same_table
 
@@ -80,3 +80,24 @@ def test_group_stats_reach_every_row_once(frame, pairs):
     rows = frame(pairs)
     in_one_task = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
     assert_same_table(skew.with_group_stats(rows, ["key"], "id", total=F.sum("value")), in_one_task)
+
+
+def test_the_distinct_gaps_of_one_repository_make_few_blocks_and_an_exact_median(spark, monkeypatch):
+    count, blocks, with_running = 200_000, [], ordering.with_running
+
+    def counting_blocks(table, keys, order, block, **folds):
+        blocks.append(table.select(*keys, block).distinct().count())
+        return with_running(table, keys, order, block, **folds)
+
+    monkeypatch.setattr(ordering, "with_running", counting_blocks)
+    # The n-th gap is n seconds long.
+    log = spark.range(count + 1).selectExpr(
+        "id",
+        "1L AS repo_id",
+        "string(id) AS release_tag",
+        "TIMESTAMP_NTZ '2000-01-01' + make_dt_interval(0, 0, 0, id * (id + 1) DIV 2) AS published_at",
+        "1 AS body_length",
+        "false AS is_prerelease",
+    )
+    assert releases.release_cadence(log).first().median_gap_days == pytest.approx((count + 1) / 2 / 86_400, rel=1e-12)
+    assert 0 < max(blocks) < 100
