@@ -17,16 +17,21 @@ _ACCEPTED_KIND = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
 }
-# A variant holds an integer beyond 64 bits as a decimal.
+# A variant holds an integer beyond 64 bits as a decimal, and one beyond 38 digits as a double.
 _ANY_INTEGER = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
-
-# ISO 8601 calendar dates with an optional time and zone: the extended format, whose first group is the
-# clock time, and the basic format without separators.
-_ISO_EXTENDED = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?))"
-    r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
+_BEYOND_DECIMALS = "1e38"
+
+# The form that nearly all timestamps have, which a cast reads correctly.
+_ISO_USUAL = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:[0-5]\dZ?\z"
+# All ISO 8601 forms: a calendar, week or ordinal date, and perhaps a time and a zone. The time may stop at the hour or
+# the minute, and its last unit may have a fraction. Date and time either both have separators, or neither does.
+_ISO_ANY = (
+    r"\A(?!0000|\d{4}-[^T]*T\d{3}|\d{4}[W\d]+[T ]\d\d:)(\d{4})(-?)(?:(\d\d)\2(\d\d)|W(\d\d)\2([1-7])|(\d{3}))"
+    r"(?:(?:T| (?=\d\d:))([01]\d|2[0-3]|24(?![0:.,]*[1-9]))(?:(:?)([0-5]\d)(?:\9([0-5]\d|(?<=59|59:)60))?)?"
+    r"(?:[.,](\d+))?(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?\z"
 )
-_ISO_BASIC = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
+_ISO_GROUPS = {"year": 1, "month": 3, "day": 4, "week": 5, "weekday": 6, "ordinal": 7}
+_ISO_GROUPS |= {"hour": 8, "minute": 10, "second": 11, "fraction": 12}
 
 
 def parse_as(text: str, shape: str) -> str:
@@ -67,9 +72,32 @@ def json_type(kind: str) -> str:
 
 
 def parse_timestamp(text: str) -> str:
-    """The clock time that an ISO 8601 string states, with any zone ignored; null if it is not valid."""
-    extended = f"regexp_replace(replace({text}, ',', '.'), r'{_ISO_BASIC}', '$1-$2-$3T$4:$5:$6')"
-    return f"try_cast(regexp_extract({extended}, r'{_ISO_EXTENDED}', 1) AS timestamp_ntz)"
+    """The clock time that an ISO 8601 string states, with any zone ignored; null if it is not valid.
+
+    A leap second and the time 24:00 are the first moment of the next minute and of the next day.
+    """
+    groups = ";".join(f"${number}" for number in _ISO_GROUPS.values())
+    any_form = let("iso_parts", f"split(regexp_replace(iso, r'{_ISO_ANY}', '{groups}'), ';')", _assembled("iso_parts"))
+    usual = f"WHEN iso RLIKE r'{_ISO_USUAL}' THEN try_cast(left(iso, 19) AS timestamp_ntz)"
+    return let("iso", text, f"CASE {usual} WHEN iso RLIKE r'{_ISO_ANY}' THEN {any_form} END")
+
+
+def _assembled(parts: str) -> str:
+    """The timestamp of an array with the texts of ``_ISO_GROUPS``; null if the calendar has no such day."""
+    year, month, day, week, weekday, ordinal, hour, minute, second, fraction = (
+        f"{parts}[{index}]" for index in range(len(_ISO_GROUPS))
+    )
+    week_date = f"date_add(trunc(make_date(int({year}), 1, 4), 'week'), 7 * int({week}) + int({weekday}) - 8)"
+    ordinal_date = f"date_add(make_date(int({year}), 1, 1), int({ordinal}) - 1)"
+    date = f"""CASE
+        WHEN {week} <> '' THEN IF(weekofyear({week_date}) = int({week}), {week_date}, NULL)
+        WHEN {ordinal} <> '' THEN IF(year({ordinal_date}) = int({year}), {ordinal_date}, NULL)
+        ELSE try_cast(concat_ws('-', {year}, {month}, {day}) AS date)
+    END"""
+    seconds = f"""3600 * int('0' || {hour}) + 60 * int('0' || {minute}) + int('0' || {second})
+        + cast('0.' || rpad({fraction}, 12, '0') AS decimal(12, 12))
+        * CASE WHEN {second} <> '' THEN 1 WHEN {minute} <> '' THEN 60 ELSE 3600 END"""
+    return f"cast({date} AS timestamp_ntz) + make_dt_interval(0, 0, 0, floor({seconds}, 6))"
 
 
 @dataclass(frozen=True)
@@ -113,7 +141,8 @@ class Field:
         cases[f"{variant} IS NULL"] = "'missing'" if self.required else "NULL"
         cases[f"is_variant_null({variant})"] = "NULL" if self.nullable else "'null'"
         if self.sql_type in ("int", "bigint"):
-            cases[f"{kind} RLIKE r'{_ANY_INTEGER}'"] = "'out_of_range'"
+            is_huge = f"{kind} = 'DOUBLE' AND abs(try_cast({variant} AS double)) >= {_BEYOND_DECIMALS}"
+            cases[f"{kind} RLIKE r'{_ANY_INTEGER}' OR {is_huge}"] = "'out_of_range'"
         if self.sql_type == "timestamp_ntz":
             cases[f"{kind} = 'STRING'"] = "'bad_timestamp'"
         branches = " ".join(f"WHEN {condition} THEN {rule}" for condition, rule in cases.items())
