@@ -11,7 +11,7 @@ from starwake.operators import skew
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 # A lookup is broadcast if it is measured to hold no more than this.
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
 
 
@@ -43,16 +43,14 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return computed.select(*columns.values())
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join to a materialized lookup: by broadcast if it is measured to be small, and else with hot keys salted.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a materialized lookup: by broadcast if it is measured to be small, and else with hot keys split.
 
     Null keys match each other. ``how`` is inner, left, left_semi or left_anti.
     """
     size = lookup.agg(F.sum(_bytes_of(F.struct("*"), lookup.schema))).first()[0] or 0
     if size > MAX_BROADCAST_BYTES:
-        return skew.salted_join(rows, lookup, keys, spread_by, how)
+        return skew.split_join(rows, lookup, keys, how)
     key = F.struct(*keys)
     small = F.broadcast(lookup.withColumn("_key", key).drop(*keys))
     return rows.withColumn("_key", key).join(small, "_key", how).drop("_key")

@@ -71,7 +71,7 @@ def drop_recurring_lines(
     templates = lines.select("template", "document").distinct().groupBy("template")
     counts = templates.agg(F.count("*").alias("documents"), F.min("document").alias("first"))
     recurring = materialize(counts.where(F.col("documents") >= tree.min_documents).drop("documents"))
-    doomed = lookup_join(lines, recurring, ["template"], "document")
+    doomed = lookup_join(lines, recurring, ["template"])
     if keep_first:
         doomed = doomed.where(F.col("document") != F.col("first"))
     cuts = materialize(doomed.groupBy("document").agg(F.collect_set("number").alias("dropped")))
@@ -80,7 +80,7 @@ def drop_recurring_lines(
     text, dropped = F.col("row")[text_column], F.col("dropped")
     counted = {count_column: F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")} if count_column else {}
     cleaned = {text_column: F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))}
-    return unpacked(lookup_join(rows, cuts, ["document"], "document", "left"), **cleaned, **counted)
+    return unpacked(lookup_join(rows, cuts, ["document"], "left"), **cleaned, **counted)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -98,7 +98,7 @@ def _templated_lines(documents: DataFrame, tree: TemplateTree, id_column: str, t
     # Equal lines, which can be a large part of all lines, vote as one wording with the weight of their documents.
     wordings = lines.groupBy("wording", "leaf", "tokens").agg(F.count_distinct("document").alias("documents"))
     templates = materialize(_templates(materialize(wordings), tree))
-    return lookup_join(lines, templates, ["wording"], "document").drop("wording", "leaf")
+    return lookup_join(lines, templates, ["wording"]).drop("wording", "leaf")
 
 
 def _lines_of_shared_leaves(documents: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
@@ -116,7 +116,7 @@ def _lines_of_shared_leaves(documents: DataFrame, tree: TemplateTree, id_column:
     # A line of nothing but numbers would match every other of its length, so it is taken literally.
     masked = F.when(F.forall(tokens, _has_digit), tokens).otherwise(F.transform(tokens, _masked))
     return (
-        lookup_join(lines, shared, ["leaf"], "document")
+        lookup_join(lines, shared, ["leaf"])
         .withColumn("tokens", masked)
         .withColumn("wording", F.xxhash64(tokens))
     )
@@ -128,7 +128,7 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
         "wording", "leaf", "documents", F.size("tokens").alias("length"), F.posexplode("tokens").alias("at", "token")
     ).select("wording", "documents", "length", "at", F.xxhash64("leaf", "at", "token").alias("field"))
     votes = fields.groupBy("field").agg(F.sum("documents").alias("votes")).where(F.col("votes") >= tree.min_documents)
-    supported = lookup_join(fields, materialize(votes), ["field"], "wording")
+    supported = lookup_join(fields, materialize(votes), ["field"])
 
     length, ranked = F.col("length"), F.col("ranked")
     needed = F.least(length, F.greatest(F.ceil(length * tree.similarity), F.lit(tree.leading_tokens + 2))).cast("int")

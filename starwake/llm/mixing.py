@@ -143,10 +143,10 @@ def _quotas(keyed: DataFrame, mix: Mix) -> DataFrame:
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     last_key = F.max(F.when(F.col("size_before") + F.col("size") / 2 < rest, F.col("key")))
     return materialize(
-        lookup_join(summed, quotas, ["source"], "key").groupBy(*quotas.columns).agg(last_key.alias("last_key"))
+        lookup_join(summed, quotas, ["source"]).groupBy(*quotas.columns).agg(last_key.alias("last_key"))
     )
 
 
 def _with_copies(keyed: DataFrame, quotas: DataFrame) -> DataFrame:
     drawn = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
-    return lookup_join(keyed, quotas, ["source"], "key").withColumn("copies", F.col("epochs") + drawn)
+    return lookup_join(keyed, quotas, ["source"]).withColumn("copies", F.col("epochs") + drawn)

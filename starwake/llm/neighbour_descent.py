@@ -77,7 +77,7 @@ def near_duplicate_vectors(
     ends = links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("linked", "node"))
     weighed = ends.join(nodes.drop("vector"), "node").groupBy(F.col("linked").alias("node"))
     standing = weighed.agg(F.sum("copies").alias("others")).join(roots(links), "node", "left")
-    results = lookup_join(members.drop("vector"), materialize(standing), ["node"], "id", "left")
+    results = lookup_join(members.drop("vector"), materialize(standing), ["node"], "left")
 
     component = F.coalesce("root", "node", "id")
     ids = embeddings.select(F.col(id_column).cast("long").alias("id"))
@@ -132,7 +132,7 @@ class _Graph:
 
         placed = self.nodes.select("*", F.posexplode(leaves("vector")).alias("tree", "leaf"))
         parts = placed.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / (2 * descent.leaf_size)).alias("parts"))
-        sized = lookup_join(placed, materialize(parts.where(F.col("parts") > 1)), ["tree", "leaf"], "node", "left")
+        sized = lookup_join(placed, materialize(parts.where(F.col("parts") > 1)), ["tree", "leaf"], "left")
         part = F.pmod(F.xxhash64("node", "tree", F.lit(attempt)), F.coalesce("parts", F.lit(1)))
         return sized.withColumn("part", part).groupBy("tree", "leaf", "part").applyInArrow(nearest, _LIST_SCHEMA)
 

@@ -82,7 +82,7 @@ def labelled_texts(
     """The ``text`` and ``label`` of the documents that have one. A null id or label is no label."""
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).dropna()
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return lookup_join(texts, materialize(known.distinct()), ["id"], "text").select("text", "label")
+    return lookup_join(texts, materialize(known.distinct()), ["id"]).select("text", "label")
 
 
 def fit_quality_model(examples: DataFrame, training: Training = Training()) -> QualityModel:

@@ -73,10 +73,10 @@ def drop_near_duplicates(
     verdicts = grouped.groupBy("document", (F.col("document") == F.col("keeper")).alias("kept")).count()
     surplus = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     rows = packed(documents, document=document_key(id_column, text_column))
-    single = lookup_join(rows, surplus, ["document"], "document", "left_anti")
+    single = lookup_join(rows, surplus, ["document"], "left_anti")
     if surplus.where("kept").isEmpty():
         return unpacked(single)
-    repeated = lookup_join(rows, surplus.where("kept"), ["document"], "document", "left_semi")
+    repeated = lookup_join(rows, surplus.where("kept"), ["document"], "left_semi")
     return unpacked(single.unionByName(repeated.dropDuplicates(["document"])))
 
 
@@ -92,7 +92,7 @@ def _grouped(documents: DataFrame, settings: SimHash, id_column: str, text_colum
     distinct = materialize(prints.select("fingerprint").distinct())
     links = materialize(near_links(distinct, settings.max_distance, settings.trees, settings.shard_size))
     lookup = roots(links).withColumnRenamed("node", "fingerprint")
-    rooted = lookup_join(prints, lookup, ["fingerprint"], "document", "left")
+    rooted = lookup_join(prints, lookup, ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     keeper = F.min(F.struct(F.col("document.id").isNull(), "document"))["document"]
     return skew.with_group_stats(rooted, ["root"], "document", keeper=keeper)

@@ -75,7 +75,7 @@ def _judged(
     label_counts, path_lengths = index.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
     expanded = urls.select("page", F.explode(_expressions(label_counts, path_lengths)).alias("expression"))
     probes = expanded.withColumn("prefix", _hash_prefix(F.col("expression"), prefix_bytes))
-    hits = lookup_join(probes, index.select("prefix", "digest", "decision"), ["prefix"], "page")
+    hits = lookup_join(probes, index.select("prefix", "digest", "decision"), ["prefix"])
     confirmed = F.when(_digest(F.col("expression")) == F.col("digest"), F.col("decision"))
     decisions = hits.groupBy("page").agg(F.max(confirmed).alias("decision"))
     verdict = F.coalesce("decision.verdict", F.lit(default))

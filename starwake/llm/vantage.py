@@ -182,7 +182,7 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
     grids = placed.groupBy("tree", "shard").agg(
         F.ceil(F.count_if("resident") / tile_size).alias("rows"), F.ceil(F.count("*") / tile_size).alias("columns")
     )
-    sized = lookup_join(placed, materialize(grids.where(F.col("rows") > 0)), ["tree", "shard"], "fingerprint")
+    sized = lookup_join(placed, materialize(grids.where(F.col("rows") > 0)), ["tree", "shard"])
     own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), F.col(side)) for side in ("rows", "columns"))
     columns = F.when(F.col("indexed"), F.sequence(F.lit(0), F.col("columns") - 1)).otherwise(F.array(own_column))
     return (

@@ -15,7 +15,7 @@ def test_a_lookup_is_broadcast_only_if_it_is_measured_to_be_small(spark, monkeyp
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = session.range(6).withColumn("key", F.nullif(F.col("id") % 3, F.lit(0)))
     lookup = session.range(2).select(F.nullif("id", F.lit(0)).alias("key"), F.array(F.lit("x" * 99)).alias("value"))
-    joined = frames.lookup_join(rows, lookup, ["key"], "id")
+    joined = frames.lookup_join(rows, lookup, ["key"])
     assert sorted(row.id for row in joined.collect()) == [0, 1, 3, 4]
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
 
