@@ -16,10 +16,11 @@ from starwake.operators import ordering, skew
 from starwake.operators.contributors import MEMBER_KEY, daily_increases, daily_totals, people
 from starwake.operators.graph import with_degrees
 from starwake.operators.grids import for_each
-from starwake.operators.similarity import nearest_teams
 from starwake.sources.scratch import materialize
 
 HELD_OUT_DAYS = 14
+# A person's repositories are dealt into circles of about this many, and are paired only within their circle.
+CIRCLE_SIZE = 64
 
 
 def contributor_lapse_prediction(
@@ -63,17 +64,18 @@ def repository_recommendations(
     """For everyone in at least two repositories, the ``limit`` others that they are likeliest to join.
 
     This is an item-based nearest-neighbour model (Sarwar et al., 2001). Each of a person's repositories votes
-    for its most similar ``neighbours`` with their Jaccard index. The largest teams fill any places left.
+    for its most similar ``neighbours`` with their affinity. The largest teams fill any places left.
     """
     rows = contributors.where(known(*MEMBER_KEY, "snapshot_date") & ~is_bot())
     cutoff = cutoff or cutoff_date(rows, HELD_OUT_DAYS)
     links = with_degrees(materialize(people(rows.where(F.col("snapshot_date") <= cutoff))))
     served = links.where(F.col("reach") >= 2)
 
-    similar = nearest_teams(links, neighbours).select("repo_id", "related_repo_id", "jaccard")
+    order = [F.desc("affinity"), F.desc("shared"), "related_repo_id"]
+    similar = ordering.top_rows(affinities(links), ["repo_id"], order, neighbours).drop("position")
     # Decimal votes add up the same in any order, so ties are broken the same way in every run.
     votes = skew.salted_join(served, similar, ["repo_id"], "username").select(
-        "username", F.col("related_repo_id").alias("repo_id"), F.col("jaccard").cast("decimal(10, 9)").alias("vote")
+        "username", F.col("related_repo_id").alias("repo_id"), F.col("affinity").cast("decimal(10, 9)").alias("vote")
     )
     candidates = (
         votes.unionByName(_largest_teams(links, served, limit), allowMissingColumns=True)
@@ -85,6 +87,23 @@ def repository_recommendations(
     return ordering.top_rows(candidates, ["username"], order, limit).select("username", "position", "repo_id")
 
 
+def affinities(links: DataFrame) -> DataFrame:
+    """The Jaccard index of each two repositories that meet in some circle, over the circles that they belong to.
+
+    For people in up to ``CIRCLE_SIZE`` repositories, the circle is all of them. Someone more widespread says little
+    about any two of theirs, and ties each to one circle's worth only. So the pairs are linear in the links.
+    """
+    circle = F.pmod(F.xxhash64(*MEMBER_KEY), F.ceil(F.col("reach") / CIRCLE_SIZE))
+    own = links.select("username", circle.alias("circle"), "repo_id", "team_size")
+    pairs = own.join(own.toDF("username", "circle", "related_repo_id", "related_size"), ["username", "circle"])
+    shared = F.count("*")
+    return (
+        pairs.where(F.col("repo_id") != F.col("related_repo_id"))
+        .groupBy("repo_id", "related_repo_id")
+        .agg(shared.alias("shared"), (shared / (F.max("team_size") + F.max("related_size") - shared)).alias("affinity"))
+    )
+
+
 def _largest_teams(links: DataFrame, served: DataFrame, limit: int) -> DataFrame:
     """For each served person, candidates that include the ``limit`` largest teams that they are not in.
 

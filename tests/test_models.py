@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.models import growth, people, segments, text
-from starwake.models.fitting import cutoff_date
+from starwake.models.fitting import Backtest, cutoff_date
 from starwake.operators.robustness import ab_test_bootstrap
 from starwake.sources.schemas import API_RESPONSES, CONTRIBUTORS, REPO_SNAPSHOTS
 from starwake.sources.tables import Tables
@@ -97,3 +97,32 @@ def test_topics_separate_notes_on_different_subjects(table):
     assert {(tag, frozenset(words.split(", "))) for tag, words in values(topics, "release_tag", "top_words")} == {
         (tag, frozenset(words.split())) for tag, words in subjects.items()
     }
+
+
+def test_a_backtest_has_an_origin_in_every_week_of_the_history(table):
+    backtest = Backtest(cutoff=day(400), horizon_days=14)
+    rows = backtest.visible(table(REPO_SNAPSHOTS, [snapshot(1, n, n) for n in range(1, 420)]))
+    origins = [400, *range(386, -15, -7)]
+    assert sorted(values(backtest.at_origins(rows), "origin", "age")) == sorted(
+        (day(origin), age) for origin in origins for age in [-14, *range(29)] if 1 <= origin - age <= 400
+    )
+
+
+def test_a_word_in_a_single_description_counts_among_very_many(spark):
+    repositories = spark.range(1, 260_001).selectExpr(
+        "id AS repo_id",
+        "CASE WHEN id IN (1, 5) THEN 'zig zig zig' ELSE 'tool' END AS description",
+        "CASE WHEN id = 1 OR id % 3 = 0 THEN 'Zig' ELSE 'C' END AS language",
+    )
+    predicted = text.language_from_description(repositories).where("repo_id IN (5, 10)")
+    assert sorted(values(predicted, "repo_id", "predicted_language")) == [(5, "Zig"), (10, "C")]
+
+
+def test_topics_cover_notes_of_unique_words_and_report_the_gains_that_follow(table):
+    # The notes are made up for the test. Repository n gains n * n stars; only the last has no snapshots.
+    notes = ["crash leak hang " * 9, "guide manual page " * 9] * 4 + ["solitary"]
+    rows = [row for n, note in enumerate(notes) for row in visit(f"o/{n}", n, releases=[release_body(body=note)])]
+    snapshots = [snapshot(n, number, stars) for n in range(8) for number, stars in ((1, 10), (8, 10 + n * n))]
+    topics = text.release_note_topics(table(API_RESPONSES, rows), table(REPO_SNAPSHOTS, snapshots), topics=2).collect()
+    assert sorted(row[-3:] for row in topics) == [(4, 14.0, 10.0), (4, 21.0, 17.0)]
+    assert sum(row.releases for row in topics) == len(notes)
