@@ -5,6 +5,8 @@ nodes move by label propagation, in which people and repositories take turns. Th
 whole communities are then merged, as in Liu and Murata (2010).
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from starwake.operators import graph, skew
 from starwake.sources.scratch import materialize
 
 
-def repository_communities(repositories: DataFrame, contributors: DataFrame, merges: int = 2) -> DataFrame:
-    """Each repository's community, named by its lowest id, and its size. More ``merges`` give larger ones.
+def repository_communities(repositories: DataFrame, contributors: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Each repository's community, named by its lowest id, and its size.
 
-    A repository that shares nobody with another is a community of one.
+    Merges and sweeps take turns until they raise the modularity by no more than ``tolerance``. A repository that
+    shares nobody with another is a community of one.
     """
     links = graph.with_degrees(graph.known_links(repositories, contributors), min_reach=2)
     with graph.routes_over(links) as routes:
@@ -23,15 +26,17 @@ def repository_communities(repositories: DataFrame, contributors: DataFrame, mer
         own_labels = routes.repositories("team_size").selectExpr("*", "repo_id AS label")
         labels = materialize(own_labels.withColumnRenamed("team_size", "degree"))
         # The first sweep is free of charge, so that labels start to spread at all.
-        _, labels = _sweep(routes, labels, 0.0)
-        persons, labels = _sweep(routes, labels, size_charge)
-        flows = _flows(routes, persons, labels)
-        for _ in range(merges):
-            flows = materialize(flows.groupBy("label", "other").agg(F.sum("links").alias("links")))
-            moves = materialize(_best_merges(flows, size_charge))
-            labels = materialize(_moved(labels, moves, "label", "repo_id"))
-            flows = _moved(_moved(flows, moves, "label", "other"), moves, "other", "label")
-        _, labels = _sweep(routes, labels, size_charge)
+        _, merged = _sweep(routes, labels, 0.0)
+        modularity = -math.inf
+        while True:
+            persons, swept = _sweep(routes, merged, size_charge)
+            flows = materialize(_flows(routes, persons, swept))
+            before, modularity = modularity, _modularity(flows, size_charge)
+            if modularity > before:
+                labels = swept
+            if modularity <= before + tolerance:
+                break
+            merged = materialize(_moved(swept, _best_merges(flows, size_charge)))
 
     label = F.coalesce("label", "repo_id").alias("label")
     placed = repositories.join(labels, "repo_id", "left").select("repo_id", label)
@@ -59,10 +64,22 @@ def _sweep(routes: graph.Routes, repositories: DataFrame, size_charge: float) ->
 
 
 def _flows(routes: graph.Routes, persons: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Each link as its repository's ``label`` and its person's ``other`` label."""
+    """The number of ``links`` from the repositories of each ``label`` to the people of each ``other`` label."""
     reached = routes.to_repositories(persons.withColumnRenamed("label", "other"))
     labelled = skew.salted_join(reached, repositories.select("repo_id", "label"), ["repo_id"], "username")
-    return labelled.select("label", "other", F.lit(1).alias("links"))
+    return labelled.groupBy("label", "other").agg(F.count("*").alias("links"))
+
+
+def _modularity(flows: DataFrame, size_charge: float) -> float:
+    """The share of the links that stay within a community, less the share that would by chance."""
+    inside = F.sum(F.when(F.col("label") == F.col("other"), F.col("sent")).otherwise(0))
+    by_chance = F.sum("sent").cast("double") * F.sum("got") * size_charge
+    surplus = _both_ends(flows).groupBy("label").agg((inside - by_chance).alias("surplus"))
+    return round((surplus.agg(F.sum("surplus")).first()[0] or 0.0) * size_charge, 9)
+
+
+def _both_ends(flows: DataFrame) -> DataFrame:
+    return flows.selectExpr("stack(2, label, other, links, 0L, other, label, 0L, links) AS (label, other, sent, got)")
 
 
 def _best_merges(flows: DataFrame, size_charge: float) -> DataFrame:
@@ -72,9 +89,7 @@ def _best_merges(flows: DataFrame, size_charge: float) -> DataFrame:
     merges many at once without ever chaining distant ones together.
     """
     ties = materialize(
-        flows.selectExpr("stack(2, label, other, links, 0L, other, label, 0L, links) AS (label, other, sent, got)")
-        .groupBy("label", "other")
-        .agg(F.sum("sent").alias("sent"), F.sum("got").alias("got"))
+        _both_ends(flows).groupBy("label", "other").agg(F.sum("sent").alias("sent"), F.sum("got").alias("got"))
     )
     sized = skew.with_group_stats(ties, ["label"], "other", all_sent=F.sum("sent"), all_got=F.sum("got"))
     sized = skew.with_group_stats(sized, ["other"], "label", other_sent=F.sum("got"), other_got=F.sum("sent"))
@@ -94,6 +109,6 @@ def _best_merges(flows: DataFrame, size_charge: float) -> DataFrame:
     return skew.salted_join(choices, couples, ["other"], "label").select("label", "merged")
 
 
-def _moved(rows: DataFrame, moves: DataFrame, label: str, spread_by: str) -> DataFrame:
-    joined = skew.salted_join(rows, moves.toDF(label, "merged"), [label], spread_by, "left")
-    return joined.withColumn(label, F.coalesce("merged", label)).drop("merged")
+def _moved(repositories: DataFrame, moves: DataFrame) -> DataFrame:
+    joined = skew.salted_join(repositories, moves, ["label"], "repo_id", "left")
+    return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")

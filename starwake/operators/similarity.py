@@ -18,7 +18,7 @@ from starwake.sources.scratch import materialize
 # Someone in more repositories than this is a hub.
 MAX_ORDINARY_REACH = 64
 # This many of a repository's widest hubs are matched by their subsets, of which there are 2**n - 1.
-WIDEST_HUBS = 5
+WIDEST_HUBS = 10
 
 _PAIR = ["repo_id", "team_size", "other_id", "other_size"]
 
@@ -53,16 +53,13 @@ def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def related_repositories(contributors: DataFrame, limit: int = 5) -> DataFrame:
-    """For each repository, the ``limit`` others with the highest Jaccard index."""
-    return nearest_teams(with_degrees(materialize(people(contributors))), limit)
+    """For each repository, the ``limit`` others with the highest Jaccard index.
 
-
-def nearest_teams(links: DataFrame, limit: int) -> DataFrame:
-    """``related_repositories`` over links with their degrees. Ties go to more shared people, then lower ids.
-
-    An ordinary person's link meets at most ``MAX_ORDINARY_REACH`` others, so those overlaps are counted
-    directly. Hubs then add their share to these pairs, and to the few hub-only pairs that can still win.
+    Ties go to more shared people, then lower ids. An ordinary person's link meets at most ``MAX_ORDINARY_REACH``
+    others, so those overlaps are counted directly. Hubs then add their share to these pairs, and to the few hub-only
+    pairs that can still win.
     """
+    links = with_degrees(materialize(people(contributors)))
     is_hub = F.col("reach") > MAX_ORDINARY_REACH
     ordinary, hub_links = links.where(~is_hub), links.where(is_hub)
     overlaps = (
@@ -72,50 +69,88 @@ def nearest_teams(links: DataFrame, limit: int) -> DataFrame:
         .agg(F.count("*").alias("shared_people"))
     )
     if not hub_links.isEmpty():
-        overlaps = materialize(overlaps)
-        candidates = overlaps.select(_PAIR).unionByName(_hub_candidates(hub_links, limit)).distinct()
-        overlaps = (
-            overlaps.unionByName(_count_shared(candidates, hub_links))
-            .groupBy(*_PAIR)
-            .agg(F.sum("shared_people").alias("shared_people"))
-        )
-    order = [F.desc("jaccard"), F.desc("shared_people"), "other_id"]
-    return ordering.top_rows(overlaps.withColumn("jaccard", _jaccard()), ["repo_id"], order, limit).select(
+        overlaps = _with_hubs(materialize(overlaps), hub_links, limit)
+    return _best(overlaps, limit).select(
         "repo_id", "position", F.col("other_id").alias("related_repo_id"), "shared_people", "jaccard"
     )
 
 
-def _hub_candidates(hub_links: DataFrame, limit: int) -> DataFrame:
-    """Pairs that include every one that shares only hubs and belongs in a top ``limit``.
+def _best(overlaps: DataFrame, limit: int) -> DataFrame:
+    order = [F.desc("jaccard"), F.desc("shared_people"), "other_id"]
+    return ordering.top_rows(overlaps.withColumn("jaccard", _jaccard()), ["repo_id"], order, limit)
+
+
+def _with_hubs(overlaps: DataFrame, hub_links: DataFrame, limit: int) -> DataFrame:
+    """Complete overlaps that include each repository's best, from the ``overlaps`` in ordinary people."""
+    widest_first = ["repo_id", -F.col("reach"), "username"]
+    counted = ordering.with_running(
+        ordering.in_ranges(hub_links, widest_first),
+        ["repo_id"],
+        F.struct(*widest_first),
+        F.col("_range"),
+        hubs=ordering.Fold.sum(F.lit(1)),
+    )
+    ranked = materialize(counted.select("repo_id", "team_size", "username", (F.col("hubs_before") + 1).alias("rank")))
+
+    candidates = overlaps.select(_PAIR).unionByName(_subset_candidates(ranked, limit)).distinct()
+    both = overlaps.unionByName(_count_shared(candidates, hub_links))
+    overlaps = both.groupBy(*_PAIR).agg(F.sum("shared_people").alias("shared_people"))
+    if ranked.where(F.col("rank") > WIDEST_HUBS).isEmpty():
+        return overlaps
+    overlaps = materialize(overlaps)
+    bars = _best(overlaps, limit).where(F.col("position") == limit).select("repo_id", F.col("jaccard").alias("bar"))
+    others = _joined_candidates(ranked, bars, limit).join(overlaps, _PAIR, "left_anti")
+    return overlaps.unionByName(_count_shared(others, hub_links))
 
-    Among repositories that all have a given set of hubs, a partner who shares just that set prefers smaller
-    teams, then lower ids. So only the first ``limit`` + 1 of them, one being perhaps the partner itself, can
-    win. That is applied to the repositories with identical hubs, and to each subset of a repository's widest
-    hubs. Only the pairs that share a hub outside one side's widest are left to a join on that hub.
+
+def _contenders(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """Of the repositories that all have some set of hubs, those that can win with a partner who shares just that set.
+
+    Such a partner prefers smaller teams, then lower ids, and may itself be one of the first ``limit`` + 1.
     """
+    return ordering.top_rows(rows, [key], ["team_size", "repo_id"], limit + 1).drop("position")
+
 
-    def contenders(rows: DataFrame, key: str) -> DataFrame:
-        return ordering.top_rows(rows, [key], ["team_size", "repo_id"], limit + 1).drop("position")
+def _subset_candidates(ranked: DataFrame, limit: int) -> DataFrame:
+    """``limit`` partners per repository, among them all winners that share nobody but the widest hubs of both.
 
-    hub_sets = hub_links.groupBy("repo_id", "team_size").agg(_fingerprint().alias("hubs"))
-    widest = materialize(ordering.top_rows(hub_links, ["repo_id"], [F.desc("reach"), "username"], WIDEST_HUBS))
-    hub_lists = widest.groupBy("repo_id", "team_size").agg(F.sort_array(F.collect_list("username")).alias("hubs"))
+    Each repository meets the contenders for every subset of its widest hubs. A pair shares at least the largest
+    subset at which it meets, and for those winners that is exact. The work is linear in the repositories.
+    """
+    widest = ranked.where(F.col("rank") <= WIDEST_HUBS).groupBy("repo_id", "team_size")
+    masks = F.sequence(F.lit(1), F.pow(2, F.size("hubs")).cast("int") - 1)
+    chosen = F.filter("hubs", lambda _, index: F.bit_get("mask", index) == 1)
+    subset = F.struct(F.size("hubs").alias("size"), *(F.xxhash64(F.lit(seed), "hubs") for seed in range(2)))
     subsets = (
-        for_each(hub_lists, "mask", range(1, 2**WIDEST_HUBS))
-        .where(F.col("mask") < F.pow(2, F.size("hubs")))
-        .select("repo_id", "team_size", F.filter("hubs", lambda _, i: F.bit_get("mask", i) == 1).alias("subset"))
+        widest.agg(F.sort_array(F.collect_list("username")).alias("hubs"))
+        .withColumn("mask", F.explode(masks))
+        .withColumn("hubs", chosen)
+        .select("repo_id", "team_size", subset.alias("subset"))
     )
-    by_subset = skew.salted_join(subsets, _as_other(contenders(subsets, "subset"), "subset"), ["subset"], "repo_id")
+    # Spark would size a broadcast of the subsets by the repositories that they are exploded from.
+    contenders = _as_other(_contenders(subsets, "subset", limit), "subset").hint("merge")
+    met = skew.split_join(subsets, contenders, ["subset"]).where(F.col("repo_id") != F.col("other_id"))
+    return _best(met.groupBy(*_PAIR).agg(F.max("subset.size").alias("shared_people")), limit).select(_PAIR)
 
-    narrower = materialize(hub_links.join(widest, ["repo_id", "username"], "left_anti"))
-    leading = materialize(contenders(hub_sets, "hubs").select("repo_id"))
 
-    def on_hub(seekers: DataFrame, targets: DataFrame) -> DataFrame:
-        targets = skew.salted_join(targets, leading, ["repo_id"], "username", "left_semi")
-        return skew.salted_join(seekers, _as_other(targets, "username"), ["username"], "repo_id").select(_PAIR)
+def _joined_candidates(ranked: DataFrame, bars: DataFrame, limit: int) -> DataFrame:
+    """The pairs that share a hub outside one side's widest, and can reach the Jaccard index in ``bars``.
 
-    pairs = by_subset.select(_PAIR).unionByName(on_hub(narrower, hub_links)).unionByName(on_hub(widest, narrower))
-    return pairs.where(F.col("repo_id") != F.col("other_id"))
+    At the narrowest hub that two teams share, its ``rank`` in either bounds how many they share in all.
+    """
+    size, rank, bar = F.col("team_size"), F.col("rank"), F.coalesce("bar", F.lit(0.0))
+    seekers = skew.salted_join(ranked, bars, ["repo_id"], "username", "left").where(rank / size >= bar)
+    hub_sets = ranked.groupBy("repo_id", "team_size").agg(_fingerprint().alias("hubs"))
+    leading = materialize(_contenders(hub_sets, "hubs", limit).select("repo_id"))
+    leading_links = skew.salted_join(ranked, leading, ["repo_id"], "username", "left_semi")
+    targets = _as_other(leading_links.withColumnRenamed("rank", "other_rank"), "username", "other_rank")
+
+    narrow_targets = targets.where(F.col("other_rank") > WIDEST_HUBS)
+    met = skew.salted_join(seekers.where(rank > WIDEST_HUBS), targets, ["username"], "repo_id").unionByName(
+        skew.salted_join(seekers.where(rank <= WIDEST_HUBS), narrow_targets, ["username"], "repo_id")
+    )
+    bounded = met.withColumn("shared_people", F.least("rank", "other_rank"))
+    return bounded.where((F.col("repo_id") != F.col("other_id")) & (_jaccard() >= bar)).select(_PAIR).distinct()
 
 
 def similar_repositories(contributors: DataFrame, threshold: float = 0.7, min_people: int = 3) -> DataFrame:

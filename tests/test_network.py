@@ -5,9 +5,11 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from starwake.models.people import CIRCLE_SIZE, affinities
 from starwake.operators import communities, graph, network, similarity
 from starwake.operators.contributors import people
 from starwake.sources.schemas import CONTRIBUTORS, REPOSITORIES
+from starwake.sources.scratch import materialize
 from tests.builders import contributor, repository, values
 
 
@@ -30,16 +32,53 @@ def random_teams(seed: int) -> dict[int, set[str]]:
     return teams
 
 
-@pytest.mark.parametrize(("seed", "ordinary_reach", "widest_hubs"), [(1, 1, 1), (2, 4, 3), (3, 64, 5)])
-def test_related_repositories_are_exact(table, monkeypatch, seed, ordinary_reach, widest_hubs):
-    monkeypatch.setattr(similarity, "MAX_ORDINARY_REACH", ordinary_reach)
-    monkeypatch.setattr(similarity, "WIDEST_HUBS", widest_hubs)
-    teams, expected = random_teams(seed), []
+def five_nearest(teams: dict[int, set[str]]) -> list[tuple]:
+    expected = []
     for a in sorted(teams):
         others = [(b, *overlap(teams[a], teams[b])) for b in teams if a != b and teams[a] & teams[b]]
         others.sort(key=lambda other: (-other[2], -other[1], other[0]))
         expected += [(a, position, *other) for position, other in enumerate(others[:5], start=1)]
-    assert sorted(values(similarity.related_repositories(listed(table, teams)))) == expected
+    return expected
+
+
+@pytest.fixture
+def candidates(monkeypatch) -> list[int]:
+    """Grows by the number of pairs each time that a search compares some teams person by person."""
+    counts, count_shared = [], similarity._count_shared
+
+    def counting(pairs, links):
+        pairs = materialize(pairs)
+        counts.append(pairs.count())
+        return count_shared(pairs, links)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("seed", "ordinary_reach", "widest_hubs"), [(1, 1, 1), (2, 4, 3), (3, 64, 5)])
+def test_related_repositories_are_exact(table, monkeypatch, seed, ordinary_reach, widest_hubs):
+    monkeypatch.setattr(similarity, "MAX_ORDINARY_REACH", ordinary_reach)
+    monkeypatch.setattr(similarity, "WIDEST_HUBS", widest_hubs)
+    teams = random_teams(seed)
+    assert sorted(values(similarity.related_repositories(listed(table, teams)))) == five_nearest(teams)
+
+
+def eight_of_thirty(count: int) -> dict[int, set[str]]:
+    rng = random.Random(count)
+    return {n: {f"p{person}" for person in rng.sample(range(30), 8)} for n in range(count)}
+
+
+@pytest.mark.parametrize("count", [500, 1_000])
+def test_teams_of_widespread_people_make_candidates_in_proportion_to_the_repositories(table, candidates, count):
+    teams = eight_of_thirty(count)
+    assert sorted(values(similarity.related_repositories(listed(table, teams)))) == five_nearest(teams)
+    assert sum(candidates) == 5 * count
+
+
+@pytest.mark.parametrize("count", [2_000, 4_000])
+def test_recommendations_pair_each_link_with_a_bounded_number_of_others(table, count):
+    links = graph.with_degrees(people(listed(table, eight_of_thirty(count))))
+    assert affinities(links).agg({"shared": "sum"}).first()[0] < 1.05 * CIRCLE_SIZE * 8 * count
 
 
 @pytest.mark.parametrize(("seed", "threshold"), [(1, 0.7), (2, 0.5)])
@@ -51,11 +90,11 @@ def test_similar_repositories_are_exact(table, seed, threshold):
     assert sorted(values(found)) == [pair for pair in pairs if pair[3] >= threshold]
 
 
-def test_people_in_every_repository_add_few_candidates_to_each(table):
+def test_people_in_every_repository_add_few_candidates_to_each(table, candidates):
     shared_core = {f"core{n}" for n in range(12)}
     teams = {n: {"everywhere", f"own{n}", *(shared_core if n % 2 else [f"hub{n % 20}"])} for n in range(2_000)}
-    hub_links = graph.with_degrees(people(listed(table, teams))).where("reach > 1")
-    assert similarity._hub_candidates(hub_links, 5).distinct().count() < 20 * len(teams)
+    similarity.related_repositories(listed(table, teams))
+    assert 0 < sum(candidates) < 20 * len(teams)
 
 
 def test_a_long_chain_is_one_ecosystem(table):
@@ -73,3 +112,13 @@ def test_communities_split_two_circles_that_one_person_joins(table):
     repositories = table(REPOSITORIES, [repository(n, "o/x") for n in range(11)])
     found = communities.repository_communities(repositories, listed(table, teams))
     assert sorted(values(found)) == [(n, n // 5 * 5, 5 if n < 10 else 1) for n in range(11)]
+
+
+def test_communities_grow_until_the_modularity_stops_rising(table, monkeypatch):
+    reached, modularity = [], communities._modularity
+    monkeypatch.setattr(communities, "_modularity", lambda *flows: reached.append(modularity(*flows)) or reached[-1])
+    ids = random.Random(0).sample(range(10**6), 60)
+    ring = {repo_id: {f"p{place}", f"p{(place + 1) % len(ids)}"} for place, repo_id in enumerate(ids)}
+    communities.repository_communities(table(REPOSITORIES, [repository(n, "o/x") for n in ids]), listed(table, ring))
+    *rising, last = (after - before for before, after in pairwise(reached))
+    assert min(rising) > 0.001 >= last and max(reached) > 0.75
