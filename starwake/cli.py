@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starwake.jobs import daily, load, publish, setup, upkeep
 from starwake.operators import collection, trends
+from starwake.operators.grids import literal_rows
 from starwake.plans import named_queries
 from starwake.session import build_session
 from starwake.sources import files, landing, schemas, scratch
@@ -59,10 +60,22 @@ def run_setup(spark: SparkSession, args: Namespace) -> None:
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Load landed responses into the stored tables, and report how each run went."""
-    outcomes = load.load_responses(Warehouse(spark, args.tables), *_landed(spark, args), _steps(args))
+    responses, watchlist = _landed(spark, args)
+    done = load.load_responses(Warehouse(spark, args.tables), responses, watchlist, _steps(args))
+    daily.report_rejected(done, args.output)
     if args.output:
-        outcomes = publish.publish(outcomes, args.output, "outcomes")
-    _show(collection.run_summary(outcomes).orderBy(F.desc("collected_at")), args)
+        publish.publish(done.outcomes, args.output, "outcomes")
+    _show(collection.run_summary(done.standing, watchlist, responses).orderBy(F.desc("collected_at")), args)
+
+
+def run_load_and_compact(spark: SparkSession, args: Namespace) -> None:
+    """Load what is new in the landing folder, compact the release log in place, and report what changed."""
+    _show(daily.load_and_compact(Warehouse(spark, args.tables), *_landed(spark, args), args.output), args)
+
+
+def run_failures(spark: SparkSession, args: Namespace) -> None:
+    """Say why each watched name failed in each run of the landed responses."""
+    _deliver(collection.failure_reasons(*_landed(spark, args)), "failure_reasons", args)
 
 
 def run_daily(spark: SparkSession, args: Namespace) -> None:
@@ -88,7 +101,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_dashboard(spark: SparkSession, args: Namespace) -> int:
-    """Publish the leaderboard, the trends and the experiment. Exits with 1 if any of them failed."""
+    """Publish the leaderboard, the trends, the experiment and the headlines. Exits with 1 if any section failed."""
     refresh = publish.refresh_dashboard(spark, args.tables, args.output)
     refresh.headlines.show(truncate=False)
     for section, error in refresh.failures.items():
@@ -96,6 +109,25 @@ def run_dashboard(spark: SparkSession, args: Namespace) -> int:
     return 1 if refresh.failures else 0
 
 
+def run_overviews(spark: SparkSession, args: Namespace) -> None:
+    """Publish the flagged leaderboard and the headline figures as they stood on every date."""
+    _show(publish.publish_daily_overviews(spark, args.tables, args.output).orderBy(F.desc("snapshot_date")), args)
+
+
+def run_facts(spark: SparkSession, args: Namespace) -> None:
+    """Publish the wide table of each repository's counters, releases and contributors as of every snapshot."""
+    publish.publish_daily_facts(spark, args.tables, args.output)
+
+
+def run_series(spark: SparkSession, args: Namespace) -> None:
+    """Show or write the star and momentum series of the given names, or of the default three."""
+    tables = Tables(spark, args.tables)
+    choice = {"selection_id": 1, "full_names": args.names or None}
+    selection = literal_rows(spark, [choice], schemas.TREND_SELECTIONS.columns)
+    series = trends.selected_trends(selection, tables.snapshots, tables.repositories).drop("selection_id")
+    _deliver(series.orderBy("full_name", "snapshot_date"), "series", args)
+
+
 def run_archive(spark: SparkSession, args: Namespace) -> None:
     """Add landed responses to an archive in folders by date, each response once."""
     landed = landing.read_landed(spark, args.responses, schemas.API_RESPONSES, args.format)
@@ -156,7 +188,8 @@ def build_parser() -> ArgumentParser:
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
 
     def command(run: Callable, required: str, optional: str = "") -> ArgumentParser:
-        subparser = commands.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.removeprefix("run_").replace("_", "-")
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in [*required.split(), *optional.split()]:
             subparser.add_argument(f"--{option}", required=option in required.split(), **OPTIONS[option])
         subparser.set_defaults(run=run)
@@ -167,9 +200,14 @@ def build_parser() -> ArgumentParser:
     command(run_setup, "tables", "history database")
     command(run_load, "tables responses watchlist", "format new-releases-only output rows")
     command(run_daily, "tables responses watchlist output", "format new-releases-only database")
+    command(run_load_and_compact, "tables responses watchlist output", "format rows")
+    command(run_failures, "responses watchlist", "format output rows")
     command(run_ingest, "tables responses watchlist folder", "format new-releases-only interval max-files")
     command(run_stream, "tables landing folder", "format interval rows").add_argument("job", choices=STREAMS)
     command(run_dashboard, "tables output")
+    command(run_overviews, "tables output", "rows")
+    command(run_facts, "tables output")
+    command(run_series, "tables", "output rows").add_argument("names", nargs="*", metavar="owner/name")
     command(run_archive, "responses output", "format")
     command(run_compact, "tables output")
     command(run_trends, "tables output", "since rows")

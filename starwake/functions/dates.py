@@ -19,13 +19,3 @@ def epoch_micros(clock_time: Column) -> Column:
     """Microseconds from 1970 to a zoneless timestamp."""
     seconds = (clock_time - F.expr(_EPOCH)).cast("decimal(18, 6)")
     return (seconds * MICROS_PER_SECOND).cast("long")
-
-
-def as_instant(clock_time: Column) -> Column:
-    """Read a zoneless timestamp as UTC. Watermarks accept only instants."""
-    return F.timestamp_micros(epoch_micros(clock_time))
-
-
-def as_clock_time(instant: Column) -> Column:
-    """The UTC clock time of an instant; the inverse of ``as_instant``."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -1,15 +1,30 @@
-"""The daily job from end to end."""
+"""The daily jobs from end to end."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from starwake.jobs import load, publish, setup
+from starwake.jobs import load, publish, setup, upkeep
+from starwake.operators.grids import literal_rows
 from starwake.session import run_together
 from starwake.sources import files, scratch
 from starwake.sources.tables import Tables
 from starwake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class TableChange:
+    """For how many visits a load applied a table's stage, and the table's size just before and after."""
+
+    table_name: str
+    applied: int
+    rows_before: int
+    rows_after: int
+
 
 def collect_and_rank(
     warehouse: Warehouse,
@@ -19,21 +34,62 @@ def collect_and_rank(
     database: str | None = None,
     steps: Sequence[load.Step] = load.ALL_STEPS,
 ) -> DataFrame:
-    """Create missing tables, load the responses, and publish the load's ``outcomes`` and the ``leaderboard``.
+    """Create missing tables, load the responses, and publish the load's report and the ``leaderboard``.
 
     Returns the leaderboard as published. After a stop, run it again with the same arguments.
     """
     files.require_location(output, "the output")
     setup.create_tables(warehouse)
     with scratch.scope():
-        outcomes = load.load_responses(warehouse, responses, watchlist, steps)
+        done = load.load_responses(warehouse, responses, watchlist, steps)
         loaded = Tables(warehouse.spark, warehouse.location)
         leaderboard, *_ = run_together(
             warehouse.spark,
             [
                 lambda: publish.publish_section(loaded, output, "leaderboard"),
-                lambda: publish.publish(outcomes, output, "outcomes"),
+                lambda: publish.publish(done.outcomes, output, "outcomes"),
+                lambda: report_rejected(done, output),
                 lambda: setup.create_tables(warehouse, database),
             ],
         )
     return leaderboard
+
+
+def load_and_compact(warehouse: Warehouse, responses: DataFrame, watchlist: DataFrame, output: str) -> DataFrame:
+    """Load what is new in a growing landing folder, and then compact the release log in place.
+
+    Returns one ``TableChange`` per stored table, counted before the compaction, and publishes it as ``load_report``.
+    After a stop, run it again with the same arguments.
+    """
+    files.require_location(output, "the output")
+    setup.create_tables(warehouse)
+    with scratch.scope():
+        before = _row_counts(warehouse)
+        done = load.load_responses(warehouse, responses, watchlist)
+        changes = list(map(TableChange, warehouse.tables, done.applied(), before, _row_counts(warehouse)))
+        report = _as_table(warehouse.spark, changes)
+        run_together(
+            warehouse.spark,
+            [
+                lambda: upkeep.compact_releases(Tables(warehouse.spark, warehouse.location), warehouse.location),
+                lambda: publish.publish(report, output, "load_report"),
+                lambda: report_rejected(done, output),
+            ],
+        )
+    return report
+
+
+def report_rejected(done: load.Load, output: str | None) -> None:
+    """Warn of the landed rows that lack their run, name, endpoint or date, and publish them as ``rejected``."""
+    rejected = publish.publish(done.rejected, output, "rejected") if output else done.rejected
+    if count := rejected.count():
+        logger.warning("%d landed rows lack their run, name, endpoint or date, and were not loaded.", count)
+
+
+def _row_counts(warehouse: Warehouse) -> list[int]:
+    return run_together(warehouse.spark, (table.read().count for table in warehouse.tables.values()))
+
+
+def _as_table(spark: SparkSession, changes: Sequence[TableChange]) -> DataFrame:
+    types = {"table_name": "string", "applied": "bigint", "rows_before": "bigint", "rows_after": "bigint"}
+    return literal_rows(spark, map(asdict, changes), types)

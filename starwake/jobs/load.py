@@ -1,25 +1,51 @@
 """Loading checked visits into the stored tables.
 
-Each table's load gives the same result however often it runs, because stored rows remember their source. So a
-job that stopped anywhere is finished by running it again, and needs no record of its own progress.
+Each table's load gives the same result however often it runs, because stored rows remember their source, and the
+ledger remembers the sources that a compaction removed. So a job that stopped anywhere is finished by running it
+again. Once all tables are written, the ledger also records how far each visit got, so that later loads skip it.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions.nulls import known
 from starwake.jobs import setup
 from starwake.operators import collection, merges, ordering, payloads
 from starwake.session import run_together
 from starwake.sources import scratch
-from starwake.sources.parquet_table import ParquetTable, in_partitions_of
+from starwake.sources.ledger import with_run_date
+from starwake.sources.parquet_table import partitions_in
+from starwake.sources.schemas import RESPONSE_KEY, VISIT_KEY
 from starwake.sources.warehouse import Warehouse
 
 Step = Callable[[Warehouse, DataFrame], None]
 
 
+@dataclass(frozen=True)
+class Load:
+    """What a load did.
+
+    ``standing`` is the progress of the visits in the given runs, whichever load applied them. ``advances`` are those
+    that this load took further, with their ``stages_before``. ``rejected`` are the landed rows without a key or date,
+    and ``outcomes`` has a row for each run and watched name.
+    """
+
+    standing: DataFrame
+    advances: DataFrame
+    rejected: DataFrame
+    outcomes: DataFrame
+
+    def applied(self) -> list[int]:
+        """For each stage, the number of visits for which this load was the one to apply it."""
+        before, after = F.col("stages_before"), F.col("stages_passed")
+        counts = [F.count_if((before <= stage) & (after > stage)) for stage in range(len(collection.STAGES))]
+        return list(self.advances.agg(*counts).first())
+
+
 def upsert_repositories(warehouse: Warehouse, visits: DataFrame) -> None:
     """Insert new ids, and refresh the description and language of known ones."""
     warehouse.repositories.merge(collection.repository_rows(visits), merges.merge_repositories)
@@ -37,25 +63,27 @@ def upsert_contributors(warehouse: Warehouse, visits: DataFrame) -> None:
 
 def append_releases_every_run(warehouse: Warehouse, visits: DataFrame) -> None:
     """Append the releases that each run saw, so that the log also records later edits."""
-    writes = _release_writes(visits)
-    same_runs = warehouse.releases.read().where(in_partitions_of(writes, "run_date"))
-    _append_with_ids(warehouse.releases, merges.unstored_copies(same_runs, writes))
+    dated = with_run_date(visits)
+    compacted = warehouse.ledger.compacted_visits.read_touched(dated)
+    writes = _release_writes(visits.join(compacted, VISIT_KEY, "left_anti"))
+    _append_with_ids(warehouse, merges.unstored_copies(warehouse.releases.read_touched(dated), writes))
 
 
 def append_new_releases(warehouse: Warehouse, visits: DataFrame) -> None:
     """Append only the releases that the log doesn't hold yet, as they were first seen."""
-    unstored = merges.unstored_releases(warehouse.releases.read(), _release_writes(visits))
-    _append_with_ids(warehouse.releases, unstored)
+    _append_with_ids(warehouse, merges.unstored_releases(warehouse.releases.read(), _release_writes(visits)))
 
 
 def _release_writes(visits: DataFrame) -> DataFrame:
-    return collection.release_rows(visits).withColumn("run_date", F.to_date("collected_at"))
+    return with_run_date(collection.release_rows(visits))
 
 
-def _append_with_ids(log: ParquetTable, rows: DataFrame) -> None:
-    """Number the rows in order of their source, on from the highest stored id."""
-    highest_id = log.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    log.append(ordering.with_position(rows, ["source"], "id").withColumn("id", F.col("id") + highest_id))
+def _append_with_ids(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Number the rows in order of their source, on from the highest id that was ever given out."""
+    numbered, highest_id = ordering.with_position(rows, ["source"], "id"), setup.highest_release_id(warehouse)
+    if count := numbered.count():
+        warehouse.ledger.reserve_release_ids(highest_id + count)
+        warehouse.releases.append(numbered.withColumn("id", F.col("id") + highest_id))
 
 
 ALL_STEPS = (upsert_repositories, upsert_snapshots, append_releases_every_run, upsert_contributors)
@@ -67,19 +95,49 @@ def load_visits(warehouse: Warehouse, visits: DataFrame, steps: Sequence[Step] =
     for name, table in warehouse.tables.items():
         if setup.has_unfinished_import(table):
             raise RuntimeError(f"The import of {name} stopped midway; run it again before loading.")
-        table.open()
+    setup.create_tables(warehouse)
     with scratch.scope():
         run_together(warehouse.spark, (partial(step, warehouse, visits) for step in steps))
 
 
 def load_responses(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    watchlist: DataFrame,
-    steps: Sequence[Step] = ALL_STEPS,
-    endpoints: Sequence[payloads.Endpoint] = payloads.ENDPOINTS,
-) -> DataFrame:
-    """Parse and check the watched names' responses once, load them, and return each run's outcome per name."""
-    visits = scratch.materialize(collection.checked_visits(responses, watchlist, endpoints))
-    load_visits(warehouse, visits, steps)
-    return collection.outcomes(visits, watchlist, collection.run_times(responses))
+    warehouse: Warehouse, responses: DataFrame, watchlist: DataFrame, steps: Sequence[Step] = ALL_STEPS
+) -> Load:
+    """Load the watched names' responses, skipping the visits that earlier loads took as far as they can go.
+
+    Only the keys of those are read. Their bodies aren't parsed, and their dates' folders aren't rewritten. The
+    ledger takes the ``steps`` to be all that the visits will ever need.
+    """
+    ledger = warehouse.ledger
+    landed = collection.watched(responses.where(payloads.is_identified()), watchlist)
+    run_dates = partitions_in(with_run_date(responses), "run_date")
+    before = ledger.standing(run_dates)
+    pending = landed if ledger.is_empty() else _of_open_visits(landed, before)
+    visits = scratch.materialize(collection.with_stages_passed(payloads.read_visits(pending)))
+
+    advances = _advances(collection.progress(visits), before)
+    if not visits.isEmpty():
+        load_visits(warehouse, visits, steps)
+        ledger.progress.append(with_run_date(advances.drop("stages_before")))
+    standing = ledger.standing(run_dates)
+    outcomes = collection.outcomes(standing, watchlist, collection.run_times(responses))
+    return Load(collection.watched(standing, watchlist), advances, responses.where(~payloads.is_identified()), outcomes)
+
+
+def _of_open_visits(responses: DataFrame, standing: DataFrame) -> DataFrame:
+    """The responses of the visits that are new to the ledger, or whose awaited response has landed."""
+    keys = responses.select(RESPONSE_KEY).distinct().join(standing, VISIT_KEY, "left")
+    is_open = ~known("stages_passed") | (F.col("awaits") == F.col("endpoint"))
+    visits = scratch.materialize(keys.where(is_open).select(VISIT_KEY).distinct())
+    # The runs are literals, so that the scan skips the files of all others. The schedule bounds their number.
+    runs = [run for (run,) in visits.select(F.col("collected_at").cast("string")).distinct().collect()]
+    in_open_run = F.col("collected_at").isin([F.lit(run).cast("timestamp_ntz") for run in runs])
+    return responses.where(in_open_run).join(visits, VISIT_KEY, "left_semi")
+
+
+def _advances(progress: DataFrame, standing: DataFrame) -> DataFrame:
+    """The progress that the ledger lacks: more stages, or the news that the awaited response was of no use."""
+    earlier = standing.select(*VISIT_KEY, F.col("stages_passed").alias("stages_before"))
+    gain = F.col("stages_passed") - F.col("stages_before")
+    is_news = gain.isNull() | (gain > 0) | ((gain == 0) & ~known("awaits"))
+    return progress.join(earlier, VISIT_KEY, "left").where(is_news).fillna(0, subset="stages_before")

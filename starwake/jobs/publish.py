@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.operators import experiment, leaderboards, trends
+from starwake.operators import experiment, facts, leaderboards, trends
+from starwake.operators.grids import literal_rows
 from starwake.session import run_together
 from starwake.sources import files, scratch
 from starwake.sources.tables import Tables
@@ -16,7 +18,7 @@ from starwake.sources.tables import Tables
 logger = logging.getLogger(__name__)
 
 SECTIONS: Mapping[str, Callable[[Tables], DataFrame]] = {
-    "leaderboard": lambda t: leaderboards.top_repos_summary(t.snapshots, t.repositories, t.contributors),
+    "leaderboard": lambda t: leaderboards.flagged_leaderboard(t.snapshots, t.repositories, t.contributors),
     "trends": lambda t: trends.adoption_metrics(t.snapshots, t.repositories),
     "experiment": lambda t: experiment.release_notes_ab_test(t.releases, t.snapshots),
 }
@@ -41,13 +43,30 @@ class Refresh:
 
 
 def publish(result: DataFrame, output: str, name: str) -> DataFrame:
-    """Write ``result`` as ``<output>/<name>.parquet`` in place of any earlier one, and read it back.
+    """``publish_together`` for a single result."""
+    return publish_together({name: result}, output)[name]
 
-    The files of a sorted result hold its rows in order when taken by name.
+
+def publish_together(results: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Write each result as ``<output>/<name>.parquet`` in place of any earlier one, and read it back.
+
+    All are written in full before any takes its place, so a failure while writing leaves the earlier output as it
+    was. What they replace is kept below ``_earlier``. The files of a sorted result are in order when taken by name.
     """
-    path = files.join(files.require_location(output, "the output"), f"{name}.parquet")
-    result.write.mode("overwrite").parquet(files.claim(result.sparkSession, path))
-    return result.sparkSession.read.schema(result.schema).parquet(path)
+    spark, output = next(iter(results.values())).sparkSession, files.require_location(output, "the output")
+    paths = {name: files.claim(spark, files.join(output, f"{name}.parquet")) for name in results}
+    stage = files.OwnFolder(spark, files.join(output, "_staging"), "results")
+    staged = {name: files.join(stage.path, name) for name in results}
+    try:
+        run_together(spark, (partial(rows.write.parquet, staged[name]) for name, rows in results.items()))
+        version = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+        for name, path in paths.items():
+            if files.exists(spark, path):
+                files.move(spark, path, files.join(output, "_earlier", name, version))
+            files.move(spark, staged[name], path)
+    finally:
+        stage.remove()
+    return {name: spark.read.schema(results[name].schema).parquet(path) for name, path in paths.items()}
 
 
 def publish_section(tables: Tables, output: str, section: str) -> DataFrame:
@@ -58,7 +77,8 @@ def publish_section(tables: Tables, output: str, section: str) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, location: str, output: str) -> Refresh:
     """Publish every section from the tables at ``location``. One that fails doesn't stop the others.
 
-    The table ``status`` tells the dashboard which sections are fresh, and why the others aren't.
+    A failed section keeps its earlier output, and so do the ``headlines`` if they would lack its figures. The table
+    ``status`` tells the dashboard which sections are fresh, and why the others aren't.
     """
     tables = Tables(spark, location)
     files.require_location(output, "the dashboard's output")
@@ -72,20 +92,38 @@ def refresh_dashboard(spark: SparkSession, location: str, output: str) -> Refres
             failures[section] = f"{type(error).__name__}: {error}".splitlines()[0]
 
     run_together(spark, (partial(attempt, section) for section in SECTIONS))
-    publish(_status(spark, failures), output, "status")
-    return Refresh(_headlines(spark, published), failures)
+    headlines = _headlines(spark, published)
+    summaries = {"status": _status(spark, failures)}
+    if {"leaderboard", "trends"} <= published.keys():
+        summaries["headlines"] = headlines
+    return Refresh(publish_together(summaries, output).get("headlines", headlines), failures)
+
+
+def publish_daily_overviews(spark: SparkSession, location: str, output: str) -> DataFrame:
+    """Publish ``daily_leaderboards`` and ``daily_headlines``: the dashboard's overview as it stood on every date.
+
+    Returns the headlines as published.
+    """
+    tables = Tables(spark, location)
+    with scratch.scope():
+        boards = leaderboards.daily_leaderboards(tables.snapshots, tables.repositories, tables.contributors)
+        in_order = boards.orderBy("snapshot_date", F.desc_nulls_first("penetration_score"), *leaderboards.SHOWN)
+        headlines = leaderboards.daily_headlines(boards, tables.snapshots)
+        published = publish_together({"daily_leaderboards": in_order, "daily_headlines": headlines}, output)
+    return published["daily_headlines"]
+
+
+def publish_daily_facts(spark: SparkSession, location: str, output: str) -> DataFrame:
+    """Publish ``repository_daily_facts``, the wide table for reports and models, and return it as published."""
+    tables = Tables(spark, location)
+    with scratch.scope():
+        rows = facts.repository_daily_facts(tables.snapshots, tables.repositories, tables.releases, tables.contributors)
+        return publish(rows, output, "repository_daily_facts")
 
 
 def _status(spark: SparkSession, failures: Mapping[str, str]) -> DataFrame:
-    entries = [
-        F.struct(
-            F.lit(section).alias("section"),
-            F.lit(section not in failures).alias("ok"),
-            F.lit(failures.get(section)).cast("string").alias("error"),
-        )
-        for section in SECTIONS
-    ]
-    return spark.tvf.inline(F.array(*entries))
+    rows = [{"section": name, "ok": name not in failures, "error": failures.get(name)} for name in SECTIONS]
+    return literal_rows(spark, rows, {"error": "string"})
 
 
 def _headlines(spark: SparkSession, published: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwake.operators.trends import GROWTH_VIEW, GROWTH_VIEW_DEFINITION
 from starwake.session import run_together
 from starwake.sources import files, schemas, scratch
-from starwake.sources.parquet_table import ParquetTable
+from starwake.sources.parquet_table import ParquetTable, padded
 from starwake.sources.tables import Tables, table_path
 from starwake.sources.warehouse import Warehouse
 
@@ -18,14 +19,32 @@ def create_tables(warehouse: Warehouse, database: str | None = None) -> None:
     """Create the tables that are absent. Stored rows are kept, so this can run before every load.
 
     With a ``database``, also declare the tables and the growth view in the session's catalog, and register
-    any date folders that loads have added since the last call.
+    any folders that loads have added since the last call.
     """
     for table in warehouse.tables.values():
-        table.open()
+        _move_into_folders(table.open())
     if database is not None:
         _declare(warehouse, database)
 
 
+def _move_into_folders(table: ParquetTable) -> None:
+    """Rewrite a table whose files lie outside any partition, where Spark would overlook them once it has one."""
+    if any(name.startswith("part-") for name in files.list_names(table.spark, table.path)):
+        table.replace(table.read(), whole_table=True)
+
+
+def highest_release_id(warehouse: Warehouse) -> int:
+    """The highest id that was ever given out. The log is scanned only if the ledger has no record of it yet."""
+    if warehouse.ledger.highest_release_id() is None:
+        record_release_ids(warehouse, warehouse.releases.read())
+    return warehouse.ledger.highest_release_id()
+
+
+def record_release_ids(warehouse: Warehouse, releases: DataFrame) -> None:
+    """Keep loads from giving out the ids of these rows."""
+    warehouse.ledger.reserve_release_ids(releases.agg(F.max("id")).first()[0] or 0)
+
+
 def _declare(warehouse: Warehouse, database: str) -> None:
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"A database name may hold only letters, digits and underscores, not {database!r}.")
@@ -38,14 +57,14 @@ def _declare(warehouse: Warehouse, database: str) -> None:
         raise ValueError(f"The database {database} already stands for {declared_at}, not for {location}.")
 
     for spec in schemas.STORED_TABLES:
-        name = f"{database}.{spec.name}"
-        layout = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        name, layout = f"{database}.{spec.name}", warehouse.tables[spec.name].spec.on_disk
+        folders = layout.partition_by
+        columns = spec.extended(**{folders: layout.columns[folders]}).ddl
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet {layout} LOCATION {{path}}",
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({folders}) LOCATION {{path}}",
             path=table_path(location, spec),
         )
-        if spec.partition_by:
-            spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
     definition = GROWTH_VIEW_DEFINITION.format(
         snapshots=f"{database}.repo_snapshots", repositories=f"{database}.repositories"
@@ -61,7 +80,7 @@ def import_history(warehouse: Warehouse, history: Mapping[str, DataFrame]) -> li
     """
     tables = {name: warehouse.tables[name].open() for name in history}
     pending = [name for name in history if has_unfinished_import(tables[name]) or tables[name].read().isEmpty()]
-    run_together(warehouse.spark, (partial(_import, tables[name], history[name]) for name in pending))
+    run_together(warehouse.spark, (partial(_import, warehouse, tables[name], history[name]) for name in pending))
     return pending
 
 
@@ -77,11 +96,13 @@ def has_unfinished_import(table: ParquetTable) -> bool:
     return bool(attempts) and attempts[-1].endswith(".begun")
 
 
-def _import(table: ParquetTable, rows: DataFrame) -> None:
+def _import(warehouse: Warehouse, table: ParquetTable, rows: DataFrame) -> None:
     log = _import_log(table)
     attempt = f"{len(files.list_names(table.spark, log)):06d}"
     files.touch(table.spark, files.join(log, f"{attempt}.begun"))
-    table.overwrite(rows)
+    if table is warehouse.releases:
+        record_release_ids(warehouse, rows)
+    table.overwrite(padded(rows, table.spec))
     files.touch(table.spark, files.join(log, f"{attempt}.done"))
 
 

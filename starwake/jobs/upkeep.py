@@ -5,16 +5,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions.nulls import known
+from starwake.jobs import setup
 from starwake.operators import releases
 from starwake.operators.merges import SNAPSHOT_KEY
 from starwake.operators.trends import MOMENTUM_ROWS, with_star_trend
 from starwake.sources import schemas
-from starwake.sources.parquet_table import ParquetTable, in_partitions_of, replacing
-from starwake.sources.schemas import RESPONSE_KEY, STAR_TRENDS
+from starwake.sources.parquet_table import ParquetTable, in_partitions_of, padded, replacing
+from starwake.sources.schemas import RESPONSE_KEY, STAR_TRENDS, VISIT_KEY
 from starwake.sources.scratch import materialize
 from starwake.sources.tables import Tables
+from starwake.sources.warehouse import Warehouse
 
-COMPACTED_RELEASES = schemas.RELEASES.extended(copies="bigint", edited="boolean")
+_COMPACTION_COLUMNS = {"copies": "bigint", "edited": "boolean"}
 
 
 def archive_responses(landed: DataFrame, archive: ParquetTable) -> None:
@@ -40,10 +43,17 @@ def compact_releases(tables: Tables, destination: str) -> DataFrame:
     """Write the release log without its copies as the ``releases`` table of ``destination``, and return it.
 
     The result is staged in full first, so ``destination`` may be the location that the log is read from.
+    Before any row goes, the ledger there learns the visits and the ids that the log holds, so that no later load
+    stores a visit again or uses an id twice.
     """
-    compacted = ParquetTable(tables.spark, destination, COMPACTED_RELEASES).open()
-    compacted.replace(releases.compact(tables.read(schemas.RELEASES)))
-    return compacted.read()
+    target = Warehouse(tables.spark, destination)
+    compacted = ParquetTable(tables.spark, destination, target.releases.spec.extended(**_COMPACTION_COLUMNS)).open()
+    log = Warehouse(tables.spark, tables.location).releases.read()
+    loaded = log.where(known("run_date")).select("run_date", *(f"source.{column}" for column in VISIT_KEY))
+    target.ledger.compacted_visits.append(loaded.distinct())
+    setup.record_release_ids(target, log)
+    compacted.replace(padded(releases.compact(log), compacted.spec), whole_table=True)
+    return compacted.read().select(*schemas.RELEASES.columns, *_COMPACTION_COLUMNS)
 
 
 def build_trends(trends: ParquetTable, snapshots: DataFrame) -> None:

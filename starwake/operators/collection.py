@@ -6,16 +6,20 @@ that visit only. Failures are data here, so no response can fail a job.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions.json_values import parse_as
 from starwake.functions.nulls import known
 from starwake.operators import payloads
 from starwake.operators.payloads import COUNTER_FIELDS, REPOSITORY_FIELDS, VISIT_KEY, columns_of
 from starwake.sources.scratch import materialize
 
 STAGES = ("repo", "snapshot", "releases", "contributors")
+# The endpoint whose response each stage reads.
+STAGE_ENDPOINTS = (payloads.REPO, payloads.REPO, payloads.RELEASES, payloads.CONTRIBUTORS)
 
 
 def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -46,8 +50,8 @@ def with_stages_passed(visits: DataFrame) -> DataFrame:
 def checked_visits(
     responses: DataFrame, watchlist: DataFrame, endpoints: Sequence[payloads.Endpoint] = payloads.ENDPOINTS
 ) -> DataFrame:
-    """The visits of watched names, with the number of stages that each passed."""
-    return with_stages_passed(watched(payloads.read_visits(responses, endpoints), watchlist))
+    """The visits of watched names, with the number of stages that each passed. No other body is parsed."""
+    return with_stages_passed(payloads.read_visits(watched(responses, watchlist), endpoints))
 
 
 def passed(stage: str) -> Column:
@@ -102,28 +106,96 @@ def _failed_stage() -> Column:
     return F.get(F.lit(list(STAGES)), F.coalesce("stages_passed", F.lit(0))).alias("failed_stage")
 
 
-def outcomes(visits: DataFrame, watchlist: DataFrame, runs: Column) -> DataFrame:
-    """One row per run and watched name: whether it was fully collected, or else where it stopped."""
-    expected = watchlist.select("requested_name").distinct().withColumn("runs", runs)
-    ok = F.coalesce(passed(STAGES[-1]), F.lit(False))
+def progress(visits: DataFrame) -> DataFrame:
+    """Each checked visit's ``stages_passed``, its counters, and the endpoint that it ``awaits`` a response from.
+
+    A response never changes. So a visit that awaits none has got as far as it ever will, even if it failed.
+    """
+    missing = [F.when(F.isnull(f"{endpoint.name}_date"), endpoint.name) for endpoint in STAGE_ENDPOINTS]
+    awaits = F.get(F.array(*missing), "stages_passed").alias("awaits")
+    return visits.select(*VISIT_KEY, "stages_passed", awaits, "repo.stars", "repo.forks")
+
+
+def _expected_visits(watchlist: DataFrame, runs: Column) -> DataFrame:
+    names = watchlist.select("requested_name").distinct().withColumn("runs", runs)
+    return names.select(F.explode("runs").alias("collected_at"), "requested_name")
+
+
+def _is_ok() -> Column:
+    return F.coalesce(passed(STAGES[-1]), F.lit(False))
+
+
+def outcomes(standing: DataFrame, watchlist: DataFrame, runs: Column) -> DataFrame:
+    """From the ``progress`` of the visits: for each run and watched name, success or the stage that failed."""
+    counters = [F.when(_is_ok(), F.col(counter)).alias(counter) for counter in ("stars", "forks")]
+    reported = _expected_visits(watchlist, runs).join(standing, VISIT_KEY, "left")
+    return reported.select(*VISIT_KEY, _is_ok().alias("ok"), _failed_stage(), *counters)
+
+
+def failure_reasons(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """For each run and watched name that wasn't fully collected: the stage that failed, and the ``cause``.
+
+    The cause is the first that applies to that stage's response: missing, timeout, http_status, invalid_json,
+    wrong_shape or column_rule. The last comes with the ``position``, ``json_key`` and ``rule`` of the first violation.
+    """
+    raw = payloads.raw_visits(watched(responses, watchlist))
+    reason = F.coalesce(*(F.when(F.col("stages_passed") == index, _reason(index)) for index in range(len(STAGES))))
+    reasons = with_stages_passed(raw.select("*", payloads.parsed_bodies())).withColumn("reason", reason)
+    cause = F.coalesce("reason.cause", F.lit("missing"))
+    violation = F.when(cause == "column_rule", F.col("reason.violation"))
     return (
-        expected.select(F.explode("runs").alias("collected_at"), "requested_name")
-        .join(visits, VISIT_KEY, "left")
+        _expected_visits(watchlist, run_times(responses))
+        .join(reasons.select(*VISIT_KEY, "stages_passed", "reason"), VISIT_KEY, "left")
+        .where(~_is_ok())
         .select(
             *VISIT_KEY,
-            ok.alias("ok"),
             _failed_stage(),
-            *(F.when(ok, F.col("repo")[counter]).alias(counter) for counter in ("stars", "forks")),
+            cause.alias("cause"),
+            "reason.status",
+            *(violation[name].alias(name) for name in ("position", "json_key", "rule")),
         )
     )
 
 
-def run_summary(outcomes: DataFrame) -> DataFrame:
-    """For each run: the watched names, how many were fully collected, and how many stopped at each stage."""
-    return outcomes.groupBy("collected_at").agg(
-        F.count("*").alias("names"),
-        F.count_if("ok").alias("collected"),
-        *(F.count_if(F.col("failed_stage") == stage).alias(f"failed_at_{stage}") for stage in STAGES),
+def _reason(stage: int) -> Column:
+    """On a raw and parsed visit that failed at this stage: the ``cause``, ``status`` and first ``violation``."""
+    endpoint = STAGE_ENDPOINTS[stage]
+    parsed, status = F.col(endpoint.name), F.col(f"{endpoint.name}_status")
+    items = parsed if endpoint.page_size else F.array(parsed)
+    is_json = F.expr(parse_as(f"{endpoint.name}_body", "variant")).isNotNull()
+    cause = (
+        F.when(F.isnull(f"{endpoint.name}_date"), "missing")
+        .when(status.isNull(), "timeout")
+        .when(status >= 400, "http_status")
+        .when(parsed.isNull() & ~is_json, "invalid_json")
+        .when(parsed.isNull() | F.exists(items, lambda item: ~item.is_object), "wrong_shape")
+        .otherwise("column_rule")
+    )
+    checked_keys = [field.key for field in (REPOSITORY_FIELDS if STAGES[stage] == "repo" else endpoint.fields)]
+
+    def violations(item: Column) -> Column:
+        own = F.filter(item.violations, lambda violation: violation.json_key.isin(checked_keys))
+        return F.transform(own, lambda violation: F.struct(item.position, violation.json_key, violation.rule))
+
+    first = F.array_min(F.flatten(F.transform(items, violations)))
+    violation = first.cast("struct<position: int, json_key: string, rule: string>")
+    return F.struct(cause.alias("cause"), status.alias("status"), violation.alias("violation"))
+
+
+def run_summary(standing: DataFrame, watchlist: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each run: the watched names, how many were fully collected, and how many stopped at each stage.
+
+    ``standing`` is the ``progress`` of the visits. Names that a run never asked for are counted, not listed.
+    """
+    names = watchlist.select("requested_name").distinct().agg(F.count("*")).scalar()
+    runs = responses.select("collected_at").where(known("collected_at")).distinct()
+    through = [F.count_if(passed(stage)).alias(stage) for stage in STAGES]
+    counts = standing.unionByName(runs, allowMissingColumns=True).groupBy("collected_at").agg(*through)
+    return counts.withColumn("names", names).select(
+        "collected_at",
+        "names",
+        F.col(STAGES[-1]).alias("collected"),
+        *((F.col(before) - F.col(stage)).alias(f"failed_at_{stage}") for before, stage in pairwise(["names", *STAGES])),
     )
 
 
@@ -133,7 +205,7 @@ def retry_list(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     Earlier runs are parsed only for those names.
     """
     latest_run = responses.where(F.col("collected_at") == responses.agg(F.max("collected_at")).scalar())
-    finished = with_stages_passed(payloads.read_visits(latest_run)).where(passed(STAGES[-1]))
+    finished = checked_visits(latest_run, watchlist).where(passed(STAGES[-1]))
     unfinished = materialize(
         watchlist.select("requested_name").distinct().join(finished, "requested_name", "left_anti")
     )

@@ -59,8 +59,8 @@ def daily_totals(contributors: DataFrame) -> DataFrame:
     )
 
 
-def daily_increases(contributors: DataFrame) -> DataFrame:
-    """``daily_totals`` with the ``increase`` over the user's previous total: 0 at first and after a fall.
+def with_previous_total(contributors: DataFrame) -> DataFrame:
+    """``daily_totals`` with the user's ``previous`` total in that repository, which is null at first.
 
     A week's totals travel in one row, which leaves a seventh of the rows to shuffle and sort for the window.
     """
@@ -85,12 +85,13 @@ def daily_increases(contributors: DataFrame) -> DataFrame:
         )
         for weekday, total in enumerate(totals)
     ]
-    return (
-        weeks.select(*MEMBER_KEY, F.inline(F.array(*days)))
-        .where(known("contributions"))
-        .withColumn("increase", F.greatest(F.col("contributions") - F.col("previous"), F.lit(0)))
-        .drop("previous")
-    )
+    return weeks.select(*MEMBER_KEY, F.inline(F.array(*days))).where(known("contributions"))
+
+
+def daily_increases(contributors: DataFrame) -> DataFrame:
+    """``daily_totals`` with the ``increase`` over the user's previous total: 0 at first and after a fall."""
+    increase = F.greatest(F.col("contributions") - F.col("previous"), F.lit(0))
+    return with_previous_total(contributors).withColumn("increase", increase).drop("previous")
 
 
 def latest_totals(contributors: DataFrame) -> DataFrame:
@@ -246,7 +247,7 @@ def contributor_spells(contributors: DataFrame) -> DataFrame:
         .withColumns({"observed_earlier": _days_before(observed, "repo_id"), "resumes_on": next_month_starts})
     )
     days = (
-        skew.salted_join(listings.where(known("username")), calendar, ["repo_id", "month"], "username")
+        skew.split_join(listings.where(known("username")), calendar, ["repo_id", "month"])
         .withColumn("listed_earlier", _days_before(listed, *MEMBER_KEY))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
         .where(F.bit_get(listed, offset) == 1)

@@ -1,14 +1,15 @@
 """Which repositories lead: now, on every past date, and within their language."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
 from starwake.functions.scores import DEFAULT_WEIGHTS, ScoreWeights
 from starwake.functions.text import with_thousands_separators
-from starwake.operators import ordering
-from starwake.operators.contributors import with_member_rows
+from starwake.operators import ordering, skew
+from starwake.operators.contributors import MEMBER_KEY, members, with_contributor_count
 from starwake.operators.snapshots import (
+    as_of,
     by_snapshot,
     days_earlier,
     last_known,
@@ -19,6 +20,8 @@ from starwake.operators.snapshots import (
 from starwake.sources.scratch import materialize
 
 LANGUAGE_TOP = 10
+# Ids that agree in all these values make one row of a leaderboard.
+SHOWN = ["full_name", "language", "stars", "forks", "open_issues"]
 
 
 def top_repos_summary(
@@ -29,19 +32,94 @@ def top_repos_summary(
 ) -> DataFrame:
     """The leaderboard on the latest date, highest score first and unknown scores before all.
 
-    Ids that agree in every shown value make one row. ``contributor_count`` covers everyone ever recorded.
+    Ids that agree in every shown value make one row. ``contributor_count`` covers everyone ever recorded. It is
+    counted per id before any join, and only the members of the rare merged ids are counted again together.
     """
-    shown = ["full_name", "language", "stars", "forks", "open_issues"]
-    board = with_repository(latest_snapshots(snapshots), repositories).select("repo_id", *shown)
+    board = with_repository(latest_snapshots(snapshots), repositories).select("repo_id", *SHOWN)
+    rows, merged = _merge_ids(board, SHOWN)
+    counted = with_contributor_count(rows, contributors)
+    if merged is not None:
+        counted = _recounted(counted, members(contributors).join(merged, "repo_id"), [])
+    return counted.select(*SHOWN, "contributor_count", weights.score()).orderBy(
+        F.desc_nulls_first("penetration_score"), *SHOWN
+    )
+
+
+def flagged_leaderboard(
+    snapshots: DataFrame,
+    repositories: DataFrame,
+    contributors: DataFrame,
+    weights: ScoreWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """``top_repos_summary`` with ``is_top`` on every row that ties for the highest score."""
+    scores = with_repository(latest_snapshots(snapshots), repositories).select(weights.score())
+    top_score = scores.agg(F.max("penetration_score")).scalar()
+    return top_repos_summary(snapshots, repositories, contributors, weights).withColumn("is_top", _is_top(top_score))
+
+
+def daily_leaderboards(
+    snapshots: DataFrame,
+    repositories: DataFrame,
+    contributors: DataFrame,
+    weights: ScoreWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """The ``flagged_leaderboard`` as it stood on every date. A member recorded without a date always counts."""
+    since = F.when(F.every(known("snapshot_date")), F.min("snapshot_date")).alias("since")
+    joined = materialize(contributors.where(known(*MEMBER_KEY)).groupBy(*MEMBER_KEY).agg(since))
+    arrivals = joined.groupBy("repo_id", F.col("since").alias("snapshot_date")).agg(F.count("*").alias("arrivals"))
+    counted = as_of(snapshots, [arrivals], contributor_count=F.sum("arrivals")).fillna(0, subset="contributor_count")
+
+    board = with_repository(counted, repositories).select("repo_id", "snapshot_date", *SHOWN, "contributor_count")
+    rows, merged = _merge_ids(board, ["snapshot_date", *SHOWN], F.max("contributor_count").alias("contributor_count"))
+    if merged is not None:
+        present = joined.join(merged, "repo_id").where(~known("since") | (F.col("since") <= F.col("snapshot_date")))
+        rows = materialize(_recounted(rows, present, ["snapshot_date"]))
+    scored = rows.select("snapshot_date", *SHOWN, "contributor_count", weights.score())
+    tops = scored.groupBy("snapshot_date").agg(F.max("penetration_score").alias("top_score"))
+    # One row per date, so the calendar bounds the broadcast.
+    flagged = scored.join(F.broadcast(tops), "snapshot_date").withColumn("is_top", _is_top(F.col("top_score")))
+    return flagged.drop("top_score")
+
+
+def daily_headlines(leaderboards: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The headline figures of the ``daily_leaderboards`` on every date of the snapshots, also where one is empty."""
+    dates = snapshots.select("snapshot_date").distinct()
     return (
-        with_member_rows(board, contributors, shown)
-        .groupBy(*shown)
-        .agg(F.count_distinct("username").alias("contributor_count"))
-        .select("*", weights.score())
-        .orderBy(F.desc_nulls_first("penetration_score"), *shown)
+        leaderboards.unionByName(dates, allowMissingColumns=True)
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("is_top").alias("repos_tracked"),
+            F.max("stars").alias("top_stars"),
+            F.max("forks").alias("top_forks"),
+            F.max("penetration_score").alias("top_score"),
+            F.count_if("is_top").alias("flagged_rows"),
+            F.min(F.when(F.col("is_top"), F.col("full_name"))).alias("top_name"),
+            F.coalesce(F.sum("contributor_count"), F.lit(0)).alias("contributor_total"),
+        )
     )
 
 
+def _merge_ids(board: DataFrame, keys: list[str], *values: Column) -> tuple[DataFrame, DataFrame | None]:
+    """One row per combination of ``keys``, under its lowest ``repo_id``.
+
+    Also returns the ids of the rows that stand for several, each with that lowest one as ``row_id``, if there are any.
+    """
+    rows = materialize(board.groupBy(*keys).agg(F.min("repo_id").alias("repo_id"), F.count("*").alias("ids"), *values))
+    shared = rows.where(F.col("ids") > 1).select(*keys, F.col("repo_id").alias("row_id"))
+    return rows, None if shared.isEmpty() else skew.split_join(board.select("repo_id", *keys), shared, keys)
+
+
+def _recounted(rows: DataFrame, merged_members: DataFrame, keys: list[str]) -> DataFrame:
+    """Give the rows that stand for several ids the number of distinct members of them all."""
+    together = merged_members.groupBy(*keys, F.col("row_id").alias("repo_id"))
+    joined = rows.join(together.agg(F.count_distinct("username").alias("together")), [*keys, "repo_id"], "left")
+    return joined.withColumn("contributor_count", F.coalesce("together", "contributor_count"))
+
+
+def _is_top(top_score: Column) -> Column:
+    return F.coalesce(F.col("penetration_score") == top_score, F.lit(False))
+
+
 def overview_kpis(leaderboard: DataFrame) -> DataFrame:
     """The leaderboard's headline figures: its size, and its highest stars and forks, each on its own."""
     figures = leaderboard.agg(
@@ -61,7 +139,7 @@ def top_score_flag(
     )
     numbered = ordering.with_position(board, [F.desc_nulls_first("penetration_score"), "full_name", "repo_id"])
     top_score = numbered.agg(F.max("penetration_score")).scalar()
-    return numbered.withColumn("is_top", F.coalesce(F.col("penetration_score") == top_score, F.lit(False)))
+    return numbered.withColumn("is_top", _is_top(top_score))
 
 
 def trending_repos(

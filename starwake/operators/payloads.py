@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from starwake.functions.json_values import Field, LengthField, is_blank, let, parse_as
 from starwake.functions.nulls import known
-
-VISIT_KEY = ["collected_at", "requested_name"]
+from starwake.sources.schemas import RESPONSE_KEY, VISIT_KEY
 
 REPOSITORY_FIELDS = (
     Field("id", "repo_id", "bigint", required=True, nullable=False),
@@ -105,6 +104,11 @@ def is_answered() -> Column:
     return F.coalesce(F.col("status") < 400, F.lit(False))
 
 
+def is_identified() -> Column:
+    """Whether a landed row says which call it answers, and on which date. Any other row counts as not landed."""
+    return known(*RESPONSE_KEY, "snapshot_date")
+
+
 def combine_visits(partial_visits: DataFrame) -> DataFrame:
     """One row per visit. Repeated responses are exact copies, so any one of them stands for all."""
     values = [column for column in partial_visits.columns if column not in VISIT_KEY]
@@ -114,18 +118,17 @@ def combine_visits(partial_visits: DataFrame) -> DataFrame:
 
 
 def bodies(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
-    """Each response as a partial visit, with two columns per endpoint that only its own responses fill.
+    """Each response as a partial visit, with three columns per endpoint that only its own responses fill.
 
-    ``<endpoint>_date`` is the response's date. ``<endpoint>_body`` is its text, null unless the host answered.
+    They are ``<endpoint>_date``, ``<endpoint>_status`` and ``<endpoint>_body``, which is null unless the host answered.
     """
-    # JSON allows a key twice in an object, and the last value wins. Spark has only a session switch for it.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     names, columns = [endpoint.name for endpoint in endpoints], []
     for name in names:
         is_own = F.col("endpoint") == name
         columns.append(F.when(is_own, F.col("snapshot_date")).alias(f"{name}_date"))
+        columns.append(F.when(is_own, F.col("status")).alias(f"{name}_status"))
         columns.append(F.when(is_own & is_answered(), F.col("body")).alias(f"{name}_body"))
-    return responses.where(F.col("endpoint").isin(names)).select(*VISIT_KEY, *columns)
+    return responses.where(F.col("endpoint").isin(names) & is_identified()).select(*VISIT_KEY, *columns)
 
 
 def raw_visits(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
@@ -139,8 +142,13 @@ def read_visits(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS)
     That column is null if the response is missing or not usable. The page sizes bound a visit's row.
     """
     dates = [f"{endpoint.name}_date" for endpoint in endpoints]
+    return raw_visits(responses, endpoints).select(*VISIT_KEY, *dates, parsed_bodies(endpoints))
+
+
+def parsed_bodies(endpoints: Sequence[Endpoint] = ENDPOINTS) -> Column:
+    """On raw visits: one column for each endpoint, as ``read_visits`` describes."""
     parsed = [(each.items() if each.page_size else each.items()[0]).alias(each.name) for each in endpoints]
-    return raw_visits(responses, endpoints).select(*VISIT_KEY, *dates, evaluated_once(*parsed))
+    return evaluated_once(*parsed)
 
 
 def evaluated_once(*columns: Column) -> Column:

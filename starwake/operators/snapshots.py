@@ -3,6 +3,8 @@
 A repository has at most one snapshot a day, so a window over one ``repo_id`` is bounded by the calendar.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ def change(counter: str, window: WindowSpec) -> Column:
     return F.col(counter).cast("long") - F.lag(counter).over(window)
 
 
+def as_of(snapshots: DataFrame, events: Sequence[DataFrame], **totals: Column) -> DataFrame:
+    """Add to each snapshot the ``totals`` over its repository's events up to its date, those without a date included.
+
+    Each table of ``events`` has at most one row per ``repo_id`` and ``snapshot_date``.
+    """
+    timeline = snapshots.withColumn("_is_snapshot", F.lit(True))
+    for table in events:
+        timeline = timeline.unionByName(table, allowMissingColumns=True)
+    running = {name: total.over(by_snapshot()) for name, total in totals.items()}
+    return timeline.withColumns(running).where("_is_snapshot").select(*snapshots.columns, *totals)
+
+
 def latest_date(rows: DataFrame) -> Column:
     """The latest ``snapshot_date`` of a whole table, as a scalar subquery that prunes date partitions."""
     return rows.agg(F.max("snapshot_date")).scalar()

@@ -16,7 +16,8 @@ from starwake.sources.scratch import materialize
 
 MOMENTUM_ROWS = 7
 DEFAULT_SELECTION_SIZE = 3
-STAR_MILESTONES = (100, 500, 1_000, 5_000, 10_000, 50_000, 100_000)
+# 100, 500, 1,000, 5,000 and so on, as far as a counter goes.
+STAR_MILESTONES = (*(digit * 10**zeros for zeros in range(2, 9) for digit in (1, 5)), 10**9)
 # A name with more ids than this has too long a history for one task.
 MAX_IDS_PER_WINDOW = 32
 
@@ -139,7 +140,7 @@ def selected_trends(selections: DataFrame, snapshots: DataFrame, repositories: D
         )
     )
     chosen = picks.select("full_name").distinct()
-    narrowed = skew.salted_join(repositories, chosen, ["full_name"], "repo_id", "left_semi")
+    narrowed = skew.split_join(repositories, chosen, ["full_name"], "left_semi")
     series = _named_trends(snapshots, narrowed, MOMENTUM_ROWS)
     return skew.fan_out_join(picks, series, ["full_name"], ("selection_id", "repo_id")).select(
         "selection_id", "repo_id", "full_name", "snapshot_date", "stars", "star_momentum"
@@ -225,8 +226,10 @@ def star_spikes(
 def star_milestones(snapshots: DataFrame, milestones: Sequence[int] = STAR_MILESTONES) -> DataFrame:
     """The first date on which each repository reached each milestone that it was below when tracking began.
 
-    A first reading of 0 may be a glitch, so tracking begins with the first positive one.
+    Tracking begins with the first known reading, unless that is a lone 0, which may be a glitch.
     """
+    window = by_snapshot()
+    is_lone_zero = (F.row_number().over(window) == 1) & (F.col("stars") == 0) & (F.lead("stars", 1, 0).over(window) > 0)
     reached = [
         F.struct(
             F.lit(milestone).alias("milestone"),
@@ -235,7 +238,9 @@ def star_milestones(snapshots: DataFrame, milestones: Sequence[int] = STAR_MILES
         for milestone in milestones
     ]
     return (
-        snapshots.where(F.col("stars") > 0)
+        snapshots.where(known("stars"))
+        .withColumn("is_lone_zero", is_lone_zero)
+        .where(~F.col("is_lone_zero"))
         .groupBy("repo_id")
         .agg(F.min("snapshot_date").alias("tracked_since"), F.array(*reached).alias("reached"))
         .select("repo_id", "tracked_since", F.inline("reached"))

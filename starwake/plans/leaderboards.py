@@ -53,6 +53,27 @@ SELECT * FROM ({OVERVIEW_KPIS_SQL}) POSITIONAL JOIN (
 """
 
 
+def publish_daily_overviews(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the flagged leaderboard and the headline figures as they stood on every date, and return the figures."""
+    return publish.publish_daily_overviews(spark, location, scratch.new_folder(spark, "overviews"))
+
+
+PUBLISH_DAILY_OVERVIEWS_SQL = f"""
+WITH boards AS (
+    SELECT s.snapshot_date, full_name, language, stars, forks, open_issues, {sql.SCORE} AS score,
+           count(DISTINCT username) AS contributor_count
+    FROM repo_snapshots s JOIN repositories USING (repo_id)
+    LEFT JOIN contributors c ON c.repo_id = s.repo_id AND coalesce(c.snapshot_date, '-infinity') <= s.snapshot_date
+    GROUP BY ALL
+),
+flagged AS (SELECT *, score = max(score) OVER (PARTITION BY snapshot_date) AS is_top FROM boards)
+SELECT snapshot_date, count(full_name) AS repos_tracked, max(stars) AS top_stars, max(forks) AS top_forks,
+       max(score)::DOUBLE AS top_score, count(*) FILTER (is_top) AS flagged_rows,
+       min(full_name) FILTER (is_top) AS top_name, coalesce(sum(contributor_count), 0)::BIGINT AS contributor_total
+FROM (SELECT DISTINCT snapshot_date FROM repo_snapshots) LEFT JOIN flagged USING (snapshot_date) GROUP BY ALL
+"""
+
+
 def top_score_flag(spark: SparkSession, location: str) -> DataFrame:
     """The latest date's repositories numbered in display order, with every top score flagged."""
     tables = Tables(spark, location)

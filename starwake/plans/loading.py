@@ -1,8 +1,10 @@
 """Dry runs of the jobs that write. Each works on a written copy and returns what it reads back from there."""
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
 from starwake.jobs import daily, load, setup, upkeep
@@ -26,7 +28,8 @@ def create_tables(spark: SparkSession, location: str) -> DataFrame:
         setup.create_tables(warehouse, database)
         setup.import_history(warehouse, history)
         setup.create_tables(warehouse, database)
-        declared = {name: spark.table(f"{database}.{name}") for name in [*history, GROWTH_VIEW]}
+        declared = {name: spark.table(f"{database}.{name}").select(rows.columns) for name, rows in history.items()}
+        declared[GROWTH_VIEW] = spark.table(f"{database}.{GROWTH_VIEW}")
         return scratch.materialize(integrity.column_profile(declared))
     finally:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
@@ -43,7 +46,7 @@ WITH weekly_growth AS ({WEEKLY_GROWTH_SQL})
 def collection_run(spark: SparkSession, location: str) -> DataFrame:
     """Load the watched names' responses into all four tables, and report each run's outcome for each name."""
     tables = Tables(spark, location)
-    return load.load_responses(setup.scratch_copy(tables), tables.responses, tables.watchlist)
+    return load.load_responses(setup.scratch_copy(tables), tables.responses, tables.watchlist).outcomes
 
 
 COLLECTION_RUN_SQL = f"""
@@ -57,7 +60,8 @@ FROM outcomes
 def _after(step: load.Step, tables: Tables, spec: schemas.TableSpec, *endpoints: payloads.Endpoint) -> DataFrame:
     """One table, with its lineage columns, after one step of the load. Only the given endpoints are parsed."""
     warehouse = setup.scratch_copy(tables, [spec])
-    load.load_responses(warehouse, tables.responses, tables.watchlist, [step], endpoints)
+    visits = collection.checked_visits(tables.responses, tables.watchlist, endpoints)
+    load.load_visits(warehouse, scratch.materialize(visits), [step])
     return warehouse.tables[spec.name].read()
 
 
@@ -120,7 +124,7 @@ def collect_and_rank(spark: SparkSession, location: str) -> DataFrame:
     """The daily job from end to end: set up storage, load the responses, and publish the fresh leaderboard."""
     tables = Tables(spark, location)
     output = scratch.new_folder(spark, "daily")
-    return daily.collect_and_rank(setup.scratch_copy(tables), tables.responses, tables.watchlist, output)
+    return daily.collect_and_rank(setup.scratch_copy(tables), tables.responses, tables.watchlist, output).drop("is_top")
 
 
 COLLECT_AND_RANK_SQL = f"""
@@ -129,6 +133,51 @@ SELECT * FROM {sql.leaderboard("loaded_repositories", "loaded_snapshots", "loade
 """
 
 
+def daily_load_and_compact(spark: SparkSession, location: str) -> DataFrame:
+    """Load a growing landing folder three times, compacting the release log after each, and count what changed.
+
+    The first load finds what landed before the latest run began, the second finds the rest too, and the third
+    finds nothing new.
+    """
+    tables = Tables(spark, location)
+    warehouse = setup.scratch_copy(tables)
+    folder, output = scratch.new_folder(spark, "landing"), scratch.new_folder(spark, "daily")
+    latest_run = tables.responses.agg(F.max("collected_at")).scalar()
+    is_early = F.coalesce(F.col("landed_at") < latest_run, F.lit(False))
+    reports = []
+    for number, arrives in enumerate([is_early, ~is_early, F.lit(False)], start=1):
+        landing.land(tables.responses.where(arrives), folder)
+        landed = landing.read_landed(spark, folder, schemas.API_RESPONSES)
+        report = daily.load_and_compact(warehouse, landed, tables.watchlist, output)
+        reports.append(report.select(F.lit(number).alias("load_number"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _after_loading(condition: str) -> str:
+    """Each table after loading the responses that meet the condition: visits applied, rows, and compacted rows."""
+    return f"""(
+    WITH api_responses AS (FROM all_responses WHERE {condition}), {sql.LOADED}
+    SELECT unnest(['repositories', 'repo_snapshots', 'releases', 'contributors']) AS table_name,
+           unnest((SELECT [count(*) FILTER (reached > 1), count(*) FILTER (reached > 2),
+                           count(*) FILTER (reached > 3), count(*) FILTER (reached > 4)] FROM progress)) AS visits,
+           unnest([(SELECT count(*) FROM loaded_repositories), (SELECT count(*) FROM loaded_snapshots),
+                   (SELECT count(*) FROM loaded_releases), (SELECT count(*) FROM loaded_contributors)]) AS size,
+           unnest([NULL, NULL, (SELECT count(*) FILTER (repo_id IS NULL)
+                   + count(DISTINCT (repo_id, release_tag)) FILTER (repo_id NOTNULL) FROM loaded_releases)]) AS compact
+)"""
+
+
+DAILY_LOAD_AND_COMPACT_SQL = f"""
+WITH all_responses AS (FROM api_responses)
+SELECT unnest([1, 2, 3]) AS load_number, table_name, unnest([b.visits, c.visits - b.visits, 0]) AS applied,
+       unnest([a.size, coalesce(b.compact, b.size), coalesce(c.compact, c.size)]) AS rows_before,
+       unnest([b.size, coalesce(b.compact, b.size) + c.size - b.size, coalesce(c.compact, c.size)]) AS rows_after
+FROM {_after_loading("false")} a
+JOIN {_after_loading("landed_at < (SELECT max(collected_at) FROM all_responses)")} b USING (table_name)
+JOIN {_after_loading("true")} c USING (table_name)
+"""
+
+
 def archive_responses(spark: SparkSession, location: str) -> DataFrame:
     """Pass the responses through JSON Lines files into a dated archive without copies, and count what it holds."""
     landed = scratch.new_folder(spark, "landing")

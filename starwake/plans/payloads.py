@@ -123,8 +123,8 @@ FROM contributor_writes
 def collection_run_summary(spark: SparkSession, location: str) -> DataFrame:
     """For each run, how many watched names it collected in full and how many it lost at each stage."""
     tables = Tables(spark, location)
-    visits = _checked_visits(tables, *payloads.ENDPOINTS)
-    return collection.run_summary(collection.outcomes(visits, tables.watchlist, collection.run_times(tables.responses)))
+    standing = collection.progress(_checked_visits(tables, *payloads.ENDPOINTS))
+    return collection.run_summary(standing, tables.watchlist, tables.responses)
 
 
 COLLECTION_RUN_SUMMARY_SQL = f"""
@@ -138,6 +138,46 @@ FROM outcomes GROUP BY collected_at
 """
 
 
+def collection_failure_reasons(spark: SparkSession, location: str) -> DataFrame:
+    """Why each watched name failed in each run: no response, timeout, status, invalid JSON, shape or a column rule."""
+    tables = Tables(spark, location)
+    return collection.failure_reasons(tables.responses, tables.watchlist)
+
+
+COLLECTION_FAILURE_REASONS_SQL = f"""
+WITH {sql.WRITES},
+failures AS (
+    SELECT collected_at, requested_name, failed_stage, if(failed_stage = 'snapshot', 'repo', failed_stage) AS endpoint
+    FROM outcomes WHERE failed_stage IS NOT NULL
+),
+shapely AS (
+    SELECT collected_at, requested_name, endpoint, true AS has_shape
+    FROM usable ANTI JOIN (FROM items WHERE NOT is_object) USING (collected_at, requested_name, endpoint)
+),
+causes AS (
+    SELECT DISTINCT failures.*, status, CASE
+        WHEN snapshot_date IS NULL THEN 'missing'
+        WHEN status IS NULL THEN 'timeout'
+        WHEN status >= 400 THEN 'http_status'
+        WHEN NOT coalesce(json_valid(body), false) THEN 'invalid_json'
+        WHEN has_shape IS NULL THEN 'wrong_shape'
+        ELSE 'column_rule'
+    END AS cause
+    FROM failures
+    LEFT JOIN api_responses USING (collected_at, requested_name, endpoint)
+    LEFT JOIN shapely USING (collected_at, requested_name, endpoint)
+),
+first_violations AS (
+    SELECT collected_at, requested_name, position::INT AS position, json_key, rule
+    FROM causes JOIN cells USING (collected_at, requested_name, endpoint)
+    WHERE cause = 'column_rule' AND rule IS NOT NULL AND NOT (failed_stage = 'repo' AND ends_with(json_key, '_count'))
+    QUALIFY row_number() OVER (PARTITION BY collected_at, requested_name ORDER BY position, json_key) = 1
+)
+SELECT collected_at, requested_name, failed_stage, cause, status, position, json_key, rule
+FROM causes LEFT JOIN first_violations USING (collected_at, requested_name)
+"""
+
+
 def collection_retry_list(spark: SparkSession, location: str) -> DataFrame:
     """The watched names to collect again after a failed or stopped run, and where each one stopped."""
     tables = Tables(spark, location)

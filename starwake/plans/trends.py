@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwake.jobs import publish
 from starwake.operators import trends
 from starwake.plans import sql_parts as sql
+from starwake.sources import scratch
 from starwake.sources.schemas import STAR_TRENDS
 from starwake.sources.tables import Tables
 
@@ -176,14 +178,47 @@ STAR_MILESTONES_SQL = """
 SELECT repo_id, milestone, snapshot_date AS reached_on, (snapshot_date - tracked_since)::INT AS days_tracked
 FROM (
     SELECT *, min(snapshot_date) OVER earlier AS tracked_since, max(stars) OVER earlier AS record,
-           unnest([100, 500, 1000, 5000, 10000, 50000, 100000]) AS milestone
-    FROM repo_snapshots WHERE stars > 0
+           unnest([(if(n % 2, 5, 1) * 10 ** (n // 2))::INT FOR n IN range(4, 19)]) AS milestone
+    FROM (
+        FROM repo_snapshots WHERE stars IS NOT NULL WINDOW own AS (PARTITION BY repo_id ORDER BY snapshot_date)
+        QUALIFY NOT (row_number() OVER own = 1 AND stars = 0 AND lead(stars, 1, 0) OVER own > 0)
+    )
     WINDOW earlier AS (PARTITION BY repo_id ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 WHERE record < milestone AND stars >= milestone
 """
 
 
+def repository_daily_facts(spark: SparkSession, location: str) -> DataFrame:
+    """One wide table for reports and models: counters, releases and contributors as of every snapshot."""
+    return publish.publish_daily_facts(spark, location, scratch.new_folder(spark, "facts"))
+
+
+REPOSITORY_DAILY_FACTS_SQL = f"""
+WITH {sql.FIRST_COPIES},
+released AS (
+    SELECT repo_id, snapshot_date, count(*) AS releases, (snapshot_date - max(published_at)::DATE)::INT AS days,
+           first(body_length ORDER BY published_at DESC, id) AS last_note_length
+    FROM repo_snapshots JOIN first_copies USING (repo_id) WHERE published_at::DATE <= snapshot_date
+    GROUP BY repo_id, snapshot_date
+),
+teams AS (
+    SELECT repo_id, snapshot_date, count(*) AS people, sum(latest.total) AS work
+    FROM (
+        SELECT repo_id, s.snapshot_date, username,
+               max({{'day': c.snapshot_date, 'total': contributions}}) FILTER (contributions IS NOT NULL) AS latest
+        FROM repo_snapshots s JOIN contributors c USING (repo_id)
+        WHERE c.snapshot_date <= s.snapshot_date AND username IS NOT NULL GROUP BY ALL
+    ) GROUP BY ALL
+)
+SELECT repo_id, snapshot_date, full_name, language, stars, forks, open_issues,
+       coalesce(releases, 0) AS releases_to_date, days AS days_since_release, last_note_length,
+       coalesce(people, 0) AS contributors_to_date, coalesce(work, 0)::BIGINT AS contributions_to_date
+FROM repo_snapshots JOIN repositories USING (repo_id)
+LEFT JOIN released USING (repo_id, snapshot_date) LEFT JOIN teams USING (repo_id, snapshot_date)
+"""
+
+
 def issue_backlog_trend(spark: SparkSession, location: str) -> DataFrame:
     """Whether each repository's open issues are piling up, and how large the backlog is for its audience."""
     return trends.issue_backlog_trend(Tables(spark, location).snapshots)

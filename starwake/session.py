@@ -10,7 +10,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# JSON allows a key twice in an object, and the last value wins. Spark has only a session switch for it.
+REPEATED_JSON_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
+
 SESSION_SETTINGS = {
+    **dict([REPEATED_JSON_KEYS]),
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -48,6 +48,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another path, which must be free."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {new_path}.")
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Reserve a path for a table that the library writes, and return it.
 

@@ -8,6 +8,7 @@ replaces. The next writer repeats a copy that was interrupted. A table takes one
 import secrets
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +19,25 @@ from starwake.sources.tables import read_table, table_path
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# How many folders a new table that is laid out by key gets. By default it is two for each core of the cluster.
+BUCKETS_SETTING = "spark.starwake.buckets"
+
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
+_WHOLE_TABLE = "_WHOLE_TABLE"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
-def dates_in(rows: DataFrame, column: str) -> list[date | None]:
-    """The distinct values of a date column. The calendar bounds the list, whatever the number of rows."""
+def partitions_in(rows: DataFrame, column: str) -> list[date | int | None]:
+    """The distinct dates or buckets in a column. Their number is bounded, whatever the number of rows."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
 def in_partitions_of(rows: DataFrame, column: str) -> Column:
-    """A filter on the dates that ``rows`` has in ``column``. They are literals, so that folders are pruned."""
-    dates = dates_in(rows, column)
-    listed = F.col(column).isin([day for day in dates if day is not None])
-    return listed | F.col(column).isNull() if None in dates else listed
+    """A filter on the values that ``rows`` has in ``column``. They are literals, so that folders are pruned."""
+    values = partitions_in(rows, column)
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.col(column).isNull() if None in values else listed
 
 
 def replacing(key: Sequence[str]) -> Combine:
@@ -49,6 +54,7 @@ class ParquetTable:
         self.location = location
         self.spec = spec
         self.path = table_path(location, spec)
+        self._folders = spec.on_disk.partition_by
         self._staging = files.join(location, "_staging", spec.name)
 
     def open(self) -> "ParquetTable":
@@ -65,6 +71,12 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return read_table(self.spark, self.location, self.spec)
 
+    def read_touched(self, changes: DataFrame) -> DataFrame:
+        """The stored rows in the folders that ``changes`` belong in. No other folder's files are opened."""
+        self.open()
+        touched = in_partitions_of(self._with_bucket(changes), self._folders) if self._folders else F.lit(True)
+        return read_table(self.spark, self.location, self.spec.on_disk).where(touched).select(*self.spec.columns)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. After a stop some of them may be stored, so callers pass only rows that are missing."""
         self.open()
@@ -80,32 +92,56 @@ class ParquetTable:
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
-        stored = self.open().read()
-        if self.spec.partition_by:
-            stored = stored.where(in_partitions_of(changes, self.spec.partition_by))
-        self.replace(combine(stored, changes))
+        self.replace(combine(self.read_touched(changes), changes))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, or all of an unpartitioned table, through a stage.
+    def replace(self, rows: DataFrame, whole_table: bool = False) -> None:
+        """Replace the partitions that occur in ``rows``, or else the whole table, through a stage.
 
         The rows may come from the table itself, provided that it was opened before they were read.
         """
         self.open()
         stage = files.OwnFolder(self.spark, self._staging, "update")
         self._writer(self._in_few_files(rows.select(*self.spec.columns))).mode("append").parquet(stage.path)
+        if whole_table:
+            files.touch(self.spark, files.join(stage.path, _WHOLE_TABLE))
         files.touch(self.spark, files.join(stage.path, _STAGED))
         self._publish(stage.path)
         stage.remove(_STAGED)
         stage.remove()
 
     def _publish(self, stage: str) -> None:
-        staged = self.spark.read.schema(self.spec.ddl).parquet(stage)
-        self._writer(staged).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        staged = self.spark.read.schema(self.spec.on_disk.ddl).parquet(stage)
+        extent = "static" if files.exists(self.spark, files.join(stage, _WHOLE_TABLE)) else "dynamic"
+        self._writer(staged).option("partitionOverwriteMode", extent).mode("overwrite").parquet(self.path)
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        """Chosen when the table is first written, and kept for good as the name of a marker file."""
+        folder = files.join(self.location, "_buckets", self.spec.name)
+        if not files.list_names(self.spark, folder):
+            count = self.spark.conf.get(BUCKETS_SETTING, None) or 2 * self.spark.sparkContext.defaultParallelism
+            files.touch(self.spark, files.join(folder, str(int(count))))
+        return int(files.list_names(self.spark, folder)[0])
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.spec.bucket_by:
+            return rows
+        key = [F.col(column).cast(self.spec.columns[column]) for column in self.spec.bucket_by]
+        return rows.withColumn(self._folders, F.pmod(F.xxhash64(*key), F.lit(self._bucket_count)).cast("int"))
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
         """Gather and sort each partition's rows. Adaptive execution splits a large partition across many tasks."""
-        folders = self.spec.partition_by
-        return rows.hint("rebalance", folders).sortWithinPartitions(folders, *self.spec.sort_by) if folders else rows
+        if not self._folders:
+            return rows
+        gathered = self._with_bucket(rows).hint("rebalance", self._folders)
+        return gathered.sortWithinPartitions(self._folders, *self.spec.sort_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.spec.partition_by) if self.spec.partition_by else rows.write
+        return rows.write.partitionBy(self._folders) if self._folders else rows.write
+
+
+def padded(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table's columns of ``rows``, with nulls for those that it lacks."""
+    return rows.select(
+        *(name if name in rows.columns else F.lit(None).cast(kind).alias(name) for name, kind in spec.columns.items())
+    )

@@ -8,19 +8,25 @@ from dataclasses import dataclass, replace
 class TableSpec:
     """A table's name, its columns with their Spark SQL types, and how it is laid out.
 
-    ``partition_by`` names its folders. Within their files, ``sort_by`` puts alike rows together, so that they
-    compress well and filters can skip row groups.
+    Its folders are named by the column ``partition_by``, or else by a hash of the columns ``bucket_by``. Within
+    their files, ``sort_by`` puts alike rows together, so that they compress well and filters can skip row groups.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def on_disk(self) -> "TableSpec":
+        """The table as its files hold it, where a bucket is a partition like any other."""
+        return replace(self.extended(bucket="int"), partition_by="bucket", bucket_by=()) if self.bucket_by else self
+
     def extended(self, **columns: str) -> "TableSpec":
         return replace(self, columns={**self.columns, **columns})
 
@@ -93,8 +99,9 @@ API_RESPONSES = TableSpec(
     sort_by=("endpoint", "requested_name"),
 )
 
-# Rows of api_responses that agree in these columns are copies of one response.
-RESPONSE_KEY = ["collected_at", "requested_name", "endpoint"]
+# A visit is one run's calls for one name. Rows that also agree in the endpoint are copies of one response.
+VISIT_KEY = ["collected_at", "requested_name"]
+RESPONSE_KEY = [*VISIT_KEY, "endpoint"]
 
 WATCHLIST = TableSpec("watchlist", {"requested_name": "string"})
 

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwake.session import REPEATED_JSON_KEYS
 from starwake.sources import files, schemas
 from starwake.sources.schemas import TableSpec
 
@@ -49,6 +50,8 @@ class Tables:
 
     @cached_property
     def responses(self) -> DataFrame:
+        """Opening the responses sets up the session to parse them, in case ``build_session`` didn't make it."""
+        self.spark.conf.set(*REPEATED_JSON_KEYS)
         return self.read(schemas.API_RESPONSES)
 
     @cached_property

@@ -4,29 +4,36 @@ Beside the declared columns, loaded rows carry lineage columns that say which re
 use the declared schemas, such as ``Tables``, never see those.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from starwake.sources import files, schemas
+from starwake.sources.ledger import Ledger
 from starwake.sources.parquet_table import ParquetTable
 
 # Where a loaded row came from. The fields are in order of precedence: the highest source is the last write.
 SOURCE_TYPE = "struct<collected_at: timestamp_ntz, requested_name: string, position: int>"
 
+_REPOSITORIES = replace(schemas.REPOSITORIES.extended(first_source=SOURCE_TYPE), bucket_by=("repo_id",))
+# Each day's loads append to a folder of their own. Imported and compacted rows have no run date.
+_RELEASES = replace(schemas.RELEASES.extended(run_date="date"), partition_by="run_date")
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.require_location(location, "the stored tables")
-        self.repositories = self._table(schemas.REPOSITORIES, first_source=SOURCE_TYPE)
+        self.repositories = self._table(_REPOSITORIES)
         self.snapshots = self._table(schemas.REPO_SNAPSHOTS)
-        # Parquet statistics on run_date let a load skip the files of all other runs.
-        self.releases = self._table(schemas.RELEASES, run_date="date")
+        self.releases = self._table(_RELEASES)
         self.contributors = self._table(schemas.CONTRIBUTORS)
+        self.ledger = Ledger(spark, self.location)
 
     @property
     def tables(self) -> dict[str, ParquetTable]:
         tables = (self.repositories, self.snapshots, self.releases, self.contributors)
         return {table.spec.name: table for table in tables}
 
-    def _table(self, spec: schemas.TableSpec, **lineage: str) -> ParquetTable:
-        return ParquetTable(self.spark, self.location, spec.extended(source=SOURCE_TYPE, **lineage))
+    def _table(self, spec: schemas.TableSpec) -> ParquetTable:
+        return ParquetTable(self.spark, self.location, spec.extended(source=SOURCE_TYPE))

@@ -2,6 +2,9 @@
 
 After a stop, Spark runs the unfinished batch again with the same number and the same input. A job gives
 exactly-once results by making that second run write what the first one did, in the same place.
+
+State never expires, so input may be any amount late. It lies in folders by date or by a hash of its key, and a batch
+reads and rewrites only the folders that its own rows belong in.
 """
 
 from abc import ABC, abstractmethod
@@ -10,7 +13,6 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.sources import files, scratch
@@ -58,6 +60,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as written so far."""
 
+    def state_table(self, spec: TableSpec) -> ParquetTable:
+        """A table of the job's own that isn't part of its result."""
+        return ParquetTable(self.spark, files.join(self.folder, "_state"), spec).open()
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The rows move to the job's session, because a stateful stream turns adaptive execution off in its own.
         with scratch.scope():
@@ -82,7 +88,11 @@ def _state_partitions(spark: SparkSession) -> Iterator[None]:
 
 
 class BatchLog:
-    """An append-only table with one folder per batch. A repeated batch replaces its own folder."""
+    """An append-only table with one folder per batch.
+
+    A batch whose folder is complete isn't written again. So a job may append its output, and then move on the state
+    that the output was computed from.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self._columns = list(spec.columns)
@@ -91,33 +101,10 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         own_folder = files.join(self._table.path, f"batch_id={batch_id}")
-        rows.select(self._columns).write.mode("overwrite").parquet(own_folder)
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        rows = self._table.read()
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.drop("batch_id")
-
-
-class CarriedRows:
-    """Rows that each batch hands to the next, which must save its own in turn.
-
-    Batches alternate between two folders. So the rows that a batch started from are still intact if it has to
-    run again, and old state never piles up.
-    """
-
-    def __init__(self, folder: str):
-        self._folder = files.join(folder, "_carried")
-
-    def added_to(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """``rows`` and, with the same columns, those that the batch before saved."""
-        if batch_id == 0:
-            return rows
-        return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(self._slot(batch_id - 1)))
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(files.claim(rows.sparkSession, self._slot(batch_id)))
+        marker = files.join(own_folder, "_COMPLETE")
+        if not files.exists(self._table.spark, marker):
+            rows.select(self._columns).write.mode("overwrite").parquet(own_folder)
+            files.touch(self._table.spark, marker)
 
-    def _slot(self, batch_id: int) -> str:
-        return files.join(self._folder, "odd" if batch_id % 2 else "even")
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch_id")

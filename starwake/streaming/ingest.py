@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +12,26 @@ from starwake.jobs import load, setup
 from starwake.operators import collection, integrity, payloads
 from starwake.operators.contributors import MEMBER_KEY, members
 from starwake.session import run_together
+from starwake.sources import scratch
+from starwake.sources.ledger import with_run_date
 from starwake.sources.parquet_table import ParquetTable
-from starwake.sources.schemas import API_RESPONSES, TableSpec
+from starwake.sources.schemas import API_RESPONSES, VISIT_KEY, TableSpec
 from starwake.sources.scratch import materialize
 from starwake.sources.tables import Tables
 from starwake.sources.warehouse import Warehouse
-from starwake.streaming.base import CarriedRows, StreamJob
+from starwake.streaming.base import BatchLog, StreamJob
 
-NEWCOMERS = TableSpec("newcomers", {"repo_id": "bigint", "username": "string", "first_seen": "date"})
+NEWCOMERS = TableSpec(
+    "newcomers", {"repo_id": "bigint", "username": "string", "first_seen": "date"}, bucket_by=("repo_id",)
+)
+REJECTED = replace(API_RESPONSES, name="rejected")
 
 
 class VisitStream(StreamJob):
     """Hands ``on_visits`` each visit that a batch added a response to, with all its responses so far.
 
-    Only visits that still lack a response are carried along, and without their bodies.
+    The parsed pieces of visits that still lack a response are appended to a folder for their run's date, which is
+    read only by batches that bring a response of that date. Rows without a key or a date go to ``rejected``.
     """
 
     inputs = (API_RESPONSES,)
@@ -32,19 +39,28 @@ class VisitStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._incomplete = CarriedRows(folder)
+        self.rejected = BatchLog(spark, folder, REJECTED)
 
-    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        landed = payloads.read_visits(batch, self.endpoints).withColumn("just_landed", F.lit(True))
-        return payloads.combine_visits(self._incomplete.added_to(landed, batch_id))
+    def relevant(self, responses: DataFrame) -> DataFrame:
+        """The responses that are worth parsing."""
+        return responses
 
-    def apply(self, visits: DataFrame, batch_id: int) -> None:
-        incomplete = visits.where(~known(*(f"{endpoint.name}_date" for endpoint in self.endpoints)))
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if not (rejected := batch.where(~payloads.is_identified())).isEmpty():
+            self.rejected.append(rejected, batch_id)
+        return with_run_date(payloads.read_visits(self.relevant(batch), self.endpoints))
+
+    def apply(self, landed: DataFrame, batch_id: int) -> None:
+        waiting = self.state_table(TableSpec("waiting", dict(landed.dtypes), partition_by="run_date"))
+        is_whole = known(*(f"{endpoint.name}_date" for endpoint in self.endpoints))
+        pieces = landed.where(~is_whole)
+        earlier = waiting.read_touched(pieces).join(pieces, VISIT_KEY, "left_semi")
+        assembled = materialize(payloads.combine_visits(pieces.unionByName(earlier)))
         run_together(
             self.spark,
             [
-                lambda: self.on_visits(visits.where("just_landed")),
-                lambda: self._incomplete.save(incomplete.drop("just_landed"), batch_id),
+                lambda: self.on_visits(landed.where(is_whole).unionByName(assembled)),
+                lambda: waiting.append(pieces.join(assembled.where(~is_whole), VISIT_KEY, "left_semi")),
             ],
         )
 
@@ -68,9 +84,11 @@ class IncrementalIngest(VisitStream):
         self.steps = steps
         setup.create_tables(warehouse)
 
+    def relevant(self, responses: DataFrame) -> DataFrame:
+        return collection.watched(responses, self.watchlist)
+
     def on_visits(self, visits: DataFrame) -> None:
-        checked = collection.with_stages_passed(collection.watched(visits, self.watchlist))
-        load.load_visits(self.warehouse, materialize(checked), self.steps)
+        load.load_visits(self.warehouse, materialize(collection.with_stages_passed(visits)), self.steps)
 
     def result(self) -> DataFrame:
         return integrity.repository_inventory(Tables(self.spark, self.warehouse.location).stored())
@@ -83,13 +101,15 @@ class NewContributors(VisitStream):
 
     def __init__(self, spark: SparkSession, folder: str, contributors: DataFrame):
         super().__init__(spark, folder)
-        self._known_members = materialize(members(contributors))
+        self._known_members = ParquetTable(spark, scratch.new_folder(spark, "members"), NEWCOMERS.only(*MEMBER_KEY))
+        self._known_members.overwrite(members(contributors))
         self._newcomers = ParquetTable(spark, folder, NEWCOMERS).open()
 
     def on_visits(self, visits: DataFrame) -> None:
         sightings = payloads.item_rows(visits, payloads.CONTRIBUTORS).where(known(*MEMBER_KEY))
         sighted = _earliest(sightings.withColumnRenamed("snapshot_date", "first_seen"))
-        unknown = sighted.join(self._known_members, MEMBER_KEY, "left_anti")
+        known_members = self._known_members.read_touched(visits.select("repo.repo_id"))
+        unknown = materialize(sighted.join(known_members, MEMBER_KEY, "left_anti"))
         self._newcomers.merge(unknown, lambda stored, found: _earliest(stored.unionByName(found)))
 
     def result(self) -> DataFrame:

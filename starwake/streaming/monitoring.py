@@ -1,12 +1,16 @@
 """Streams that watch the collection itself. They never read a response's body."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwake.functions.dates import as_clock_time, as_instant
 from starwake.operators.payloads import is_answered
-from starwake.sources.parquet_table import ParquetTable
+from starwake.session import run_together
+from starwake.sources.ledger import with_run_date
+from starwake.sources.parquet_table import ParquetTable, replacing
 from starwake.sources.schemas import API_RESPONSES, RESPONSE_KEY, TableSpec
+from starwake.sources.scratch import materialize
 from starwake.streaming.base import StreamJob
 
 # The statuses with which the host refuses a call that is over its rate limit.
@@ -25,6 +29,14 @@ HEALTH_WINDOWS = TableSpec(
     partition_by="window_date",
 )
 
+# The key of each response that has been counted, and the batch that first brought it.
+COUNTED_RESPONSES = replace(
+    API_RESPONSES.only(*RESPONSE_KEY).extended(batch_id="bigint", run_date="date"),
+    name="counted_responses",
+    partition_by="run_date",
+)
+
+# An incident is withdrawn if a late response shows that its streak never happened, or began earlier.
 INCIDENTS = TableSpec(
     "incidents",
     {
@@ -34,69 +46,72 @@ INCIDENTS = TableSpec(
         "failures": "int",
         "last_status": "int",
         "recovered_at": "timestamp_ntz",
+        "withdrawn": "boolean",
     },
+    bucket_by=("requested_name",),
+)
+_INCIDENT_KEY = ["requested_name", "first_failed_at"]
+
+CALLS = TableSpec(
+    "calls",
+    API_RESPONSES.only("requested_name", "collected_at", "status").columns,
+    sort_by=("requested_name",),
+    bucket_by=("requested_name",),
 )
 
 
 class CollectionHealth(StreamJob):
     """Counts each endpoint's responses by outcome in windows of their landing time, the open one included.
 
-    Files must come in order of ``landed_at``, give or take ``max_disorder``. State older than that is dropped,
-    and a row from before it is taken for a redelivered copy.
+    A response counts exactly once, however old it is when it first arrives and however often it is redelivered.
     """
 
     inputs = (API_RESPONSES,)
-    output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, window: str = "10 minutes", max_disorder: str = "14 days"
-    ):
+    def __init__(self, spark: SparkSession, folder: str, window: str = "10 minutes"):
         super().__init__(spark, folder)
         self.window = window
-        self.max_disorder = max_disorder
+        self._counted = self.state_table(COUNTED_RESPONSES)
         self._windows = ParquetTable(spark, folder, HEALTH_WINDOWS).open()
 
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        """Each response, in the first batch that brings it.
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        first_landing = F.min(F.struct("landed_at", "status")).alias("first")
+        return with_run_date(batch.groupBy(*RESPONSE_KEY).agg(first_landing).select(*RESPONSE_KEY, "first.*"))
 
-        ``dropDuplicates`` would send all copies of a response to one task. An aggregation merges them first.
-        """
-        is_late = F.col("landed_at") > F.col("collected_at") + F.expr("INTERVAL 1 HOUR")
-        return (
-            responses.withColumns({"landed": as_instant(F.col("landed_at")), "batch_time": F.current_timestamp()})
-            .select(*RESPONSE_KEY, "status", is_late.alias("is_late"), "landed", "batch_time")
-            .withWatermark("landed", self.max_disorder)
-            .groupBy(F.window("landed", self.window), *RESPONSE_KEY, "status", "is_late")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    def apply(self, responses: DataFrame, batch_id: int) -> None:
+        def add_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
+            key = ["window_date", "window_start", "endpoint"]
+            unapplied = counts.join(stored.where(F.col("last_batch_id") == batch_id), key, "left_anti")
+            totals = (F.sum(count).alias(count) for count in HEALTH_COUNTS)
+            windows = stored.unionByName(unapplied).groupBy(key)
+            return windows.agg(*totals, F.max("last_batch_id").alias("last_batch_id"))
+
+        counted = self._counted.read_touched(responses).where(F.col("batch_id") < batch_id)
+        batch = F.lit(batch_id).cast("long")
+        new = materialize(responses.join(counted, RESPONSE_KEY, "left_anti").withColumn("batch_id", batch))
+        run_together(
+            self.spark,
+            [
+                lambda: self._windows.merge(self._counts(new).withColumn("last_batch_id", batch), add_once),
+                lambda: self._counted.append(new.select(*COUNTED_RESPONSES.columns)),
+            ],
         )
 
-    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _counts(self, responses: DataFrame) -> DataFrame:
         is_rate_limited = F.col("status").isin(*RATE_LIMIT_STATUSES)
         return (
-            batch.where("is_new")
-            .groupBy(as_clock_time(F.col("window.start")).alias("window_start"), "endpoint")
+            responses.groupBy(F.window("landed_at", self.window)["start"].alias("window_start"), "endpoint")
             .agg(
                 F.count("*").alias("responses"),
                 F.count_if(is_answered()).alias("succeeded"),
                 F.count_if(is_rate_limited).alias("rate_limited"),
                 F.count_if(~is_answered() & ~is_rate_limited).alias("other_errors"),
                 F.count_if(F.col("status").isNull()).alias("timed_out"),
-                F.count_if("is_late").alias("late"),
+                F.count_if(F.col("landed_at") > F.col("collected_at") + F.expr("INTERVAL 1 HOUR")).alias("late"),
             )
-            .withColumns({"last_batch_id": F.lit(batch_id), "window_date": F.to_date("window_start")})
+            .withColumn("window_date", F.to_date("window_start"))
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
-            key = ["window_date", "window_start", "endpoint"]
-            unapplied = counts.join(stored.where(F.col("last_batch_id") == batch_id), key, "left_anti")
-            totals = (F.sum(count).alias(count) for count in HEALTH_COUNTS)
-            windows = stored.unionByName(unapplied).groupBy(key)
-            return windows.agg(*totals, F.max("last_batch_id").alias("last_batch_id"))
-
-        if not batch.isEmpty():
-            self._windows.merge(batch, add_once)
-
     def result(self) -> DataFrame:
         return self._windows.read().select("window_start", "endpoint", *HEALTH_COUNTS)
 
@@ -104,39 +119,53 @@ class CollectionHealth(StreamJob):
 class FailureStreaks(StreamJob):
     """Keeps a table of incidents: runs in a row in which a name's repo call failed.
 
-    The state holds one status per name and run. That lets a late response extend or split an old streak.
+    A call that comes in order needs only the name's recent calls: those from its last success on. All calls are also
+    appended to a log, which is read only for a call from before that success, since it may change an old streak.
     """
 
     inputs = (API_RESPONSES,)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, min_failures: int = 3):
         super().__init__(spark, folder)
         self.min_failures = min_failures
+        self._all_calls = self.state_table(CALLS)
+        self._recent_calls = self.state_table(replace(CALLS, name="recent_calls"))
         self._incidents = ParquetTable(spark, folder, INCIDENTS).open()
 
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        return (
-            responses.where(F.col("endpoint") == "repo")
-            .groupBy("requested_name")
-            .agg(F.collect_set(F.struct("collected_at", "status")).alias("calls"))
-        )
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.where(F.col("endpoint") == "repo").select(*CALLS.columns).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def with_current_streaks(stored: DataFrame, changed_names: DataFrame) -> DataFrame:
-            unchanged = stored.join(changed_names, "requested_name", "left_anti")
-            return unchanged.unionByName(self._streaks(changed_names))
-
-        self._incidents.merge(batch, with_current_streaks)
-
-    def _streaks(self, names: DataFrame) -> DataFrame:
+        recent = self._recent_calls.read_touched(batch).join(batch, "requested_name", "left_semi")
+        settled = recent.where(is_answered()).select("requested_name", F.col("collected_at").alias("settled_at"))
+        late = materialize(batch.join(settled, "requested_name").where(F.col("collected_at") < F.col("settled_at")))
+        history = self._all_calls.read_touched(late).join(late, "requested_name", "left_semi")
+        calls = materialize(batch.unionByName(recent).unionByName(history).distinct())
+
+        run_together(self.spark, [lambda: self._update_incidents(calls), lambda: self._all_calls.append(batch)])
+        # This comes last: if the batch runs again, its calls then look late, and the log has all that they need.
+        last_success = F.max(F.when(is_answered(), F.col("collected_at"))).over(Window.partitionBy("requested_name"))
+        is_recent = F.coalesce(F.col("collected_at") >= last_success, F.lit(True))
+        latest = calls.withColumn("is_recent", is_recent).where("is_recent").drop("is_recent")
+        self._recent_calls.merge(latest, replacing(["requested_name"]))
+
+    def _update_incidents(self, calls: DataFrame) -> None:
+        """Write the incidents that differ within the stretch of each name's history that ``calls`` covers."""
+        stretches = calls.groupBy("requested_name").agg(F.min("collected_at").alias("since"))
+        standing = self._incidents.read_touched(calls).where(~F.col("withdrawn")).join(stretches, "requested_name")
+        stored = standing.where(F.col("first_failed_at") >= F.col("since")).select(*INCIDENTS.columns)
+        current = self._streaks(calls).withColumn("withdrawn", F.lit(False))
+        withdrawn = stored.join(current, _INCIDENT_KEY, "left_anti").withColumn("withdrawn", F.lit(True))
+        changes = materialize(current.subtract(stored).unionByName(withdrawn))
+        self._incidents.merge(changes, replacing(_INCIDENT_KEY))
+
+    def _streaks(self, calls: DataFrame) -> DataFrame:
         """Failures belong together, with the success that ends them, if as many successes precede them."""
         by_run = Window.partitionBy("requested_name").orderBy("collected_at")
         successes_before = F.count_if(is_answered()).over(by_run.rowsBetween(Window.unboundedPreceding, -1))
         failed_at = F.when(~is_answered(), F.col("collected_at"))
         return (
-            names.select("requested_name", F.inline("calls"))
-            .withColumn("streak", successes_before)
+            calls.withColumn("streak", successes_before)
             .groupBy("requested_name", "streak")
             .agg(
                 F.min(failed_at).alias("first_failed_at"),
@@ -150,4 +179,4 @@ class FailureStreaks(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._incidents.read()
+        return self._incidents.read().where(~F.col("withdrawn")).drop("withdrawn")

@@ -1,5 +1,7 @@
 """Streams over the release log, whose batches must come in ``id`` order."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,10 @@ from starwake.operators import ordering
 from starwake.operators.grids import for_each
 from starwake.operators.releases import HORIZON_DAYS, RELEASE_KEY, eligible_releases, first_copies, with_gain
 from starwake.session import run_together
-from starwake.sources import files, schemas
-from starwake.sources.parquet_table import dates_in, in_partitions_of
+from starwake.sources import schemas
 from starwake.sources.schemas import TableSpec
-from starwake.streaming.base import BatchLog, CarriedRows, StreamJob
+from starwake.sources.scratch import materialize
+from starwake.streaming.base import BatchLog, StreamJob
 
 RELEASE_EVENTS = TableSpec(
     "release_events",
@@ -32,11 +34,22 @@ RELEASE_GAINS = TableSpec(
 
 _TRACKED = ("body_length", "is_prerelease")
 
+LAST_KNOWN = replace(schemas.RELEASES.only(*RELEASE_KEY, "id", *_TRACKED), name="last_known", bucket_by=(*RELEASE_KEY,))
+# The three tables of ReleaseImpact are only appended to. A row's batch tells whether a later batch could know it.
+SEEN_RELEASES = replace(LAST_KNOWN.only(*RELEASE_KEY).extended(batch_id="bigint"), name="seen_releases")
+ELIGIBLE_RELEASES = replace(
+    RELEASE_GAINS.only("id", "repo_id", "release_date", "body_length").extended(batch_id="bigint", month="date"),
+    name="eligible_releases",
+    partition_by="month",
+    sort_by=("release_date",),
+)
+READINGS = schemas.REPO_SNAPSHOTS.only("repo_id", "snapshot_date", "stars").extended(batch_id="bigint")
+
 
 class ReleaseChanges(StreamJob):
     """Appends an event when a release is 'new', is 'promoted' from a prerelease, or is otherwise 'edited'.
 
-    One row per release is carried along, with its last known values. It goes before the batch's copies, which
+    The state has one row per release, with its last known values. That row goes before the batch's copies, which
     are compared in blocks because one release may have very many.
     """
 
@@ -44,30 +57,34 @@ class ReleaseChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._last_known = CarriedRows(folder)
+        self._last_known = self.state_table(LAST_KNOWN)
         self._events = BatchLog(spark, folder, RELEASE_EVENTS)
 
     def prepare(self, releases: DataFrame) -> DataFrame:
-        return releases.where(known("repo_id")).select("id", *RELEASE_KEY, *_TRACKED)
+        return releases.where(known("repo_id")).select(*LAST_KNOWN.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        copies = self._last_known.added_to(batch.withColumn("just_landed", F.lit(True)), batch_id)
-        last_known = copies.groupBy(*RELEASE_KEY).agg(
-            F.max("id").alias("id"),
-            *(F.max_by(column, F.when(known(column), F.col("id"))).alias(column) for column in _TRACKED),
-        )
-        run_together(
-            self.spark,
-            [
-                lambda: self._events.append(_events(copies).where("just_landed"), batch_id),
-                lambda: self._last_known.save(last_known, batch_id),
-            ],
-        )
+        earlier = _matching(self._last_known.read_touched(batch), batch, "left_semi")
+        copies = batch.withColumn("just_landed", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        self._events.append(_events(copies).where("just_landed"), batch_id)
+        self._last_known.merge(batch, _last_known)
 
     def result(self) -> DataFrame:
         return self._events.read()
 
 
+def _matching(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the release, in which null tags are equal."""
+    release = F.struct(*RELEASE_KEY).alias("release")
+    distinct = others.select(RELEASE_KEY).distinct()
+    return rows.select("*", release).join(distinct.select(release), "release", how).drop("release")
+
+
+def _last_known(stored: DataFrame, copies: DataFrame) -> DataFrame:
+    latest = (F.max_by(column, F.when(known(column), F.col("id"))).alias(column) for column in _TRACKED)
+    return stored.unionByName(copies).groupBy(*RELEASE_KEY).agg(F.max("id").alias("id"), *latest)
+
+
 def _events(copies: DataFrame) -> DataFrame:
     def latest(column: str) -> ordering.Fold:
         return ordering.Fold.max(F.when(known(column), F.struct("id", F.col(column).alias("value"))))
@@ -95,7 +112,7 @@ class ReleaseImpact(StreamJob):
     """Appends each release's star gain in the batch that brings the last of the release and its two snapshots.
 
     Either stream may run ahead of the other by any amount, so no watermark could bound a join's state. Both
-    are kept as narrow append-only tables instead, of which a batch joins only the dates that it affects.
+    are kept as narrow append-only tables in folders by date, of which a batch reads only those that it affects.
     """
 
     inputs = (schemas.RELEASES, schemas.REPO_SNAPSHOTS)
@@ -103,41 +120,51 @@ class ReleaseImpact(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, horizon_days: int = HORIZON_DAYS):
         super().__init__(spark, folder)
         self.horizon_days = horizon_days
-        kept = files.join(folder, "_kept")
-        self._release_spec = schemas.RELEASES.only("id", *RELEASE_KEY, "published_at", *_TRACKED)
-        self._snapshot_spec = schemas.REPO_SNAPSHOTS.only("repo_id", "snapshot_date", "stars")
-        self._releases = BatchLog(spark, kept, self._release_spec)
-        self._snapshots = BatchLog(spark, kept, self._snapshot_spec)
+        self._seen = self.state_table(SEEN_RELEASES)
+        self._eligible = self.state_table(ELIGIBLE_RELEASES)
+        self._readings = self.state_table(READINGS)
         self._gains = BatchLog(spark, folder, RELEASE_GAINS)
 
     def prepare(self, releases: DataFrame, snapshots: DataFrame) -> DataFrame:
-        return releases.select(*self._release_spec.columns).unionByName(
-            snapshots.select(*self._snapshot_spec.columns), allowMissingColumns=True
+        return releases.select("id", *RELEASE_KEY, "published_at", *_TRACKED).unionByName(
+            snapshots.select("repo_id", "snapshot_date", "stars"), allowMissingColumns=True
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        copies, snapshots = batch.where(known("id")), batch.where(known("snapshot_date"))
-        release = F.struct(*RELEASE_KEY).alias("release")
-        seen = self._releases.read(before_batch=batch_id).select(release)
-        unseen = first_copies(copies).select("*", release).join(seen, "release", "left_anti")
+        this_batch, is_earlier = F.lit(batch_id).cast("long"), F.col("batch_id") < batch_id
+        copies = batch.where(known("id"))
+        unseen = _matching(first_copies(copies), self._seen.read_touched(copies).where(is_earlier), "left_anti")
+        releases = materialize(unseen).withColumn("batch_id", this_batch)
+        eligible = _with_month(eligible_releases(releases)).select(*ELIGIBLE_RELEASES.columns)
+        readings = batch.where(known("snapshot_date")).withColumn("batch_id", this_batch).select(*READINGS.columns)
+
+        due_dates = self._dates_around(readings, "snapshot_date", -self.horizon_days, "release_date")
+        waiting = self._eligible.read_touched(_with_month(due_dates)).where(is_earlier)
+        due = materialize(waiting.join(F.broadcast(due_dates), "release_date", "left_semi").distinct())
+        affected = due.unionByName(eligible)
+        needed_dates = self._dates_around(affected, "release_date", self.horizon_days, "snapshot_date")
+        earlier = self._readings.read_touched(needed_dates).where(is_earlier)
+        complete = with_gain(affected, earlier.unionByName(readings), self.horizon_days)
+        gains = complete.join(with_gain(due, earlier, self.horizon_days), "id", "left_anti").dropDuplicates(["id"])
         run_together(
             self.spark,
-            [lambda: self._releases.append(unseen, batch_id), lambda: self._snapshots.append(snapshots, batch_id)],
-        )
-        self._gains.append(self._completed(copies, snapshots, batch_id), batch_id)
-
-    def _completed(self, copies: DataFrame, snapshots: DataFrame, batch_id: int) -> DataFrame:
-        """Gains of the releases that are new, or due a snapshot on one of the batch's dates, and not yet done."""
-        dates = dates_in(snapshots, "snapshot_date")
-        is_new = F.col("id") >= copies.agg(F.min("id")).scalar()
-        is_due = F.col("release_date").isin(dates) | F.date_add("release_date", self.horizon_days).isin(dates)
-        affected = eligible_releases(self._releases.read()).where(is_new | is_due)
-        needed = for_each(affected, "days", [0, self.horizon_days]).select(
-            F.date_add("release_date", "days").alias("snapshot_date")
+            [
+                lambda: self._gains.append(gains, batch_id),
+                lambda: self._seen.append(releases.select(*SEEN_RELEASES.columns)),
+                lambda: self._eligible.append(eligible),
+                lambda: self._readings.append(readings),
+            ],
         )
-        readings = self._snapshots.read().where(in_partitions_of(needed, "snapshot_date"))
-        waiting = affected.join(self._gains.read(before_batch=batch_id), "id", "left_anti")
-        return with_gain(waiting, readings, self.horizon_days)
+
+    @staticmethod
+    def _dates_around(rows: DataFrame, column: str, days: int, name: str) -> DataFrame:
+        """The dates in a column and those ``days`` from them, as the column ``name``. The calendar bounds them."""
+        shifted = for_each(rows.select(column).distinct(), "days", [0, days])
+        return shifted.select(F.date_add(column, "days").alias(name))
 
     def result(self) -> DataFrame:
         return self._gains.read()
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.where(known("release_date")).withColumn("month", F.trunc("release_date", "month"))

@@ -1,15 +1,16 @@
 """Streams over arriving snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwake.operators.leaderboards import language_leaders
 from starwake.operators.snapshots import by_snapshot, last_known
 from starwake.operators.trends import MOMENTUM_ROWS, with_star_trend
 from starwake.session import run_together
-from starwake.sources.parquet_table import ParquetTable
+from starwake.sources.parquet_table import ParquetTable, replacing
 from starwake.sources.schemas import REPO_SNAPSHOTS, STAR_TRENDS, TableSpec
-from starwake.streaming.base import BatchLog, CarriedRows, StreamJob
+from starwake.sources.scratch import materialize
+from starwake.streaming.base import BatchLog, StreamJob
 
 LANGUAGE_LEADERS = TableSpec(
     "language_leaders",
@@ -22,6 +23,9 @@ LANGUAGE_LEADERS = TableSpec(
         "penetration_score": "double",
     },
 )
+RECENT_STARS = TableSpec(
+    "recent_stars", REPO_SNAPSHOTS.only("repo_id", "snapshot_date", "stars").columns, bucket_by=("repo_id",)
+)
 
 
 class LiveLeaderboard(StreamJob):
@@ -50,39 +54,42 @@ class LiveLeaderboard(StreamJob):
 
 
 class StarMomentum(StreamJob):
-    """Appends growth and momentum for each snapshot, carrying along only each repository's last few.
+    """Appends growth and momentum for each snapshot, keeping only each repository's last few as state.
 
-    Batches must come in date order. A late or corrected snapshot fails its batch, since it would change rows that
-    were appended for good; ``refresh_trends`` is the job for those.
+    A late, corrected or repeated snapshot would change rows that were appended for good. It goes to the table ``late``
+    instead, from where ``refresh_trends`` can apply it.
     """
 
     inputs = (REPO_SNAPSHOTS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._recent = CarriedRows(folder)
+        self._recent = self.state_table(RECENT_STARS)
         self._trends = BatchLog(spark, folder, STAR_TRENDS)
+        self.late = BatchLog(spark, folder, TableSpec("late_snapshots", RECENT_STARS.columns))
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
-        return snapshots.select("repo_id", "snapshot_date", "stars")
+        return snapshots.select(*RECENT_STARS.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self._recent.added_to(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
-        arrived_in = F.col("arrived_in")
-        is_late = F.lead(arrived_in).over(by_snapshot()) < arrived_in
-        is_repeated = F.lag("snapshot_date").over(by_snapshot()) == F.col("snapshot_date")
-        complaint = F.concat_ws(" ", F.lit("Snapshot out of date order:"), "repo_id", "snapshot_date")
-        trends = (
-            with_star_trend(rows)
-            .withColumn("stars", F.when(is_late | is_repeated, F.raise_error(complaint)).otherwise(F.col("stars")))
-            .where(arrived_in == batch_id)
-        )
-        is_recent = F.lead("snapshot_date", MOMENTUM_ROWS).over(by_snapshot()).isNull()
-        recent = rows.withColumn("is_recent", is_recent).where("is_recent").drop("is_recent")
+        stored = self._recent.read_touched(batch).join(batch, "repo_id", "left_semi")
+        is_new, day = F.col("is_new"), F.col("snapshot_date")
+        rows = batch.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        in_order = Window.partitionBy("repo_id").orderBy(day, is_new, "stars")
+        appended_to = F.max(F.when(~is_new, day)).over(Window.partitionBy("repo_id"))
+        is_late = is_new & F.coalesce((day <= appended_to) | (day == F.lag(day).over(in_order)), F.lit(False))
+        marked = materialize(rows.withColumn("is_late", is_late))
+        accepted = marked.where(~F.col("is_late"))
         run_together(
             self.spark,
-            [lambda: self._trends.append(trends, batch_id), lambda: self._recent.save(recent, batch_id)],
+            [
+                lambda: self._trends.append(with_star_trend(accepted).where(is_new), batch_id),
+                lambda: self.late.append(marked.where("is_late"), batch_id),
+            ],
         )
+        is_recent = F.lead(day, MOMENTUM_ROWS).over(by_snapshot()).isNull()
+        recent = accepted.withColumn("is_recent", is_recent).where("is_recent").select(*RECENT_STARS.columns)
+        self._recent.merge(recent, replacing(["repo_id"]))
 
     def result(self) -> DataFrame:
         return self._trends.read()

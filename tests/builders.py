@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,11 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files below a folder. Spark never writes two under one name."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def repository(repo_id: int, full_name: str, **others: object) -> dict:
     return {"repo_id": repo_id, "name": full_name.rpartition("/")[2], "full_name": full_name, **others}
 

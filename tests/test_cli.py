@@ -24,7 +24,7 @@ def starwake(spark, monkeypatch, capsys):
 
 
 def written(folder: Path, name: str, column: str) -> list:
-    return pq.read_table(folder / f"{name}.parquet").column(column).to_pylist()
+    return pq.read_table(folder / f"{name}.parquet", partitioning=None).column(column).to_pylist()
 
 
 def land_run(folder: Path, number: int) -> None:
@@ -50,12 +50,22 @@ def test_from_landed_files_to_the_dashboard(starwake, tmp_path):
     assert "insert" in starwake("trends", tables=tables, output=output, since=day(2))
     starwake("dashboard", tables=tables, output=output)
     assert written(output, "leaderboard", "full_name") == ["o/a", "o/b"]
+    assert written(output, "leaderboard", "is_top") == [True, False]
+    assert written(output, "headlines", "top_stars") == [20]
+    assert "o/a" not in starwake("series", "o/b", tables=tables) and "o/a" in starwake("series", tables=tables)
+    starwake("overviews", tables=tables, output=output)
+    assert written(output, "daily_leaderboards", "full_name") == ["o/b", "o/a", "o/a", "o/b"]
+    starwake("facts", tables=tables, output=output)
+    assert sorted(written(output, "repository_daily_facts", "releases_to_date")) == [0, 0, 1, 1]
     assert written(output, "trends", "daily_star_growth") == [None, 10, None, 0]
     assert "|10 " in starwake("sql", "SELECT max(stars_growth) FROM weekly_growth", tables=tables)
 
     starwake("compact", tables=tables, output=tables)
     assert "failed_at_releases" in starwake("load", "--new-releases-only", **inputs)
     assert written(tables, "releases", "id") == [1]
+    starwake("load-and-compact", output=output, **inputs)
+    assert written(output, "load_report", "applied") == [0, 0, 0, 0]
+    assert "missing" in starwake("failures", responses=landed, watchlist=inputs["watchlist"], format="json")
 
     starwake("archive", responses=landed, format="json", output=tables)
     starwake("query", "repository_history", tables=tables, output=output)
@@ -68,7 +78,7 @@ def test_a_failing_section_is_reported_and_does_not_stop_the_others(starwake, da
     tables, output = tmp_path / "tables", tmp_path / "output"
     assert "contributors" in starwake("setup", tables=tables, history=data_folder / "sf0.001")
     # A deliberately corrupt file, made up for the test.
-    (tables / "releases.parquet" / "broken.parquet").write_text("not Parquet")
+    (next((tables / "releases.parquet").glob("*=*")) / "broken.parquet").write_text("not Parquet")
     assert "experiment failed" in starwake("dashboard", tables=tables, output=output, status=1)
     assert written(output, "status", "ok") == [True, True, False]
     assert written(output, "leaderboard", "full_name") and written(output, "trends", "full_name")

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from starwake.jobs import load, setup, upkeep
+from starwake.operators import payloads
 from starwake.operators.trends import with_star_trend
 from starwake.sources import landing
 from starwake.sources.parquet_table import ParquetTable
@@ -21,6 +22,7 @@ from starwake.sources.tables import Tables
 from starwake.sources.warehouse import Warehouse
 from tests.builders import (
     contributor,
+    data_files,
     day,
     release,
     release_body,
@@ -72,7 +74,7 @@ def run_load(table, warehouse):
     watchlist = table(WATCHLIST, [{"requested_name": "o/old"}, {"requested_name": "o/fresh"}])
 
     def start(rows=RESPONSES, steps=load.ALL_STEPS):
-        load.load_responses(warehouse, table(API_RESPONSES, rows), watchlist, steps)
+        return load.load_responses(warehouse, table(API_RESPONSES, rows), watchlist, steps)
 
     return start
 
@@ -194,6 +196,60 @@ def test_the_log_can_be_compacted_in_place(spark, warehouse, run_load):
         assert sorted_rows(Tables(spark, warehouse.location).releases.select("id")) == [(40,), (42,)]
 
 
+def compact(warehouse: Warehouse) -> None:
+    upkeep.compact_releases(Tables(warehouse.spark, warehouse.location), warehouse.location)
+
+
+def test_a_load_after_a_compaction_stores_no_run_and_no_id_twice(warehouse, run_load, monkeypatch):
+    run_load()
+    compact(warehouse)
+    monkeypatch.setattr(setup, "record_release_ids", lambda *_: pytest.fail("The log was scanned for its ids."))
+    assert run_load([*RESPONSES, *visit("o/fresh", 3, 4)]).applied() == [1, 1, 1, 1]
+    assert sorted_rows(warehouse.releases.read().select("id")) == [(40,), (42,), (44,)]
+
+
+def test_a_compaction_between_a_stop_and_the_restart_stores_no_run_twice(warehouse, run_load, monkeypatch):
+    def stop(_) -> None:
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(warehouse.ledger.progress, "append", stop)
+        run_load()
+    compact(warehouse)
+    run_load()
+    assert sorted_rows(warehouse.releases.read().select("id")) == [(40,), (42,)]
+
+
+def test_a_later_load_parses_and_rewrites_only_what_is_new_or_was_unfinished(warehouse, run_load, monkeypatch):
+    never_finished, failed = visit("o/old", 1, 5, releases=None), visit("o/old", 1, 6, releases="<html>")
+    assert run_load([*RESPONSES[:-1], *never_finished, *failed]).applied() == [5, 5, 3, 2]
+    files_before, parsed, read_visits = data_files(warehouse.snapshots.path), [], payloads.read_visits
+    monkeypatch.setattr(payloads, "read_visits", lambda responses: parsed.append(responses) or read_visits(responses))
+
+    done = run_load([*RESPONSES, *never_finished, *failed, *visit("o/old", 1, 7), *visit("o/unwatched", 9, 7)])
+    assert sorted_rows(parsed[0].select("snapshot_date", "requested_name").distinct()) == [
+        (day(3), "o/fresh"),
+        (day(7), "o/old"),
+    ]
+    rewritten = {path.parent.name for path in files_before ^ data_files(warehouse.snapshots.path)}
+    assert rewritten == {f"snapshot_date={day(3)}", f"snapshot_date={day(7)}"}
+    assert done.applied() == [1, 1, 1, 2]
+    assert sorted_rows(done.outcomes.where("ok").select("collected_at")) == [(run(n),) for n in (1, 2, 3, 7)]
+
+
+def test_rows_that_land_without_a_date_are_rejected(warehouse, run_load):
+    done = run_load([{**row, "snapshot_date": None} for row in visit("o/fresh", 3)])
+    assert (done.rejected.count(), done.applied()) == (3, [0, 0, 0, 0])
+    assert warehouse.snapshots.read().count() == 3
+
+
+def test_a_table_without_folders_is_moved_into_them_before_a_load(warehouse, run_load, history):
+    for name in ("repositories", "releases"):
+        history[name].write.mode("overwrite").parquet(warehouse.tables[name].path)
+    run_load()
+    assert_loaded_once(warehouse)
+
+
 def test_the_archive_keeps_every_value_and_takes_each_response_once(spark, awkward_tables, tmp_path):
     responses, landed = Tables(spark, awkward_tables).responses, str(tmp_path / "landed")
     archive = ParquetTable(spark, str(tmp_path / "archive"), API_RESPONSES)

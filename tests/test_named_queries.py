@@ -1,12 +1,13 @@
 """Every named query against its SQL statement or, if it has none, against a brute-force check.
 
-Each runs on the sample tables, on empty ones, and on made-up awkward ones. The awkward run also uses a time
-zone with daylight saving, no broadcast joins, and blocks and lanes so small that every group spans several.
-The models run on larger tables too, where their accuracy on held-out data can be measured.
+Each runs on the sample tables, on their copy with nulls and repeats, on empty tables, and on made-up awkward ones.
+The awkward run also uses a time zone with daylight saving, no broadcast joins, and blocks and lanes so small that
+every group spans several. The models run on larger tables too, where their held-out accuracy can be measured.
 """
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -20,7 +21,7 @@ from tests.made_up_tables import write_tables
 
 QUERIES = named_queries()
 CASES = [
-    *((tables, name) for tables in ("sample", "awkward", "empty") for name in QUERIES),
+    *((tables, name) for tables in ("sample", "odd", "awkward", "empty") for name in QUERIES),
     *(("large", name) for name, query in QUERIES.items() if query.sql is None),
 ]
 AWKWARD_SETTINGS = {
@@ -35,6 +36,7 @@ AWKWARD_SETTINGS = {
 def locations(data_folder, awkward_tables, tmp_path_factory) -> dict[str, str]:
     return {
         "sample": str(data_folder / "sf0.01"),
+        "odd": str(data_folder / "odd"),
         "large": str(data_folder / "sf0.1"),
         "awkward": awkward_tables,
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
@@ -70,6 +72,8 @@ def results(request, spark, locations):
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_result(tables, name, results, locations):
+    if tables == "odd" and not Path(locations[tables]).is_dir():
+        pytest.skip("TEST_DATA_DIR has no copy of the sample tables with nulls and repeats")
     result, statement = results(tables)[name].result(), QUERIES[name].sql
     if statement is None:
         getattr(brute_force, name)(result.to_pylist(), locations[tables])

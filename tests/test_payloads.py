@@ -38,6 +38,20 @@ def test_timestamps_keep_their_clock_time(table):
         "2024-01-01 23:30+09": datetime(2024, 1, 1, 23, 30),
         "20240101T233000,5Z": datetime(2024, 1, 1, 23, 30, 0, 500_000),
         "2024-02-29": datetime(2024, 2, 29),
+        "20240101T1030Z": datetime(2024, 1, 1, 10, 30),
+        "2024-W01-1T10:00:00Z": datetime(2024, 1, 1, 10),
+        "2020W537T10": datetime(2021, 1, 3, 10),
+        "2024-001T10:00:00Z": datetime(2024, 1, 1, 10),
+        "2024-366T10.5": datetime(2024, 12, 31, 10, 30),
+        "2016-12-31T23:59:60Z": datetime(2017, 1, 1),
+        "2024-01-01T24:00:00+01:00": datetime(2024, 1, 2),
+        "2024-01-01T10:00:00.9999999": datetime(2024, 1, 1, 10, 0, 0, 999_999),
+        "2024-01-01 10": None,
+        "2024-W53-1T10:00:00Z": None,
+        "2023-366T10:00:00Z": None,
+        "2024-01-01T24:00:01Z": None,
+        "2024-01-01T10:30:60Z": None,
+        "2024-01-01T1030": None,
         "2023-02-29T00:00:00Z": None,
         "2024-1-1T1:2:3": None,
         "2024-01-01T23:30:00+25:00": None,
@@ -108,3 +122,42 @@ def test_note_structure_reads_the_latest_text_to_its_end(table):
     assert values(notes.release_note_structure(table(API_RESPONSES, rows))) == [
         ("o/a", "v1", len(note), 6, 1, 1, 1, True)
     ]
+
+
+def test_an_integer_of_any_length_is_out_of_range(table):
+    counters = {"stargazers_count": 10**38, "forks_count": -(10**400), "watchers_count": 7.5}
+    responses = table(API_RESPONSES, [response("o/a", "repo", repo_body(10**37, **counters))])
+    assert dict(values(payloads.column_violations(responses), "json_key", "rule")) == {
+        **dict.fromkeys(["id", "stargazers_count", "forks_count"], "out_of_range"),
+        "watchers_count": "wrong_type",
+    }
+
+
+def test_each_cause_of_a_failure_is_told_apart(table):
+    bad_items = [release_body(), release_body(tag=5, name=5), release_body(body=5)]
+    rows = [
+        *visit("fine", 1),
+        *visit("no releases", 1, releases=None),
+        response("timeout", "repo", repo_body(1), status=None),
+        response("gone", "repo", "<html>", status=404),
+        *visit("cut off", 1, contributors='[{"login"'),
+        *visit("null", 1, releases="null"),
+        *visit("no object", 1, contributors=[{"login": 5}, 7]),
+        *visit("two rules", 1, repo=repo_body(1, name=None, forks_count="x")),
+        *visit("counter", 1, repo=repo_body(1, forks_count="x")),
+        *visit("items", 1, releases=bad_items),
+    ]
+    watchlist = table(WATCHLIST, [*rows, {"requested_name": "never asked"}])
+    reasons = collection.failure_reasons(table(API_RESPONSES, rows * 2), watchlist).drop("collected_at")
+    assert {name: tuple(value for value in rest if value is not None) for name, *rest in values(reasons)} == {
+        "never asked": ("repo", "missing"),
+        "no releases": ("releases", "missing"),
+        "timeout": ("repo", "timeout"),
+        "gone": ("repo", "http_status", 404),
+        "cut off": ("contributors", "invalid_json", 200),
+        "null": ("releases", "wrong_shape", 200),
+        "no object": ("contributors", "wrong_shape", 200),
+        "two rules": ("repo", "column_rule", 200, 0, "name", "null"),
+        "counter": ("snapshot", "column_rule", 200, 0, "forks_count", "wrong_type"),
+        "items": ("releases", "column_rule", 200, 2, "name", "wrong_type"),
+    }

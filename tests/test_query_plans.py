@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.jobs import setup
-from starwake.operators import experiment, releases, skew, snapshots
+from starwake.operators import experiment, leaderboards, releases, skew, snapshots
 from starwake.plans import named_queries
 from starwake.sources.schemas import REPO_SNAPSHOTS
 from starwake.sources.tables import Tables
@@ -98,3 +98,32 @@ def test_adaptive_execution_can_split_a_day_with_very_many_releases(session):
     totals = releases.with_gain(same_day, readings).agg(F.sum(F.col("id") * F.col("stars_gained")))
     totals.collect()
     assert plan_of(totals).count("skew=true") == 2
+
+
+def test_the_watchlist_is_applied_before_any_body_is_parsed(plan):
+    steps = plan("contributor_rows")
+    assert steps.rindex("parseJson") < steps.index("LeftSemi")
+
+
+def test_the_leaderboard_counts_members_per_id_before_it_joins(session, data_folder):
+    sample = Tables(session, str(data_folder / "sf0.001"))
+    repositories = sample.repositories.withColumn("full_name", F.col("repo_id").cast("string"))
+    steps = plan_of(leaderboards.top_repos_summary(sample.snapshots, repositories, sample.contributors))
+    assert re.search(r"(?s)Join.*HashAggregate\(keys=\[repo_id#\d+L\], functions=\[count\(1\)\]", steps)
+    assert not any("username" in step and "full_name" in step for step in steps.splitlines())
+
+
+def test_release_impact_copies_no_observation(plan):
+    assert not re.search("Expand|Generate", plan("release_impact"))
+
+
+def test_a_split_join_leaves_a_hot_key_to_adaptive_execution(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(50_000, numPartitions=4).selectExpr("id", "nullif(id DIV 49990, 0) AS key")
+    lookup = session.range(9).selectExpr("nullif(id, 0) AS key")
+    totals = skew.split_join(rows, lookup, ["key"]).groupBy("key").agg(F.count("*"), F.sum("id"))
+    assert {row[0]: row[1] for row in totals.collect()} == {None: 49_990, 1: 10}
+    assert "skew=true" in plan_of(totals)

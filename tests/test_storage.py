@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from starwake.jobs.publish import publish
+from starwake.jobs.publish import publish, publish_together
 from starwake.sources import files, landing, scratch
 from starwake.sources.parquet_table import ParquetTable, replacing
 from starwake.sources.schemas import API_RESPONSES, REPO_SNAPSHOTS, WATCHLIST
@@ -77,3 +77,12 @@ def test_a_torn_line_fails_the_read_rather_than_vanish(spark, tmp_path):
     (tmp_path / "torn.json").write_text('{"requested_name": "o/a", "endpoint": "re')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         landing.read_landed(spark, str(tmp_path), API_RESPONSES, "json").collect()
+
+
+def test_a_failure_while_publishing_leaves_all_earlier_output_readable(spark, tmp_path):
+    publish_together({"board": spark.range(3), "figures": spark.range(1)}, str(tmp_path))
+    failing = spark.range(9).selectExpr("if(id = 7, raise_error('on purpose'), id) AS id")
+    with pytest.raises(Exception, match="on purpose"):
+        publish_together({"board": failing, "figures": spark.range(2)}, str(tmp_path))
+    assert [pq.read_table(tmp_path / f"{name}.parquet").num_rows for name in ("board", "figures")] == [3, 1]
+    assert publish(spark.range(5), str(tmp_path), "board").count() == 5

@@ -11,7 +11,7 @@ from starwake.sources.warehouse import Warehouse
 from starwake.streaming import ingest, monitoring, releases, snapshots
 from starwake.streaming.base import StreamJob
 from starwake.streaming.replay import landing_folder
-from tests.builders import contributor, day, release, repository, response, run, snapshot, visit
+from tests.builders import contributor, data_files, day, release, repository, response, run, snapshot, visit
 from tests.comparison import sorted_rows
 
 
@@ -69,6 +69,13 @@ def test_health_counts_a_redelivered_response_once(spark, tmp_path, deliver):
     ]
 
 
+def test_health_counts_a_new_response_of_any_age(spark, tmp_path, deliver):
+    job = monitoring.CollectionHealth(spark, str(tmp_path))
+    deliver(job, [response("o/a", "repo", "", 400)])
+    windows = deliver(job, [response("o/b", "repo", "", 380), response("o/c", "repo", "", 1)])
+    assert sum(row[2] for row in windows) == 3
+
+
 def test_a_late_success_splits_a_streak(spark, tmp_path, deliver):
     job = monitoring.FailureStreaks(spark, str(tmp_path))
     failures = [response("o/a", "repo", "", n, status=500 if n < 7 else None) for n in (1, 2, 4, 5, 7)]
@@ -86,14 +93,14 @@ def test_the_leaderboard_follows_falling_scores_but_not_older_snapshots(spark, t
     assert [row[2] for row in leaders] == list(range(1, 11))
 
 
-def test_momentum_carries_on_after_a_pause_and_refuses_a_late_snapshot(spark, tmp_path, deliver):
+def test_momentum_carries_on_after_a_pause_and_sets_a_late_snapshot_aside(spark, tmp_path, deliver):
     job = snapshots.StarMomentum(spark, str(tmp_path))
     deliver(job, [snapshot(1, n, n * n) for n in range(1, 10)])
     deliver(job, [snapshot(2, 20, 1)])
     trend = deliver(job, [snapshot(1, 60, 100)], stop_once=True)
     assert len(trend) == 11 and trend[9] == (1, day(60), 100, 19, (100 - 9) / 7)
-    with pytest.raises(StreamingQueryException, match="out of date order: 1 2024-01-30"):
-        deliver(job, [snapshot(1, 30, 90)])
+    assert len(deliver(job, [snapshot(1, 30, 90), snapshot(1, 61, 101)], stop_once=True)) == 12
+    assert sorted_rows(job.late.read()) == [(1, day(30), 90)]
 
 
 def test_release_changes_compare_with_the_last_known_values(spark, tmp_path, deliver):
@@ -126,3 +133,48 @@ def test_a_running_job_picks_up_files_as_they_land(spark, table, tmp_path):
     finally:
         query.stop()
     assert sorted_rows(job.result()) == [(1, day(1), 10, None, None), (1, day(2), 14, 4, 4.0)]
+
+
+def _ingest(spark, table, folder: str) -> tuple:
+    names = [{"requested_name": f"o/{n}"} for n in range(60)]
+    job = ingest.IncrementalIngest(Warehouse(spark, f"{folder}/tables"), f"{folder}/job", table(WATCHLIST, names))
+    unfinished = [row for n in range(60) for row in visit(f"o/{n}", n, 1 + n % 3, contributors=None)]
+    return job, [unfinished], [[response("o/0", "contributors", [{"login": "u"}])]]
+
+
+def _newcomers(spark, table, folder: str) -> tuple:
+    job = ingest.NewContributors(spark, folder, table(CONTRIBUTORS, []))
+    visits = [row for n in range(60) for row in visit(f"o/{n}", n)]
+    return job, [visits], [visit("o/1", 1, contributors=[{"login": "x"}])]
+
+
+def _streaks(spark, table, folder: str) -> tuple:
+    failures = [response(f"o/{n}", "repo", "", number, status=500) for n in range(60) for number in (1, 2, 3)]
+    return monitoring.FailureStreaks(spark, folder), [failures], [[response("o/1", "repo", "", 4)]]
+
+
+def _changes(spark, table, folder: str) -> tuple:
+    copies = [release(n, n) for n in range(60)]
+    return releases.ReleaseChanges(spark, folder), [copies], [[release(60, 1, body_length=1)]]
+
+
+@pytest.mark.parametrize("case", [_ingest, _newcomers, _streaks, _changes])
+def test_a_tiny_batch_rewrites_at_most_one_folder_of_each_table(spark, table, tmp_path, deliver, case):
+    job, history, tiny_batch = case(spark, table, str(tmp_path))
+    result, before = deliver(job, *history), data_files(tmp_path)
+    assert deliver(job, *tiny_batch) != result
+    rewritten = {path.parent for path in before - data_files(tmp_path)}
+    assert 0 < len(rewritten) == len({folder.parent for folder in rewritten})
+    assert all(len(list(folder.parent.glob("*=*"))) >= 3 for folder in rewritten)
+
+
+def test_a_snapshot_completes_a_gain_without_opening_the_state_of_other_dates(spark, tmp_path, deliver):
+    job = releases.ReleaseImpact(spark, str(tmp_path))
+    deliver(job, [release(1, 1), release(2, 2, published_at=run(100))], [snapshot(1, 1, 10), snapshot(2, 100, 10)])
+    before = data_files(tmp_path / "_state")
+    elsewhere = [path for path in before if "2024-01" not in path.parent.name]
+    # These files are corrupted on purpose, so that reading any of them would fail the batch.
+    for path in elsewhere:
+        path.write_text("not Parquet")
+    assert deliver(job, [], [snapshot(1, 8, 15)]) == [(1, 1, day(1), 10, 5)]
+    assert len(elsewhere) >= 3 and before < data_files(tmp_path / "_state")

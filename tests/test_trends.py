@@ -69,3 +69,15 @@ def test_calendar_momentum_puts_a_gaps_change_on_the_day_after_it(snapshots):
 def test_milestones_count_only_first_crossings_during_tracking(snapshots):
     result = trends.star_milestones(snapshots, [100, 102, 120, 500])
     assert sorted(values(result)) == [(1, 102, day(2), 1), (1, 120, day(8), 7)]
+
+
+def test_milestones_discount_only_a_lone_leading_zero_and_have_no_ceiling(table):
+    histories = {1: [0, 0, 0, 150, 600], 2: [None, 0, 150, 600], 3: [400_000, 1_000_000]}
+    rows = [snapshot(repo_id, n, stars) for repo_id, own in histories.items() for n, stars in enumerate(own, start=1)]
+    assert sorted(values(trends.star_milestones(table(REPO_SNAPSHOTS, rows)))) == [
+        (1, 100, day(4), 3),
+        (1, 500, day(5), 4),
+        (2, 500, day(4), 1),
+        (3, 500_000, day(2), 1),
+        (3, 1_000_000, day(2), 1),
+    ]
