@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwake.llm import byte_bpe, line_templates, mixing, quality, queries, simhash
 from starwake.llm.tables import read_table
-from starwake.sources.scratch import materialize
+from starwake.sources import scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared scratch folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch.new_folder(spark, name)
+        # A stage's working tables go as soon as its result is written.
+        with scratch.scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.mode("append").parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
