@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.llm.frames import lookup_join, or_empty, packed, unpacked
+from starwake.operators.grids import literal_rows
 from starwake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -21,9 +22,8 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few ``(verdict, host, path)`` rules, at least one, as a table. Read a long list from a file instead."""
-    names = ("verdict", "host", "path")
-    rows = [F.struct(*(F.lit(value).cast("string").alias(name) for name, value in zip(names, rule))) for rule in rules]
-    return spark.tvf.inline(F.array(*rows))
+    columns = dict.fromkeys(("verdict", "host", "path"), "string")
+    return literal_rows(spark, (dict(zip(columns, rule)) for rule in rules), columns)
 
 
 def judge_urls(
