@@ -7,7 +7,8 @@
 4. Lines whose template occurs in enough documents are dropped.
 
 Votes take the place of comparing lines one after another. They are sums, so the result doesn't depend on the order
-of the rows, and no task has to hold a whole leaf.
+of the rows, and no task has to hold a whole leaf. Prose is sorted out before the vote: a line is cut into one more
+segment than a template may have variable words, so all lines of a template agree in some whole segment.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from starwake.llm.frames import document_key, lookup_join, packed, unpacked, wor
 from starwake.sources.scratch import materialize
 
 WILDCARD = "<*>"
+_WITH_DIGIT, _WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+", r"(?<!\S)[^\s0-9]++(?!\S)"
 # Beyond the tokens that a template must keep, it keeps those with this share of the votes of the weakest of them.
 _NEARLY_AS_COMMON = 0.8
 
@@ -28,16 +30,17 @@ class TemplateTree:
     """The shape of the tree, and what counts as recurring.
 
     A template keeps at least the share ``similarity`` of its tokens, and at least two besides the leading ones,
-    so that short lines don't match just by how they begin.
+    so that short lines don't match just by how they begin. Numbers aside, it has at most ``max_variables`` wildcards.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
+    max_variables: int = 4
     min_documents: int = 5
 
     def __post_init__(self):
-        if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
-            raise ValueError(f"{self} needs a depth of 0 or more, a similarity in (0, 1] and at least 2 documents.")
+        if min(self.leading_tokens, self.max_variables) < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
+            raise ValueError(f"{self} needs counts of 0 or more, a similarity in (0, 1] and at least 2 documents.")
 
 
 def recurring_templates(
@@ -94,44 +97,64 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 def _templated_lines(documents: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
     """The lines that have a template: ``document``, ``number``, ``tokens``, ``template`` and its ``kept`` positions."""
-    lines = materialize(_lines_of_shared_leaves(documents, tree, id_column, text_column))
-    # Equal lines, which can be a large part of all lines, vote as one wording with the weight of their documents.
-    wordings = lines.groupBy("wording", "leaf", "tokens").agg(F.count_distinct("document").alias("documents"))
+    lines = materialize(_lines_with_shared_segments(documents, tree, id_column, text_column))
+    # Equal lines, which can be a large part of all lines, vote as one wording with the weight of their number.
+    wordings = lines.groupBy("wording", "leaf", "tokens").agg(F.count("*").alias("lines"))
     templates = materialize(_templates(materialize(wordings), tree))
     return lookup_join(lines, templates, ["wording"]).drop("wording", "leaf")
 
 
-def _lines_of_shared_leaves(documents: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
-    """Parse every line, and keep those whose leaf has enough lines for a template to recur in it."""
-    split = documents.select(document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
-    numbered = split.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    tokens = F.col("tokens")
-    leading = [_masked(F.get(tokens, at)) for at in range(tree.leading_tokens)]
-    lines = (
-        numbered.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .select("document", "number", words(F.col("line")).alias("tokens"))
-        .withColumn("leaf", F.xxhash64(F.size(tokens), *leading))
-    )
-    shared = materialize(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
+def _lines_with_shared_segments(
+    documents: DataFrame, tree: TemplateTree, id_column: str, text_column: str
+) -> DataFrame:
+    """The parsed lines that agree with enough others in their leaf and in some segment. Only hashes are compared."""
+    texts = documents.select(document_key(id_column, text_column), F.split(text_column, "\n")).toDF("document", "lines")
+    every_line = _parsed(texts.select("document", F.posexplode("lines").alias("number", "line")), tree)
+    hashed = materialize(every_line.select("document", "number", _segments(tree).alias("segments")))
+    segments = hashed.select("document", "number", F.explode("segments").alias("segment"))
+    shared = segments.groupBy("segment").count().where(F.col("count") >= tree.min_documents).select("segment")
+    places = lookup_join(segments, materialize(shared), ["segment"], "left_semi").select("document", "number")
+    chosen = places.distinct().groupBy("document").agg(F.collect_list("number").alias("numbers"))
+
+    picked = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.col("lines")[at].alias("line")))
+    lines = lookup_join(texts, materialize(chosen), ["document"]).select("document", F.inline(picked))
+    return _parsed(lines, tree).withColumn("wording", F.xxhash64("tokens"))
+
+
+def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line that isn't blank as its ``tokens`` and its ``leaf``."""
+    line = F.col("line")
     # A line of nothing but numbers would match every other of its length, so it is taken literally.
-    masked = F.when(F.forall(tokens, _has_digit), tokens).otherwise(F.transform(tokens, _masked))
-    return (
-        lookup_join(lines, shared, ["leaf"])
-        .withColumn("tokens", masked)
-        .withColumn("wording", F.xxhash64(tokens))
-    )
+    masked = F.when(line.rlike("[0-9]") & line.rlike(_WITHOUT_DIGIT), F.regexp_replace(line, _WITH_DIGIT, WILDCARD))
+    tokenised = lines.where(line.rlike(r"\S")).withColumn("tokens", words(masked.otherwise(line))).drop("line")
+    return tokenised.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)))
+
+
+def _segments(tree: TemplateTree) -> Column:
+    """A hash for each segment of the tokens after the leading ones. Lines of one leaf are cut alike."""
+    length = F.size("tokens")
+    count, rest = length - _constants_needed(length, tree) + 1, F.greatest(length - tree.leading_tokens, F.lit(0))
+    hashes = []
+    for index in range(tree.max_variables + 1):
+        start, end = ((rest * edge / count).cast("int") + tree.leading_tokens for edge in (index, index + 1))
+        hashes.append(F.xxhash64("leaf", F.lit(index), F.slice("tokens", start + 1, end - start)))
+    return F.slice(F.array(*hashes), 1, count)
+
+
+def _constants_needed(length: Column, tree: TemplateTree) -> Column:
+    least = [F.ceil(length * tree.similarity), length - tree.max_variables, F.lit(tree.leading_tokens + 2)]
+    return F.least(length, F.greatest(*least)).cast("int")
 
 
 def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each wording that has enough supported tokens, and the positions that it has ``kept``."""
-    fields = wordings.select(
-        "wording", "leaf", "documents", F.size("tokens").alias("length"), F.posexplode("tokens").alias("at", "token")
-    ).select("wording", "documents", "length", "at", F.xxhash64("leaf", "at", "token").alias("field"))
-    votes = fields.groupBy("field").agg(F.sum("documents").alias("votes")).where(F.col("votes") >= tree.min_documents)
+    sized = wordings.withColumn("length", F.size("tokens"))
+    exploded = sized.select("wording", "leaf", "lines", "length", F.posexplode("tokens").alias("at", "token"))
+    fields = exploded.select("wording", "lines", "length", "at", F.xxhash64("leaf", "at", "token").alias("field"))
+    votes = fields.groupBy("field").agg(F.sum("lines").alias("votes")).where(F.col("votes") >= tree.min_documents)
     supported = lookup_join(fields, materialize(votes), ["field"])
 
-    length, ranked = F.col("length"), F.col("ranked")
-    needed = F.least(length, F.greatest(F.ceil(length * tree.similarity), F.lit(tree.leading_tokens + 2))).cast("int")
+    ranked, needed = F.col("ranked"), _constants_needed(F.col("length"), tree)
     kept = F.filter(ranked, lambda field: field["votes"] >= _NEARLY_AS_COMMON * F.get(ranked, needed - 1)["votes"])
     return (
         supported.groupBy("wording", "length")

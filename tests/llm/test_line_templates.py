@@ -17,21 +17,28 @@ POSTS = [
 
 
 def plainly_cleaned(rows: list[tuple], tree: TemplateTree) -> dict:
+    def needed(tokens: list[str]) -> int:
+        least = [math.ceil(len(tokens) * tree.similarity), len(tokens) - tree.max_variables, tree.leading_tokens + 2]
+        return min(len(tokens), max(least))
+
+    def segments(leaf: tuple, tokens: list[str]) -> list[tuple]:
+        rest, count = tokens[tree.leading_tokens :], len(tokens) - needed(tokens) + 1
+        return [(leaf, n, *rest[len(rest) * n // count : len(rest) * (n + 1) // count]) for n in range(count)]
+
     parsed = {}
     for doc_id, text in rows:
         for number, line in enumerate(text.split("\n")):
-            tokens = line.split()
-            masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
-            leaf = (len(tokens), *masked[: tree.leading_tokens])
-            parsed[doc_id, number] = (leaf, tuple(tokens if set(masked) == {"<*>"} else masked))
-    ballots = {(doc_id, *line) for (doc_id, _), line in parsed.items()}
-    votes = Counter((leaf, *field) for _, leaf, tokens in ballots for field in enumerate(tokens))
+            masked = ["<*>" if re.search("[0-9]", token) else token for token in line.split()]
+            if tokens := line.split() if set(masked) == {"<*>"} else masked:
+                parsed[doc_id, number] = ((len(tokens), *tokens[: tree.leading_tokens]), tokens)
+    seen = Counter(segment for line in parsed.values() for segment in segments(*line))
+    voters = {at: line for at, line in parsed.items() if max(map(seen.get, segments(*line))) >= tree.min_documents}
+    votes = Counter((leaf, *field) for leaf, tokens in voters.values() for field in enumerate(tokens))
     lines_of = defaultdict(set)
-    for place, (leaf, tokens) in parsed.items():
-        needed = min(len(tokens), max(math.ceil(len(tokens) * tree.similarity), tree.leading_tokens + 2))
-        support = sorted((votes[leaf, *field] for field in enumerate(tokens)), reverse=True)
-        if tokens and support[needed - 1] >= tree.min_documents:
-            least = max(0.8 * support[needed - 1], tree.min_documents)
+    for place, (leaf, tokens) in voters.items():
+        support = sorted((votes[leaf, *field] for field in enumerate(tokens)), reverse=True)[needed(tokens) - 1]
+        if support >= tree.min_documents:
+            least = max(0.8 * support, tree.min_documents)
             lines_of[leaf, *(field for field in enumerate(tokens) if votes[leaf, *field] >= least)].add(place)
     recurring = [lines for lines in lines_of.values() if len({doc_id for doc_id, _ in lines}) >= tree.min_documents]
     dropped = set().union(*recurring)
@@ -83,7 +90,7 @@ def test_crowded_leaves_equal_brute_force_without_broadcasts(spark, monkeypatch)
     chance = random.Random(0)
 
     def line() -> str:
-        return " ".join(chance.choices("abcde78", [9, 3, 2, 2, 2, 1, 1], k=chance.randrange(9)))
+        return " ".join(chance.choices("abcde78", [20, 3, 2, 2, 2, 1, 1], k=chance.randrange(12)))
 
     rows = [(n, "\n".join(line() for _ in range(6))) for n in range(120)]
     cleaned = {row.doc_id: row.text for row in drop_recurring_lines(documents(spark, rows), TREE).collect()}
