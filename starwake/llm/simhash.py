@@ -20,16 +20,20 @@ _SHINGLES_PER_STEP = 2**15
 
 @dataclass(frozen=True)
 class SimHash:
-    """What makes a near duplicate. ``trees`` and ``shard_size`` shape the search, and never change its result."""
+    """What makes a near duplicate.
+
+    ``trees`` and ``shard_size`` shape the search, and never change its result. By default, shards are as large as
+    they can be while they keep the cluster busy.
+    """
 
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
     trees: int = 3
-    shard_size: int = 16_384
+    shard_size: int | None = None
 
     def __post_init__(self):
-        if self.shingle_words < 1 or self.max_distance < 0 or self.shard_size < 1 or not 1 <= self.trees <= 64:
+        if min(self.shingle_words, self.shard_size or 1) < 1 or self.max_distance < 0 or not 1 <= self.trees <= 64:
             raise ValueError(f"{self} needs positive sizes, a distance of 0 or more, and 1 to 64 trees.")
 
 

@@ -25,6 +25,9 @@ from starwake.llm.components import LINK_SCHEMA, link_table, stars
 from starwake.llm.frames import lookup_join
 from starwake.sources.scratch import materialize
 
+# Fewer shards have fewer visitors, so shards grow with the input, between these numbers of fingerprints.
+MIN_SHARD, MAX_SHARD = 2**14, 2**19
+_SHARDS_PER_CORE = 4
 # The tops of the trees are grown from this many fingerprints per shard, and at most from about the second number.
 SAMPLE_PER_SHARD = 64
 MAX_SAMPLE = 1_000_000
@@ -128,15 +131,17 @@ def search(
                 yield points[near % len(points)], some[near // len(points)]
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, trees: int, shard_size: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_distance: int, trees: int, shard_size: int | None = None) -> DataFrame:
     """Links ``(high, low)`` that connect exactly the fingerprints which chains of near pairs connect.
 
     ``fingerprints`` is a materialized column ``fingerprint`` of distinct longs. Every near pair is found, but a task
     reports only one link per fingerprint, so a dense group is never spelled out as pairs.
     """
-    metrics = Metric.covering(max_distance, trees)
-    sample, leaf_size = _sample(fingerprints, shard_size)
-    tops = [grow(sample, metric, leaf_size) for metric in metrics]
+    metrics, count = Metric.covering(max_distance, trees), fingerprints.count()
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    shard_size = shard_size or min(max(count // (_SHARDS_PER_CORE * cores), MIN_SHARD), MAX_SHARD)
+    sample = _sample(fingerprints, one_in=ceil(max(shard_size / SAMPLE_PER_SHARD, count / MAX_SAMPLE)))
+    tops = [grow(sample, metric, min(shard_size, SAMPLE_PER_SHARD)) for metric in metrics]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,12 +157,10 @@ def near_links(fingerprints: DataFrame, max_distance: int, trees: int, shard_siz
     return _tiles(placed, 4 * shard_size).groupBy("tree", "shard", "row", "column").applyInArrow(link, LINK_SCHEMA)
 
 
-def _sample(fingerprints: DataFrame, shard_size: int) -> tuple[np.ndarray, int]:
-    """A sample to grow the tops from, and how many of it make a shard. It decides the balance, never the result."""
-    one_in = max(ceil(shard_size / SAMPLE_PER_SHARD), ceil(fingerprints.count() / MAX_SAMPLE))
+def _sample(fingerprints: DataFrame, one_in: int) -> np.ndarray:
+    """A sample to grow the tops from. It decides how even the shards are, and never the result."""
     chosen = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0).toArrow()
-    leaf_size = min(shard_size, SAMPLE_PER_SHARD)
-    return np.sort(chosen["fingerprint"].to_numpy()).view(np.uint64), leaf_size
+    return np.sort(chosen["fingerprint"].to_numpy()).view(np.uint64)
 
 
 def _placements(points: np.ndarray, tree: int, splits: dict[str, Split]) -> pa.RecordBatch:
