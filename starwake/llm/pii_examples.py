@@ -80,7 +80,8 @@ FAMILIES = (
     Family(
         None,
         (
-            *("N ### ###", "N#.###.###", "N## ### ### ###", "#.#######", "##.######", "0.################"),
+            *("N ### ###", "N#.###.###", "N## ### ### ###"),
+            *("#" * (1 + places % 3) + "." + "#" * places for places in range(5, 17)),
             *("#######", "########", "#########", "1#########", "1############", "####################"),
             *("978-#-###-#####-#", "# # ## ## ## ##", "## ## ## ## ## ## ##", "####-####", "#####-####", "###-####"),
         ),
