@@ -32,7 +32,7 @@ from starwake.llm.frames import document_key, or_empty, packed, unpacked
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern looks fewer characters than this beyond a match, so the end of a chunk moves no earlier boundary.
 LOOKAHEAD = 4
-_REMEMBERED_PIECES = 2**18
+_REMEMBERED_PIECES = 2**16
 
 
 @dataclass(frozen=True)
@@ -136,16 +136,14 @@ def encode(
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The raw bytes of the ids, concatenated. Null and empty lists give no bytes; an unknown id is an error."""
-    tokens = vocabulary.tokens
+    table = pa.array(vocabulary.tokens, pa.binary())
 
     @F.arrow_udf("binary")
-    def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(tokens, pa.binary())
-        for batch in batches:
-            ids, lengths = flat(batch)
-            _, token_offsets, content = table.take(ids).buffers()
-            offsets = np.frombuffer(token_offsets, np.int32)[offsets_of(lengths)]
-            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets), content])
+    def concatenate(id_lists: pa.Array) -> pa.Array:
+        ids, lengths = flat(id_lists)
+        _, token_offsets, content = table.take(ids).buffers()
+        offsets = np.frombuffer(token_offsets, np.int32)[offsets_of(lengths)]
+        return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(offsets), content])
 
     return concatenate(token_ids)
 
