@@ -37,9 +37,7 @@ def top_repos_summary(
     """
     board = with_repository(latest_snapshots(snapshots), repositories).select("repo_id", *SHOWN)
     rows, merged = _merge_ids(board, SHOWN)
-    counted = with_contributor_count(rows, contributors)
-    if merged is not None:
-        counted = _recounted(counted, members(contributors).join(merged, "repo_id"), [])
+    counted = _recounted(with_contributor_count(rows, contributors), members(contributors).join(merged, "repo_id"), [])
     return counted.select(*SHOWN, "contributor_count", weights.score()).orderBy(
         F.desc_nulls_first("penetration_score"), *SHOWN
     )
@@ -69,12 +67,12 @@ def daily_leaderboards(
     arrivals = joined.groupBy("repo_id", F.col("since").alias("snapshot_date")).agg(F.count("*").alias("arrivals"))
     counted = as_of(snapshots, [arrivals], contributor_count=F.sum("arrivals")).fillna(0, subset="contributor_count")
 
-    board = with_repository(counted, repositories).select("repo_id", "snapshot_date", *SHOWN, "contributor_count")
-    rows, merged = _merge_ids(board, ["snapshot_date", *SHOWN], F.max("contributor_count").alias("contributor_count"))
-    if merged is not None:
-        present = joined.join(merged, "repo_id").where(~known("since") | (F.col("since") <= F.col("snapshot_date")))
-        rows = materialize(_recounted(rows, present, ["snapshot_date"]))
-    scored = rows.select("snapshot_date", *SHOWN, "contributor_count", weights.score())
+    keys = ["snapshot_date", *SHOWN]
+    board = materialize(with_repository(counted, repositories).select("repo_id", *keys, "contributor_count"))
+    rows, merged = _merge_ids(board, keys, F.max("contributor_count").alias("contributor_count"))
+    present = joined.join(merged, "repo_id").where(~known("since") | (F.col("since") <= F.col("snapshot_date")))
+    recounted = _recounted(rows, present, ["snapshot_date"])
+    scored = materialize(recounted.select(*keys, "contributor_count", weights.score()))
     tops = scored.groupBy("snapshot_date").agg(F.max("penetration_score").alias("top_score"))
     # One row per date, so the calendar bounds the broadcast.
     flagged = scored.join(F.broadcast(tops), "snapshot_date").withColumn("is_top", _is_top(F.col("top_score")))
@@ -99,14 +97,14 @@ def daily_headlines(leaderboards: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _merge_ids(board: DataFrame, keys: list[str], *values: Column) -> tuple[DataFrame, DataFrame | None]:
+def _merge_ids(board: DataFrame, keys: list[str], *values: Column) -> tuple[DataFrame, DataFrame]:
     """One row per combination of ``keys``, under its lowest ``repo_id``.
 
-    Also returns the ids of the rows that stand for several, each with that lowest one as ``row_id``, if there are any.
+    Also returns the ids of the rows that stand for several, each with that lowest one as ``row_id``.
     """
-    rows = materialize(board.groupBy(*keys).agg(F.min("repo_id").alias("repo_id"), F.count("*").alias("ids"), *values))
+    rows = board.groupBy(*keys).agg(F.min("repo_id").alias("repo_id"), F.count("*").alias("ids"), *values)
     shared = rows.where(F.col("ids") > 1).select(*keys, F.col("repo_id").alias("row_id"))
-    return rows, None if shared.isEmpty() else skew.split_join(board.select("repo_id", *keys), shared, keys)
+    return rows, skew.split_join(board.select("repo_id", *keys), shared, keys)
 
 
 def _recounted(rows: DataFrame, merged_members: DataFrame, keys: list[str]) -> DataFrame:
