@@ -17,8 +17,8 @@ from starwake.sources.scratch import materialize
 def repository_communities(repositories: DataFrame, contributors: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Each repository's community, named by its lowest id, and its size.
 
-    Merges and sweeps take turns until they raise the modularity by no more than ``tolerance``. A repository that
-    shares nobody with another is a community of one.
+    Merges and sweeps take turns until they raise the modularity among the repositories by no more than ``tolerance``.
+    A repository that shares nobody with another is a community of one.
     """
     links = graph.with_degrees(graph.known_links(repositories, contributors), min_reach=2)
     with graph.routes_over(links) as routes:
@@ -30,13 +30,12 @@ def repository_communities(repositories: DataFrame, contributors: DataFrame, tol
         modularity = -math.inf
         while True:
             persons, swept = _sweep(routes, merged, size_charge)
-            flows = materialize(_flows(routes, persons, swept))
-            before, modularity = modularity, _modularity(flows, size_charge)
+            before, modularity = modularity, _modularity(routes, swept)
             if modularity > before:
                 labels = swept
             if modularity <= before + tolerance:
                 break
-            merged = materialize(_moved(swept, _best_merges(flows, size_charge)))
+            merged = materialize(_moved(swept, _best_merges(_flows(routes, persons, swept), size_charge)))
 
     label = F.coalesce("label", "repo_id").alias("label")
     placed = repositories.join(labels, "repo_id", "left").select("repo_id", label)
@@ -70,16 +69,16 @@ def _flows(routes: graph.Routes, persons: DataFrame, repositories: DataFrame) ->
     return labelled.groupBy("label", "other").agg(F.count("*").alias("links"))
 
 
-def _modularity(flows: DataFrame, size_charge: float) -> float:
-    """The share of the links that stay within a community, less the share that would by chance."""
-    inside = F.sum(F.when(F.col("label") == F.col("other"), F.col("sent")).otherwise(0))
-    by_chance = F.sum("sent").cast("double") * F.sum("got") * size_charge
-    surplus = _both_ends(flows).groupBy("label").agg((inside - by_chance).alias("surplus"))
-    return round((surplus.agg(F.sum("surplus")).first()[0] or 0.0) * size_charge, 9)
+def _modularity(routes: graph.Routes, repositories: DataFrame) -> float:
+    """The modularity of the network in which someone in n repositories ties each two with the weight 1 / (n - 1).
 
-
-def _both_ends(flows: DataFrame) -> DataFrame:
-    return flows.selectExpr("stack(2, label, other, links, 0L, other, label, 0L, links) AS (label, other, sent, got)")
+    A person with m of them in one community puts m * (m - 1) such ties inside it, so no pair needs to be listed.
+    """
+    links, total = F.col("count").cast("double"), max(routes.link_count, 1)
+    memberships = routes.to_people(repositories).groupBy("label", "username", "reach").count()
+    surplus = F.sum(links * (links - 1) / (F.col("reach") - 1)) / total - F.pow(F.sum(links) / total, 2)
+    by_community = memberships.groupBy("label").agg(surplus.alias("surplus"))
+    return round(by_community.agg(F.sum("surplus")).first()[0] or 0.0, 9)
 
 
 def _best_merges(flows: DataFrame, size_charge: float) -> DataFrame:
@@ -89,7 +88,9 @@ def _best_merges(flows: DataFrame, size_charge: float) -> DataFrame:
     merges many at once without ever chaining distant ones together.
     """
     ties = materialize(
-        _both_ends(flows).groupBy("label", "other").agg(F.sum("sent").alias("sent"), F.sum("got").alias("got"))
+        flows.selectExpr("stack(2, label, other, links, 0L, other, label, 0L, links) AS (label, other, sent, got)")
+        .groupBy("label", "other")
+        .agg(F.sum("sent").alias("sent"), F.sum("got").alias("got"))
     )
     sized = skew.with_group_stats(ties, ["label"], "other", all_sent=F.sum("sent"), all_got=F.sum("got"))
     sized = skew.with_group_stats(sized, ["other"], "label", other_sent=F.sum("got"), other_got=F.sum("sent"))

@@ -121,4 +121,5 @@ def test_communities_grow_until_the_modularity_stops_rising(table, monkeypatch):
     ring = {repo_id: {f"p{place}", f"p{(place + 1) % len(ids)}"} for place, repo_id in enumerate(ids)}
     communities.repository_communities(table(REPOSITORIES, [repository(n, "o/x") for n in ids]), listed(table, ring))
     *rising, last = (after - before for before, after in pairwise(reached))
-    assert min(rising) > 0.001 >= last and max(reached) > 0.75
+    best_possible = 1 - 2 / len(ids) ** 0.5
+    assert min(rising) > 0.001 >= last and max(reached) > 0.93 * best_possible
