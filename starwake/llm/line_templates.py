@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.llm.frames import document_key, lookup_join, packed, unpacked, words
+from starwake.operators import skew
 from starwake.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -152,7 +153,7 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     exploded = sized.select("wording", "leaf", "lines", "length", F.posexplode("tokens").alias("at", "token"))
     fields = exploded.select("wording", "lines", "length", "at", F.xxhash64("leaf", "at", "token").alias("field"))
     votes = fields.groupBy("field").agg(F.sum("lines").alias("votes")).where(F.col("votes") >= tree.min_documents)
-    supported = lookup_join(fields, materialize(votes), ["field"])
+    supported = skew.split_join(fields, votes, ["field"])
 
     ranked, needed = F.col("ranked"), _constants_needed(F.col("length"), tree)
     kept = F.filter(ranked, lambda field: field["votes"] >= _NEARLY_AS_COMMON * F.get(ranked, needed - 1)["votes"])
