@@ -94,7 +94,7 @@ FAMILIES = (
     ),
     Family(
         None,
-        ("???? at ?????.com", "????? at ???.????.org", "????? at #.##", "?????@#.#.##", "## @ #.##", "??? at ????.????"),
+        ("???? at ?????.com", "????? at ???.????.org", "??? at #.##", "????@#.#.##", "## @ #.##", "??? at ????.????"),
         (*_NEUTRAL, "You can {} today.", "Contact: {}"),
     ),
 )
