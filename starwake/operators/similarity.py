@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starwake.operators import ordering, skew
 from starwake.operators.contributors import people
 from starwake.operators.graph import with_degrees
-from starwake.operators.grids import for_each
 from starwake.sources.scratch import materialize
 
 # Someone in more repositories than this is a hub.
