@@ -1,40 +1,32 @@
 """A quality classifier by Naive Bayes support vectors (Wang and Manning, 2012).
 
-A text is the set of its n-grams: of words, and of word shapes, which show shouting, symbol noise and repetition in
-any language. Each indicator is scaled by the log-count ratio of the two classes, and a linear model with hinge loss
-is fitted on the scaled indicators by dual coordinate descent (Hsieh et al., 2008).
+A text is the set of its n-grams of words and of word shapes. Each indicator is scaled by the log-count ratio of the
+two classes, and a linear model with hinge loss is fitted on the scaled indicators by dual coordinate descent (Hsieh
+et al., 2008).
 
 The ratios are counted on the cluster, over all labelled texts. Only the descent runs on a bounded sample.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
 from starwake.llm.arrays import as_lists, flat, joined_lists, offsets_of
 from starwake.llm.calibration import Calibration
 from starwake.llm.frames import lookup_join, or_empty, packed, unpacked
+from starwake.llm.ngrams import FEATURES, FIRST_SHAPE, NgramReader
 from starwake.sources.scratch import materialize
 
-# N-grams are hashed to features: those of words first, then those of shapes.
-WORD_BITS, SHAPE_BITS = 20, 16
-FEATURES = 2**WORD_BITS + 2**SHAPE_BITS
 # Counts travel in slices of this many features.
 _SLICE = 2**11
 # One labelled text in this many is kept out of the fit, to calibrate the score.
 _CALIBRATION_FOLDS = 5
 # Until held-out texts say otherwise, a text on the margin is taken to be good 19 times in 20.
 _PRIOR_CALIBRATION = Calibration(slope=3.0)
-_REMEMBERED_WORDS = 2**18
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_SHAPE_RUNS = ((r"\p{Lu}{2,}", "\1\1"), (r"\p{Lu}", "\1"), (r"[\p{L}\p{M}]+", "\2"), (r"\p{N}+", "\3"))
 
 
 @dataclass(frozen=True)
@@ -67,10 +59,9 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            indicators = _indicator_reader()
+            reader = NgramReader()
             for texts in batches:
-                found = (indicators(text.as_py()) for text in texts)
-                margins = [_margin(own, ratios, weights, bias) if len(own) else None for own in found]
+                margins = [_margin(own, ratios, weights, bias) if len(own) else None for own in reader.features(texts)]
                 yield pa.array(margins, pa.float64())
 
         return F.coalesce(self.calibration.probability(margin(or_empty(text).cast("binary"))), F.lit(0.0))
@@ -94,9 +85,9 @@ def fit_quality_model(examples: DataFrame, training: Training = Training()) -> Q
 
     @F.arrow_udf("array<int>")
     def indicators(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        read = _indicator_reader()
+        reader = NgramReader()
         for texts in batches:
-            yield joined_lists([read(text.as_py()) for text in texts], np.int32)
+            yield joined_lists(list(reader.features(texts)), np.int32)
 
     # Drawing by the text keeps all copies of one on the same side of the calibration split.
     draw = F.xxhash64(F.lit(training.seed), "text")
@@ -173,10 +164,10 @@ def _class_counts(rows: DataFrame) -> np.ndarray:
     """In how many texts of each class each feature occurs. A task sends one table of counts, however much it reads."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indicators, counts = _indicator_reader(), np.zeros((2, FEATURES), np.int64)
+        reader, counts = NgramReader(), np.zeros((2, FEATURES), np.int64)
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                counts[label, indicators(text.as_py())] += 1
+            for features, label in zip(reader.features(batch["text"]), batch["label"].to_pylist()):
+                counts[label, features] += 1
         yield _in_slices(counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,44 +206,10 @@ def _bounded_sample(rows: DataFrame, indicators: Column, training: Training) ->
     return read.where(F.col("turn") <= turns).toArrow().sort_by([("turn", "ascending"), ("label", "ascending")])
 
 
-def _indicator_reader() -> Callable[[bytes], np.ndarray]:
-    """A function from a text to its sorted distinct features: word 1- and 2-grams, and shape 1- to 3-grams."""
-    shape_runs = [(regex.compile(pattern).sub, mark) for pattern, mark in _SHAPE_RUNS]
-
-    @lru_cache(_REMEMBERED_WORDS)
-    def hashes(word: bytes) -> int:
-        shape = word.decode(errors="replace")
-        lowered = shape.lower()
-        if shape == lowered and shape.isalpha():
-            shape = "\2"
-        else:
-            for replace, mark in shape_runs:
-                shape = replace(mark, shape)
-        return xxh32_intdigest(lowered.encode()) << 32 | xxh32_intdigest(shape.encode())
-
-    def indicators(text: bytes) -> np.ndarray:
-        both = np.fromiter(map(hashes, text.split()), np.uint64)
-        words, shapes = both >> np.uint64(32), both & np.uint64(2**32 - 1)
-        # A word that repeats the one before has a shape of its own.
-        shapes[1:] += words[1:] == words[:-1]
-        shape_features = _hashed_ngrams(shapes, 3, SHAPE_BITS) + 2**WORD_BITS
-        features = np.sort(np.concatenate([_hashed_ngrams(words, 2, WORD_BITS), shape_features]))
-        return features[np.diff(features, prepend=-1) > 0]
-
-    return indicators
-
-
-def _hashed_ngrams(hashes: np.ndarray, longest: int, bits: int) -> np.ndarray:
-    grams = [hashes * _MIX]
-    for length in range(1, longest):
-        grams.append((grams[-1][:-1] + hashes[length:]) * _MIX)
-    return (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int32)
-
-
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """The features' ratios. Words and shapes are each cut to unit length, so that long texts don't dominate."""
     values = ratios[features]
-    for family in np.split(values, [np.searchsorted(features, 2**WORD_BITS)]):
+    for family in np.split(values, [np.searchsorted(features, FIRST_SHAPE)]):
         family /= max(float(family @ family) ** 0.5, 1.0)
     return values
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwake.sources import files
 
 # Batches of texts go to Python in at most this many bytes, which bounds the memory of its workers.
-_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
