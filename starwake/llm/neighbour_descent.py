@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
 1. Equal vectors collapse into one node. The leaves of random-projection trees give each node its first neighbours.
-2. In each iteration a node samples some of its neighbours, in both directions, and tries all of theirs.
+2. In each iteration a node samples some of its neighbours, in both directions, and tries theirs.
 3. A list whose every entry reaches the threshold is saturated and doubles, so a link that was found is never lost.
 4. When an iteration finds next to nothing, a sample of nodes is compared with all nodes to audit the recall. If it
    falls short, fresh trees are merged in and the descent goes on.
@@ -17,7 +17,7 @@ from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.llm.arrays import as_lists, as_matrix, flat, places_in_runs
@@ -72,11 +72,14 @@ def near_duplicate_vectors(
     usable = finite_vectors(embeddings, id_column, vector_column).where(F.exists("vector", lambda value: value != 0))
     members = materialize(skew.with_group_stats(usable, ["vector"], "id", node=F.min("id"), copies=F.count("*")))
     nodes = members.where(F.col("id") == F.col("node")).select("node", "vector", "copies")
-    links, recall = _Graph(nodes.drop("copies"), descent).links()
-
-    ends = links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("linked", "node"))
-    weighed = ends.join(nodes.drop("vector"), "node").groupBy(F.col("linked").alias("node"))
-    standing = weighed.agg(F.sum("copies").alias("others")).join(roots(links), "node", "left")
+    lists, recall = _Graph(nodes.drop("copies"), descent).descend()
+
+    links = lists.select("node", F.slice("neighbours", 1, _link_count(descent)).alias("linked"))
+    # A link counts for both its ends, even if only one of them has found it.
+    edges = links.select("node", F.explode("linked").alias("other"))
+    ends = edges.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("other", "node")).distinct()
+    weighed = ends.join(nodes.drop("vector"), "node").groupBy(F.col("other").alias("node"))
+    standing = weighed.agg(F.sum("copies").alias("others")).join(roots(_spanning(links)), "node", "left")
     results = lookup_join(members.drop("vector"), materialize(standing), ["node"], "left")
 
     component = F.coalesce("root", "node", "id")
@@ -90,6 +93,21 @@ def near_duplicate_vectors(
     )
 
 
+def _link_count(descent: Descent) -> Column:
+    """How many of a list's first entries reach the threshold."""
+    return F.size(F.filter("cosines", lambda cosine: cosine >= descent.threshold))
+
+
+def _spanning(links: DataFrame) -> DataFrame:
+    """Edges with the same components as the links: from each node and all it is ``linked`` to, to the lowest of them.
+
+    The lists of a dense group have the same lowest node, so the group comes down to one edge per member.
+    """
+    together = F.array_append("linked", F.col("node"))
+    stars = links.select(F.array_min(together).alias("low"), together.alias("nodes"))
+    return materialize(stars.select(F.explode("nodes").alias("high"), "low").where("high > low").distinct())
+
+
 class _Graph:
     """The steps of the descent over materialized rows of ``node`` and ``vector``."""
 
@@ -98,8 +116,8 @@ class _Graph:
         self.size, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
         self.width = width or 1
 
-    def links(self) -> tuple[DataFrame, float]:
-        """The materialized links ``(high, low)``, and their audited recall."""
+    def descend(self) -> tuple[DataFrame, float]:
+        """The materialized final lists, and their audited recall."""
         descent = self.descent
         lists = self.best_of(self.seed_lists(0))
         found = self.count_links(lists)
@@ -113,9 +131,7 @@ class _Graph:
         else:
             recall = self.audit(lists, 0)
             warnings.warn(f"The descent didn't settle in {iteration} iterations; its recall is about {recall:.3f}.")
-        edges = _edges(lists).where(F.col("cosine") >= descent.threshold)
-        pairs = edges.select(F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low"))
-        return materialize(pairs.distinct()), recall
+        return lists, recall
 
     def seed_lists(self, attempt: int) -> DataFrame:
         """For each tree and node, a list of the nearest nodes in its leaf. Crowded leaves are split at random."""
@@ -145,14 +161,19 @@ class _Graph:
         return np.random.default_rng([descent.seed, attempt]).standard_normal((trees, depth, self.width))
 
     def neighbours_of_neighbours(self, lists: DataFrame, iteration: int) -> DataFrame:
-        """Each ``node`` with every ``candidate`` that is new to it among its sampled guides and their neighbours."""
+        """Each ``node`` with every ``candidate`` that is new to it among its sampled guides and their neighbours.
+
+        A guide offers its whole enlarged list only to a node that it links with.
+        """
         ends = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "guide")
         is_link = (F.col("cosine") >= self.descent.threshold).alias("is_link")
         draw = F.xxhash64("node", "neighbour", F.lit(iteration)).alias("draw")
         around = _edges(lists).select("*", is_link, draw).select(ends, "is_link", "draw")
         guided = ordering.top_rows(around, ["node"], [F.desc("is_link"), "draw"], self.descent.explored)
-        offers = lists.select(F.col("node").alias("guide"), F.array_append("neighbours", F.col("node")).alias("offer"))
-        gathered = guided.join(offers, "guide").groupBy("node").agg(F.collect_list("offer").alias("offers"))
+        guides = lists.select(F.col("node").alias("guide"), F.col("neighbours").alias("known"))
+        offer = F.when(F.col("is_link"), F.col("known")).otherwise(F.slice("known", 1, self.descent.neighbours))
+        offers = F.collect_list(F.array_append(offer, F.col("guide")))
+        gathered = guided.join(guides, "guide").groupBy("node").agg(offers.alias("offers"))
         new = F.explode(F.array_except(F.flatten("offers"), F.array_append("neighbours", F.col("node"))))
         return gathered.join(lists, "node").select("node", new.alias("candidate"))
 
@@ -182,8 +203,7 @@ class _Graph:
         return materialize(gathered.select("node", merged.alias("merged")).select("node", "merged.*"))
 
     def link_counts(self, lists: DataFrame) -> DataFrame:
-        links = F.filter("cosines", lambda cosine: cosine >= self.descent.threshold)
-        return lists.select("node", F.size(links).alias("found"))
+        return lists.select("node", _link_count(self.descent).alias("found"))
 
     def count_links(self, lists: DataFrame) -> int:
         return self.link_counts(lists).agg(F.sum("found")).first()[0] or 0
