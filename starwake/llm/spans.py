@@ -6,6 +6,9 @@ Positions count code points from 0, and the spans of an array are in the order o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Finding a code point means counting from the start of a string, so texts are cut into blocks of this many first.
+_BLOCK = 512
+
 
 def describe(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
@@ -18,18 +21,26 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans share the first one's mark."""
+    """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans share the first one's mark.
+
+    The time grows with the length of the text plus the number of spans, not with their product.
+    """
+
+    def rewritten(cut: Column) -> Column:
+        def up_to_mark(span: Column, earlier: Column) -> Column:
+            # A span overlaps no earlier one exactly if as many spans have ended before it as have started.
+            end = cut["ends"][earlier]
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(end <= span["start"], F.concat(_between(cut["blocks"], end, span["start"]), mark))
 
-    def cut(done: Column, span: Column) -> Column:
-        between = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        marked = F.concat(done["text"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return _progress(
-            F.when(span["start"] < done["end"], done["text"]).otherwise(marked), F.greatest(done["end"], span["end"])
-        )
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), F.substr(text, F.array_max(cut["ends"]) + 1))
 
-    start = _progress(F.lit(""), F.lit(0))
-    return F.aggregate(spans, start, cut, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0).alias("blocks")
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0).alias("ends")
+    # As the argument of a lambda, the blocks and ends are computed once and not again for each span.
+    return F.when(F.size(spans) == 0, text).otherwise(F.transform(F.array(F.struct(blocks, ends)), rewritten)[0])
 
 
-def _progress(text: Column, end: Column) -> Column:
-    return F.struct(text.alias("text"), end.cast("int").alias("end"))
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    first, last = ((position / _BLOCK).cast("int") for position in (start, end))
+    return F.substr(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % _BLOCK + 1, end - start)

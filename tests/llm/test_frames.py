@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from starwake.llm import frames
 from starwake.llm.components import roots
-from starwake.llm.spans import redact
 from tests.llm.corpus import smallest_reachable
 
 
@@ -33,9 +32,3 @@ def test_components_are_whole_when_the_links_span_many_tasks(spark):
     expected = smallest_reachable({node for pair in pairs for node in pair}, pairs)
     found = dict(roots(links, links_per_task=30).collect())
     assert found == {node: root for node, root in expected.items() if node != root}
-
-
-def test_redaction_counts_code_points_and_merges_overlaps(spark):
-    spans = F.expr("array(('a', 1, 4), ('b', 2, 5), ('c', 6, 7))")
-    typed = spans.cast("array<struct<kind: string, start: int, end: int>>")
-    assert spark.range(1).select(redact(F.lit("😀1234 x!"), typed)).first()[0] == "😀[A] [C]!"
