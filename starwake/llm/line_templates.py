@@ -164,11 +164,3 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
         .select("wording", kept.alias("fields"))
         .select("wording", F.xxhash64("fields.field").alias("template"), F.col("fields.at").alias("kept"))
     )
-
-
-def _has_digit(token: Column) -> Column:
-    return token.rlike("[0-9]")
-
-
-def _masked(token: Column) -> Column:
-    return F.when(_has_digit(token), WILDCARD).otherwise(token)
