@@ -70,10 +70,13 @@ class QualityModel:
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The ``text`` and ``label`` of the documents that have one. A null id or label is no label."""
+    """The ``text`` and ``label`` of the documents that have one. A null id or label is no label.
+
+    The result is materialized, since a fit passes over it three times and must not join the whole corpus each time.
+    """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).dropna()
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return lookup_join(texts, materialize(known.distinct()), ["id"]).select("text", "label")
+    return materialize(lookup_join(texts, materialize(known.distinct()), ["id"]).select("text", "label"))
 
 
 def fit_quality_model(examples: DataFrame, training: Training = Training()) -> QualityModel:
