@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starwake.llm.arrays import flat, joined_lists, offsets_of
 from starwake.llm.frames import document_key, or_empty, packed, unpacked
+from starwake.operators import skew
 
 # The pre-tokens of the 50k byte-level vocabularies: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -127,7 +128,7 @@ def encode(
     text = or_empty(F.col("row")[text_column])
     is_long = F.octet_length(text) > chunking.stride
     stitched = _encode_in_chunks(rows.where(is_long).select("document", text.alias("text")), vocabulary, chunking)
-    joined = rows.where(is_long).join(stitched.hint("shuffle_merge"), "document", "left")
+    joined = skew.split_join(rows.where(is_long), stitched.hint("shuffle_merge"), ["document"], "left")
     both = rows.where(~is_long).unionByName(joined, allowMissingColumns=True)
     unstitched = F.when(F.col("ids").isNull(), text).otherwise("")
     whole = _encode_between(vocabulary)(unstitched.cast("binary"), F.lit(0), F.lit(None).cast("int"))
@@ -168,7 +169,7 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     numbered = texts.select("document", cut.alias("strides")).select(
         "document", F.posexplode(overlapping).alias("number", "chunk")
     )
-    return numbered.repartition("document", "number").distinct()
+    return numbered.dropDuplicates(["document", "number"])
 
 
 def _seams(chunks: DataFrame, vocabulary: Vocabulary, chunking: Chunking) -> DataFrame:

@@ -84,7 +84,7 @@ def near_duplicate_vectors(
 
     component = F.coalesce("root", "node", "id")
     ids = embeddings.select(F.col(id_column).cast("long").alias("id"))
-    return ids.join(results, "id", "left").select(
+    return skew.split_join(ids, results, ["id"], "left").select(
         F.col("id").alias(id_column),
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("others", F.lit(0))).alias("n_links"),
         component.alias("component_id"),

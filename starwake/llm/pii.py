@@ -18,6 +18,7 @@ from starwake.llm.calibration import Calibration, logistic
 from starwake.llm.frames import document_key, or_empty, packed, unpacked
 from starwake.llm.pii_candidates import KINDS, feature_names, propose
 from starwake.llm.spans import redact
+from starwake.operators import skew
 from starwake.sources.scratch import materialize
 
 # One annotated text in this many is kept out of the fit, to calibrate on.
@@ -86,7 +87,7 @@ def find_pii(documents: DataFrame, model: PiiModel, id_column: str = "doc_id", t
     rows = packed(documents, document=document_key(id_column, text_column))
     text = F.col("row")[text_column]
     candidates = materialize(propose(rows.select("document", or_empty(text).alias("text"))))
-    found = rows.join(_selected_spans(candidates, model), "document", "left")
+    found = skew.split_join(rows, _selected_spans(candidates, model), ["document"], "left")
     spans = F.coalesce("spans", F.array())
     return unpacked(found, spans=spans, redacted=redact(text, spans))
 

@@ -91,8 +91,7 @@ def propose(texts: DataFrame) -> DataFrame:
     kinds = F.lit([KINDS.index(generator.kind) for generator in GENERATORS])
     strict = F.lit([generator.strict for generator in GENERATORS])
     placed = (
-        matches.repartition("document")
-        .distinct()
+        matches.distinct()
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(earlier).cast("int"))
         .withColumns({"start": F.col("end") - F.length("value"), "kind": kinds[F.col("generator")]})
         .withColumn("digit_string", F.regexp_replace("value", "[^0-9]+", ""))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.llm.frames import lookup_join, or_empty, packed, unpacked
+from starwake.operators import skew
 from starwake.operators.grids import literal_rows
 from starwake.sources.scratch import materialize
 
@@ -79,7 +80,8 @@ def _judged(
     confirmed = F.when(_digest(F.col("expression")) == F.col("digest"), F.col("decision"))
     decisions = hits.groupBy("page").agg(F.max(confirmed).alias("decision"))
     verdict = F.coalesce("decision.verdict", F.lit(default))
-    return urls.join(decisions, "page", "left").withColumns({"rule": F.col("decision.rule"), "verdict": verdict})
+    decided = skew.split_join(urls, decisions, ["page"], "left")
+    return decided.withColumns({"rule": F.col("decision.rule"), "verdict": verdict})
 
 
 def _rule_index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
