@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -86,6 +87,18 @@ class Vocabulary:
 
         return lambda pieces: np.frombuffer(b"".join(map(merge, pieces)), "<i4")
 
+    def text_encoder(self) -> Callable[..., np.ndarray]:
+        """A function from UTF-8 bytes, and optionally two boundaries in their text, to the ids between those."""
+        split, encode_pieces = self.splitter(), self.piece_encoder()
+
+        def encode_text(text: bytes, start: int = 0, end: int | None = None) -> np.ndarray:
+            pieces = split(text.decode(errors="replace"), start)
+            if end is not None:
+                pieces = pieces[: list(accumulate(map(len, pieces), initial=start)).index(end)]
+            return encode_pieces(pieces)
+
+        return encode_text
+
 
 @cache
 def _unknown_to_tiktoken() -> str:
@@ -124,15 +137,35 @@ def encode(
     id are encoded like any others. Other columns pass through, except one named ``token_ids``. An empty table stays
     empty.
     """
-    rows = packed(documents, document=document_key(id_column, text_column))
-    text = or_empty(F.col("row")[text_column])
-    is_long = F.octet_length(text) > chunking.stride
-    stitched = _encode_in_chunks(rows.where(is_long).select("document", text.alias("text")), vocabulary, chunking)
-    joined = skew.split_join(rows.where(is_long), stitched.hint("shuffle_merge"), ["document"], "left")
-    both = rows.where(~is_long).unionByName(joined, allowMissingColumns=True)
-    unstitched = F.when(F.col("ids").isNull(), text).otherwise("")
-    whole = _encode_between(vocabulary)(unstitched.cast("binary"), F.lit(0), F.lit(None).cast("int"))
-    return unpacked(both, token_ids=F.coalesce("ids", whole))
+    whole = _encode_between(vocabulary)("unstitched", F.lit(0), F.lit(None).cast("int"))
+    rows = _with_stitched_ids(documents, vocabulary, chunking, id_column, text_column)
+    return unpacked(rows, token_ids=F.coalesce("ids", whole))
+
+
+def encode_and_decode(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    chunking: Chunking = Chunking(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows of ``encode``, with the bytes that their ids ``decode`` to in a column ``decoded``.
+
+    Calling those two in turn gives the same, but keeps two Python workers busy for each task instead of one.
+    """
+    table = pa.array(vocabulary.tokens, pa.binary())
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def there_and_back(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encoder = None
+        for texts, stitched in batches:
+            encoder = encoder or vocabulary.text_encoder()
+            ids = pc.coalesce(stitched, joined_lists([encoder(text.as_py()) for text in texts], np.int32))
+            yield pa.StructArray.from_arrays([ids, _concatenated(ids, table)], ["ids", "decoded"])
+
+    rows = _with_stitched_ids(documents, vocabulary, chunking, id_column, text_column)
+    both = rows.select("row", there_and_back("unstitched", "ids").alias("both"))
+    return unpacked(both, token_ids=F.col("both.ids"), decoded=F.col("both.decoded"))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -141,14 +174,31 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def concatenate(id_lists: pa.Array) -> pa.Array:
-        ids, lengths = flat(id_lists)
-        _, token_offsets, content = table.take(ids).buffers()
-        offsets = np.frombuffer(token_offsets, np.int32)[offsets_of(lengths)]
-        return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(offsets), content])
+        return _concatenated(id_lists, table)
 
     return concatenate(token_ids)
 
 
+def _concatenated(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids, lengths = flat(id_lists)
+    _, token_offsets, content = tokens.take(ids).buffers()
+    offsets = np.frombuffer(token_offsets, np.int32)[offsets_of(lengths)]
+    return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(offsets), content])
+
+
+def _with_stitched_ids(
+    documents: DataFrame, vocabulary: Vocabulary, chunking: Chunking, id_column: str, text_column: str
+) -> DataFrame:
+    """Each packed row with either the ``ids`` of its stitched chunks, or its ``unstitched`` bytes to encode whole."""
+    rows = packed(documents, document=document_key(id_column, text_column))
+    text = or_empty(F.col("row")[text_column])
+    is_long = F.octet_length(text) > chunking.stride
+    stitched = _encode_in_chunks(rows.where(is_long).select("document", text.alias("text")), vocabulary, chunking)
+    joined = skew.split_join(rows.where(is_long), stitched.hint("shuffle_merge"), ["document"], "left")
+    both = rows.where(~is_long).unionByName(joined, allowMissingColumns=True)
+    return both.withColumn("unstitched", F.when(F.col("ids").isNull(), text).otherwise("").cast("binary"))
+
+
 def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunking: Chunking) -> DataFrame:
     """The ``ids`` of each ``document`` whose chunks all have a seam."""
     chunks = _chunks(texts, chunking)
@@ -211,15 +261,10 @@ def _encode_between(vocabulary: Vocabulary) -> Callable[..., Column]:
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        split, encoder = vocabulary.splitter(), None
+        encoder = None
         for texts, starts, ends in batches:
-            encoder = encoder or vocabulary.piece_encoder()
-            encoded = []
-            for text, start, end in zip(texts, starts.to_pylist(), ends.to_pylist()):
-                pieces = split(text.as_py().decode(errors="replace"), start)
-                if end is not None:
-                    pieces = pieces[: list(accumulate(map(len, pieces), initial=start)).index(end)]
-                encoded.append(encoder(pieces))
-            yield joined_lists(encoded, np.int32)
+            encoder = encoder or vocabulary.text_encoder()
+            parts = zip(texts, starts.to_pylist(), ends.to_pylist())
+            yield joined_lists([encoder(text.as_py(), start, end) for text, start, end in parts], np.int32)
 
     return encode_pieces

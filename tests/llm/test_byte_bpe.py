@@ -35,6 +35,8 @@ def test_ids_equal_those_of_the_whole_text_and_decode_to_it(spark, vocabulary, w
     assert Counter(row[:2] for row in found) == Counter(rows)
     for _, text, ids, decoded in found:
         assert (ids, decoded) == (whole_text_encoder.encode_ordinary(text or ""), (text or "").encode())
+    at_once = byte_bpe.encode_and_decode(table, vocabulary, chunking).select("doc_id", "text", "token_ids", "decoded")
+    assert Counter(repr(tuple(row)) for row in at_once.collect()) == Counter(repr(tuple(row)) for row in found)
 
 
 def test_prose_is_stitched_from_chunks_but_one_enormous_word_is_not(spark, vocabulary, whole_text_encoder):
@@ -52,5 +54,6 @@ def test_every_code_point_is_split_as_the_vocabulary_expects(vocabulary, whole_t
         assert encode_pieces(split(text)).tolist() == whole_text_encoder.encode_ordinary(text), hex(start)
 
 
-def test_an_empty_table_stays_empty(spark, vocabulary):
-    assert byte_bpe.encode(documents(spark, []), vocabulary).collect() == []
+@pytest.mark.parametrize("operator", [byte_bpe.encode, byte_bpe.encode_and_decode])
+def test_an_empty_table_stays_empty(spark, vocabulary, operator):
+    assert operator(documents(spark, []), vocabulary).collect() == []
