@@ -37,11 +37,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and say whether they decode back to it. A null text counts as empty."""
-    vocabulary = byte_bpe.Vocabulary.read()
-    round_trip = byte_bpe.decode("token_ids", vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    encoded = byte_bpe.encode(docs, vocabulary)
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("text")
+    """Replace each text by its ``token_ids``, and say whether they decode back to it. A null text counts as empty.
+
+    Other columns pass through, unless they are named like a result or ``decoded``.
+    """
+    encoded = byte_bpe.encode_and_decode(docs, byte_bpe.Vocabulary.read())
+    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    checked = encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
+    return checked.drop("text", "decoded")
 
 
 STAGES = [
