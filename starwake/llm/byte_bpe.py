@@ -35,6 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The pattern looks fewer characters than this beyond a match, so the end of a chunk moves no earlier boundary.
 LOOKAHEAD = 4
 _REMEMBERED_PIECES = 2**16
+_CODE_POINTS_PER_STEP = 2**12
 
 
 @dataclass(frozen=True)
@@ -104,10 +105,12 @@ class Vocabulary:
 def _unknown_to_tiktoken() -> str:
     """The ranges of letters and digits that ``regex`` knows and tiktoken, with its older Unicode tables, doesn't."""
     letter_or_digit = r"[\p{L}\p{N}]"
-    known = "".join(regex.findall(letter_or_digit, "".join(map(chr, range(sys.maxunicode + 1)))))
     single_bytes = {bytes([value]): value for value in range(256)}
     sieve = tiktoken.Encoding("sieve", pat_str=letter_or_digit, mergeable_ranks=single_bytes, special_tokens={})
-    newer = sorted(set(known) - set(sieve.decode(sieve.encode_ordinary(known))))
+    newer = []
+    for first in range(0, sys.maxunicode + 1, _CODE_POINTS_PER_STEP):
+        known = "".join(regex.findall(letter_or_digit, "".join(map(chr, range(first, first + _CODE_POINTS_PER_STEP)))))
+        newer += sorted(set(known) - set(sieve.decode(sieve.encode_ordinary(known))))
     runs = (list(run) for _, run in groupby(enumerate(newer), lambda entry: ord(entry[1]) - entry[0]))
     return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
 
