@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-1. Equal vectors collapse into one node. The leaves of random-projection trees give each node its first neighbours.
+1. Equal vectors collapse into one node, and the links of ``crowds``, which no list could hold, are counted apart. The
+   leaves of random-projection trees give every other node its first neighbours.
 2. In each iteration a node samples some of its neighbours, in both directions, and tries theirs.
 3. A list whose every entry reaches the threshold is saturated and doubles, so a link that was found is never lost.
 4. When an iteration finds next to nothing, a sample of nodes is compared with all nodes to audit the recall. If it
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from starwake.llm.arrays import as_lists, as_matrix, flat, places_in_runs
 from starwake.llm.components import roots
+from starwake.llm.crowds import split_off_crowds
 from starwake.llm.frames import lookup_join
-from starwake.llm.vectors import finite_vectors
+from starwake.llm.vectors import finite_vectors, unit_rows
 from starwake.operators import ordering, skew
 from starwake.sources.scratch import materialize
 
@@ -41,6 +43,8 @@ class Descent:
     # Trees are added until a pair right at the threshold shares no leaf with at most this probability.
     leaf_size: int = 512
     seed_miss_rate: float = 0.01
+    # From about this many similar vectors on, a group's links are counted instead of listed.
+    crowd_size: int = 512
     # The descent has settled when an iteration adds no more than this share to the links.
     tolerance: float = 0.001
     audit_size: int = 1_024
@@ -50,7 +54,7 @@ class Descent:
 
     def __post_init__(self):
         sizes = (self.neighbours, self.explored, self.leaf_size - 1, self.audit_size, self.max_iterations)
-        if min(sizes) < 1 or not 0 < self.threshold < 1 or not 0 < self.seed_miss_rate < 1:
+        if min(*sizes, self.crowd_size) < 1 or not 0 < self.threshold < 1 or not 0 < self.seed_miss_rate < 1:
             raise ValueError(f"{self} needs positive sizes, and a threshold and a miss rate between 0 and 1.")
 
     def capacity(self, links: np.ndarray) -> np.ndarray:
@@ -72,14 +76,17 @@ def near_duplicate_vectors(
     usable = finite_vectors(embeddings, id_column, vector_column).where(F.exists("vector", lambda value: value != 0))
     members = materialize(skew.with_group_stats(usable, ["vector"], "id", node=F.min("id"), copies=F.count("*")))
     nodes = members.where(F.col("id") == F.col("node")).select("node", "vector", "copies")
-    lists, recall = _Graph(nodes.drop("copies"), descent).descend()
+    scattered, counted = split_off_crowds(nodes, descent.threshold, descent.crowd_size)
+    lists, recall = _Graph(scattered.drop("copies"), descent).descend()
 
     links = lists.select("node", F.slice("neighbours", 1, _link_count(descent)).alias("linked"))
     # A link counts for both its ends, even if only one of them has found it.
     edges = links.select("node", F.explode("linked").alias("other"))
     ends = edges.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("other", "node")).distinct()
-    weighed = ends.join(nodes.drop("vector"), "node").groupBy(F.col("other").alias("node"))
-    standing = weighed.agg(F.sum("copies").alias("others")).join(roots(_spanning(links)), "node", "left")
+    listed = ends.join(nodes.drop("vector"), "node").select("other", "copies").toDF("node", "others")
+    totals = listed.unionByName(counted.drop("low")).groupBy("node").agg(F.sum("others").alias("others"))
+    stars = _stars(links).unionByName(counted.select(F.col("node").alias("high"), "low"))
+    standing = totals.join(roots(materialize(stars.where("high > low").distinct())), "node", "left")
     results = lookup_join(members.drop("vector"), materialize(standing), ["node"], "left")
 
     component = F.coalesce("root", "node", "id")
@@ -98,14 +105,14 @@ def _link_count(descent: Descent) -> Column:
     return F.size(F.filter("cosines", lambda cosine: cosine >= descent.threshold))
 
 
-def _spanning(links: DataFrame) -> DataFrame:
+def _stars(links: DataFrame) -> DataFrame:
     """Edges with the same components as the links: from each node and all it is ``linked`` to, to the lowest of them.
 
     The lists of a dense group have the same lowest node, so the group comes down to one edge per member.
     """
     together = F.array_append("linked", F.col("node"))
     stars = links.select(F.array_min(together).alias("low"), together.alias("nodes"))
-    return materialize(stars.select(F.explode("nodes").alias("high"), "low").where("high > low").distinct())
+    return stars.select(F.explode("nodes").alias("high"), "low")
 
 
 class _Graph:
@@ -139,12 +146,12 @@ class _Graph:
 
         @F.arrow_udf("array<long>")
         def leaves(vectors: pa.Array) -> pa.Array:
-            units = _unit_rows(vectors, width)
+            units = unit_rows(vectors, width)
             codes = np.stack([(units @ tree.T > 0) @ (1 << np.arange(len(tree))) for tree in planes], axis=1)
             return as_lists(codes.ravel(), np.full(len(codes), len(planes)))
 
         def nearest(leaf: pa.Table) -> pa.Table:
-            return _nearest_in_leaf(leaf["node"].to_numpy(), _unit_rows(leaf["vector"], width), descent)
+            return _nearest_in_leaf(leaf["node"].to_numpy(), unit_rows(leaf["vector"], width), descent)
 
         placed = self.nodes.select("*", F.posexplode(leaves("vector")).alias("tree", "leaf"))
         parts = placed.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / (2 * descent.leaf_size)).alias("parts"))
@@ -183,7 +190,7 @@ class _Graph:
 
         @F.arrow_udf("double")
         def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-            return pa.array(np.einsum("ij,ij->i", _unit_rows(left, width), _unit_rows(right, width)))
+            return pa.array(np.einsum("ij,ij->i", unit_rows(left, width), unit_rows(right, width)))
 
         others = self.nodes.select(F.col("node").alias("candidate"), F.col("vector").alias("other"))
         return pairs.join(others, "candidate").join(self.nodes, "node").select(
@@ -212,13 +219,13 @@ class _Graph:
         """The mean share of its true links that a sampled node has found; 1 if none of them has any."""
         width, threshold = self.width, self.descent.threshold
         sample = self.nodes.orderBy(F.xxhash64("node", F.lit(draw))).limit(self.descent.audit_size).toArrow()
-        sampled, units = sample["node"].to_numpy(), _unit_rows(sample["vector"], width)
+        sampled, units = sample["node"].to_numpy(), unit_rows(sample["vector"], width)
 
         def count_true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(len(sampled), np.int64)
             for batch in batches:
                 for some in (batch.slice(start, 1_024) for start in range(0, len(batch), 1_024)):
-                    linked = units @ _unit_rows(some["vector"], width).T >= threshold
+                    linked = units @ unit_rows(some["vector"], width).T >= threshold
                     counts += (linked & (sampled[:, None] != some["node"].to_numpy())).sum(axis=1)
             yield pa.record_batch({"node": sampled[counts > 0], "links": counts[counts > 0]})
 
@@ -232,13 +239,6 @@ def _edges(lists: DataFrame) -> DataFrame:
     return lists.select("node", F.inline(F.arrays_zip("neighbours", "cosines")).alias("neighbour", "cosine"))
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = as_matrix(vectors, width, np.float64)
-    # Scaling first keeps the squares of very large and very small components within range.
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
-
-
 def _nearest_in_leaf(nodes: np.ndarray, units: np.ndarray, descent: Descent) -> pa.Table:
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)

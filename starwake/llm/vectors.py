@@ -1,8 +1,12 @@
 """The embedding rows that the vector operators work on."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwake.llm.arrays import as_matrix
+
 
 def finite_vectors(embeddings: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """The ``id`` and ``vector`` of the rows that have an id and a vector of finite components.
@@ -13,3 +17,11 @@ def finite_vectors(embeddings: DataFrame, id_column: str, vector_column: str) ->
     # NaN sorts above infinity, and a null component makes the whole test null.
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     return rows.where(F.col("id").isNotNull() & finite).groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Non-zero vectors as matrix rows of length 1, padded with zeros to ``width``."""
+    matrix = as_matrix(vectors, width, np.float64)
+    # Scaling first keeps the squares of very large and very small components within range.
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
