@@ -72,6 +72,8 @@ def near_duplicate_vectors(
     that are null, empty, zero, or hold a null or non-finite component, link with nothing. Equal vectors all link with
     each other. Short vectors are padded with zeros. Rows that share an id count as one vector, the smallest, and get
     the same result. Other columns are ignored, and an empty table gives an empty result.
+
+    The recall is that of the descent alone. Links between equal vectors, and those of a crowd's members, are exact.
     """
     usable = finite_vectors(embeddings, id_column, vector_column).where(F.exists("vector", lambda value: value != 0))
     members = materialize(skew.with_group_stats(usable, ["vector"], "id", node=F.min("id"), copies=F.count("*")))

@@ -1,12 +1,14 @@
 """Large groups of similar vectors, made up from random numbers, against a comparison of all pairs."""
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from starwake.llm import crowds
 from starwake.llm.neighbour_descent import Descent, near_duplicate_vectors
 from starwake.sources.scratch import materialize
-from tests.llm.corpus import embeddings, smallest_reachable
+from tests.llm.corpus import embeddings, smallest_reachable, with_clashing_columns
 
 WIDTH = 24
 
@@ -56,6 +58,20 @@ def test_a_table_that_is_one_crowd_is_one_component(spark):
     assert sorted(result.collect()) == [(1, 0, 1), (5, 1_999, 2_000)]
 
 
+def test_odd_rows_in_and_beside_a_crowd(spark):
+    members = [*enumerate(around(0, 0.01, 40, 1).tolist()), (40, [1e300]), (41, [1e-300, 0.0]), (42, [1e300])]
+    rim, fringe = ((node, around(degrees, 0, 1, 0)[0].tolist()) for node, degrees in ((43, 15), (44, 30)))
+    unusable = [(45, [0.0]), (46, [1.0, None]), (47, [1.0, float("nan")]), (None, [1.0])]
+    table = embeddings(spark, [*members, rim, rim, fringe, *unusable])
+    result = near_duplicate_vectors(with_clashing_columns(table, "crowd", "ring", "copies"), Descent(crowd_size=8))
+    assert Counter(row[:3] for row in result.collect()) == {
+        **{(node, 43, 0): 1 for node, _ in members},
+        (43, 44, 0): 2,
+        (44, 1, 0): 1,
+        **{(node, 0, node): 1 for node, _ in unusable},
+    }
+
+
 def test_tiles_with_an_empty_side_add_nothing(spark, monkeypatch):
     monkeypatch.setattr(crowds, "TILE_SIZE", 1)
     vectors = np.vstack([around(0, 0.01, 12, 1), around(16, 0.01, 4, 2)])
