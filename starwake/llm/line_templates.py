@@ -31,17 +31,16 @@ class TemplateTree:
     """The shape of the tree, and what counts as recurring.
 
     A template keeps at least the share ``similarity`` of its tokens, and at least two besides the leading ones,
-    so that short lines don't match just by how they begin. Numbers aside, it has at most ``max_variables`` wildcards.
+    so that short lines don't match just by how they begin. All its other tokens may be wildcards.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
-    max_variables: int = 4
     min_documents: int = 5
 
     def __post_init__(self):
-        if min(self.leading_tokens, self.max_variables) < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
-            raise ValueError(f"{self} needs counts of 0 or more, a similarity in (0, 1] and at least 2 documents.")
+        if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
+            raise ValueError(f"{self} needs a depth of 0 or more, a similarity in (0, 1] and at least 2 documents.")
 
 
 def recurring_templates(
@@ -110,16 +109,23 @@ def _lines_with_shared_segments(
 ) -> DataFrame:
     """The parsed lines that agree with enough others in their leaf and in some segment. Only hashes are compared."""
     texts = documents.select(document_key(id_column, text_column), F.split(text_column, "\n")).toDF("document", "lines")
-    every_line = _parsed(texts.select("document", F.posexplode("lines").alias("number", "line")), tree)
-    hashed = materialize(every_line.select("document", "number", _segments(tree).alias("segments")))
-    segments = hashed.select("document", "number", F.explode("segments").alias("segment"))
-    shared = segments.groupBy("segment").count().where(F.col("count") >= tree.min_documents).select("segment")
-    places = lookup_join(segments, materialize(shared), ["segment"], "left_semi").select("document", "number")
-    chosen = places.distinct().groupBy("document").agg(F.collect_list("number").alias("numbers"))
+    lines = _parsed(texts.select("document", F.posexplode("lines").alias("number", "line")), tree)
+    # Lines that share a segment share their leaf, so those of lonely leaves need not be cut into segments at all.
+    for hashes in (F.array("leaf"), _segments(tree)):
+        lines = _lines_sharing(hashes, lines, texts, tree)
+    return lines.withColumn("wording", F.xxhash64("tokens"))
+
+
+def _lines_sharing(hashes: Column, lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``lines`` that have one of their ``hashes`` in common with enough others, parsed anew from ``texts``."""
+    hashed = materialize(lines.select("document", "number", hashes.alias("hashes")))
+    keys = hashed.select("document", "number", F.explode("hashes").alias("hash"))
+    shared = keys.groupBy("hash").count().where(F.col("count") >= tree.min_documents).select("hash")
+    places = lookup_join(keys, materialize(shared), ["hash"], "left_semi").select("document", "number")
+    chosen = places.groupBy("document").agg(F.collect_set("number").alias("numbers"))
 
     picked = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.col("lines")[at].alias("line")))
-    lines = lookup_join(texts, materialize(chosen), ["document"]).select("document", F.inline(picked))
-    return _parsed(lines, tree).withColumn("wording", F.xxhash64("tokens"))
+    return _parsed(lookup_join(texts, materialize(chosen), ["document"]).select("document", F.inline(picked)), tree)
 
 
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -135,15 +141,16 @@ def _segments(tree: TemplateTree) -> Column:
     """A hash for each segment of the tokens after the leading ones. Lines of one leaf are cut alike."""
     length = F.size("tokens")
     count, rest = length - _constants_needed(length, tree) + 1, F.greatest(length - tree.leading_tokens, F.lit(0))
-    hashes = []
-    for index in range(tree.max_variables + 1):
-        start, end = ((rest * edge / count).cast("int") + tree.leading_tokens for edge in (index, index + 1))
-        hashes.append(F.xxhash64("leaf", F.lit(index), F.slice("tokens", start + 1, end - start)))
-    return F.slice(F.array(*hashes), 1, count)
+
+    def segment(index: Column) -> Column:
+        start, end = ((rest * edge.cast("long") / count).cast("int") for edge in (index, index + 1))
+        return F.xxhash64("leaf", index, F.slice("tokens", tree.leading_tokens + start + 1, end - start))
+
+    return F.transform(F.sequence(F.lit(0), count - 1), segment)
 
 
 def _constants_needed(length: Column, tree: TemplateTree) -> Column:
-    least = [F.ceil(length * tree.similarity), length - tree.max_variables, F.lit(tree.leading_tokens + 2)]
+    least = [F.ceil(length * tree.similarity), F.lit(tree.leading_tokens + 2)]
     return F.least(length, F.greatest(*least)).cast("int")
 
 

@@ -18,7 +18,7 @@ POSTS = [
 
 def plainly_cleaned(rows: list[tuple], tree: TemplateTree) -> dict:
     def needed(tokens: list[str]) -> int:
-        least = [math.ceil(len(tokens) * tree.similarity), len(tokens) - tree.max_variables, tree.leading_tokens + 2]
+        least = [math.ceil(len(tokens) * tree.similarity), tree.leading_tokens + 2]
         return min(len(tokens), max(least))
 
     def segments(leaf: tuple, tokens: list[str]) -> list[tuple]:
@@ -55,6 +55,19 @@ def test_variable_fields_are_generalised(spark):
     ]
 
 
+def test_the_number_of_variable_words_follows_the_length_of_the_line(spark):
+    def line(seed: int, length: int, variables: int) -> str:
+        tokens = prose(length + variables, length).split()
+        for n, word in enumerate(prose(seed, variables).split()):
+            tokens[2 + n * (length - 2) // variables] = word
+        return " ".join(tokens)
+
+    templated, too_varied = [(20, 5), (20, 8), (60, 24), (500, 200)], (20, 9)
+    rows = [(n, "\n".join(line(n, *shape) for shape in [*templated, too_varied])) for n in range(6)]
+    cleaned = drop_recurring_lines(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in cleaned} == {n: line(n, *too_varied) for n in range(6)}
+
+
 def test_recurring_templates_go_and_everything_else_stays(spark):
     many_lines = "\n".join(prose(1_000 + n, 8) for n in range(5_000))
     untouched = [
