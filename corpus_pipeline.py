@@ -20,10 +20,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but the first document that has them, and recount ``n_chars``.
 
-    The first keeps them, or a text with many copies would vanish altogether. Every row stays, even if it is emptied.
+    The first keeps them, or a text with many copies would vanish altogether. A row that loses all its words was
+    nothing but a copy, and goes. Every other row stays.
     """
-    cleaned = line_templates.drop_recurring_lines(docs, keep_first=True, count_column=None)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = line_templates.drop_recurring_lines(docs, keep_first=True, count_column="_lines_dropped")
+    worded = cleaned.where((F.col("_lines_dropped") == 0) | F.col("text").rlike(r"\S")).drop("_lines_dropped")
+    return worded.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

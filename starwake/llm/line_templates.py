@@ -4,11 +4,12 @@
 2. The tree leads a line by its number of tokens, and then by its leading tokens, to a leaf.
 3. The lines of a leaf vote for the token that they have at each position. A line's template keeps its best supported
    tokens, and generalises the rest to ``<*>``.
-4. Lines whose template occurs in enough documents are dropped.
+4. Lines whose template occurs in enough documents are dropped. For all but short lines, two documents are enough.
 
 Votes take the place of comparing lines one after another. They are sums, so the result doesn't depend on the order
 of the rows, and no task has to hold a whole leaf. Prose is sorted out before the vote: a line is cut into one more
-segment than a template may have variable words, so all lines of a template agree in some whole segment.
+segment than a template may have variable words, so all lines of a template agree in some whole segment. A wording
+that has no segment in common with another can't share a template with one, and is its own template without a vote.
 """
 
 from dataclasses import dataclass
@@ -32,11 +33,15 @@ class TemplateTree:
 
     A template keeps at least the share ``similarity`` of its tokens, and at least two besides the leading ones,
     so that short lines don't match just by how they begin. All its other tokens may be wildcards.
+
+    A template of ``long_line`` tokens or more recurs from two documents on. Shorter lines can match by chance, and
+    need ``min_documents``. From that many on, a template of any length is boilerplate.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_documents: int = 5
+    long_line: int = 8
 
     def __post_init__(self):
         if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -47,10 +52,12 @@ def recurring_templates(
     documents: DataFrame, tree: TemplateTree = TemplateTree(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Each recurring ``template`` with the number of its ``documents``, to review before dropping anything."""
-    lines = _templated_lines(documents, tree, id_column, text_column)
-    spelled = F.transform("tokens", lambda token, at: F.when(F.array_contains("kept", at), token).otherwise(WILDCARD))
-    counts = lines.groupBy(F.array_join(spelled, " ").alias("template"))
-    return counts.agg(F.count_distinct("document").alias("documents")).where(F.col("documents") >= tree.min_documents)
+    texts = _split_texts(documents, id_column, text_column)
+    lines = _every_line(texts, tree)
+    lines = lookup_join(lines, _templates(materialize(lines.drop("tokens")), texts, tree), ["wording"])
+    spelled = F.transform("tokens", lambda token, at: F.when(~F.array_contains("kept", at), WILDCARD).otherwise(token))
+    counts = lines.groupBy(F.array_join(spelled, " ").alias("template"), "quorum")
+    return counts.agg(F.count_distinct("document").alias("documents")).where("documents >= quorum").drop("quorum")
 
 
 def drop_recurring_lines(
@@ -64,19 +71,22 @@ def drop_recurring_lines(
     """Every row, without the lines of recurring templates in its text, and with their number in ``count_column``.
 
     With ``keep_first``, each template stays in the document with the smallest id, so that nothing vanishes from the
-    corpus altogether. Lines end at line feeds, and the other lines keep their order and their exact characters.
+    corpus altogether. A template in too few documents to be boilerplate always stays there. Lines end at line feeds,
+    and the other lines keep their order and their exact characters.
 
     Blank lines always stay, a null text stays null, and a text that loses every line becomes empty. Texts and lines
     of any length are read whole. Rows equal in id and text count as one document and get the same result; a null
-    id is the smallest. Other columns pass through, except one named like the count. An empty table stays empty.
+    id comes last. Other columns pass through, except one named like the count. An empty table stays empty.
     """
-    lines = materialize(_templated_lines(documents, tree, id_column, text_column).drop("tokens", "kept"))
-    templates = lines.select("template", "document").distinct().groupBy("template")
-    counts = templates.agg(F.count("*").alias("documents"), F.min("document").alias("first"))
-    recurring = materialize(counts.where(F.col("documents") >= tree.min_documents).drop("documents"))
-    doomed = lookup_join(lines, recurring, ["template"])
-    if keep_first:
-        doomed = doomed.where(F.col("document") != F.col("first"))
+    texts = _split_texts(documents, id_column, text_column)
+    lines = materialize(_every_line(texts, tree).drop("tokens"))
+    lines = lookup_join(lines, _templates(lines, texts, tree), ["wording"])
+    templates = lines.select("template", "quorum", "document").distinct().groupBy("template", "quorum")
+    first = F.min(F.struct(F.col("document.id").isNull(), "document"))["document"]
+    counts = templates.agg(F.count("*").alias("documents"), first.alias("first"))
+    keeper = F.when(F.lit(keep_first) | (F.col("documents") < tree.min_documents), F.col("first"))
+    recurring = materialize(counts.where("documents >= quorum").select("template", keeper.alias("keeper")))
+    doomed = lookup_join(lines, recurring, ["template"]).where(~F.col("document").eqNullSafe(F.col("keeper")))
     cuts = materialize(doomed.groupBy("document").agg(F.collect_set("number").alias("dropped")))
 
     rows = packed(documents, document=document_key(id_column, text_column))
@@ -95,46 +105,60 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), rejoined)[0]
 
 
-def _templated_lines(documents: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
-    """The lines that have a template: ``document``, ``number``, ``tokens``, ``template`` and its ``kept`` positions."""
-    lines = materialize(_lines_with_shared_segments(documents, tree, id_column, text_column))
-    # Equal lines, which can be a large part of all lines, vote as one wording with the weight of their number.
-    wordings = lines.groupBy("wording", "leaf", "tokens").agg(F.count("*").alias("lines"))
-    templates = materialize(_templates(materialize(wordings), tree))
-    return lookup_join(lines, templates, ["wording"]).drop("wording", "leaf")
+def _split_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(document_key(id_column, text_column), F.split(text_column, "\n")).toDF("document", "lines")
 
 
-def _lines_with_shared_segments(
-    documents: DataFrame, tree: TemplateTree, id_column: str, text_column: str
-) -> DataFrame:
-    """The parsed lines that agree with enough others in their leaf and in some segment. Only hashes are compared."""
-    texts = documents.select(document_key(id_column, text_column), F.split(text_column, "\n")).toDF("document", "lines")
-    lines = _parsed(texts.select("document", F.posexplode("lines").alias("number", "line")), tree)
-    # Lines that share a segment share their leaf, so those of lonely leaves need not be cut into segments at all.
-    for hashes in (F.array("leaf"), _segments(tree)):
-        lines = _lines_sharing(hashes, lines, texts, tree)
-    return lines.withColumn("wording", F.xxhash64("tokens"))
+def _every_line(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    return _parsed(texts.select("document", F.posexplode("lines").alias("number", "line")), tree)
+
+
+def _templates(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The materialized ``template`` of each ``wording`` that has one, and its ``kept`` positions; null keeps all."""
+    # Equal lines, which can be a large part of all lines, are read once and vote with the weight of their number.
+    document = F.struct(*(F.first(f"document.{part}").alias(part) for part in ("id", "digest")))
+    example = [document.alias("document"), F.first("number").alias("number")]
+    wordings = materialize(lines.groupBy("wording", "leaf", "quorum").agg(F.count("*").alias("copies"), *example))
+
+    alike = materialize(_with_shared_segments(wordings, texts, tree))
+    voters = materialize(_read(lookup_join(wordings, alike, ["wording"], "left_semi"), texts, tree).distinct())
+    repeated = lookup_join(wordings.where("copies >= quorum"), alike, ["wording"], "left_anti")
+    literal = repeated.select("wording", F.col("wording").alias("template"))
+    return materialize(_voted_templates(voters, tree).unionByName(literal, allowMissingColumns=True))
+
+
+def _with_shared_segments(wordings: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``wording`` that agrees with others in its leaf and in some segment. Only hashes are compared."""
+    accompanied = _read(_sharing(wordings, "leaf"), texts, tree)
+    hashed = materialize(accompanied.select("wording", "quorum", "copies", _segments(tree).alias("hashes")).distinct())
+    segments = hashed.select("wording", "quorum", "copies", F.explode("hashes").alias("segment"))
+    return _sharing(segments, "segment").select("wording").distinct()
+
 
+def _sharing(wordings: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is common to several wordings, which have enough lines between them to recur."""
+    counts = wordings.groupBy(key, "quorum").agg(F.count("*").alias("wordings"), F.sum("copies").alias("copies"))
+    shared = materialize(counts.where("wordings > 1 AND copies >= quorum").select(key))
+    return lookup_join(wordings, shared, [key], "left_semi")
 
-def _lines_sharing(hashes: Column, lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``lines`` that have one of their ``hashes`` in common with enough others, parsed anew from ``texts``."""
-    hashed = materialize(lines.select("document", "number", hashes.alias("hashes")))
-    keys = hashed.select("document", "number", F.explode("hashes").alias("hash"))
-    shared = keys.groupBy("hash").count().where(F.col("count") >= tree.min_documents).select("hash")
-    places = lookup_join(keys, materialize(shared), ["hash"], "left_semi").select("document", "number")
-    chosen = places.groupBy("document").agg(F.collect_set("number").alias("numbers"))
 
-    picked = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.col("lines")[at].alias("line")))
-    return _parsed(lookup_join(texts, materialize(chosen), ["document"]).select("document", F.inline(picked)), tree)
+def _read(wordings: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The wordings with their tokens, parsed from the line that stands for each. Repeated rows repeat a wording."""
+    chosen = wordings.groupBy("document").agg(F.collect_list(F.struct("number", "copies")).alias("places"))
+    picked = F.transform("places", lambda place: F.struct(place["copies"], F.col("lines")[place["number"]]))
+    lines = lookup_join(texts, materialize(chosen), ["document"]).select(F.inline(picked).alias("copies", "line"))
+    return _parsed(lines, tree)
 
 
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that isn't blank as its ``tokens`` and its ``leaf``."""
+    """Each line that isn't blank as ``tokens``, their hash ``wording``, its ``leaf``, and its ``quorum`` to recur."""
     line = F.col("line")
     # A line of nothing but numbers would match every other of its length, so it is taken literally.
     masked = F.when(line.rlike("[0-9]") & line.rlike(_WITHOUT_DIGIT), F.regexp_replace(line, _WITH_DIGIT, WILDCARD))
     tokenised = lines.where(line.rlike(r"\S")).withColumn("tokens", words(masked.otherwise(line))).drop("line")
-    return tokenised.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)))
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+    quorum = F.when(F.size("tokens") >= tree.long_line, 2).otherwise(tree.min_documents)
+    return tokenised.withColumns({"wording": F.xxhash64("tokens"), "leaf": leaf, "quorum": quorum})
 
 
 def _segments(tree: TemplateTree) -> Column:
@@ -154,16 +178,19 @@ def _constants_needed(length: Column, tree: TemplateTree) -> Column:
     return F.least(length, F.greatest(*least)).cast("int")
 
 
-def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+def _voted_templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each wording that has enough supported tokens, and the positions that it has ``kept``."""
     sized = wordings.withColumn("length", F.size("tokens"))
-    exploded = sized.select("wording", "leaf", "lines", "length", F.posexplode("tokens").alias("at", "token"))
-    fields = exploded.select("wording", "lines", "length", "at", F.xxhash64("leaf", "at", "token").alias("field"))
-    votes = fields.groupBy("field").agg(F.sum("lines").alias("votes")).where(F.col("votes") >= tree.min_documents)
-    supported = skew.split_join(fields, votes, ["field"])
+    exploded = sized.select("*", F.posexplode("tokens").alias("at", "token"))
+    fields = exploded.withColumn("field", F.xxhash64("leaf", "at", "token")).drop("leaf", "tokens", "token")
+    votes = fields.groupBy("field", "quorum").agg(F.sum("copies").alias("votes")).where("votes >= quorum")
+    supported = skew.split_join(fields.drop("copies", "quorum"), votes.drop("quorum"), ["field"])
 
     ranked, needed = F.col("ranked"), _constants_needed(F.col("length"), tree)
-    kept = F.filter(ranked, lambda field: field["votes"] >= _NEARLY_AS_COMMON * F.get(ranked, needed - 1)["votes"])
+    weakest = F.get(ranked, needed - 1)["votes"]
+    # A token too rare for boilerplate must not split a template that is common enough for it.
+    least = F.greatest(_NEARLY_AS_COMMON * weakest, F.least(weakest, F.lit(tree.min_documents)))
+    kept = F.filter(ranked, lambda field: field["votes"] >= least)
     return (
         supported.groupBy("wording", "length")
         .agg(F.sort_array(F.collect_list(F.struct("votes", "at", "field")), asc=False).alias("ranked"))

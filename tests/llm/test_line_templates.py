@@ -21,6 +21,9 @@ def plainly_cleaned(rows: list[tuple], tree: TemplateTree) -> dict:
         least = [math.ceil(len(tokens) * tree.similarity), tree.leading_tokens + 2]
         return min(len(tokens), max(least))
 
+    def quorum(leaf: tuple) -> int:
+        return 2 if leaf[0] >= tree.long_line else tree.min_documents
+
     def segments(leaf: tuple, tokens: list[str]) -> list[tuple]:
         rest, count = tokens[tree.leading_tokens :], len(tokens) - needed(tokens) + 1
         return [(leaf, n, *rest[len(rest) * n // count : len(rest) * (n + 1) // count]) for n in range(count)]
@@ -32,16 +35,25 @@ def plainly_cleaned(rows: list[tuple], tree: TemplateTree) -> dict:
             if tokens := line.split() if set(masked) == {"<*>"} else masked:
                 parsed[doc_id, number] = ((len(tokens), *tokens[: tree.leading_tokens]), tokens)
     seen = Counter(segment for line in parsed.values() for segment in segments(*line))
-    voters = {at: line for at, line in parsed.items() if max(map(seen.get, segments(*line))) >= tree.min_documents}
+    wordings = {(leaf, tuple(tokens)) for leaf, tokens in parsed.values()}
+    variants = Counter(segment for wording in wordings for segment in segments(*wording))
+    shared = {segment for segment, count in seen.items() if count >= quorum(segment[0]) and variants[segment] > 1}
+    voters = {at: line for at, line in parsed.items() if shared.intersection(segments(*line))}
     votes = Counter((leaf, *field) for leaf, tokens in voters.values() for field in enumerate(tokens))
     lines_of = defaultdict(set)
-    for place, (leaf, tokens) in voters.items():
+    for place, (leaf, tokens) in parsed.items():
+        if place not in voters:
+            lines_of[leaf, *enumerate(tokens)].add(place)
+            continue
         support = sorted((votes[leaf, *field] for field in enumerate(tokens)), reverse=True)[needed(tokens) - 1]
-        if support >= tree.min_documents:
-            least = max(0.8 * support, tree.min_documents)
+        if support >= quorum(leaf):
+            least = max(0.8 * support, min(support, tree.min_documents))
             lines_of[leaf, *(field for field in enumerate(tokens) if votes[leaf, *field] >= least)].add(place)
-    recurring = [lines for lines in lines_of.values() if len({doc_id for doc_id, _ in lines}) >= tree.min_documents]
-    dropped = set().union(*recurring)
+    dropped = set()
+    for (leaf, *_), lines in lines_of.items():
+        doc_ids = {doc_id for doc_id, _ in lines}
+        if len(doc_ids) >= quorum(leaf):
+            dropped |= {place for place in lines if len(doc_ids) >= tree.min_documents or place[0] != min(doc_ids)}
     return {
         doc_id: "\n".join(line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in dropped)
         for doc_id, text in rows
@@ -98,6 +110,20 @@ def test_the_first_document_can_keep_its_lines(spark):
     assert {row.doc_id: row.text for row in cleaned.collect()} == {2: "copied text", 4: "", 9: ""}
 
 
+def test_all_but_short_lines_recur_from_two_documents_and_stay_in_the_first(spark):
+    passage, sentence, short, boilerplate = prose(1, 77), prose(2, 8), prose(3, 7), prose(4, 30)
+    rows = [
+        (1, f"{passage} ada\n{sentence}\n{short}\n{boilerplate} ada"),
+        (2, f"{passage} bo\n{sentence}\n{short}\n{boilerplate} ada"),
+        *((n, f"{sentence}\n{short}\n{boilerplate} ada") for n in (3, 4)),
+        (5, f"{boilerplate} bo"),
+    ]
+    table = documents(spark, rows)
+    cleaned = {row.doc_id: row.text for row in drop_recurring_lines(table).collect()}
+    assert cleaned == {1: f"{passage} ada\n{sentence}\n{short}", 2: short, 3: short, 4: short, 5: ""}
+    assert dict(recurring_templates(table).collect()) == {f"{passage} <*>": 2, sentence: 4, f"{boilerplate} <*>": 5}
+
+
 def test_crowded_leaves_equal_brute_force_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     chance = random.Random(0)
