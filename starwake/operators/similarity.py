@@ -52,13 +52,17 @@ def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def related_repositories(contributors: DataFrame, limit: int = 5) -> DataFrame:
-    """For each repository, the ``limit`` others with the highest Jaccard index.
+    """For each repository, the ``limit`` others with the highest Jaccard index."""
+    return nearest_teams(with_degrees(materialize(people(contributors))), limit)
+
+
+def nearest_teams(links: DataFrame, limit: int) -> DataFrame:
+    """``related_repositories`` for ``links`` that already have their degrees.
 
     Ties go to more shared people, then lower ids. An ordinary person's link meets at most ``MAX_ORDINARY_REACH``
     others, so those overlaps are counted directly. Hubs then add their share to these pairs, and to the few hub-only
     pairs that can still win.
     """
-    links = with_degrees(materialize(people(contributors)))
     is_hub = F.col("reach") > MAX_ORDINARY_REACH
     ordinary, hub_links = links.where(~is_hub), links.where(is_hub)
     overlaps = (

@@ -1,16 +1,17 @@
 """The network searches against comparing every pair, on shapes that defeat simpler methods."""
 
 import random
+from collections import Counter
+from decimal import Decimal
 from itertools import combinations, pairwise
 
 import pytest
 
-from starwake.models.people import CIRCLE_SIZE, affinities
-from starwake.operators import communities, graph, network, similarity
-from starwake.operators.contributors import people
+from starwake.models.people import repository_recommendations
+from starwake.operators import communities, network, similarity
 from starwake.sources.schemas import CONTRIBUTORS, REPOSITORIES
 from starwake.sources.scratch import materialize
-from tests.builders import contributor, repository, values
+from tests.builders import contributor, day, repository, values
 
 
 def listed(table, teams: dict[int, set[str]]):
@@ -76,9 +77,19 @@ def test_teams_of_widespread_people_make_candidates_in_proportion_to_the_reposit
 
 
 @pytest.mark.parametrize("count", [2_000, 4_000])
-def test_recommendations_pair_each_link_with_a_bounded_number_of_others(table, count):
-    links = graph.with_degrees(people(listed(table, eight_of_thirty(count))))
-    assert affinities(links).agg({"shared": "sum"}).first()[0] < 1.05 * CIRCLE_SIZE * 8 * count
+def test_recommendations_compare_each_repository_with_a_bounded_number_of_others(table, candidates, count):
+    repository_recommendations(listed(table, eight_of_thirty(count)), cutoff=day(1))
+    assert sum(candidates) == 10 * count
+
+
+def test_recommendations_count_every_overlap_of_widespread_people(table):
+    teams, votes = eight_of_thirty(400), Counter()
+    for own, _, other, _, jaccard in five_nearest(teams):
+        votes.update({(name, other): round(Decimal(jaccard), 9) for name in teams[own] - teams[other]})
+    suggested = sorted(values(repository_recommendations(listed(table, teams), neighbours=5, cutoff=day(1))))
+    for name in set().union(*teams.values()):
+        highest = sorted((votes[name, repo_id] for repo_id in teams), reverse=True)[:10]
+        assert [votes[name, repo_id] for person, _, repo_id in suggested if person == name] == highest
 
 
 @pytest.mark.parametrize(("seed", "threshold"), [(1, 0.7), (2, 0.5)])
