@@ -2,14 +2,17 @@
 
 Every run of one character class is a candidate string. A window slides over it, and the counts of its characters are
 updated with the one that enters and the one that leaves, so each step costs the same however wide the window is.
-Windows that are too random for their class make a span, unless the allow-list explains the candidate.
+Windows that are too random for their class make a span, unless the allow-list explains the candidate. A run that is
+shorter than its class's window is scored as one window, against a threshold scaled to its length.
 """
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log2
+from functools import cache
+from math import comb, log2, sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,12 +41,20 @@ class Format:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``characters`` are random where ``window`` of them carry at least ``min_bits`` each."""
+    """Runs of ``characters`` are random where ``window`` of them carry at least ``min_bits`` each.
+
+    Runs that don't fill a window are judged whole, from ``min_length`` characters on.
+    """
 
     name: str
     characters: str
     window: int
     min_bits: float
+    min_length: int = 16
+
+    @property
+    def shortest(self) -> int:
+        return min(self.min_length, self.window)
 
 
 @dataclass(frozen=True)
@@ -115,7 +126,7 @@ class Scanner:
         if not self.classes:
             return
         any_class = "|".join(f"[{group.characters}]" for group in self.classes)
-        shortest = min(group.window for group in self.classes)
+        shortest = min(group.shortest for group in self.classes)
         for candidate in re.finditer(f"(?:{any_class}){{{shortest},}}", text):
             start = candidate.start()
             if not self.allow_list.allows(candidate[0], text[max(0, start - _CONTEXT) : start]):
@@ -162,7 +173,12 @@ def find_secrets(documents: DataFrame, scanner: Scanner = Scanner(), text_column
 
 def _random_windows(candidate: str, group: CharacterClass) -> Iterator[tuple[int, int]]:
     """The stretches of random windows. One that ends within a window of its run's edge takes the rest with it."""
-    for run in re.finditer(f"[{group.characters}]{{{group.window},}}", candidate):
+    for run in re.finditer(f"[{group.characters}]{{{group.shortest},}}", candidate):
+        if (length := len(run[0])) < group.window:
+            # Digits alone can't reach a full window's threshold, but ids and timestamps could reach a scaled one.
+            if not run[0].isdigit() and next(window_entropies(run[0], length)) >= _scaled_bits(group, length):
+                yield run.span()
+            continue
         entropies = enumerate(window_entropies(run[0], group.window), run.start())
         for start, end in _merged((at, at + group.window) for at, bits in entropies if bits >= group.min_bits):
             yield (
@@ -171,6 +187,29 @@ def _random_windows(candidate: str, group: CharacterClass) -> Iterator[tuple[int
             )
 
 
+@cache
+def _scaled_bits(group: CharacterClass, length: int) -> float:
+    """The entropy that random runs of ``length`` reach about as often as whole windows reach ``min_bits``.
+
+    Its distance from their mean grows like their spread, with the inverse square root of the length.
+    """
+    symbols = _alphabet_size(group.characters)
+    margin = _mean_entropy(symbols, group.window) - group.min_bits
+    return _mean_entropy(symbols, length) - margin * sqrt(group.window / length)
+
+
+@cache
+def _alphabet_size(characters: str) -> int:
+    return sum(1 for _ in filter(re.compile(f"[{characters}]").match, map(chr, range(sys.maxunicode + 1))))
+
+
+def _mean_entropy(symbols: int, length: int) -> float:
+    """The expected entropy of ``length`` characters drawn evenly from so many ``symbols``."""
+    share = 1 / symbols
+    chances = {n: comb(length, n) * share**n * (1 - share) ** (length - n) for n in range(1, length + 1)}
+    return symbols * sum(chance * n / length * log2(length / n) for n, chance in chances.items())
+
+
 def _merged(stretches: Iterator[tuple[int, int]] | list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Join those of some sorted stretches that touch."""
     merged = []
