@@ -15,6 +15,7 @@ import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import acos, ceil, log, log2, pi
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +48,17 @@ class Descent:
     crowd_size: int = 512
     # The descent has settled when an iteration adds no more than this share to the links.
     tolerance: float = 0.001
+    # The audit's sample grows by ``audit_size`` nodes at a time, until ``audit_linked`` of them have a true link.
     audit_size: int = 1_024
+    audit_linked: int = 100
     min_recall: float = 0.99
     max_iterations: int = 50
     seed: int = 0
 
     def __post_init__(self):
         sizes = (self.neighbours, self.explored, self.leaf_size - 1, self.audit_size, self.max_iterations)
-        if min(*sizes, self.crowd_size) < 1 or not 0 < self.threshold < 1 or not 0 < self.seed_miss_rate < 1:
+        shares = (self.threshold, self.seed_miss_rate)
+        if min(*sizes, self.crowd_size, self.audit_linked) < 1 or not all(0 < share < 1 for share in shares):
             raise ValueError(f"{self} needs positive sizes, and a threshold and a miss rate between 0 and 1.")
 
     def capacity(self, links: np.ndarray) -> np.ndarray:
@@ -74,6 +78,7 @@ def near_duplicate_vectors(
     the same result. Other columns are ignored, and an empty table gives an empty result.
 
     The recall is that of the descent alone. Links between equal vectors, and those of a crowd's members, are exact.
+    It is null if the descent had no link to find, which the audit establishes by comparing all pairs.
     """
     usable = finite_vectors(embeddings, id_column, vector_column).where(F.exists("vector", lambda value: value != 0))
     members = materialize(skew.with_group_stats(usable, ["vector"], "id", node=F.min("id"), copies=F.count("*")))
@@ -98,7 +103,7 @@ def near_duplicate_vectors(
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("others", F.lit(0))).alias("n_links"),
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -125,7 +130,7 @@ class _Graph:
         self.size, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
         self.width = width or 1
 
-    def descend(self) -> tuple[DataFrame, float]:
+    def descend(self) -> tuple[DataFrame, float | None]:
         """The materialized final lists, and their audited recall."""
         descent = self.descent
         lists = self.best_of(self.seed_lists(0))
@@ -134,7 +139,7 @@ class _Graph:
             lists = self.best_of(lists.unionByName(self.scored(self.neighbours_of_neighbours(lists, iteration))))
             before, found = found, self.count_links(lists)
             if found - before <= descent.tolerance * found:
-                if (recall := self.audit(lists, iteration)) >= descent.min_recall:
+                if (recall := self.audit(lists, iteration)) is None or recall >= descent.min_recall:
                     break
                 lists = self.best_of(lists.unionByName(self.seed_lists(iteration)))
         else:
@@ -217,10 +222,24 @@ class _Graph:
     def count_links(self, lists: DataFrame) -> int:
         return self.link_counts(lists).agg(F.sum("found")).first()[0] or 0
 
-    def audit(self, lists: DataFrame, draw: int) -> float:
-        """The mean share of its true links that a sampled node has found; 1 if none of them has any."""
+    def audit(self, lists: DataFrame, draw: int) -> float | None:
+        """The mean share of its true links that a sampled node has found; None if no node at all has any.
+
+        The sample grows block by block until enough of its nodes have a link, or until it holds every node.
+        """
+        blocks, shares = ceil(self.size / self.descent.audit_size), []
+        for block in range(blocks):
+            sample = self.nodes.where(F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(blocks)) == block).toArrow()
+            if len(sample):
+                counts = self.link_counts(lists).join(F.broadcast(self.true_link_counts(sample)), "node")
+                shares += [row.found / row.links for row in counts.collect()]
+            if len(shares) >= self.descent.audit_linked:
+                break
+        return fmean(shares) if shares else None
+
+    def true_link_counts(self, sample: pa.Table) -> DataFrame:
+        """The number of ``links`` of each sampled ``node`` that has any, by comparing it with all nodes."""
         width, threshold = self.width, self.descent.threshold
-        sample = self.nodes.orderBy(F.xxhash64("node", F.lit(draw))).limit(self.descent.audit_size).toArrow()
         sampled, units = sample["node"].to_numpy(), unit_rows(sample["vector"], width)
 
         def count_true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,9 +251,7 @@ class _Graph:
             yield pa.record_batch({"node": sampled[counts > 0], "links": counts[counts > 0]})
 
         partial = self.nodes.mapInArrow(count_true_links, "node long, links long")
-        truth = partial.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = self.link_counts(lists).join(F.broadcast(truth), "node").agg(F.avg(F.col("found") / F.col("links")))
-        return recall.fillna(1.0).first()[0]
+        return partial.groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def _edges(lists: DataFrame) -> DataFrame:

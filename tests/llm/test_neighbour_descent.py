@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from starwake.llm.neighbour_descent import Descent, near_duplicate_vectors
+from starwake.llm.neighbour_descent import Descent, _Graph, near_duplicate_vectors
 from tests.llm.corpus import embeddings, smallest_reachable, with_clashing_columns
 
 NAN, INF = float("nan"), float("inf")
@@ -31,6 +31,20 @@ def test_the_audit_reports_the_links_that_a_descent_cut_short_has_missed(spark):
     assert 0 < found.first().audited_recall < 0.5
 
 
+def test_the_audit_grows_until_it_meets_the_few_links_that_there_are(spark):
+    vectors = np.random.default_rng(2).standard_normal((200, 32))
+    vectors[[1, 3]] = vectors[[0, 2]] + 0.01
+    nodes = embeddings(spark, list(enumerate(vectors.tolist()))).toDF("node", "vector")
+    one_pair_of_two = nodes.selectExpr("node", "array(node ^ 1) AS neighbours", "array(double(node < 2)) AS cosines")
+    assert _Graph(nodes, Descent(audit_size=50)).audit(one_pair_of_two, 0) == 0.5
+
+
+def test_the_recall_is_null_if_there_is_no_link_to_measure_it_on(spark):
+    found = near_duplicate_vectors(embeddings(spark, list(enumerate(np.eye(4).tolist()))))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert sorted(map(tuple, found.collect())) == [(n, 0, n, True, None) for n in range(4)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 0.0], [INF, 0.0], [0.0, 0.0]]
     rows = [
