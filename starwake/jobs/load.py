@@ -109,11 +109,11 @@ def load_responses(
     ledger takes the ``steps`` to be all that the visits will ever need.
     """
     ledger = warehouse.ledger
-    landed = collection.watched(responses.where(payloads.is_identified()), watchlist)
+    landed, names = responses.where(payloads.is_identified()), collection.watched_names(watchlist)
     run_dates = partitions_in(with_run_date(responses), "run_date")
     before = ledger.standing(run_dates)
-    pending = landed if ledger.is_empty() else _of_open_visits(landed, before)
-    visits = scratch.materialize(collection.with_stages_passed(payloads.read_visits(pending)))
+    pending, wanted = (landed, names) if ledger.is_empty() else _open_visits(landed, watchlist, before)
+    visits = scratch.materialize(collection.with_stages_passed(payloads.read_visits(pending, wanted=wanted)))
 
     advances = _advances(collection.progress(visits), before)
     if not visits.isEmpty():
@@ -124,15 +124,18 @@ def load_responses(
     return Load(collection.watched(standing, watchlist), advances, responses.where(~payloads.is_identified()), outcomes)
 
 
-def _of_open_visits(responses: DataFrame, standing: DataFrame) -> DataFrame:
-    """The responses of the visits that are new to the ledger, or whose awaited response has landed."""
-    keys = responses.select(RESPONSE_KEY).distinct().join(standing, VISIT_KEY, "left")
+def _open_visits(responses: DataFrame, watchlist: DataFrame, standing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The responses of the runs with open visits, and the keys of those visits.
+
+    A watched name's visit is open if it is new to the ledger, or if its awaited response has landed.
+    """
+    keys = collection.watched(responses.select(RESPONSE_KEY), watchlist).distinct().join(standing, VISIT_KEY, "left")
     is_open = ~known("stages_passed") | (F.col("awaits") == F.col("endpoint"))
     visits = scratch.materialize(keys.where(is_open).select(VISIT_KEY).distinct())
     # The runs are literals, so that the scan skips the files of all others. The schedule bounds their number.
     runs = [run for (run,) in visits.select(F.col("collected_at").cast("string")).distinct().collect()]
     in_open_run = F.col("collected_at").isin([F.lit(run).cast("timestamp_ntz") for run in runs])
-    return responses.where(in_open_run).join(visits, VISIT_KEY, "left_semi")
+    return responses.where(in_open_run), visits
 
 
 def _advances(progress: DataFrame, standing: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@
 4. Lines whose template occurs in enough documents are dropped. For all but short lines, two documents are enough.
 
 Votes take the place of comparing lines one after another. They are sums, so the result doesn't depend on the order
-of the rows, and no task has to hold a whole leaf. Prose is sorted out before the vote: a line is cut into one more
-segment than a template may have variable words, so all lines of a template agree in some whole segment. A wording
-that has no segment in common with another can't share a template with one, and is its own template without a vote.
+of the rows. An ordinary leaf is counted in one task, so that its lines are shuffled whole and once. A crowded leaf is
+counted token by token across all tasks, with the same result.
+
+Prose is sorted out before the vote: a line is cut into one more segment than a template may have variable words, so
+all lines of a template agree in some whole segment. A wording that has no segment in common with another can't share
+a template with one, and is its own template without a vote.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.llm.frames import document_key, lookup_join, packed, unpacked, words
@@ -25,6 +28,9 @@ WILDCARD = "<*>"
 _WITH_DIGIT, _WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+", r"(?<!\S)[^\s0-9]++(?!\S)"
 # Beyond the tokens that a template must keep, it keeps those with this share of the votes of the weakest of them.
 _NEARLY_AS_COMMON = 0.8
+# A leaf with more segments or tokens to count than this is crowded.
+MAX_LEAF_ITEMS = 500_000
+_IS_SHARED = "wordings > 1 AND lines >= quorum"
 
 
 @dataclass(frozen=True)
@@ -121,7 +127,7 @@ def _templates(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFr
     wordings = materialize(lines.groupBy("wording", "leaf", "quorum").agg(F.count("*").alias("copies"), *example))
 
     alike = materialize(_with_shared_segments(wordings, texts, tree))
-    voters = materialize(_read(lookup_join(wordings, alike, ["wording"], "left_semi"), texts, tree).distinct())
+    voters = _read(lookup_join(wordings, alike, ["wording"], "left_semi"), texts, tree)
     repeated = lookup_join(wordings.where("copies >= quorum"), alike, ["wording"], "left_anti")
     literal = repeated.select("wording", F.col("wording").alias("template"))
     return materialize(_voted_templates(voters, tree).unionByName(literal, allowMissingColumns=True))
@@ -130,15 +136,29 @@ def _templates(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFr
 def _with_shared_segments(wordings: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``wording`` that agrees with others in its leaf and in some segment. Only hashes are compared."""
     accompanied = _read(_sharing(wordings, "leaf"), texts, tree)
-    hashed = materialize(accompanied.select("wording", "quorum", "copies", _segments(tree).alias("hashes")).distinct())
-    segments = hashed.select("wording", "quorum", "copies", F.explode("hashes").alias("segment"))
-    return _sharing(segments, "segment").select("wording").distinct()
+    hashed = accompanied.select("wording", "leaf", "quorum", "copies", _segments(tree).alias("hashes"))
+    ordinary, crowded = (
+        part.withColumn("segment", F.explode("hashes")).drop("hashes") for part in _by_leaf(hashed, "hashes")
+    )
+    segment = Window.partitionBy("segment", "leaf")
+    counted = ordinary.withColumns({"wordings": F.count("*").over(segment), "lines": F.sum("copies").over(segment)})
+    alike = counted.where(_IS_SHARED).select("wording", "leaf").distinct().drop("leaf")
+    return alike.unionByName(_sharing(crowded, "segment").select("wording").distinct())
+
+
+def _by_leaf(wordings: DataFrame, items: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct wordings of ordinary leaves, partitioned by leaf, and those of leaves crowded with ``items``."""
+    rows = materialize(wordings.withColumn("length", F.size(items)))
+    sizes = rows.groupBy("leaf").agg(F.sum("length").alias("items"))
+    leaves = materialize(sizes.where(F.col("items") > MAX_LEAF_ITEMS).select("leaf"))
+    ordinary, crowded = (lookup_join(rows, leaves, ["leaf"], how) for how in ("left_anti", "left_semi"))
+    return ordinary.repartition("leaf").distinct(), materialize(crowded.distinct())
 
 
 def _sharing(wordings: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is common to several wordings, which have enough lines between them to recur."""
-    counts = wordings.groupBy(key, "quorum").agg(F.count("*").alias("wordings"), F.sum("copies").alias("copies"))
-    shared = materialize(counts.where("wordings > 1 AND copies >= quorum").select(key))
+    counts = wordings.groupBy(key, "quorum").agg(F.count("*").alias("wordings"), F.sum("copies").alias("lines"))
+    shared = materialize(counts.where(_IS_SHARED).select(key))
     return lookup_join(wordings, shared, [key], "left_semi")
 
 
@@ -180,19 +200,28 @@ def _constants_needed(length: Column, tree: TemplateTree) -> Column:
 
 def _voted_templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each wording that has enough supported tokens, and the positions that it has ``kept``."""
-    sized = wordings.withColumn("length", F.size("tokens"))
-    exploded = sized.select("*", F.posexplode("tokens").alias("at", "token"))
-    fields = exploded.withColumn("field", F.xxhash64("leaf", "at", "token")).drop("leaf", "tokens", "token")
-    votes = fields.groupBy("field", "quorum").agg(F.sum("copies").alias("votes")).where("votes >= quorum")
-    supported = skew.split_join(fields.drop("copies", "quorum"), votes.drop("quorum"), ["field"])
+    ordinary, crowded = map(_fields, _by_leaf(wordings, "tokens"))
+    counted = ordinary.withColumn("votes", F.sum("copies").over(Window.partitionBy("field", "leaf")))
+    votes = crowded.groupBy("field", "quorum").agg(F.sum("copies").alias("votes")).where("votes >= quorum")
+    joined = skew.split_join(crowded.drop("copies", "quorum"), votes.drop("quorum"), ["field"])
+    return _best_fields(counted.where("votes >= quorum"), tree, "leaf").unionByName(_best_fields(joined, tree))
+
+
+def _fields(wordings: DataFrame) -> DataFrame:
+    """A row for each token, whose ``field`` stands for that token ``at`` that position of its leaf."""
+    exploded = wordings.select("*", F.posexplode("tokens").alias("at", "token"))
+    return exploded.withColumn("field", F.xxhash64("leaf", "at", "token")).drop("tokens", "token")
+
 
+def _best_fields(supported: DataFrame, tree: TemplateTree, *partitioned_by: str) -> DataFrame:
+    """Each wording's template, from those of its fields that have enough ``votes`` to recur."""
     ranked, needed = F.col("ranked"), _constants_needed(F.col("length"), tree)
     weakest = F.get(ranked, needed - 1)["votes"]
     # A token too rare for boilerplate must not split a template that is common enough for it.
     least = F.greatest(_NEARLY_AS_COMMON * weakest, F.least(weakest, F.lit(tree.min_documents)))
     kept = F.filter(ranked, lambda field: field["votes"] >= least)
     return (
-        supported.groupBy("wording", "length")
+        supported.groupBy("wording", "length", *partitioned_by)
         .agg(F.sort_array(F.collect_list(F.struct("votes", "at", "field")), asc=False).alias("ranked"))
         .where(F.size(ranked) >= needed)
         .select("wording", kept.alias("fields"))

@@ -22,9 +22,13 @@ STAGES = ("repo", "snapshot", "releases", "contributors")
 STAGE_ENDPOINTS = (payloads.REPO, payloads.REPO, payloads.RELEASES, payloads.CONTRIBUTORS)
 
 
+def watched_names(watchlist: DataFrame) -> DataFrame:
+    return watchlist.select("requested_name").distinct()
+
+
 def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows whose ``requested_name`` is on the watchlist, exactly as it is spelled there."""
-    return rows.join(watchlist.select("requested_name").distinct(), "requested_name", "left_semi")
+    return rows.join(watched_names(watchlist), "requested_name", "left_semi")
 
 
 def with_stages_passed(visits: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def checked_visits(
     responses: DataFrame, watchlist: DataFrame, endpoints: Sequence[payloads.Endpoint] = payloads.ENDPOINTS
 ) -> DataFrame:
     """The visits of watched names, with the number of stages that each passed. No other body is parsed."""
-    return with_stages_passed(payloads.read_visits(watched(responses, watchlist), endpoints))
+    return with_stages_passed(payloads.read_visits(responses, endpoints, watched_names(watchlist)))
 
 
 def passed(stage: str) -> Column:
@@ -138,7 +142,7 @@ def failure_reasons(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     The cause is the first that applies to that stage's response: missing, timeout, http_status, invalid_json,
     wrong_shape or column_rule. The last comes with the ``position``, ``json_key`` and ``rule`` of the first violation.
     """
-    raw = payloads.raw_visits(watched(responses, watchlist))
+    raw = payloads.raw_visits(responses, wanted=watched_names(watchlist))
     reason = F.coalesce(*(F.when(F.col("stages_passed") == index, _reason(index)) for index in range(len(STAGES))))
     reasons = with_stages_passed(raw.select("*", payloads.parsed_bodies())).withColumn("reason", reason)
     cause = F.coalesce("reason.cause", F.lit("missing"))

@@ -35,19 +35,20 @@ def repository_communities(repositories: DataFrame, contributors: DataFrame, tol
                 labels = swept
             if modularity <= before + tolerance:
                 break
-            merged = materialize(_moved(swept, _best_merges(_flows(routes, persons, swept), size_charge)))
+            moves = _best_merges(routes, _flows(routes, persons, swept), size_charge)
+            merged = materialize(_moved(routes.for_join(swept), moves))
 
     label = F.coalesce("label", "repo_id").alias("label")
-    placed = repositories.join(labels, "repo_id", "left").select("repo_id", label)
+    placed = repositories.join(routes.for_join(labels), "repo_id", "left").select("repo_id", label)
     stats = {"community_id": F.min("repo_id"), "community_repos": F.count("*")}
-    return skew.with_group_stats(placed, ["label"], "repo_id", **stats).drop("label")
+    return skew.with_group_stats(routes.for_join(placed), ["label"], "repo_id", **stats).drop("label")
 
 
 def _sweep(routes: graph.Routes, repositories: DataFrame, size_charge: float) -> tuple[DataFrame, DataFrame]:
     """Every person adopts the best label among their repositories, and then every repository among its people."""
 
     def offered(nodes: DataFrame, key: str) -> DataFrame:
-        return skew.with_group_stats(nodes, ["label"], key, volume=F.sum("degree")).drop("degree")
+        return skew.with_group_stats(routes.for_join(nodes), ["label"], key, volume=F.sum("degree")).drop("degree")
 
     def adopted(offers: DataFrame, key: str, degree: str) -> DataFrame:
         merit = F.col("count") - F.col("degree") * F.col("volume") * size_charge
@@ -65,7 +66,8 @@ def _sweep(routes: graph.Routes, repositories: DataFrame, size_charge: float) ->
 def _flows(routes: graph.Routes, persons: DataFrame, repositories: DataFrame) -> DataFrame:
     """The number of ``links`` from the repositories of each ``label`` to the people of each ``other`` label."""
     reached = routes.to_repositories(persons.withColumnRenamed("label", "other"))
-    labelled = skew.salted_join(reached, repositories.select("repo_id", "label"), ["repo_id"], "username")
+    labels = routes.for_join(repositories.select("repo_id", "label"))
+    labelled = skew.salted_join(reached, labels, ["repo_id"], "username")
     return labelled.groupBy("label", "other").agg(F.count("*").alias("links"))
 
 
@@ -81,7 +83,7 @@ def _modularity(routes: graph.Routes, repositories: DataFrame) -> float:
     return round(by_community.agg(F.sum("surplus")).first()[0] or 0.0, 9)
 
 
-def _best_merges(flows: DataFrame, size_charge: float) -> DataFrame:
+def _best_merges(routes: graph.Routes, flows: DataFrame, size_charge: float) -> DataFrame:
     """The ``merged`` label of each ``label`` that moves.
 
     Two communities merge if each gains most from the other, and those that gain most from either join them. That
@@ -92,8 +94,9 @@ def _best_merges(flows: DataFrame, size_charge: float) -> DataFrame:
         .groupBy("label", "other")
         .agg(F.sum("sent").alias("sent"), F.sum("got").alias("got"))
     )
-    sized = skew.with_group_stats(ties, ["label"], "other", all_sent=F.sum("sent"), all_got=F.sum("got"))
-    sized = skew.with_group_stats(sized, ["other"], "label", other_sent=F.sum("got"), other_got=F.sum("sent"))
+    sent, got = F.sum("sent"), F.sum("got")
+    sized = skew.with_group_stats(routes.for_join(ties), ["label"], "other", all_sent=sent, all_got=got)
+    sized = skew.with_group_stats(routes.for_join(sized), ["other"], "label", other_sent=got, other_got=sent)
     by_chance = F.expr("double(all_sent) * other_got + double(other_sent) * all_got") * size_charge
     choices = materialize(
         sized.withColumn("gain", F.col("sent") + F.col("got") - by_chance)
@@ -107,7 +110,7 @@ def _best_merges(flows: DataFrame, size_charge: float) -> DataFrame:
         .where(F.col("count") == 2)
         .select(F.explode("couple").alias("other"), F.array_min("couple").alias("merged"))
     )
-    return skew.salted_join(choices, couples, ["other"], "label").select("label", "merged")
+    return skew.salted_join(routes.for_join(choices), couples, ["other"], "label").select("label", "merged")
 
 
 def _moved(repositories: DataFrame, moves: DataFrame) -> DataFrame:

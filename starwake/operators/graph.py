@@ -4,6 +4,7 @@ Values travel along those links, never between pairs of repositories, so a perso
 a million rows and not their square. Iterations start from written tables, so losing an executor loses little.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,11 +22,22 @@ from starwake.sources.scratch import materialize
 LINKS_PER_LANE = 5_000
 # Up to this many links are broadcast. More are partitioned and cached.
 MAX_BROADCAST_LINKS = 100_000
+# Every task reports to the driver in every iteration, so the cached links get no more partitions than they need.
+LINKS_PER_PARTITION = 1_000_000
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep both sides of the rows' next join on the executors.
+
+    Spark would broadcast a table of nodes by its compressed size, before its rows are copied into lanes, and
+    collect it anew for every join.
+    """
+    return rows.hint("merge")
 
 
 def known_links(repositories: DataFrame, contributors: DataFrame) -> DataFrame:
     """The materialized pairs of ``repo_id`` and ``username`` for people in stored repositories."""
-    ids = repositories.select("repo_id")
+    ids = shuffled(repositories.select("repo_id"))
     return materialize(skew.salted_join(people(contributors), ids, ["repo_id"], "username", "left_semi"))
 
 
@@ -34,9 +46,9 @@ def with_degrees(links: DataFrame, min_reach: int = 1) -> DataFrame:
 
     People below ``min_reach`` are left out, and don't count towards a team.
     """
-    reaching = skew.with_group_stats(links, ["username"], "repo_id", reach=F.count("*"))
+    reaching = skew.with_group_stats(shuffled(links), ["username"], "repo_id", reach=F.count("*"))
     kept = materialize(reaching.where(F.col("reach") >= min_reach))
-    return materialize(skew.with_group_stats(kept, ["repo_id"], "username", team_size=F.count("*")))
+    return materialize(skew.with_group_stats(shuffled(kept), ["repo_id"], "username", team_size=F.count("*")))
 
 
 @dataclass(frozen=True)
@@ -51,6 +63,14 @@ class Routes:
     by_person: DataFrame
     link_count: int
 
+    @property
+    def is_small(self) -> bool:
+        return self.link_count <= MAX_BROADCAST_LINKS
+
+    def for_join(self, nodes: DataFrame) -> DataFrame:
+        """Per-node rows for a join inside an iteration, where only a small network may be broadcast."""
+        return nodes if self.is_small else shuffled(nodes)
+
     def to_people(self, repositories: DataFrame) -> DataFrame:
         return self._step(repositories, self.by_repository, "repo_id")
 
@@ -63,20 +83,24 @@ class Routes:
 
     def _step(self, nodes: DataFrame, links: DataFrame, key: str) -> DataFrame:
         copies = nodes.selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
-        return copies.join(F.broadcast(links) if self.link_count <= MAX_BROADCAST_LINKS else links, [key, "lane"])
+        return copies.join(F.broadcast(links) if self.is_small else shuffled(links), [key, "lane"])
 
 
 @contextmanager
 def routes_over(links: DataFrame) -> Iterator[Routes]:
     """The routes over materialized links that have their degrees, cached for the length of the block."""
     link_count = links.count()
+    partitions = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(link_count / LINKS_PER_PARTITION))
 
     def starting_at(key: str, degree: str, other_key: str, other_degree: str) -> DataFrame:
         lane = F.pmod(F.xxhash64(other_key), F.ceil(F.col(degree) / LINKS_PER_LANE))
         routed = links.withColumns({"lane": lane, "lanes": F.ceil(F.col(other_degree) / LINKS_PER_LANE)})
         if link_count <= MAX_BROADCAST_LINKS:
             return routed
-        return routed.repartition(key, "lane").sortWithinPartitions(key, "lane").persist()
+        cached = routed.repartition(partitions, key, "lane").sortWithinPartitions(key, "lane").persist()
+        # Spark plans with the layout of a cache only once it is filled.
+        cached.count()
+        return cached
 
     routes = Routes(
         starting_at("repo_id", "team_size", "username", "reach"),

@@ -9,7 +9,8 @@ from starwake.operators.contributors import people
 from starwake.operators.snapshots import last_known
 from starwake.sources.scratch import materialize
 
-# PageRank writes its values after this many iterations, which keeps its plans short.
+# On a small network, PageRank writes its values after this many iterations. On a large one it does so after each,
+# because every task sends the driver the metrics of the whole plan since the last written table.
 _ITERATIONS_PER_TABLE = 5
 
 
@@ -72,7 +73,7 @@ def repository_influence(
                 .groupBy("repo_id", "lanes", "team_size")
                 .agg((returned * damping + F.max("weight") * (1 - damping)).alias("influence"))
             )
-            if remaining % _ITERATIONS_PER_TABLE == 0:
+            if remaining % _ITERATIONS_PER_TABLE == 0 or not routes.is_small:
                 ranks = materialize(ranks)
     return ranks.select("repo_id", F.col("team_size").alias("people"), "influence")
 
@@ -90,9 +91,9 @@ def _weighted_links(links: DataFrame, snapshots: DataFrame) -> DataFrame:
     standing = materialize(
         merged.select("repo_id")
         .distinct()
-        .join(last_known(snapshots, "stars"), "repo_id", "left")
+        .join(graph.shuffled(last_known(snapshots, "stars")), "repo_id", "left")
         .select("repo_id", (F.greatest("stars", F.lit(0)).cast("long") + 1).alias("standing"))
     )
     weight = F.col("standing") / standing.agg(F.sum("standing")).scalar()
     weights = standing.select("repo_id", weight.alias("weight"))
-    return materialize(skew.salted_join(merged, weights, ["repo_id"], "username"))
+    return materialize(skew.salted_join(merged, graph.shuffled(weights), ["repo_id"], "username"))

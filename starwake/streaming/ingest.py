@@ -41,14 +41,14 @@ class VisitStream(StreamJob):
         super().__init__(spark, folder)
         self.rejected = BatchLog(spark, folder, REJECTED)
 
-    def relevant(self, responses: DataFrame) -> DataFrame:
-        """The responses that are worth parsing."""
-        return responses
+    def wanted(self) -> DataFrame | None:
+        """The names whose responses are worth parsing, unless all are."""
+        return None
 
     def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
         if not (rejected := batch.where(~payloads.is_identified())).isEmpty():
             self.rejected.append(rejected, batch_id)
-        return with_run_date(payloads.read_visits(self.relevant(batch), self.endpoints))
+        return with_run_date(payloads.read_visits(batch, self.endpoints, self.wanted()))
 
     def apply(self, landed: DataFrame, batch_id: int) -> None:
         waiting = self.state_table(TableSpec("waiting", dict(landed.dtypes), partition_by="run_date"))
@@ -84,8 +84,8 @@ class IncrementalIngest(VisitStream):
         self.steps = steps
         setup.create_tables(warehouse)
 
-    def relevant(self, responses: DataFrame) -> DataFrame:
-        return collection.watched(responses, self.watchlist)
+    def wanted(self) -> DataFrame:
+        return collection.watched_names(self.watchlist)
 
     def on_visits(self, visits: DataFrame) -> None:
         load.load_visits(self.warehouse, materialize(collection.with_stages_passed(visits)), self.steps)
