@@ -113,7 +113,8 @@ def load_responses(
     run_dates = partitions_in(with_run_date(responses), "run_date")
     before = ledger.standing(run_dates)
     pending, wanted = (landed, names) if ledger.is_empty() else _open_visits(landed, watchlist, before)
-    visits = scratch.materialize(collection.with_stages_passed(payloads.read_visits(pending, wanted=wanted)))
+    parsed = payloads.read_visits(payloads.gathered(pending, wanted))
+    visits = scratch.materialize(collection.with_stages_passed(parsed))
 
     advances = _advances(collection.progress(visits), before)
     if not visits.isEmpty():
