@@ -58,7 +58,7 @@ def upsert_snapshots(warehouse: Warehouse, visits: DataFrame) -> None:
 
 def upsert_contributors(warehouse: Warehouse, visits: DataFrame) -> None:
     """Write each repository's contributors for its date. Only the folders of those dates are rewritten."""
-    warehouse.contributors.merge(collection.contributor_rows(visits), merges.merge_contributors)
+    warehouse.contributors.merge(collection.contributor_rows(visits), merges.merge_contributors, clustered=True)
 
 
 def append_releases_every_run(warehouse: Warehouse, visits: DataFrame) -> None:
@@ -66,7 +66,9 @@ def append_releases_every_run(warehouse: Warehouse, visits: DataFrame) -> None:
     dated = with_run_date(visits)
     compacted = warehouse.ledger.compacted_visits.read_touched(dated)
     writes = _release_writes(visits.join(compacted, VISIT_KEY, "left_anti"))
-    _append_with_ids(warehouse, merges.unstored_copies(warehouse.releases.read_touched(dated), writes))
+    # Few visits come a second time. Once Spark knows how few, it needn't shuffle the writes to leave theirs out.
+    appended = scratch.materialize(merges.sources_from(warehouse.releases.read_touched(dated), visits))
+    _append_with_ids(warehouse, merges.unstored_copies(appended, writes))
 
 
 def append_new_releases(warehouse: Warehouse, visits: DataFrame) -> None:
@@ -83,7 +85,7 @@ def _append_with_ids(warehouse: Warehouse, rows: DataFrame) -> None:
     numbered, highest_id = ordering.with_position(rows, ["source"], "id"), setup.highest_release_id(warehouse)
     if count := numbered.count():
         warehouse.ledger.reserve_release_ids(highest_id + count)
-        warehouse.releases.append(numbered.withColumn("id", F.col("id") + highest_id))
+        warehouse.releases.append(numbered.withColumn("id", F.col("id") + highest_id), clustered=True)
 
 
 ALL_STEPS = (upsert_repositories, upsert_snapshots, append_releases_every_run, upsert_contributors)

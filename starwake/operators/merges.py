@@ -7,7 +7,7 @@ these merges give the same table when runs arrive late, twice, or split into any
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
@@ -53,14 +53,26 @@ def merge_snapshots(stored: DataFrame, writes: DataFrame) -> DataFrame:
 def merge_contributors(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """A named write replaces all earlier rows with its key; an anonymous one adds a row, once.
 
-    Imported rows that nothing replaces stay as they are, repeats included.
+    Imported rows that nothing replaces stay as they are, repeats included. The rows are shuffled once, into ranges
+    by date and repository: neighbours there compress well, and can be written to their folders as they lie.
     """
     rows = stored.unionByName(writes, allowMissingColumns=True)
-    # Spark would size a broadcast of the writes by their visits, each of which explodes into up to fifty rows.
-    written_keys = writes.select(CONTRIBUTOR_KEY).hint("merge")
-    imported = rows.where(~known("source")).join(written_keys, CONTRIBUTOR_KEY, "left_anti")
-    anonymous_source = F.when(~known("username"), F.col("source"))
-    return imported.unionByName(last_writes(rows.where(known("source")), [*CONTRIBUTOR_KEY, anonymous_source]))
+    key = ["snapshot_date", "repo_id", "username", "anonymous_source"]
+    last_first = Window.partitionBy(*key).orderBy(F.desc("source")).rowsBetween(Window.unboundedPreceding, 0)
+    is_replaced = known(*CONTRIBUTOR_KEY) & F.first(known("source")).over(last_first)
+    return (
+        rows.withColumn("anonymous_source", F.when(~known("username"), F.col("source")))
+        .repartitionByRange(*key)
+        .withColumn("stays", F.when(known("source"), F.row_number().over(last_first) == 1).otherwise(~is_replaced))
+        .where("stays")
+        .select(rows.columns)
+    )
+
+
+def sources_from(stored: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``source`` of each stored row that one of the visits wrote."""
+    sources = stored.where(known("source")).select("source", *(f"source.{column}" for column in VISIT_KEY))
+    return sources.join(visits.select(VISIT_KEY).hint("merge"), VISIT_KEY, "left_semi").select("source")
 
 
 def unstored_copies(stored: DataFrame, writes: DataFrame) -> DataFrame:

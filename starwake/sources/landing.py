@@ -17,6 +17,9 @@ Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 _EXPORTED_CSV = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}
 # Spark's own default for text formats keeps only milliseconds.
 _TIMESTAMP_WITH_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_WRITE_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+}
 
 
 def read_landed(spark: SparkSession, path: str, spec: TableSpec, file_format: str = "parquet") -> DataFrame:
@@ -39,9 +42,9 @@ def stream_landed(
 
 
 def land(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Add ``rows`` to a landing folder as new files."""
+    """Add ``rows`` to a landing folder as new, compressed files."""
     writer = rows.write.format(file_format).option("timestampNTZFormat", _TIMESTAMP_WITH_MICROS)
-    writer.mode("append").save(folder)
+    writer.options(**_WRITE_OPTIONS.get(file_format, {})).mode("append").save(folder)
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:

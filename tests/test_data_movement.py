@@ -40,6 +40,21 @@ def ring(table, size: int):
     return table(CONTRIBUTORS, [contributor(n, f"p{(n + step) % size}") for n in range(size) for step in (0, 1)])
 
 
+def test_contributors_are_merged_and_written_in_one_shuffle(spark, table, tmp_path, plans):
+    warehouse = Warehouse(spark, str(tmp_path))
+    history = [contributor(1, name) for name in ("u1", "u1", "u2", "u2", None)]
+    setup.import_history(warehouse, {"contributors": table(CONTRIBUTORS, history)})
+    listed = [{"login": "u1", "contributions": 4}, {"login": "u1", "contributions": 6}, {"contributions": 7}]
+    responses = table(API_RESPONSES, visit("o/a", 1, contributors=listed))
+    visits = materialize(collection.with_stages_passed(payloads.read_visits(responses)))
+    for _ in range(2):
+        plans.clear()
+        load.upsert_contributors(warehouse, visits)
+        assert shuffles(plans) == ["rangepartitioning"]
+        merged = warehouse.contributors.read().orderBy("username", "contributions")
+        assert values(merged, "username", "contributions") == [(None, 1), (None, 7), ("u1", 6), ("u2", 1), ("u2", 1)]
+
+
 def test_bodies_that_compress_well_are_still_dealt_out_by_their_full_size(spark, monkeypatch):
     monkeypatch.setattr(payloads, "PARTITION_BYTES", 200_000)
     session = spark.newSession()
