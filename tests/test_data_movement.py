@@ -55,6 +55,13 @@ def test_contributors_are_merged_and_written_in_one_shuffle(spark, table, tmp_pa
         assert values(merged, "username", "contributions") == [(None, 1), (None, 7), ("u1", 6), ("u2", 1), ("u2", 1)]
 
 
+def test_influence_in_a_large_network_broadcasts_nothing(table, plans, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_LINKS", 0)
+    ranks = network.repository_influence(ring(table, 4), table(REPO_SNAPSHOTS, [snapshot(0, 1, 0)]), iterations=2)
+    assert [row.influence for row in ranks.collect()] == pytest.approx([0.25] * 4)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_bodies_that_compress_well_are_still_dealt_out_by_their_full_size(spark, monkeypatch):
     monkeypatch.setattr(payloads, "PARTITION_BYTES", 200_000)
     session = spark.newSession()
