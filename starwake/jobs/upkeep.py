@@ -1,5 +1,6 @@
 """Keeping storage small and derived tables current."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -7,24 +8,43 @@ from pyspark.sql import functions as F
 
 from starwake.functions.nulls import known
 from starwake.jobs import setup
-from starwake.operators import releases
+from starwake.operators import payloads, releases
 from starwake.operators.merges import SNAPSHOT_KEY
 from starwake.operators.trends import MOMENTUM_ROWS, with_star_trend
 from starwake.sources import schemas
 from starwake.sources.parquet_table import ParquetTable, in_partitions_of, padded, replacing
 from starwake.sources.schemas import RESPONSE_KEY, STAR_TRENDS, VISIT_KEY
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import materialize, scope
 from starwake.sources.tables import Tables
 from starwake.sources.warehouse import Warehouse
 
 _COMPACTION_COLUMNS = {"copies": "bigint", "edited": "boolean"}
+# More lanes fill the tasks more evenly, but make smaller files.
+_LANES_PER_PARTITION = 4
 
 
 def archive_responses(landed: DataFrame, archive: ParquetTable) -> None:
-    """Add to the archive each landed response that it doesn't hold yet, once. Landed files are left in place."""
-    archived = archive.open().read().where(in_partitions_of(landed, "snapshot_date"))
-    unarchived = landed.dropDuplicates(RESPONSE_KEY).join(archived, RESPONSE_KEY, "left_anti")
-    archive.append(unarchived.select(*archive.spec.columns))
+    """Add to the archive each landed response that it doesn't hold yet, once. Landed files are left in place.
+
+    The bodies are shuffled once, into lanes of their run. There they meet their copies and the keys that are
+    archived. A task gets only a few lanes, so it writes to few folders.
+    """
+    with scope():
+        sizes = materialize(payloads.sizes_of(landed))
+        archived = archive.open().read().where(in_partitions_of(sizes, "snapshot_date"))
+        responses, partitions = payloads.measured(landed, sizes)
+        largest_run = sizes.groupBy("collected_at").agg(F.sum("bytes").alias("total")).agg(F.max("total")).first()[0]
+    lanes = math.ceil((largest_run or 1) * _LANES_PER_PARTITION / payloads.PARTITION_BYTES)
+    values = [F.first(column).alias(column) for column in archive.spec.columns if column not in RESPONSE_KEY]
+    unarchived = (
+        responses.unionByName(archived.select(*RESPONSE_KEY, F.lit(True).alias("archived")), allowMissingColumns=True)
+        .withColumn("lane", F.pmod(F.xxhash64("requested_name"), F.lit(lanes)))
+        .repartition(partitions, "collected_at", "lane")
+        .groupBy(*RESPONSE_KEY, "lane")
+        .agg(*values, F.count("archived").alias("times_archived"))
+        .where(F.col("times_archived") == 0)
+    )
+    archive.append(unarchived.select(*archive.spec.columns), clustered=True)
 
 
 def archive_summary(archived: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ _EXPORTED_CSV = {"header": "true", "escape": '"', "multiLine": "true", "nullValu
 _TIMESTAMP_WITH_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _WRITE_OPTIONS = {
     "parquet": {"compression": "zstd"},
+    # A gzip file can't be split, so it is kept small enough for one task.
+    "json": {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "50000"},
 }
 
 

@@ -62,6 +62,19 @@ def test_influence_in_a_large_network_broadcasts_nothing(table, plans, monkeypat
     assert not any("Broadcast" in plan for plan in plans)
 
 
+def test_responses_land_compressed_and_are_archived_in_one_shuffle(spark, table, tmp_path, plans):
+    rows, landed = [*visit("o/a", 1), *visit("o/a", 1, 2)], tmp_path / "landed"
+    landing.land(table(API_RESPONSES, rows * 2), str(landed), "json")
+    lines = [line for path in landed.glob("part-*") for line in gzip.decompress(path.read_bytes()).splitlines()]
+    assert sorted(json.loads(line)["body"] for line in lines) == sorted(row["body"] for row in rows * 2)
+    archive = ParquetTable(spark, str(tmp_path / "archive"), API_RESPONSES)
+    for _ in range(2):
+        plans.clear()
+        upkeep.archive_responses(landing.read_landed(spark, str(landed), API_RESPONSES, "json"), archive)
+        assert len(shuffles(plans)) == 1
+        assert sorted(values(archive.read())) == sorted(values(table(API_RESPONSES, rows)))
+
+
 def test_bodies_that_compress_well_are_still_dealt_out_by_their_full_size(spark, monkeypatch):
     monkeypatch.setattr(payloads, "PARTITION_BYTES", 200_000)
     session = spark.newSession()
