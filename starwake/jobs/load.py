@@ -19,7 +19,7 @@ from starwake.session import run_together
 from starwake.sources import scratch
 from starwake.sources.ledger import with_run_date
 from starwake.sources.parquet_table import partitions_in
-from starwake.sources.schemas import RESPONSE_KEY, VISIT_KEY
+from starwake.sources.schemas import VISIT_KEY
 from starwake.sources.warehouse import Warehouse
 
 Step = Callable[[Warehouse, DataFrame], None]
@@ -132,9 +132,10 @@ def _open_visits(responses: DataFrame, watchlist: DataFrame, standing: DataFrame
 
     A watched name's visit is open if it is new to the ledger, or if its awaited response has landed.
     """
-    keys = collection.watched(responses.select(RESPONSE_KEY), watchlist).distinct().join(standing, VISIT_KEY, "left")
-    is_open = ~known("stages_passed") | (F.col("awaits") == F.col("endpoint"))
-    visits = scratch.materialize(keys.where(is_open).select(VISIT_KEY).distinct())
+    endpoints = F.array(*(F.when(F.bool_or(F.col("endpoint") == each.name), each.name) for each in payloads.ENDPOINTS))
+    landed = responses.groupBy(*VISIT_KEY).agg(endpoints.alias("endpoints")).join(standing, VISIT_KEY, "left")
+    is_open = ~known("stages_passed") | F.array_contains("endpoints", F.col("awaits"))
+    visits = scratch.materialize(collection.watched(landed.where(is_open), watchlist).select(VISIT_KEY))
     # The runs are literals, so that the scan skips the files of all others. The schedule bounds their number.
     runs = [run for (run,) in visits.select(F.col("collected_at").cast("string")).distinct().collect()]
     in_open_run = F.col("collected_at").isin([F.lit(run).cast("timestamp_ntz") for run in runs])

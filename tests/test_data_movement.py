@@ -75,6 +75,17 @@ def test_responses_land_compressed_and_are_archived_in_one_shuffle(spark, table,
         assert sorted(values(archive.read())) == sorted(values(table(API_RESPONSES, rows)))
 
 
+def test_the_release_log_is_imported_compressed_and_without_a_shuffle(spark, table, tmp_path, plans):
+    warehouse = Warehouse(spark, str(tmp_path))
+    setup.import_history(warehouse, {"releases": table(RELEASES, [release(1, 1), release(2, 1)])})
+    assert shuffles(plans) == []
+    assert sorted(values(warehouse.releases.read(), "id", "run_date", "source")) == [(1, None, None), (2, None, None)]
+    footers = [pq.read_metadata(path) for path in data_files(warehouse.releases.path)]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    warehouse.releases.overwrite(table(RELEASES, [release(3, 1)]))
+    assert values(warehouse.releases.read(), "id") == [(3,)]
+
+
 def test_bodies_that_compress_well_are_still_dealt_out_by_their_full_size(spark, monkeypatch):
     monkeypatch.setattr(payloads, "PARTITION_BYTES", 200_000)
     session = spark.newSession()
