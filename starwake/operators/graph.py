@@ -38,7 +38,9 @@ def shuffled(rows: DataFrame) -> DataFrame:
 def known_links(repositories: DataFrame, contributors: DataFrame) -> DataFrame:
     """The materialized pairs of ``repo_id`` and ``username`` for people in stored repositories."""
     ids = shuffled(repositories.select("repo_id"))
-    return materialize(skew.salted_join(people(contributors), ids, ["repo_id"], "username", "left_semi"))
+    # Written first, or Spark would move the join ahead of the deduplication and shuffle every day's rows.
+    links = materialize(people(contributors))
+    return materialize(skew.salted_join(links, ids, ["repo_id"], "username", "left_semi"))
 
 
 def with_degrees(links: DataFrame, min_reach: int = 1) -> DataFrame:

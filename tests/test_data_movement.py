@@ -40,6 +40,21 @@ def ring(table, size: int):
     return table(CONTRIBUTORS, [contributor(n, f"p{(n + step) % size}") for n in range(size) for step in (0, 1)])
 
 
+def test_communities_of_a_large_network_broadcast_nothing(table, plans, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_LINKS", 0)
+    repositories = table(REPOSITORIES, [repository(n, "o/x") for n in range(3)])
+    found = materialize(communities.repository_communities(repositories, ring(table, 2)))
+    assert sorted(values(found)) == [(0, 0, 2), (1, 0, 2), (2, 2, 1)]
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_daily_rows_are_reduced_to_links_before_they_are_joined(table, plans):
+    repositories = materialize(table(REPOSITORIES, [repository(1, "o/x")]))
+    daily = table(CONTRIBUTORS, [contributor(repo_id, "u1", number) for repo_id in (1, 2) for number in (1, 2, 3)])
+    assert values(graph.known_links(repositories, materialize(daily))) == [(1, "u1")]
+    assert not any(re.search(r"(?s)Aggregate.*LeftSemi", plan) for plan in plans)
+
+
 def test_contributors_are_merged_and_written_in_one_shuffle(spark, table, tmp_path, plans):
     warehouse = Warehouse(spark, str(tmp_path))
     history = [contributor(1, name) for name in ("u1", "u1", "u2", "u2", None)]
