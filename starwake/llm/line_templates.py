@@ -86,7 +86,8 @@ def drop_recurring_lines(
     """
     texts = _split_texts(documents, id_column, text_column)
     lines = materialize(_every_line(texts, tree).drop("tokens"))
-    lines = lookup_join(lines, _templates(lines, texts, tree), ["wording"])
+    # The kept positions are most of the lookup's size, and would have all lines shuffled for nothing.
+    lines = lookup_join(lines, _templates(lines, texts, tree).drop("kept"), ["wording"])
     templates = lines.select("template", "quorum", "document").distinct().groupBy("template", "quorum")
     first = F.min(F.struct(F.col("document.id").isNull(), "document"))["document"]
     counts = templates.agg(F.count("*").alias("documents"), first.alias("first"))

@@ -138,3 +138,21 @@ def test_crowded_leaves_equal_brute_force_without_broadcasts(spark, monkeypatch)
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).count() == 0
+
+
+def test_long_templates_do_not_get_all_lines_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 10_000)
+    shuffled_by, split_join = [], frames.skew.split_join
+    monkeypatch.setattr(frames.skew, "split_join", lambda *join: shuffled_by.append(join[2]) or split_join(*join))
+    rows = [(n, f"{prose(1, 500)} {name}") for n, name in enumerate(NAMES)]
+    assert [row.text for row in drop_recurring_lines(documents(spark, rows)).collect()] == [""] * len(rows)
+    assert shuffled_by == []
+
+
+def test_leaves_give_the_same_result_in_one_task_and_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr("starwake.llm.line_templates.MAX_LEAF_ITEMS", 30)
+    chance = random.Random(1)
+    lines = [" ".join(chance.choices("abcd7", [12, 3, 2, 2, 1], k=chance.randrange(12))) for _ in range(500)]
+    rows = [(n, "\n".join(lines[n::100])) for n in range(100)]
+    cleaned = {row.doc_id: row.text for row in drop_recurring_lines(documents(spark, rows), TREE).collect()}
+    assert cleaned == plainly_cleaned(rows, TREE) != dict(rows)
