@@ -146,7 +146,8 @@ def test_long_templates_do_not_get_all_lines_shuffled(spark, monkeypatch):
     monkeypatch.setattr(frames.skew, "split_join", lambda *join: shuffled_by.append(join[2]) or split_join(*join))
     rows = [(n, f"{prose(1, 500)} {name}") for n, name in enumerate(NAMES)]
     assert [row.text for row in drop_recurring_lines(documents(spark, rows)).collect()] == [""] * len(rows)
-    assert shuffled_by == []
+    # The vote of crowded leaves always joins by field. No other join may shuffle.
+    assert shuffled_by == [["field"]]
 
 
 def test_leaves_give_the_same_result_in_one_task_and_across_tasks(spark, monkeypatch):
