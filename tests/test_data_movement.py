@@ -10,13 +10,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starwake.jobs import load, setup, upkeep
+from starwake.models import text
 from starwake.operators import collection, communities, graph, network, payloads
 from starwake.sources import landing
 from starwake.sources.parquet_table import ParquetTable
 from starwake.sources.schemas import API_RESPONSES, CONTRIBUTORS, RELEASES, REPO_SNAPSHOTS, REPOSITORIES, WATCHLIST
 from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse
-from tests.builders import contributor, data_files, release, repository, snapshot, values, visit
+from tests.builders import contributor, data_files, release, release_body, repository, snapshot, values, visit
 
 
 @pytest.fixture
@@ -123,3 +124,24 @@ def test_a_load_shuffles_bodies_once_under_a_watchlist_too_long_to_broadcast(spa
     assert sorted(row.repo.repo_id for row in visits.collect()) == [1, 2]
     plan = visits._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert shuffles([plan]) == ["hashpartitioning"] * 2 and "REPARTITION_BY_NUM" in plan and "coalesced" not in plan
+
+
+def test_notes_are_found_with_one_shuffle_of_bodies(table, plans, monkeypatch):
+    monkeypatch.setattr(payloads, "PARTITION_BYTES", 1_000)
+
+    def listing(name: str, repo_id: int, run: int, **notes: str) -> list[dict]:
+        return visit(name, repo_id, run, releases=[release_body(tag, body=note) for tag, note in notes.items()])
+
+    # The first repository is renamed and has a note edited. Its former name then passes to the second.
+    rows = [
+        *listing("o/former", 1, 1, v1="crash", v2="leak"),
+        *listing("o/former", 1, 2, v2="hang"),
+        *listing("o/renamed", 1, 3, v1="crash", v2="leak"),
+        *listing("o/renamed", 1, 4, v1="guide"),
+        *listing("o/former", 2, 5, v2="hang"),
+    ]
+    documents = materialize(text._documents(table(API_RESPONSES, rows * 2)))
+    found = sorted(values(documents, "repo_id", "release_tag", "words"))
+    assert found == [(1, "v1", ["guide"]), (1, "v2", ["leak"]), (2, "v2", ["hang"])]
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plans[0]))
+    assert keys == ["repo_id, release_tag", "requested_name"]
